@@ -12,7 +12,8 @@ from macroloom.storage import Folder, job_output
 def read_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every document's figures as rows; damaged documents and sections are reported."""
     with job_output(spark, out_dir, "read_snapshot").new() as version:
-        return snapshots.read_snapshot(_parse(Tables(spark, data_dir).read("snapshot_docs"), version))
+        sections = _parse(Tables(spark, data_dir).read("snapshot_docs"), version)
+    return snapshots.read_snapshot(sections.drop("saved_at"))
 
 
 def import_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -176,5 +176,5 @@ def _render_section(panel: DataFrame, section: str) -> DataFrame:
         *(nan_to_null(name).alias(name) for name in measures),
     )
     entities = panel.select("entity", row.alias("row")).groupBy("entity").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    lists = F.struct(*(F.col(f"rows.{name}") for name in (DATE_FIELD, *measures)))
+    lists = F.struct(*(F.col(f"rows.{name}").alias(name) for name in (DATE_FIELD, *measures)))
     return entities.select("entity", F.to_json(lists).alias(section))
