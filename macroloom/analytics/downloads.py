@@ -14,6 +14,7 @@ from macroloom.sources.responses import (
     follow_pages,
     has_local_notation,
     parse_responses,
+    shapes_of,
 )
 
 
@@ -40,7 +41,7 @@ def paging_audit(payloads: DataFrame, paging: Paging = STANDARD_PAGING) -> DataF
 
     Only `short` is a natural end. After `missing`, `failed`, `empty` or `cap` the series may go on.
     """
-    pages = follow_pages(parse_responses(payloads.where(F.col("source") == "paged"), paging), paging)
+    pages = follow_pages(parse_responses(payloads, shapes_of("paged"), paging), paging)
     stop = (
         F.when(F.col("outcome") == "empty", "empty")
         .when(F.col("outcome") != "ok", "failed")

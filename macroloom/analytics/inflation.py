@@ -12,12 +12,18 @@ from macroloom.catalog import (
     Catalog,
 )
 from macroloom.functions import deflate, growth_factor, real_rate
-from macroloom.operators.align import align_outer, stack_held_series
-from macroloom.operators.history import at_grain, panel_months, patched_months, series_from_history
+from macroloom.operators.align import stack_held_series
+from macroloom.operators.history import at_grain, panel_months, patched_months
 from macroloom.operators.panels import filled_months, observed_months
-from macroloom.operators.prices import with_price_index
 from macroloom.operators.resample import day_values, with_month
-from macroloom.operators.windows import all_rows, forward_fill, months_ago, months_back, with_month_no
+from macroloom.operators.windows import (
+    chain_index_to_last,
+    ever_observed,
+    forward_fill,
+    months_ago,
+    months_back,
+    with_month_no,
+)
 
 
 def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
@@ -25,7 +31,7 @@ def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Cata
     is_rate = F.col("series") == MONTHLY_INFLATION
     rates = patched_months(observations.where(is_rate), history.where(is_rate))
     months = panel_months(observations, history, catalog).join(rates, ["entity", "period"], "left")
-    index = with_price_index(forward_fill(months, ["value"]), "value", "price_index")
+    index = forward_fill(months, ["value"]).withColumn("price_index", chain_index_to_last("value"))
 
     days = with_month(day_values(observations, catalog.deflated_by("local")))
     return days.join(index.select("entity", "period", "price_index"), ["entity", "period"]).select(
@@ -77,7 +83,7 @@ def real_growth(history: DataFrame, catalog: Catalog) -> DataFrame:
     local, dollars = catalog.deflated_by("local"), catalog.deflated_by("us")
     money = [*local, *dollars]
     panel = filled_months(history, [*money, MONTHLY_INFLATION, US_PRICE_LEVEL])
-    panel = with_month_no(panel.withColumn("has_level", F.count(US_PRICE_LEVEL).over(all_rows()) > 0))
+    panel = with_month_no(panel.withColumn("has_level", ever_observed(US_PRICE_LEVEL)))
     factors = panel.select(
         "entity",
         "period",

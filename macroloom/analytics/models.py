@@ -67,7 +67,8 @@ def nowcast_examples(history: DataFrame) -> DataFrame:
     """
     months = observed_months(history, MONTHLY_INFLATION, WHOLESALE_RATE, RETAIL_RATE)
     months = _with_depreciation(months, WHOLESALE_RATE, RETAIL_RATE)
-    months = months.withColumns({"rate": _if_plausible(MONTHLY_INFLATION), "depreciation": _if_plausible("depreciation")})
+    months = months.withColumn("depreciation", _if_plausible("depreciation"))
+    months = months.withColumn("rate", _if_plausible(MONTHLY_INFLATION))
     year_average = F.avg("rate").over(months_back(12, 1))
     examples = months.select(
         "entity",

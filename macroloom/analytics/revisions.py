@@ -60,7 +60,7 @@ def panel_as_of(observations: DataFrame) -> DataFrame:
     )
     vintages = landed.groupBy("entity").agg(F.collect_set("vintage").alias("vintages"), salts_of("series"))
     spells = join_by_entity(spells, vintages, "series")
-    in_force = F.filter("vintages", lambda month: (month >= F.col("vintage")) & (F.isnull("until") | (month < F.col("until"))))
+    in_force = F.expr("filter(vintages, month -> month >= vintage AND (until IS NULL OR month < until))")
     return spells.select(
         "entity",
         F.explode(in_force).alias("vintage"),
@@ -86,7 +86,7 @@ def replay_runs(
     timeline = Timeline.measure(observations, ["run_id"], rows_per_block)
 
     states = _months_after_each_run(_changes_by_run(rows, timeline), rows, timeline)
-    levels = chain_index(forward_fill(states, ["rate"], RUN_KEY), "rate", "level", RUN_KEY)
+    levels = forward_fill(states, ["rate"], RUN_KEY).withColumn("level", chain_index("rate", RUN_KEY))
     return levels.groupBy(*RUN_KEY).agg(
         F.count("*").alias("n_months"),
         F.max("period").alias("base_period"),

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from macroloom.functions import MONTH_NAMES
+
 MAX_CONFIG_ROWS = 10_000
 
 # Series that calculations single out.
@@ -31,8 +33,9 @@ US_PRICE_INDEX = "us_cpi_index"
 WHOLESALE_CHANGE = "tc_mayorista_var"
 NOMINAL_SUFFIX = "_corriente"
 
-# The name of the date column in sheets and published documents.
+# The name of the date column in sheets and published documents, and of the year in price level sheets.
 DATE_FIELD = "fecha"
+YEAR_FIELD = "Year"
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,13 @@ class Catalog:
 
     series: tuple[Series, ...]
 
+    def __post_init__(self) -> None:
+        taken = {"entity", "period", "series", "value", DATE_FIELD}
+        for name in self.names:
+            if not name.isidentifier() or name.lower() in taken:
+                raise ValueError(f"the series {name!r} cannot name a column of the panels")
+            taken.add(name.lower())
+
     @classmethod
     def from_table(cls, table: DataFrame) -> "Catalog":
         """Read a `series_catalog` table. Standard series keep their order and others follow by name."""
@@ -106,9 +116,9 @@ class Catalog:
 
 
 def header_rules_from_table(table: DataFrame) -> tuple[HeaderRule, ...]:
-    """Read a `header_rules` table, in the order in which the rules are tried."""
+    """Read a `header_rules` table, in the order in which the rules are tried, and add `CPI_RULES`."""
     rows = sorted(_config_rows(table), key=lambda row: row.priority)
-    return tuple(HeaderRule(row.layout, row.match_mode, row.pattern, row.target) for row in rows)
+    return tuple(HeaderRule(row.layout, row.match_mode, row.pattern, row.target) for row in rows) + CPI_RULES
 
 
 def _config_rows(table: DataFrame) -> list[Row]:
@@ -190,6 +200,9 @@ STANDARD_CATALOG = Catalog(
     )
 )
 
+# Price level tables are written by a machine, so their headers must match to the letter.
+CPI_RULES = tuple(HeaderRule("cpi", "exact", name, name) for name in (YEAR_FIELD, *MONTH_NAMES))
+
 # The header spellings of the standard workbooks, used when no rule table is given. The first match wins.
 STANDARD_HEADER_RULES = (
     HeaderRule("real_fx", "contains", "fecha", "fecha"),
@@ -216,4 +229,5 @@ STANDARD_HEADER_RULES = (
     HeaderRule("bands", "contains", "fecha", "fecha"),
     HeaderRule("bands", "contains", "inferior", "banda_inferior"),
     HeaderRule("bands", "contains", "superior", "banda_superior"),
+    *CPI_RULES,
 )

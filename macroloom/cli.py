@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.jobs.publish import DOCUMENTS
 from macroloom.plans import (
     documents,
     economics,
@@ -19,9 +20,27 @@ from macroloom.plans import (
     sheets,
     streams,
 )
+from macroloom.session import build_session
+from macroloom.sources.snapshots import export_documents, read_documents
+from macroloom.sources.tables import Tables
+from macroloom.storage import Folder, Versions
+from macroloom.streaming.observations import start_latest_premiums, start_month_close, start_refresh
+from macroloom.streaming.payloads import start_feed_health, start_ingest
+from macroloom.streaming.runtime import read_landed
+from macroloom.streaming.workbooks import start_cpi_workbooks
 
 PLAN_MODULES = (publishing, feeds, sheets, documents, records, observations, history, quality, economics, streams)
 
+# For each streaming job: the table that it follows, its start function, and what else that takes from the input.
+STREAMS = {
+    "ingest": ("payloads", start_ingest, [Tables.catalog]),
+    "feed_health": ("payloads", start_feed_health, []),
+    "month_close": ("observations", start_month_close, []),
+    "latest_premiums": ("observations", start_latest_premiums, []),
+    "refresh": ("observations", start_refresh, [Tables.catalog, Tables.initial_history]),
+    "cpi_workbooks": ("workbooks", start_cpi_workbooks, [Tables.initial_history]),
+}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `macroloom.plans`, by name."""
@@ -31,3 +50,71 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in available_queries().items():
+            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    args.action(build_session(args.local), args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = available_queries()[args.name]
+    writes = "out_dir" in inspect.signature(query).parameters
+    if args.output and not writes:
+        raise SystemExit(f"{args.name} keeps no output of its own; use --result to save its rows")
+    result = query(spark, args.input, args.output) if writes else query(spark, args.input)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.input)
+    table, start, inputs = STREAMS[args.name]
+    stream = read_landed(tables.location(table), table, args.files_per_batch)
+    output = Versions(Folder(spark, args.output))
+    start(stream, output, *(read(tables) for read in inputs), every=args.every).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    version = Versions(Folder(spark, args.output)).latest()
+    if version is None:
+        raise SystemExit(f"nothing has been published in {args.output}")
+    export_documents(read_documents(version / DOCUMENTS), Folder(spark, args.to))
+
+
+def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+
+    parser = argparse.ArgumentParser(prog="macroloom", description="Build and publish panels of economic series.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="show the queries and jobs")
+
+    run = commands.add_parser("run", parents=[session], help="run a query or job once")
+    run.add_argument("name", choices=available_queries(), metavar="NAME", help="a name that `list` shows")
+    run.add_argument("--input", required=True, help="the folder of input tables")
+    run.add_argument("--output", help="the folder in which a job commits its versions")
+    run.add_argument("--result", help="a new folder for the returned rows; by default the first ones are shown")
+    run.set_defaults(action=_run)
+
+    watch = commands.add_parser("watch", parents=[session], help="follow the files that land in an input table")
+    watch.add_argument("name", choices=STREAMS)
+    watch.add_argument("--input", required=True, help="the folder of input tables")
+    watch.add_argument("--output", required=True, help="the folder for the versions and the checkpoint")
+    watch.add_argument("--every", help='an interval such as "1 minute"; by default it stops when it has caught up')
+    watch.add_argument("--files-per-batch", type=int, default=1000)
+    watch.set_defaults(action=_watch)
+
+    export = commands.add_parser("export", parents=[session], help="copy the latest documents to a file per entity")
+    export.add_argument("--output", required=True, help="the output folder of a publishing job")
+    export.add_argument("--to", required=True, help="a new folder for the files")
+    export.set_defaults(action=_export)
+    return parser

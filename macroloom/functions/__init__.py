@@ -9,8 +9,8 @@ from macroloom.functions.dates import (
     parse_date_dmy,
     year_month_to_date,
 )
-from macroloom.functions.expressions import ColumnLike, as_column, let, lookup
-from macroloom.functions.json_text import json_at, parse_json
+from macroloom.functions.expressions import ColumnLike, as_column, constant, let, lookup
+from macroloom.functions.json_text import json_at, json_numbers, parse_json
 from macroloom.functions.numbers import coerce_number, nan_to_null, parse_locale_number
 from macroloom.functions.prices import deflate, growth_factor, premium_pct, real_rate
 from macroloom.functions.text import MATCH_MODES, match_label, trimmed
@@ -21,10 +21,12 @@ __all__ = [
     "ColumnLike",
     "as_column",
     "coerce_number",
+    "constant",
     "deflate",
     "format_period",
     "growth_factor",
     "json_at",
+    "json_numbers",
     "let",
     "lookup",
     "match_label",

@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macroloom.functions.expressions import ColumnLike, as_column, lookup
-from macroloom.functions.text import trimmed
+from macroloom.functions.text import if_matches
 
-ISO_DATE = r"(?s)^(?!0000)\d{4}-\d{2}(?:-\d{2}(?:[T ].*)?)?\z"
-DAY_FIRST_DATE = r"^(\d{1,2})-(\d{1,2})-(?!0000)(\d{4})\z"
+# A time of day may follow a full date only. There is no year 0.
+ISO_DATE = r"(?!0000)(\d{4}-\d\d(?:-\d\d)?)(?:(?<=-\d\d-\d\d)[T ].*)?"
+DAY_FIRST_DATE = r"(\d\d?-\d\d?-(?!0000)\d{4})"
 
 # English month abbreviations, as they head the columns of a year-by-month table.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -21,8 +22,8 @@ def parse_date(text: ColumnLike, strict: bool = False) -> Column:
 
     Other text gives null, or fails the job if `strict` is set.
     """
-    text = trimmed(text)
-    date = F.when(text.rlike(ISO_DATE), text.substr(1, 10).try_cast("date"))
+    text = as_column(text)
+    date = if_matches(text, ISO_DATE).try_cast("date")
     if not strict:
         return date
     failure = F.raise_error(F.concat(F.lit("not an ISO date: "), text))
@@ -31,9 +32,7 @@ def parse_date(text: ColumnLike, strict: bool = False) -> Column:
 
 def parse_date_dmy(text: ColumnLike) -> Column:
     """Read `D-M-YYYY`, padded or not. Other text gives null."""
-    text = trimmed(text)
-    year_first = F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1")
-    return F.when(text.rlike(DAY_FIRST_DATE), year_first.try_cast("date"))
+    return F.regexp_replace(if_matches(text, DAY_FIRST_DATE), r"(\d+)-(\d+)-(\d+)", "$3-$2-$1").try_cast("date")
 
 
 def year_month_to_date(year: ColumnLike, month_name: ColumnLike) -> Column:

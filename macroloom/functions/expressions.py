@@ -1,5 +1,6 @@
 """Building blocks for other column expressions."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def constant(value: list | dict, schema: str) -> Column:
+    """A list or dictionary as one literal. `F.lit` would call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def lookup(key: ColumnLike, choices: Mapping[str, object]) -> Column:
     """The choice, a constant or a column, that `key` names; null for any other key."""
     key = as_column(key)

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macroloom.functions.expressions import ColumnLike, let
+from macroloom.functions.numbers import coerce_number
 
 # Spark stops reading after the first JSON value. Parsing `[text, END_MARK]` instead shows whether
 # anything else follows it.
@@ -30,3 +31,13 @@ def parse_json(text: ColumnLike, allow_nan: bool = False) -> Column:
 def json_at(parsed: ColumnLike, path: str, schema: str) -> Column:
     """The part of a parsed text at a path such as `$.a[0]`; whatever misfits `schema` is null."""
     return F.try_variant_get(parsed, "$[0]" + path.removeprefix("$"), schema)
+
+
+def json_numbers(array: Column) -> Column:
+    """A variant's elements as doubles, which may be NaN or infinite; null if it is no array.
+
+    Quoted numbers count and other elements are null. Only arrays with such elements go through text.
+    """
+    text = F.to_json(array)
+    mixed = F.transform(F.from_json(text, "array<string>"), lambda element: coerce_number(element))
+    return F.coalesce(F.from_json(text, "array<double>"), mixed)

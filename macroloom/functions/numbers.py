@@ -6,22 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from macroloom.functions.expressions import ColumnLike, as_column
-from macroloom.functions.text import trimmed
+from macroloom.functions.text import if_matches
 
 # A cast alone would also accept "1d", "1f", "NaN" and hexadecimal floats.
-PLAIN_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+PLAIN_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
 
 
 def nan_to_null(number: ColumnLike) -> Column:
-    """The number if it is finite, else null. Spark orders NaN above infinity."""
-    number = as_column(number)
-    return F.when(F.abs(number) < math.inf, number)
+    """The number if it is finite, else null."""
+    # The remainder leaves finite numbers as they are and makes NaN of the rest, in one evaluation.
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
 def coerce_number(text: ColumnLike) -> Column:
     """Read an optional sign, digits with an optional decimal point, and an optional exponent."""
-    text = trimmed(text)
-    return nan_to_null(F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")))
+    return nan_to_null(if_matches(text, PLAIN_NUMBER).try_cast("double"))
 
 
 def parse_locale_number(text: ColumnLike) -> Column:

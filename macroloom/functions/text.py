@@ -16,7 +16,12 @@ def trimmed(text: ColumnLike) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def match_label(label: ColumnLike, pattern: str, mode: str) -> Column:
+def if_matches(text: ColumnLike, pattern: str) -> Column:
+    """The first group of `pattern` if that matches all of the trimmed text, else empty text."""
+    return F.regexp_extract(text, rf"(?s)^[{PADDING}]*+{pattern}[{PADDING}]*+\z", 1)
+
+
+def match_label(label: ColumnLike, pattern: Column | str, mode: str) -> Column:
     """Whether a label matches a literal pattern.
 
     Mode `exact` compares the label as it stands. The others compare the trimmed, lower-cased label

@@ -1,5 +1,6 @@
 """Loading landed responses into a typed observation table, in one go or a batch at a time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from macroloom.sources.responses import (
     DOWNLOAD_KEY,
     RESPONSE_KEY,
     STANDARD_PAGING,
+    STANDARD_SHAPES,
     TEXT_RECORDS,
     Paging,
+    Shape,
     explode_records,
     follow_pages,
     page_is_reached,
@@ -44,6 +47,7 @@ class ObservationStore:
     """
 
     versions: Versions
+    shapes: Sequence[Shape] = STANDARD_SHAPES
     paging: Paging = STANDARD_PAGING
 
     def load(self, payloads: DataFrame, catalog: Catalog) -> None:
@@ -84,7 +88,7 @@ class ObservationStore:
         return pages.where(is_new | (F.col("reached") & ~F.col("was_reached")))
 
     def _parse(self, payloads: DataFrame, catalog: Catalog) -> DataFrame:
-        responses = catalog_lookup(parse_responses(payloads, self.paging), catalog)
+        responses = catalog_lookup(parse_responses(payloads, self.shapes, self.paging), catalog)
         return conform_schema(responses, LEDGER_SCHEMA).withColumn("is_new", F.lit(True))
 
 

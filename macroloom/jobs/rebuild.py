@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import COUNTRY_RISK, LOWER_BAND, PARALLEL_RATES, UPPER_BAND, US_PRICE_LEVEL, Catalog, HeaderRule
+from macroloom.jobs.incremental import stored_history
 from macroloom.jobs.publish import publish
 from macroloom.operators.clean import union_by_name
 from macroloom.operators.history import CELL_KEY, with_cell_keys
@@ -13,21 +14,23 @@ from macroloom.operators.resample import last_valid
 from macroloom.operators.sheets import measures_of
 from macroloom.sources import feeds, snapshots, workbooks
 from macroloom.sources.responses import RESPONSE_KEY
-from macroloom.sources.tables import Tables
+from macroloom.sources.tables import Tables, empty_table
 from macroloom.storage import Folder, Versions, staging
 
 # Which record a cell takes: one of the newest run or file, and within that the one with the latest
 # `by_date`, for sources that set it, and then the last to arrive. Remembered cells are null in all
-# of these, and so count only where nothing fresh has a value.
-PRECEDENCE = ("run_id", *workbooks.NEWEST_FILE_ORDER, "by_date", "seq")
+# of those, and so count only where nothing fresh has a value: first our own history, then documents.
+PRECEDENCE = ("run_id", *workbooks.NEWEST_FILE_ORDER, "by_date", "seq", "is_own_history")
 
 
 def rebuild(tables: Tables, output: Versions) -> Folder:
     """Commit and return a new version with `history`, both panels, the documents and problem reports.
 
-    A source that failed, or whose table is absent, leaves its series as the entity's last document
-    has them. The version can be the start of incremental refreshes.
+    A source that failed, or whose table is absent, leaves its series as they are remembered: by the
+    previous version in `output`, or else by the entity's last document in the input. A version can
+    also be the start of incremental refreshes.
     """
+    previous = output.latest()
     catalog, rules = tables.catalog(), tables.header_rules()
     payloads, files = tables.read_or_empty("payloads"), tables.read_or_empty("workbooks")
     files = files.where(F.col("folder").isin("real_fx", "bands")).unionByName(workbooks.latest_cpi_files(files))
@@ -41,12 +44,18 @@ def rebuild(tables: Tables, output: Versions) -> Folder:
         version.report("unreadable_sections", snapshots.unreadable_sections(sections))
 
         fresh = union_by_name([*_feed_records(payloads, catalog), *_sheet_records(cells, rules)])
-        candidates = union_by_name([with_cell_keys(fresh, catalog), snapshots.import_snapshot(sections, catalog)])
+        remembered = [_own_history(tables, previous), snapshots.import_snapshot(sections, catalog)]
+        candidates = union_by_name([with_cell_keys(fresh, catalog), *remembered])
         history = version.save("history", last_valid(candidates, CELL_KEY, ["value"], PRECEDENCE))
         publish(version, history, catalog)
     return version
 
 
+def _own_history(tables: Tables, previous: Folder | None) -> DataFrame:
+    history = empty_table(tables.spark, "series_history") if previous is None else stored_history(previous)
+    return history.select(*CELL_KEY, "value", F.lit(True).alias("is_own_history"))
+
+
 def _failed_requests(payloads: DataFrame) -> DataFrame:
     return payloads.where(~F.col("status").eqNullSafe(200)).select(*RESPONSE_KEY, "status").distinct()
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.functions import ColumnLike, as_column, lookup
+from macroloom.functions import ColumnLike, as_column, constant, lookup
 from macroloom.operators.resample import resample_day_last, valued
 
 
@@ -14,15 +14,22 @@ def value_of(name: str) -> Column:
     return F.when(F.col("series") == name, F.col("value"))
 
 
-def align_outer(cells: DataFrame, names: Sequence[str], keys: Sequence[str] = ("entity", "period")) -> DataFrame:
-    """Set the named series side by side, given at most one cell per key and series.
+def align_outer(
+    cells: DataFrame, names: Sequence[str], keys: Sequence[str] = ("entity", "period"), **extras: Column
+) -> DataFrame:
+    """Set the named series side by side, given one value per key and series, after any other aggregates.
 
     This is a full outer join of all series in a single aggregation. Every key in `cells` gets a
     row, also one that only a valueless cell or another series has, and every name gets a column.
     """
-    if not names:
-        return cells.select(*keys).distinct()
-    return cells.groupBy(*keys).agg(*(F.max(value_of(name)).alias(name) for name in dict.fromkeys(names)))
+    names = list(dict.fromkeys(names))
+    # A cell's name is looked up once, so that each column only has to compare numbers.
+    slotted = cells.withColumn("slot", F.array_position(constant(names, "array<string>"), F.col("series")))
+    columns = [
+        *(column.alias(name) for name, column in extras.items()),
+        *(F.expr(f"max(value) FILTER (WHERE slot = {slot}) AS `{name}`") for slot, name in enumerate(names, 1)),
+    ]
+    return slotted.groupBy(*keys).agg(*columns) if columns else cells.select(*keys).distinct()
 
 
 def align_days(observations: DataFrame, names: Sequence[str]) -> DataFrame:

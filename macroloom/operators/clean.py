@@ -29,11 +29,9 @@ def conform_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Give rows exactly the columns and types of `schema`; columns that they lack are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in fields
-        )
+    values = (f"`{field.name}`" if field.name in present else "NULL" for field in fields)
+    return rows.selectExpr(
+        *(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`" for value, field in zip(values, fields))
     )
 
 

@@ -8,6 +8,7 @@ and one shuffle by entity serves the alignment and every window.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.catalog import (
     LOCAL_PRICE_INDEX,
@@ -23,8 +24,17 @@ from macroloom.catalog import (
 )
 from macroloom.operators.align import align_outer
 from macroloom.operators.history import at_grain, in_catalog, series_from_history
-from macroloom.operators.prices import deflate_by_level, deflate_by_rate, nominal_name, with_premiums
-from macroloom.operators.windows import forward_fill, keep_last_n, lag_rows, pct_change, with_month_no
+from macroloom.operators.prices import level_divisor, nominal_name, restate, with_premiums
+from macroloom.operators.windows import (
+    chain_index_to_last,
+    forward_fill,
+    keep_last_n,
+    lag_rows,
+    pct_change,
+    rebase_to_last,
+    recency,
+    with_month_no,
+)
 
 # How many of an entity's newest rows are published.
 RETENTION = {"month": 600, "day": 1000}
@@ -55,11 +65,21 @@ def monthly_panel(history: DataFrame, catalog: Catalog, keep: int = RETENTION["m
     """
     names = [*catalog.names, *INDICATOR_INPUTS]
     panel = forward_fill(_entity_panels(history, catalog, "month", names), names)
-    panel = with_premiums(pct_change(panel, WHOLESALE_RATE, WHOLESALE_CHANGE))
-    panel = deflate_by_level(panel, catalog.deflated_by("us"))
-    panel = deflate_by_rate(panel, catalog.deflated_by("local"))
-    panel = lag_rows(panel, catalog.lags)
-    return keep_last_n(panel, keep).select("entity", "period", *monthly_measures(catalog))
+    # Asked for together, these take a single pass over the wide rows.
+    panel = panel.withColumns(
+        {
+            LOCAL_PRICE_INDEX: chain_index_to_last(MONTHLY_INFLATION),
+            US_PRICE_INDEX: rebase_to_last(US_PRICE_LEVEL),
+            "us_divisor": level_divisor(US_PRICE_LEVEL),
+            WHOLESALE_CHANGE: pct_change(WHOLESALE_RATE),
+            **{name: lag_rows(name, rows) for name, rows in catalog.lags.items()},
+            "recency": recency(),
+        }
+    )
+    panel = with_premiums(panel.where(F.col("recency") <= keep))
+    panel = restate(panel, catalog.deflated_by("us"), "us_divisor")
+    panel = restate(panel, catalog.deflated_by("local"), LOCAL_PRICE_INDEX)
+    return panel.select("entity", "period", *monthly_measures(catalog))
 
 
 def daily_panel(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import (
@@ -15,7 +15,7 @@ from macroloom.catalog import (
     US_PRICE_LEVEL,
 )
 from macroloom.functions import deflate, premium_pct
-from macroloom.operators.windows import ENTITY, all_rows, chain_index, rebase_to_last
+from macroloom.operators.windows import ENTITY, chain_index_to_last, ever_observed, rebase_to_last
 
 
 def nominal_name(name: str) -> str:
@@ -28,11 +28,14 @@ def keep_nominal(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return panel.withColumns({nominal_name(name): F.col(name) for name in columns})
 
 
-def with_price_index(
-    panel: DataFrame, rate: str = MONTHLY_INFLATION, index: str = LOCAL_PRICE_INDEX, keys: Sequence[str] = ENTITY
-) -> DataFrame:
-    """Add the price index that monthly inflation rates imply, 1 on each key's last row."""
-    return rebase_to_last(chain_index(panel, rate, index, keys), index, index, keys)
+def restate(panel: DataFrame, columns: Sequence[str], divisor: str) -> DataFrame:
+    """Deflate money columns by an index column, and keep their nominal copies."""
+    return keep_nominal(panel, columns).withColumns({name: deflate(name, divisor) for name in columns})
+
+
+def level_divisor(level: str, keys: Sequence[str] = ENTITY) -> Column:
+    """What a price level deflates by: null before its first value, but 1 for a key that has none at all."""
+    return F.when(ever_observed(level, keys), rebase_to_last(level, keys)).otherwise(1.0)
 
 
 def deflate_by_rate(
@@ -42,12 +45,8 @@ def deflate_by_rate(
     index: str = LOCAL_PRICE_INDEX,
     keys: Sequence[str] = ENTITY,
 ) -> DataFrame:
-    """Restate columns in the last row's prices, from monthly inflation rates.
-
-    Adds the index and the nominal copies. Without any rate the index is 1 throughout.
-    """
-    indexed = keep_nominal(with_price_index(panel, rate, index, keys), columns)
-    return indexed.withColumns({name: deflate(name, index) for name in columns})
+    """Restate columns in the last row's prices, from monthly inflation rates, and add the `index`."""
+    return restate(panel.withColumn(index, chain_index_to_last(rate, keys)), columns, index)
 
 
 def deflate_by_level(
@@ -57,14 +56,9 @@ def deflate_by_level(
     index: str = US_PRICE_INDEX,
     keys: Sequence[str] = ENTITY,
 ) -> DataFrame:
-    """Restate columns in the latest prices, from a price level.
-
-    Adds the index and the nominal copies. Rows before the first level become null, but a key that
-    has no level at all keeps its nominal values.
-    """
-    divisor = F.when(F.count(level).over(all_rows(keys)) > 0, F.col(index)).otherwise(1.0)
-    indexed = keep_nominal(rebase_to_last(panel, level, index, keys).withColumn("divisor", divisor), columns)
-    return indexed.withColumns({name: deflate(name, "divisor") for name in columns}).drop("divisor")
+    """Restate columns in the latest prices, from a price level, and add the `index`."""
+    indexed = panel.withColumns({index: rebase_to_last(level, keys), "divisor": level_divisor(level, keys)})
+    return restate(indexed, columns, "divisor").drop("divisor")
 
 
 def with_premiums(rates: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def rebase_series(history: DataFrame) -> DataFrame:
     """Every series of each grain as a multiple of its latest value, which dates from `base_period`."""
     keys = ["entity", "grain", "series"]
     base_period = F.max(F.when(F.isnotnull("value"), F.col("period"))).over(all_rows(keys))
-    return rebase_to_last(history, "value", "rebased", keys).select(*CELL_KEY, "rebased", base_period.alias("base_period"))
+    return history.select(*CELL_KEY, rebase_to_last("value", keys).alias("rebased"), base_period.alias("base_period"))
 
 
 def retain_newest(history: DataFrame, retention: Mapping[str, int] = RETENTION) -> DataFrame:

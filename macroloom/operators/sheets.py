@@ -5,14 +5,22 @@ data too, so every sheet may spell and order its columns in its own way.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.catalog import DATE_FIELD, LOWER_BAND, UPPER_BAND, HeaderRule
-from macroloom.functions import MONTH_NAMES, coerce_number, lookup, match_label, parse_date, year_month_to_date
-from macroloom.operators.clean import with_computed_once
+from macroloom.catalog import DATE_FIELD, LOWER_BAND, UPPER_BAND, YEAR_FIELD, HeaderRule
+from macroloom.functions import (
+    MONTH_NAMES,
+    coerce_number,
+    constant,
+    lookup,
+    match_label,
+    parse_date,
+    year_month_to_date,
+)
+from macroloom.operators.align import align_outer
 
 
 @dataclass(frozen=True)
@@ -23,16 +31,12 @@ class Layout:
     required: tuple[str, ...]
 
 
-YEAR = "Year"
 LAYOUTS = {
     "real_fx": Layout(header_row=2, required=(DATE_FIELD,)),
     "bands": Layout(header_row=7, required=(DATE_FIELD, LOWER_BAND, UPPER_BAND)),
-    "cpi": Layout(header_row=12, required=(YEAR, "Jan")),
+    "cpi": Layout(header_row=12, required=(YEAR_FIELD, "Jan")),
 }
 
-# Price level tables are written by a machine, so their headers must match to the letter.
-CPI_RULES = tuple(HeaderRule("cpi", "exact", name, name) for name in (YEAR, *MONTH_NAMES))
-
 
 def header_row() -> Column:
     """The number of the header row in a cell's sheet."""
@@ -41,7 +45,7 @@ def header_row() -> Column:
 
 def measures_of(layout: str, rules: Sequence[HeaderRule]) -> list[str]:
     """The names that the rules can give to a layout's columns, apart from the date."""
-    targets = (rule.target for rule in (*rules, *CPI_RULES) if rule.layout == layout)
+    targets = (rule.target for rule in rules if rule.layout == layout)
     return [target for target in dict.fromkeys(targets) if target != DATE_FIELD]
 
 
@@ -50,8 +54,10 @@ def map_headers(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
 
     Where several columns of a sheet get the same target, only the leftmost is `kept`.
     """
-    headers = cells.where(F.col("row_no") == header_row()).select("sheet_id", "layout", "col_no", "cell_text")
-    named = headers.distinct().withColumn("target", _header_target(rules))
+    # A sheet has few headers. Gathering them drops copies, and serves the windows here and after.
+    sheets = cells.where(F.col("row_no") == header_row()).groupBy("sheet_id")
+    headers = sheets.agg(F.collect_set(F.struct("layout", "col_no", "cell_text")).alias("headers"))
+    named = headers.select("sheet_id", F.inline("headers")).withColumn("target", _header_target(rules))
     leftmost = F.min("col_no").over(Window.partitionBy("sheet_id", "target"))
     kept = F.isnotnull("target") & (F.col("col_no") == leftmost)
     return named.select("sheet_id", "col_no", F.col("cell_text").alias("header"), "target", kept.alias("kept"))
@@ -76,26 +82,31 @@ def cells_of(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def sheet_rows(
-    cells: DataFrame, layout: str, rules: Sequence[HeaderRule] = (), keys: Sequence[str] = ("sheet_id", "entity")
+    cells: DataFrame,
+    layout: str,
+    rules: Sequence[HeaderRule],
+    keys: Sequence[str] = ("sheet_id", "entity"),
+    accepted_only: bool = True,
 ) -> DataFrame:
     """The rows below the header in sheets of one layout: `obs_date` and a number for each measure.
 
-    A blank cell, other text and a column that the sheet lacks are all null.
+    A blank cell, other text and a column that the sheet lacks are all null. With `accepted_only`,
+    a sheet that lacks a required column gives nothing.
     """
-    cells = cells.where(F.col("layout") == layout)
-    columns = map_headers(cells, rules).where("kept").select("sheet_id", "col_no", "target")
+    cells, rules = cells.where(F.col("layout") == layout), [rule for rule in rules if rule.layout == layout]
+    columns = map_headers(cells, rules).where("kept")
+    if accepted_only:
+        required = LAYOUTS[layout].required
+        n_found = F.count_if(F.col("target").isin(*required)).over(Window.partitionBy("sheet_id"))
+        columns = columns.withColumn("n_found", n_found).where(F.col("n_found") == len(required))
     body = cells.where(F.col("row_no") > LAYOUTS[layout].header_row).join(columns, ["sheet_id", "col_no"])
     is_date = F.col("target") == DATE_FIELD
-    typed = with_computed_once(
-        body, date=F.when(is_date, parse_date("cell_text")), number=F.when(~is_date, coerce_number("cell_text"))
-    )
-    return typed.groupBy(*keys, "row_no").agg(
-        F.max("date").alias("obs_date"),
-        *(F.max(F.when(F.col("target") == name, F.col("number"))).alias(name) for name in measures_of(layout, rules)),
-    )
+    numbers = body.withColumns({"series": F.col("target"), "value": F.when(~is_date, coerce_number("cell_text"))})
+    obs_date = F.max(F.when(is_date, parse_date("cell_text")))
+    return align_outer(numbers, measures_of(layout, rules), [*keys, "row_no"], obs_date=obs_date)
 
 
-def unpivot_months(rows: DataFrame, keys: Sequence[str], year: str = YEAR) -> DataFrame:
+def unpivot_months(rows: DataFrame, keys: Sequence[str], year: str = YEAR_FIELD) -> DataFrame:
     """Turn whichever of the columns `Jan` to `Dec` exist into rows of `period` and `value`.
 
     Empty cells and rows without a proper year give nothing.
@@ -107,9 +118,14 @@ def unpivot_months(rows: DataFrame, keys: Sequence[str], year: str = YEAR) -> Da
 
 
 def _header_target(rules: Sequence[HeaderRule]) -> Column:
-    return F.coalesce(
-        *(
-            F.when((F.col("layout") == rule.layout) & match_label("cell_text", rule.pattern, rule.match_mode), rule.target)
-            for rule in (*rules, *CPI_RULES)
-        )
+    table = constant(
+        [asdict(rule) for rule in rules],
+        "array<struct<layout: string, match_mode: string, pattern: string, target: string>>",
     )
+    modes = sorted({rule.match_mode for rule in rules})
+
+    def matches(rule: Column) -> Column:
+        by_mode = {mode: match_label("cell_text", rule.pattern, mode) for mode in modes}
+        return (rule.layout == F.col("layout")) & lookup(rule.match_mode, by_mode)
+
+    return F.get(F.filter(table, matches), 0).target

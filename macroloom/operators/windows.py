@@ -4,7 +4,7 @@ Inputs have one row per key and `period`, so the calendar bounds every window pa
 many observations lie behind it. Lags count rows: a period that no series has is skipped.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,35 +52,50 @@ def forward_fill(
     return panel.withColumns({name: F.last(name, ignorenulls=True).over(window) for name in columns})
 
 
-def chain_index(panel: DataFrame, rate: str, output: str, keys: Sequence[str] = ENTITY) -> DataFrame:
+def chain_index(rate: str, keys: Sequence[str] = ENTITY) -> Column:
     """Compound percentage rates into a level that is 1 on the first row, whatever that row's rate."""
-    factor = F.when(F.row_number().over(in_order(keys)) > 1, growth_factor(rate)).otherwise(1.0)
-    return panel.withColumn(output, factor).withColumn(output, F.product(output).over(so_far(keys)))
+    return F.product(_chain_link(rate, keys)).over(so_far(keys))
 
 
-def rebase_to_last(panel: DataFrame, column: str, output: str, keys: Sequence[str] = ENTITY) -> DataFrame:
-    """Divide a column by its latest value, so that it ends at 1. A base of zero gives null."""
-    base = F.last(column, ignorenulls=True).over(all_rows(keys))
-    return panel.withColumn(output, F.try_divide(column, base))
+def chain_index_to_last(rate: str, keys: Sequence[str] = ENTITY) -> Column:
+    """`chain_index`, rebased so that it ends at 1."""
+    return F.try_divide(chain_index(rate, keys), F.product(_chain_link(rate, keys)).over(all_rows(keys)))
 
 
-def pct_change(panel: DataFrame, column: str, output: str, keys: Sequence[str] = ENTITY) -> DataFrame:
+def rebase_to_last(column: str, keys: Sequence[str] = ENTITY) -> Column:
+    """A column divided by its latest value, so that it ends at 1. A base of zero gives null."""
+    return F.try_divide(column, F.last(column, ignorenulls=True).over(all_rows(keys)))
+
+
+def ever_observed(column: str, keys: Sequence[str] = ENTITY) -> Column:
+    """Whether any row of the key has a value in a column."""
+    return F.count(column).over(all_rows(keys)) > 0
+
+
+def lag_rows(column: str, rows: int, keys: Sequence[str] = ENTITY) -> Column:
+    """A column's value that many rows earlier."""
+    return F.lag(column, rows).over(in_order(keys))
+
+
+def pct_change(column: str, keys: Sequence[str] = ENTITY) -> Column:
     """The percent change of a column from the previous row."""
-    return panel.withColumn(output, premium_pct(column, F.lag(column).over(in_order(keys))))
+    return premium_pct(column, lag_rows(column, 1, keys))
 
 
-def lag_rows(panel: DataFrame, lags: Mapping[str, int], keys: Sequence[str] = ENTITY) -> DataFrame:
-    """Replace each column in `lags` with its value that many rows earlier."""
-    window = in_order(keys)
-    return panel.withColumns({name: F.lag(name, rows).over(window) for name, rows in lags.items()})
+def recency(keys: Sequence[str] = ENTITY) -> Column:
+    """A row's rank from the newest. It counts in date order, so it shares the other windows' sort."""
+    return (F.count("*").over(all_rows(keys)) - F.row_number().over(in_order(keys)) + 1).cast("int")
 
 
 def keep_last_n(panel: DataFrame, n: int | Column, keys: Sequence[str] = ENTITY) -> DataFrame:
-    """Keep each key's newest `n` rows, numbered from the newest in `recency`."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("period"))
-    return panel.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n)
+    """Keep each key's newest `n` rows, and add their `recency`."""
+    return panel.withColumn("recency", recency(keys)).where(F.col("recency") <= n)
 
 
 def sort_by_period(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """Order rows by key and date. The ranges include the date, so a large key spans several tasks."""
     return rows.orderBy(*keys, "period")
+
+
+def _chain_link(rate: str, keys: Sequence[str]) -> Column:
+    return F.when(F.row_number().over(in_order(keys)) > 1, growth_factor(rate)).otherwise(1.0)

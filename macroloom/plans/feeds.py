@@ -7,7 +7,7 @@ from macroloom.analytics import downloads
 from macroloom.jobs.ingest import ObservationStore
 from macroloom.operators.clean import drop_null_keys
 from macroloom.sources import feeds
-from macroloom.sources.responses import DOWNLOAD_KEY
+from macroloom.sources.responses import DOWNLOAD_KEY, shapes_of
 from macroloom.sources.tables import Tables
 from macroloom.storage import Versions, job_output, staging
 
@@ -20,17 +20,17 @@ def scan_paged_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_record_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the primary source, whose responses are arrays of objects."""
-    return feeds.scan_unpaged(Tables(spark, data_dir).payloads("primary"))
+    return feeds.scan_unpaged(Tables(spark, data_dir).read("payloads"), shapes_of("primary"))
 
 
 def scan_header_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the fallback source, whose responses are rows below a header row."""
-    return feeds.scan_unpaged(Tables(spark, data_dir).payloads("fallback"))
+    return feeds.scan_unpaged(Tables(spark, data_dir).read("payloads"), shapes_of("fallback"))
 
 
 def scan_envelope_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of responses that wrap them in an outer object."""
-    return feeds.scan_unpaged(Tables(spark, data_dir).payloads("envelope"))
+    return feeds.scan_unpaged(Tables(spark, data_dir).read("payloads"), shapes_of("envelope"))
 
 
 def catalog_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from macroloom.catalog import (
     WHOLESALE_CHANGE,
     WHOLESALE_RATE,
 )
-from macroloom.operators import prices, series, windows
+from macroloom.operators import history as history_ops
+from macroloom.operators import prices, resample, series, windows
 from macroloom.operators.align import stack_held_series
 from macroloom.operators.clean import select_rename
 from macroloom.operators.history import at_grain
@@ -24,6 +25,16 @@ from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
 
 
+def series_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remembered dollar price level, which stands in whenever no workbook has arrived."""
+    return history_ops.series_from_history(Tables(spark, data_dir).history(), US_PRICE_LEVEL)
+
+
+def last_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of every stored series, which is the base when a series is rebased."""
+    return resample.last_valid(Tables(spark, data_dir).history(), ["entity", "grain", "series"], ["value"], ["period"])
+
+
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly series carried over all its entity's months, with the month that each value is from."""
     return series.fill_series(at_grain(Tables(spark, data_dir).history(), "month"))
@@ -33,7 +44,7 @@ def chain_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level that each entity's stored monthly inflation rates compound to."""
     months = at_grain(Tables(spark, data_dir).history(), "month").where(F.col("series") == MONTHLY_INFLATION)
     rates = select_rename(months, {"entity": "entity", "period": "period", "value": "rate"})
-    return windows.chain_index(rates, "rate", "chained")
+    return rates.withColumn("chained", windows.chain_index("rate"))
 
 
 def rebase_to_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +71,7 @@ def deflate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly percent change of the nominal wholesale exchange rate."""
     panel = filled_months(Tables(spark, data_dir).history(), [WHOLESALE_RATE])
-    return windows.pct_change(panel, WHOLESALE_RATE, WHOLESALE_CHANGE)
+    return panel.withColumn(WHOLESALE_CHANGE, windows.pct_change(WHOLESALE_RATE))
 
 
 def premium_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +85,18 @@ def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     history, lags = tables.history(), tables.catalog().lags
     names = list(lags)
-    dated = {f"{name}_then": F.struct("period", F.col(name).alias("value")) for name in names}
-    panel = windows.lag_rows(filled_months(history, names).withColumns(dated), dict(zip(dated, lags.values())))
+    earlier = {
+        f"{name}_{column}": windows.lag_rows(source, rows)
+        for name, rows in lags.items()
+        for column, source in (("lagged", name), ("lagged_from", "period"))
+    }
     return stack_held_series(
-        panel,
+        filled_months(history, names).withColumns(earlier),
         at_grain(history, "month"),
         names,
         value=lambda name: name,
-        lagged=lambda name: f"{name}_then.value",
-        lagged_from=lambda name: f"{name}_then.period",
+        lagged=lambda name: f"{name}_lagged",
+        lagged_from=lambda name: f"{name}_lagged_from",
     )
 
 

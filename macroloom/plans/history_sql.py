@@ -2,6 +2,10 @@
 
 from macroloom.plans.common_sql import FILLED, STORED, STORED_MONTHS, filled_columns, last_by, premium, price_levels
 
+SERIES_FROM_HISTORY_SQL = f"SELECT * FROM {STORED_MONTHS} WHERE series = 'us_cpi' AND value IS NOT NULL"
+
+LAST_VALID_SQL = f"SELECT entity, grain, series, {last_by('period')} AS value FROM {STORED} GROUP BY ALL"
+
 FORWARD_FILL_SQL = f"SELECT * FROM {FILLED}"
 
 STORED_RATES = f"(SELECT entity, period, value AS ipc_mensual FROM {STORED_MONTHS} WHERE series = 'ipc_mensual')"

@@ -10,7 +10,7 @@ from macroloom.jobs.rebuild import rebuild
 from macroloom.operators import panels
 from macroloom.operators.history import CELL_KEY, upsert_history
 from macroloom.sources import snapshots
-from macroloom.sources.tables import Tables, with_finite_values
+from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
 
 
@@ -44,8 +44,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables = Tables(spark, data_dir)
     output = job_output(spark, out_dir, "incremental_refresh")
-    initial_history = with_finite_values(tables.read_or_empty("series_history"))
-    version = refresh(output, tables.observations(), tables.catalog(), initial_history)
+    version = refresh(output, tables.observations(), tables.catalog(), tables.initial_history())
     return stored_history(version).select(*CELL_KEY, "value")
 
 
@@ -53,7 +52,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Publish new documents from responses, workbooks and the last documents, and return their figures."""
     version = rebuild(Tables(spark, data_dir), job_output(spark, out_dir, "full_refresh"))
     cells = snapshots.read_snapshot(published_sections(version))
-    return cells.where(F.isnotnull("value")).drop("element_no")
+    return cells.where(F.isnotnull("value")).select("entity", "section", "period", "measure", "value")
 
 
 def _current_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Catalog]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroloom.catalog import HeaderRule
+from macroloom.catalog import CPI_RULES, HeaderRule
 from macroloom.operators import sheets
 from macroloom.sources import workbooks
 from macroloom.sources.tables import Tables
@@ -45,7 +45,8 @@ def cpi_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The dollar price level from history and each entity's newest workbook; rejected files are reported."""
     tables = Tables(spark, data_dir)
     files = workbooks.latest_cpi_files(tables.read("workbooks"))
-    return workbooks.cpi_history(_decode(files, (), job_output(spark, out_dir, "cpi_history")), tables.history())
+    cells = _decode(files, CPI_RULES, job_output(spark, out_dir, "cpi_history"))
+    return workbooks.cpi_history(cells, tables.history())
 
 
 def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def require_columns(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def unpivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored year-by-month price level sheets, as one row per sheet row and month."""
-    years = sheets.sheet_rows(Tables(spark, data_dir).read("sheet_cells"), "cpi")
+    years = sheets.sheet_rows(Tables(spark, data_dir).read("sheet_cells"), "cpi", CPI_RULES, accepted_only=False)
     return sheets.unpivot_months(years, ["sheet_id", "entity", "row_no"])
 
 

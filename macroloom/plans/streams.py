@@ -2,48 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macroloom.jobs.incremental import stored_history
 from macroloom.jobs.ingest import ObservationStore, summarise_deliveries
+from macroloom.operators.history import CELL_KEY
 from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
 from macroloom.streaming import observations, payloads, workbooks
-from macroloom.streaming.runtime import replayed
+from macroloom.streaming.runtime import replay
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load responses as they land, in any order, and return what each run has delivered."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_ingest_payloads")
-    with replayed(tables, "payloads") as stream:
-        payloads.start_ingest(stream, output, tables.catalog()).awaitTermination()
+    payloads.start_ingest(replay(tables, "payloads", output), output, tables.catalog()).awaitTermination()
     return summarise_deliveries(ObservationStore(output).observations())
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of each feed's responses and failures."""
-    output = job_output(spark, out_dir, "stream_feed_health")
-    with replayed(Tables(spark, data_dir), "payloads") as stream:
-        payloads.start_feed_health(stream, output).awaitTermination()
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_feed_health")
+    payloads.start_feed_health(replay(tables, "payloads", output), output).awaitTermination()
     return payloads.feed_health_table(output).read()
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the monthly closes right under late and revised observations."""
-    output = job_output(spark, out_dir, "stream_month_close")
-    with replayed(Tables(spark, data_dir), "observations") as stream:
-        observations.start_month_close(stream, output).awaitTermination()
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_month_close")
+    observations.start_month_close(replay(tables, "observations", output), output).awaitTermination()
     return observations.month_close_table(output).read()
 
 
 def stream_latest_premiums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of each entity's current exchange rates and parallel premiums."""
-    output = job_output(spark, out_dir, "stream_latest_premiums")
-    with replayed(Tables(spark, data_dir), "observations") as stream:
-        observations.start_latest_premiums(stream, output).awaitTermination()
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_latest_premiums")
+    observations.start_latest_premiums(replay(tables, "observations", output), output).awaitTermination()
     return observations.premium_board(output).read()
 
 
 def stream_cpi_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every arriving price level workbook into the remembered dollar price level."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_cpi_workbooks")
-    with replayed(tables, "workbooks") as stream:
-        workbooks.start_cpi_workbooks(stream, output, tables.history()).awaitTermination()
+    files = replay(tables, "workbooks", output)
+    workbooks.start_cpi_workbooks(files, output, tables.initial_history()).awaitTermination()
     return workbooks.price_level_table(output).read().drop("modified_at")
+
+
+def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh history, panels and documents after every batch of observations, and return the history."""
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_refresh")
+    stream = replay(tables, "observations", output)
+    observations.start_refresh(stream, output, tables.catalog(), tables.initial_history()).awaitTermination()
+    return stored_history(output.latest()).select(*CELL_KEY, "value")

@@ -2,6 +2,9 @@
 
 from macroloom.plans.common_sql import BY_DATE, DATED, PARALLEL, last_by, premium, series_columns
 from macroloom.plans.feeds_sql import INGEST_PAYLOADS_SQL
+from macroloom.plans.publishing_sql import INCREMENTAL_REFRESH_SQL
+
+STREAM_REFRESH_SQL = INCREMENTAL_REFRESH_SQL
 
 STREAM_INGEST_PAYLOADS_SQL = f"""
 SELECT entity, run_id, source, series, count(*) AS n_records, count(value) AS n_values,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.catalog import COUNTRY_RISK, OVERNIGHT_RATE, PARALLEL_RATES, Catalog
-from macroloom.functions import lookup, month_bucket
+from macroloom.functions import constant, month_bucket
 from macroloom.operators.align import value_of
 from macroloom.operators.clean import drop_incomplete, filter_date_range
 from macroloom.operators.failover import ON_ANY_FAILURE, chosen_source, outcome_at
@@ -15,7 +15,6 @@ from macroloom.sources.responses import (
     DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
     STANDARD_PAGING,
-    STANDARD_SHAPES,
     Paging,
     Shape,
     dates_are_well_formed,
@@ -23,25 +22,26 @@ from macroloom.sources.responses import (
     follow_pages,
     has_local_notation,
     parse_responses,
+    shapes_of,
 )
 
 
-def scan_unpaged(payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES) -> DataFrame:
+def scan_unpaged(payloads: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """All records of the successful responses: record arrays, header matrices or envelopes."""
-    responses = parse_responses(payloads.where(F.col("status") == 200), shapes=shapes)
+    responses = parse_responses(payloads.where(F.col("status") == 200), shapes)
     return explode_records(responses).select(*DOWNLOAD_KEY, "record_no", "obs_date", "value")
 
 
 def paged_records(payloads: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
     """The records of every page that its download got to."""
-    pages = payloads.where((F.col("source") == "paged") & (F.col("status") == 200))
-    return explode_records(follow_pages(parse_responses(pages, paging), paging).where("used"))
+    pages = parse_responses(payloads.where(F.col("status") == 200), shapes_of("paged"), paging)
+    return explode_records(follow_pages(pages, paging).where("used"))
 
 
 def catalog_lookup(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `series`: the catalog's name for a paged feed's id, null if unknown, and otherwise the feed."""
-    name = F.when(F.col("source") == "paged", lookup("feed", catalog.feeds)).otherwise(F.col("feed"))
-    return rows.withColumn("series", name)
+    listed = constant(catalog.feeds, "map<string, string>")[F.col("feed")]
+    return rows.withColumn("series", F.when(F.col("source") == "paged", listed).otherwise(F.col("feed")))
 
 
 def catalog_records(payloads: DataFrame, catalog: Catalog, paging: Paging = STANDARD_PAGING) -> DataFrame:
@@ -72,8 +72,7 @@ def quote_records(
     over after an HTTP error too, and in turn accept only a fallback with status 200. Fallback
     records must have a value and lie in the requested date range.
     """
-    both_sources = F.col("source").isin("primary", "fallback") & F.col("feed").isin(list(feeds))
-    responses = parse_responses(payloads.where(both_sources))
+    responses = parse_responses(payloads.where(F.col("feed").isin(list(feeds))), shapes_of("primary", "fallback"))
 
     any_failure = F.col("feed").isin(list(on_any_failure))
     is_ok = F.col("outcome") == "ok"
@@ -106,8 +105,8 @@ def country_risk(payloads: DataFrame) -> DataFrame:
 
 def overnight_records(payloads: DataFrame) -> DataFrame:
     """The overnight rate's records in the requested date range. One malformed date voids a response."""
-    envelopes = payloads.where((F.col("source") == "envelope") & (F.col("status") == 200))
-    records = explode_records(parse_responses(envelopes).where(dates_are_well_formed()))
+    envelopes = parse_responses(payloads.where(F.col("status") == 200), shapes_of("envelope"))
+    records = explode_records(envelopes.where(dates_are_well_formed()))
     return filter_date_range(records, as_of=F.col("fetched_at")).withColumn("series", F.col("feed"))
 
 

@@ -65,15 +65,21 @@ STANDARD_SHAPES = (
 )
 
 
+def shapes_of(*sources: str) -> list[Shape]:
+    """The standard shapes of some sources."""
+    return [shape for shape in STANDARD_SHAPES if shape.source in sources]
+
+
 def parse_responses(
-    payloads: DataFrame, paging: Paging = STANDARD_PAGING, shapes: Sequence[Shape] = STANDARD_SHAPES
+    payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES, paging: Paging = STANDARD_PAGING
 ) -> DataFrame:
-    """One row per distinct response, with its body replaced by what it holds.
+    """One row per distinct response of the shapes' sources, with its body replaced by what it holds.
 
     `records` are the date and value texts in body order, and `n_records` counts them. `outcome` is
     `no_answer`, `http_error`, `unreadable`, `empty` or `ok`. `has_fields` tells whether both of
     the shape's fields occur in a primary response.
     """
+    payloads = payloads.where(F.col("source").isin(sorted({shape.source for shape in shapes})))
     parsed = with_computed_once(_distinct_responses(payloads, paging), document=parse_json("body"))
     parsed = with_computed_once(parsed, records=_by_shape(shapes, _text_records))
     n_records = F.coalesce(F.array_size("records"), F.lit(0))
@@ -84,7 +90,7 @@ def parse_responses(
         .when(n_records == 0, "empty")
         .otherwise("ok")
     )
-    has_fields = F.when(F.col("source") == "primary", _by_shape(shapes, _has_fields))
+    has_fields = _by_shape([shape for shape in shapes if shape.source == "primary"], _has_fields)
     described = parsed.withColumns({"n_records": n_records, "outcome": outcome, "has_fields": has_fields})
     return described.drop("body", "document")
 
@@ -176,9 +182,11 @@ def _matrix_records(shape: Shape) -> Column:
 
 
 def _has_fields(shape: Shape) -> Column:
-    records = json_at("document", shape.path, "array<map<string, string>>")
+    records = json_at("document", shape.path, "array<map<string, variant>>")
 
-    def occurs(field: str, among: Column) -> Column:
-        return F.exists(among, lambda record: F.map_contains_key(record, field))
+    def occurs(field: str) -> Column:
+        return F.exists(records, lambda record: F.map_contains_key(record, field))
 
-    return let(records, lambda among: occurs(shape.date_field, among) & occurs(shape.value_field, among))
+    # Only a response without one complete record needs a second look, to tell null from absent.
+    has_complete_record = F.expr("exists(records, r -> r.date_text IS NOT NULL AND r.value_text IS NOT NULL)")
+    return has_complete_record | (occurs(shape.date_field) & occurs(shape.value_field))

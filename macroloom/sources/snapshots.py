@@ -6,14 +6,15 @@ A document is far smaller than the rows that it unfolds into, so whatever must b
 shuffled before it is unfolded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import DATE_FIELD, NOMINAL_SUFFIX, Catalog
 from macroloom.functions import (
-    coerce_number,
+    constant,
     format_period,
     json_at,
+    json_numbers,
     lookup,
     month_bucket,
     nan_to_null,
@@ -38,26 +39,30 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 def parse_sections(docs: DataFrame) -> DataFrame:
     """Replace each document's `body` with one row per section that has content or a `problem`.
 
-    `fecha` is the section's date list, and `lists` maps each measure to its elements as text. Bare
+    `fecha` is the section's date list as text, and `lists` maps each measure to its numbers. Bare
     NaN and Infinity, which older documents contain, are accepted.
     """
     sections = (
-        F.struct(F.lit(name).alias("section"), json_at("document", f"$.{name}", "map<string, array<string>>").alias("fields"))
+        F.struct(F.lit(name).alias("section"), json_at("document", f"$.{name}", "map<string, variant>").alias("fields"))
         for name in SECTIONS
     )
     parsed = with_computed_once(docs, document=parse_json("body", allow_nan=True))
-    parsed = parsed.select("*", F.inline(F.array(*sections)))
+    parsed = parsed.select("*", F.isnull("document").alias("is_invalid"), F.inline(F.array(*sections)))
 
-    dates = F.col("fields")[DATE_FIELD]
-    lengths = F.array_distinct(F.array_compact(F.transform(F.map_values("fields"), lambda items: F.array_size(items))))
+    measures = F.transform_values("fields", lambda name, field: F.when(name != DATE_FIELD, json_numbers(field)))
+    parsed = with_computed_once(
+        parsed.where(F.col("is_invalid") | (F.size("fields") > 0)),
+        dates=F.try_variant_get(F.col("fields")[DATE_FIELD], "$", "array<string>"),
+        lists=F.map_filter(measures, lambda _, numbers: numbers.isNotNull()),
+    )
+    is_ragged = F.exists(F.map_values("lists"), lambda numbers: F.size(numbers) != F.size("dates"))
     problem = (
-        F.when(F.isnull("document"), "not valid JSON")
-        .when(dates.isNull(), "no date list")
-        .when(F.array_size(lengths) > 1, "lists of unequal length")
+        F.when(F.col("is_invalid"), "not valid JSON")
+        .when(F.isnull("dates"), "no date list")
+        .when(is_ragged, "lists of unequal length")
     )
-    lists = F.map_filter("fields", lambda name, items: (name != DATE_FIELD) & items.isNotNull())
-    return parsed.where(F.isnull("document") | (F.size("fields") > 0)).select(
-        *docs.drop("body").columns, "section", problem.alias("problem"), dates.alias(DATE_FIELD), lists.alias("lists")
+    return parsed.select(
+        *docs.drop("body").columns, "section", problem.alias("problem"), F.col("dates").alias(DATE_FIELD), "lists"
     )
 
 
@@ -76,7 +81,7 @@ def read_snapshot(sections: DataFrame) -> DataFrame:
         "measure",
         (F.col("position") + 1).alias("element_no"),
         "period",
-        coerce_number(F.get("elements", F.col("position"))).alias("value"),
+        nan_to_null(F.get("elements", F.col("position"))).alias("value"),
     )
 
 
@@ -88,8 +93,9 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
     """
     ids = sections.drop("section", "problem", DATE_FIELD, "lists").columns
     listed = F.transform(F.map_keys("lists"), lambda name: F.regexp_replace(name, rf"{NOMINAL_SUFFIX}\z", ""))
-    known = {name: F.lit(catalog.at_grain(grain).names).cast("array<string>") for name, grain in SECTIONS.items()}
-    series = _with_periods(sections).select("*", F.explode(F.array_intersect(listed, lookup("section", known))).alias("series"))
+    known = {name: constant(catalog.at_grain(grain).names, "array<string>") for name, grain in SECTIONS.items()}
+    wanted = F.array_intersect(listed, lookup("section", known))
+    series = _with_periods(sections).withColumn("series", F.explode(wanted))
 
     shown = F.col("lists")[F.col("series")]
     nominal = F.coalesce(F.col("lists")[F.concat("series", F.lit(NOMINAL_SUFFIX))], shown)
@@ -110,8 +116,8 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
         "series",
         "position",
         "period",
-        coerce_number(F.get("nominal", F.col("position") + F.col("lag"))).alias("value"),
-        coerce_number(F.get("shown", F.col("position"))).alias("shown"),
+        nan_to_null(F.get("nominal", F.col("position") + F.col("lag"))).alias("value"),
+        nan_to_null(F.get("shown", F.col("position"))).alias("shown"),
     )
 
 
@@ -126,9 +132,8 @@ def import_snapshot(sections: DataFrame, catalog: Catalog) -> DataFrame:
 def render_documents(monthly: DataFrame, daily: DataFrame) -> DataFrame:
     """One strictly valid JSON `body` per entity. Retention bounds a panel's rows, and so its size."""
     both = _render_section(monthly, "mensual").join(_render_section(daily, "diario"), "entity", "full")
-    opening = F.regexp_replace(F.to_json(F.struct("entity")), r"\}\z", "")
-    sections = (F.concat(F.lit(f',"{name}":'), F.coalesce(name, F.lit("{}"))) for name in SECTIONS)
-    return both.select("entity", F.concat(opening, *sections, F.lit("}")).alias("body"))
+    sections = (F.concat(F.lit(f'"{name}":'), F.coalesce(name, F.lit("{}"))) for name in SECTIONS)
+    return both.select("entity", _json_object(_json_members(F.struct("entity")), *sections).alias("body"))
 
 
 def write_documents(documents: DataFrame, folder: Folder) -> None:
@@ -136,6 +141,11 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
     documents.select("body").write.text(folder.path)
 
 
+def export_documents(documents: DataFrame, folder: Folder) -> None:
+    """Write each document as a file of its own below `entity=<name>` in a new folder, to be served as is."""
+    documents.select("entity", "body").write.partitionBy("entity").text(folder.path)
+
+
 def read_documents(folder: Folder) -> DataFrame:
     """The `entity` and `body` of the documents that `write_documents` wrote."""
     lines = folder.spark.read.text(folder.path)
@@ -154,8 +164,8 @@ def describe_lists(sections: DataFrame) -> DataFrame:
         (n_elements - F.array_size(F.array_compact("elements"))).alias("n_null"),
         F.try_element_at(DATE_FIELD, F.lit(1)).alias("first_fecha"),
         F.try_element_at(DATE_FIELD, F.lit(-1)).alias("last_fecha"),
-        coerce_number(F.try_element_at("elements", F.lit(1))).alias("first_element"),
-        coerce_number(F.try_element_at("elements", F.lit(-1))).alias("last_element"),
+        nan_to_null(F.try_element_at("elements", F.lit(1))).alias("first_element"),
+        nan_to_null(F.try_element_at("elements", F.lit(-1))).alias("last_element"),
     )
 
 
@@ -169,12 +179,20 @@ def _with_periods(sections: DataFrame) -> DataFrame:
 
 def _render_section(panel: DataFrame, section: str) -> DataFrame:
     measures = panel.drop("entity", "period").columns
-    # Whole rows are collected, because collecting a single column would skip its nulls.
-    row = F.struct(
-        "period",
-        format_period("period", SECTIONS[section]).alias(DATE_FIELD),
-        *(nan_to_null(name).alias(name) for name in measures),
-    )
-    entities = panel.select("entity", row.alias("row")).groupBy("entity").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    lists = F.struct(*(F.col(f"rows.{name}").alias(name) for name in (DATE_FIELD, *measures)))
-    return entities.select("entity", F.to_json(lists).alias(section))
+    # Whole rows are collected and then transposed, because collecting a column would skip its nulls.
+    row = F.struct("period", F.array(*measures).alias("cells"))
+    entities = panel.groupBy("entity").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+
+    names = constant(measures, "array<string>")
+    lists = F.transform(names, lambda _, slot: F.transform("rows", lambda row: nan_to_null(row.cells[slot])))
+    dates = F.transform("rows", lambda row: format_period(row.period, SECTIONS[section]))
+    members = _json_members(F.struct(dates.alias(DATE_FIELD))), _json_members(F.map_from_arrays(names, lists))
+    return entities.select("entity", _json_object(*members).alias(section))
+
+
+def _json_members(lists_or_texts: Column) -> Column:
+    return F.btrim(F.to_json(lists_or_texts), F.lit("{}"))
+
+
+def _json_object(*members: Column) -> Column:
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

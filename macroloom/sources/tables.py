@@ -1,9 +1,8 @@
-"""The Parquet tables of an input folder."""
+"""The tables of an input folder."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from macroloom.catalog import (
     STANDARD_CATALOG,
@@ -14,6 +13,7 @@ from macroloom.catalog import (
 )
 from macroloom.functions import nan_to_null
 from macroloom.operators.clean import conform_schema
+from macroloom.sources.files import document_files, workbook_files
 from macroloom.storage import Folder
 
 SCHEMAS = {
@@ -44,6 +44,8 @@ SCHEMAS = {
     "header_rules": "priority bigint, layout string, match_mode string, pattern string, target string",
 }
 
+FILE_READERS = {"workbooks": workbook_files, "snapshot_docs": document_files}
+
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table without rows, which is how a source that delivered nothing enters a job."""
@@ -57,22 +59,31 @@ def with_finite_values(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with a `<name>.parquet` file or directory for each table in `SCHEMAS`."""
+    """A folder with a `<name>.parquet` file or directory for each table in `SCHEMAS`.
+
+    The tables in `FILE_READERS` may instead be a directory `<name>` of plain files.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def location(self, name: str) -> Folder:
-        """Where a table is."""
-        return Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
+        """Where a table's Parquet data is."""
+        return self._root / f"{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has a table, in either form."""
+        return self.location(name).exists() or self._has_plain_files(name)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
+        if self._has_plain_files(name):
+            return FILE_READERS[name](self._root / name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table, or no rows if the folder lacks it."""
-        return self.read(name) if self.location(name).exists() else empty_table(self.spark, name)
+        return self.read(name) if self.has(name) else empty_table(self.spark, name)
 
     def observations(self) -> DataFrame:
         """Parsed records, with finite values or null."""
@@ -82,18 +93,21 @@ class Tables:
         """Stored cells of both grains, with finite values or null."""
         return with_finite_values(self.read("series_history"))
 
-    def payloads(self, source: str) -> DataFrame:
-        """The landed responses of one source."""
-        return self.read("payloads").where(F.col("source") == source)
+    def initial_history(self) -> DataFrame:
+        """What a stateful job starts from: `history`, or nothing if the folder has none."""
+        return with_finite_values(self.read_or_empty("series_history"))
 
     def catalog(self) -> Catalog:
         """The folder's series catalog, or else the standard one."""
-        if not self.location("series_catalog").exists():
-            return STANDARD_CATALOG
-        return Catalog.from_table(self.read("series_catalog"))
+        return Catalog.from_table(self.read("series_catalog")) if self.has("series_catalog") else STANDARD_CATALOG
 
     def header_rules(self) -> tuple[HeaderRule, ...]:
         """The folder's header rules, or else the standard ones."""
-        if not self.location("header_rules").exists():
-            return STANDARD_HEADER_RULES
-        return header_rules_from_table(self.read("header_rules"))
+        return header_rules_from_table(self.read("header_rules")) if self.has("header_rules") else STANDARD_HEADER_RULES
+
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.spark, str(self.data_dir))
+
+    def _has_plain_files(self, name: str) -> bool:
+        return name in FILE_READERS and not self.location(name).exists() and (self._root / name).exists()

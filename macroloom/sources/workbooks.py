@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macroloom.catalog import LOWER_BAND, UPPER_BAND, US_PRICE_LEVEL, HeaderRule
+from macroloom.catalog import CPI_RULES, LOWER_BAND, UPPER_BAND, US_PRICE_LEVEL, HeaderRule
 from macroloom.functions import parse_date
 from macroloom.operators.clean import drop_null_keys
 from macroloom.operators.history import merge_history, series_from_history
 from macroloom.operators.resample import dedup_keep_first, last_valid
-from macroloom.operators.sheets import cells_of, header_row, require_columns, sheet_rows, unpivot_months
+from macroloom.operators.sheets import header_row, require_columns, sheet_rows, unpivot_months
 from macroloom.operators.skew import spread_over_cores
 from macroloom.sources import xlsx
 
@@ -72,16 +72,11 @@ def unreadable_files(cells: DataFrame) -> DataFrame:
     return problems.select(F.col("sheet_id").alias("file_id"), "entity", "layout", "problem")
 
 
-def judge_sheets(cells: DataFrame, rules: Sequence[HeaderRule] = ()) -> DataFrame:
-    """One row per decoded file: whether it is `accepted`, and otherwise the `problem`."""
-    sheets = require_columns(cells, rules, problem=F.max("problem"))
-    lacks = F.when(~F.col("accepted"), F.concat(F.lit("missing columns: "), "missing"))
-    return sheets.select("sheet_id", "entity", "layout", "accepted", F.coalesce("problem", lacks).alias("problem"))
-
-
-def rejected_files(cells: DataFrame, rules: Sequence[HeaderRule] = ()) -> DataFrame:
+def rejected_files(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The files that are unreadable or lack a required column, and why."""
-    return unreadable_files(judge_sheets(cells, rules))
+    rejected = require_columns(cells, rules, problem=F.max("problem")).where("not accepted")
+    lacks = F.concat(F.lit("missing columns: "), "missing")
+    return unreadable_files(rejected.withColumn("problem", F.coalesce("problem", lacks)))
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
@@ -110,14 +105,14 @@ def real_fx_indices(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
 
 def fx_bands(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The bands of each accepted sheet by date. Of rows with the same date the topmost counts, whole."""
-    rows = drop_null_keys(_accepted_rows(cells, "bands", rules))
+    rows = drop_null_keys(sheet_rows(cells, "bands", rules, SHEET_KEY))
     first = dedup_keep_first(rows, [*SHEET_KEY, "obs_date"], ["row_no"])
     return first.select(*SHEET_KEY, "obs_date", LOWER_BAND, UPPER_BAND)
 
 
 def cpi_months(cells: DataFrame) -> DataFrame:
     """The price level in each accepted sheet by month. Of a repeated year the bottommost value counts."""
-    months = unpivot_months(_accepted_rows(cells, "cpi", ()), [*SHEET_KEY, "row_no"])
+    months = unpivot_months(sheet_rows(cells, "cpi", CPI_RULES, SHEET_KEY), [*SHEET_KEY, "row_no"])
     return last_valid(months, [*SHEET_KEY, "period"], ["value"], ["row_no"])
 
 
@@ -129,8 +124,3 @@ def cpi_history(cells: DataFrame, history: DataFrame) -> DataFrame:
 
     remembered = series_from_history(history, US_PRICE_LEVEL)
     return merge_history(levels(cpi_months(cells), "workbook"), levels(remembered, "history"), ["entity", "period"])
-
-
-def _accepted_rows(cells: DataFrame, layout: str, rules: Sequence[HeaderRule]) -> DataFrame:
-    headers = cells.where((F.col("layout") == layout) & (F.col("row_no") == header_row()))
-    return cells_of(sheet_rows(cells, layout, rules, SHEET_KEY), require_columns(headers, rules).where("accepted"))

@@ -46,6 +46,8 @@ class Versions:
     def open(self, number: int) -> Folder:
         """The folder of a version, after checking that it has the size that was committed."""
         notes = self.notes(number)
+        if not {"folder", "bytes"} <= notes.keys():
+            raise CorruptVersionError(f"commit {number} of {self.root.path} is incomplete")
         folder = self.root / notes["folder"]
         if folder.size() != notes["bytes"]:
             raise CorruptVersionError(f"{folder.path} has changed since it was committed")

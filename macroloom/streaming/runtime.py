@@ -1,14 +1,14 @@
 """Reading landed files as a stream, and running a stream into an output folder."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.sources.tables import SCHEMAS, Tables
-from macroloom.storage import Folder, Versions, staging
+from macroloom.storage import Folder, Versions
 
 
 def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -18,20 +18,19 @@ def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> Data
     return reader.option("maxFileAge", "36500d").parquet(folder.path)
 
 
-@contextmanager
-def replayed(tables: Tables, table: str, n_batches: int = 3) -> Iterator[DataFrame]:
-    """A stored table as a stream of about `n_batches` batches, to backfill a streaming job.
+def replay(tables: Tables, table: str, output: Versions, n_batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about `n_batches` batches, to backfill the job that writes to `output`.
 
-    The table is read in place. Only one with too few files is first copied into smaller ones.
+    Parquet is read in place. A table with too few files is first copied into smaller ones, which
+    stay beside the checkpoint because an interrupted batch needs them again.
     """
     rows = tables.read(table)
-    n_files = len(rows.inputFiles())
+    n_files = len(rows.inputFiles()) if tables.location(table).exists() else 0
     if n_files >= n_batches:
-        yield read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
-        return
-    with staging(tables.spark) as stage:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet((stage / table).path)
-        yield read_landed(stage / table, table, files_per_batch=1)
+        return read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
+    copies = output.root / "replayed"
+    copies.save(uuid.uuid4().hex, rows.repartition(n_batches))
+    return read_landed(copies / "*", table, files_per_batch=1)
 
 
 def start(

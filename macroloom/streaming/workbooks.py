@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from macroloom.catalog import US_PRICE_LEVEL
+from macroloom.catalog import CPI_RULES, US_PRICE_LEVEL
 from macroloom.operators.clean import conform_schema
 from macroloom.operators.history import series_from_history
 from macroloom.sources.workbooks import cpi_months, decode_workbooks, is_cpi_file, rejected_files
@@ -32,10 +32,11 @@ def start_cpi_workbooks(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with staging(output.root.spark) as stage:
             cells = stage.save("cells", decode_workbooks(batch))
-            table.upsert(_as_levels(cpi_months(cells)), batch_id, rejected_files=rejected_files(cells))
+            table.upsert(_as_levels(cpi_months(cells)), batch_id, rejected_files=rejected_files(cells, CPI_RULES))
 
     return start(files.where(is_cpi_file()), output, apply_batch, every)
 
 
 def _as_levels(months: DataFrame) -> DataFrame:
-    return conform_schema(months.withColumnsRenamed({"value": US_PRICE_LEVEL, "sheet_id": "file_id"}), PRICE_LEVEL_SCHEMA)
+    renamed = months.withColumnsRenamed({"value": US_PRICE_LEVEL, "sheet_id": "file_id"})
+    return conform_schema(renamed, PRICE_LEVEL_SCHEMA)

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from macroloom.sources.tables import SCHEMAS
 
@@ -39,3 +40,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path) -> None:
     """Assert that a result is what a DuckDB statement gives for the folder's tables."""
     assert_same_rows(actual, connect(data_dir).sql(statement).to_arrow_table())
+
+
+def assert_matches_records(actual: DataFrame, records: list[dict]) -> None:
+    """Assert that a result has the given rows; a field that a record lacks is null."""
+    assert_same_rows(actual, pa.Table.from_pylist(records, to_arrow_schema(actual.schema)))

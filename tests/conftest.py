@@ -8,6 +8,8 @@ import pytest
 from macroloom.session import build_session
 from macroloom.storage import Folder, Versions
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Results must not depend on the time zone, so tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Tiny jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -22,9 +26,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample data set; the environment variable TEST_DATA_SET picks another one."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
 @pytest.fixture
