@@ -53,13 +53,14 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, rows_per_block:
     """
     monthly = sections.where((F.col("section") == "mensual") & F.isnull("problem"))
     cells = nominal_cells(_members(_pairs(monthly, rows_per_block), monthly), catalog)
-    is_newer = F.col("is_newer")
+    is_newer, is_lagged = F.col("is_newer"), F.col("series").isin(list(catalog.lags))
     compared = cells.groupBy(*PAIR_KEY, "series", "period").agg(
         _last_in(is_newer, "value", "position").alias("value"),
+        _last_in(is_newer, "shown", "position").alias("shown"),
         _last_in(~is_newer, "value", "position").alias("old_value"),
         _last_in(~is_newer, "shown", "position").alias("old_shown"),
     )
-    judged = _mark_stale_fills(_mark_news(compared)).where(F.isnotnull("value"))
+    judged = _mark_stale_fills(_mark_news(compared, is_lagged)).where(F.isnotnull("value"))
 
     stamp = stamped("value", SAVE_ORDER)
     verdicts = judged.groupBy(*MONTH_CELL_KEY).agg(
@@ -69,7 +70,7 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, rows_per_block:
     )
     is_stale = F.coalesce(F.col("stale") > F.col("news"), F.lit(False))
     trusted = F.when(~is_stale, F.col("news"))
-    echo_kind = F.when(F.col("series").isin(list(catalog.lags)), "repeated_shift").otherwise("repeated_deflation")
+    echo_kind = F.when(is_lagged, "repeated_shift").otherwise("repeated_deflation")
     repair = F.when(is_stale, "stale_fill").when(~trusted.value.eqNullSafe(F.col("latest.value")), echo_kind)
     return verdicts.select(
         *MONTH_CELL_KEY,
@@ -80,17 +81,22 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, rows_per_block:
     )
 
 
-def _mark_news(cells: DataFrame) -> DataFrame:
-    """A changed cell `is_news` unless it echoes the figure that the previous document showed.
+def _mark_news(cells: DataFrame, is_lagged: Column) -> DataFrame:
+    """A changed cell `is_news` unless it echoes the previous document's cell as that was published.
 
-    One match can be chance, so it takes several, and most of the series' changes in that document.
+    A real value counts as published at either document's prices. One match can be chance, so it
+    takes several, and most of the series' changes in that document.
     """
     value, old_value, old_shown = F.col("value"), F.col("old_value"), F.col("old_shown")
     changed = value.isNotNull() & ~value.eqNullSafe(old_value)
-    distance = F.abs(value - old_shown)
-    matches = (distance <= ROUNDING_TOLERANCE * F.abs(old_shown)) & (
-        old_value.isNull() | (distance < F.abs(value - old_value))
-    )
+
+    def echoes(figure: Column) -> Column:
+        distance = F.abs(value - figure)
+        is_nearer = old_value.isNull() | (distance < F.abs(value - old_value))
+        return is_nearer & (distance <= ROUNDING_TOLERANCE * F.abs(figure))
+
+    at_new_prices = F.when(~is_lagged, old_value * F.try_divide("shown", value))
+    matches = echoes(old_shown) | echoes(at_new_prices)
     series = all_rows(["doc_id", "series"])
     n_matches, n_changes = F.count_if(matches).over(series), F.count_if(changed & old_shown.isNotNull()).over(series)
     is_echo = F.coalesce(matches & (n_matches >= 2) & (2 * n_matches > n_changes), F.lit(False))

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.catalog import COUNTRY_RISK, PARALLEL_RATES, Catalog
 from macroloom.functions import month_number, premium_pct
 from macroloom.operators.history import in_catalog, panel_months, patched_months
-from macroloom.operators.resample import (
-    DATE_ORDER,
-    SERIES_KEY,
-    day_values,
-    resample_day_last,
-    stamped,
-    valued,
-)
+from macroloom.operators.resample import SERIES_KEY, day_values, resample_day_last, stamped, valued
 from macroloom.operators.skew import join_by_entity, salts_of
 from macroloom.operators.windows import all_rows, in_order
 
@@ -22,17 +15,26 @@ SKETCH_BITS = 14
 
 
 def series_coverage(observations: DataFrame) -> DataFrame:
-    """Each series' counts, date range and latest value, and its age at the entity's last delivery."""
-    distinct = observations.select(*SERIES_KEY, *DATE_ORDER, "value").distinct()
+    """Each series' counts, date range and latest value, and its age at the entity's last delivery.
+
+    To count copies once without shuffling every row, each record sets the bit of its `seq` in a
+    64-bit word of its run.
+    """
+    bit = F.expr("shiftleft(1L, CAST(seq & 63 AS INT))")
     dated_value = F.when(F.isnotnull("obs_date"), F.col("value"))
-    series = distinct.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.isnull("obs_date")).alias("n_undated"),
-        F.count(dated_value).alias("n_values"),
+    counted = {"n_records": F.lit(True), "n_undated": F.isnull("obs_date"), "n_values": dated_value.isNotNull()}
+    words = observations.groupBy(*SERIES_KEY, "run_id", F.shiftright("seq", 6)).agg(
+        *(F.bit_or(F.when(applies, bit).otherwise(0)).alias(name) for name, applies in counted.items()),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
         F.max(stamped(dated_value)).alias("latest"),
     )
+    series = words.groupBy(*SERIES_KEY).agg(
+        *(F.sum(F.bit_count(name)).alias(name) for name in counted),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.max("latest").alias("latest"),
+    )
     deliveries = observations.groupBy("entity").agg(F.max("landed_at").alias("last_landed"), salts_of("series"))
     series = join_by_entity(series, deliveries, "series")
     latest = {

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from macroloom.catalog import MONTHLY_INFLATION, Catalog
 from macroloom.functions import month_bucket
-from macroloom.operators.clean import conform_schema
-from macroloom.operators.history import MONTH_CELL_KEY, STATE_SCHEMA, at_grain, in_catalog, patched_months
-from macroloom.operators.resample import SERIES_KEY, last_valid, stamped, valued, with_month
+from macroloom.operators.clean import union_by_name
+from macroloom.operators.history import MONTH_CELL_KEY, at_grain, in_catalog, patched_months
+from macroloom.operators.resample import SERIES_KEY, dedup_keep_first, last_valid, stamped, valued, with_month
 from macroloom.operators.skew import ROWS_PER_BLOCK, Timeline, join_by_entity, salts_of
 from macroloom.operators.windows import chain_index, forward_fill, in_order, so_far
+from macroloom.storage import checkpointed
 
 RUN_KEY = ("entity", "run_id")
 
@@ -38,6 +39,8 @@ def revision_log(observations: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     deliveries = last_valid(valued(observations), [*day, "run_id"], ["value"], ["seq"])
     compared = timeline.with_earlier(deliveries, day, previous=(F.max, F.struct("run_id", "value")))
     revisions = compared.where(F.col("value") != F.col("previous.value"))
+    if timeline.cuts:
+        revisions = checkpointed(revisions)
     return timeline.with_earlier(revisions, day, n_earlier=(F.sum, F.lit(1))).select(
         *day,
         "run_id",
@@ -76,53 +79,59 @@ def replay_runs(
 ) -> DataFrame:
     """The monthly state after every run: its size, the cells that the run changed, and its price level.
 
-    All runs are evaluated at once. Changes come from each cell's own deliveries, and only the
-    inflation column is rebuilt for every run.
+    All runs are evaluated at once, from one pass over the cells. The price level is compounded
+    again only for a run that adds a month or changes an inflation rate; other runs inherit it.
     """
     fresh = in_catalog(with_month(observations), catalog)
     stored = in_catalog(at_grain(history, "month"), catalog)
-    # Stored cells have no run, so they sort before every delivery.
-    rows = conform_schema(stored, STATE_SCHEMA).union(conform_schema(fresh, STATE_SCHEMA))
     timeline = Timeline.measure(observations, ["run_id"], rows_per_block)
+    # Stored cells have no run id, which makes them one run that sorts before all others.
+    runs = checkpointed(_changes_by_run(union_by_name([stored, fresh]), timeline))
 
-    states = _months_after_each_run(_changes_by_run(rows, timeline), rows, timeline)
-    levels = forward_fill(states, ["rate"], RUN_KEY).withColumn("level", chain_index("rate", RUN_KEY))
-    return levels.groupBy(*RUN_KEY).agg(
-        F.count("*").alias("n_months"),
-        F.max("period").alias("base_period"),
-        F.max("n_inserted").alias("n_inserted"),
-        F.max("n_updated").alias("n_updated"),
-        F.max_by("level", "period").alias("price_level"),
-    )
+    # Merged by grouping, since a join would not match the null run id.
+    both = union_by_name([runs, _price_states(runs, timeline)]).groupBy(*RUN_KEY)
+    runs = both.agg(*(F.max(name).alias(name) for name in ("n_inserted", "n_updated", "state")))
+    runs = timeline.with_earlier(runs, ["entity"], earlier=(F.max, stamped("state", ["run_id"])))
+    runs = runs.where(F.isnotnull("run_id")).withColumn("state", F.coalesce("state", "earlier.value"))
+    return runs.select(*RUN_KEY, "state.n_months", "state.base_period", "n_inserted", "n_updated", "state.price_level")
 
 
-def _changes_by_run(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per run, how many cells it inserted and updated, and the inflation rates that it set by month."""
-    deliveries = rows.groupBy(*MONTH_CELL_KEY, "run_id").agg(F.max(stamped()).alias("close"))
-    steps = timeline.with_earlier(deliveries, MONTH_CELL_KEY, before=(F.max, F.col("close")))
+def _changes_by_run(cells: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per run: how many cells it inserted and updated, the months of its new cells, and the rates that it set."""
+    deliveries = cells.groupBy(*MONTH_CELL_KEY, "run_id").agg(F.max(stamped()).alias("close"))
+    steps = timeline.with_earlier(deliveries, MONTH_CELL_KEY, before=(F.max, F.col("close")), seen=(F.max, F.lit(True)))
     old, new = F.col("before.value"), F.greatest("before", "close").value
     sets_rate = (F.col("series") == MONTHLY_INFLATION) & ~old.eqNullSafe(new)
-    by_run = steps.where(F.isnotnull("run_id")).groupBy(*RUN_KEY)
-    return by_run.agg(
+    return steps.groupBy(*RUN_KEY).agg(
         F.count_if(old.isNull() & new.isNotNull()).alias("n_inserted"),
         F.count_if(old != new).alias("n_updated"),
-        F.map_from_entries(F.collect_list(F.when(sets_rate, F.struct("period", new)))).alias("new_rates"),
+        F.collect_set(F.when(F.isnull("seen"), F.col("period"))).alias("opened"),
+        F.collect_list(F.when(sets_rate, F.struct("period", new.alias("rate")))).alias("new_rates"),
     )
 
 
-def _months_after_each_run(runs: DataFrame, rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """One row per run and month that the state has by then, with the inflation `rate` of that time."""
-    is_stored = F.isnull("run_id")
-    months = rows.groupBy("entity", "period").agg(
-        F.when(~F.bool_or(is_stored), F.min("run_id")).alias("since"),
-        F.max(F.when(is_stored & (F.col("series") == MONTHLY_INFLATION), F.col("value"))).alias("stored_rate"),
+def _price_states(runs: DataFrame, timeline: Timeline) -> DataFrame:
+    """The `state` after each run that added a month or set a rate, from a row for each month that it has by then."""
+    months = runs.select(*RUN_KEY, F.explode("opened").alias("period"))
+    months = dedup_keep_first(months, ["entity", "period"], ["run_id"])
+    events = union_by_name([months, runs.select(*RUN_KEY, F.inline("new_rates"))])
+
+    is_rate = F.isnotnull("rate")
+    calendar = F.collect_list(F.when(~is_rate, F.struct("period", F.col("run_id").alias("since"))))
+    rates = F.map_from_entries(F.collect_list(F.when(is_rate, F.struct("period", "rate"))))
+    grid = join_by_entity(
+        events.groupBy(*RUN_KEY).agg(rates.alias("rates")),
+        events.groupBy("entity").agg(calendar.alias("calendar"), salts_of("run_id")),
+        spread_by="run_id",
+    )
+    grid = grid.select(*RUN_KEY, "rates", F.inline("calendar")).where("since IS NULL OR since <= run_id")
+    grid = grid.select(*RUN_KEY, "period", stamped(F.col("rates")[F.col("period")], ["run_id"]).alias("change"))
+    grid = timeline.with_earlier(grid, ["entity", "period"], last_change=(F.max, F.col("change")))
+    grid = forward_fill(grid.withColumn("rate", F.coalesce("change.value", "last_change.value")), ["rate"], RUN_KEY)
+
+    state = F.struct(
+        F.count("*").alias("n_months"),
+        F.max("period").alias("base_period"),
+        F.max_by("level", "period").alias("price_level"),
     )
-    calendars = months.groupBy("entity").agg(F.collect_list(F.struct("period", "since", "stored_rate")).alias("months"))
-    calendars = calendars.join(rows.select(*RUN_KEY).distinct().groupBy("entity").agg(salts_of("run_id")), "entity")
-    states = join_by_entity(runs, calendars, "run_id").select("*", F.inline("months"))
-    states = states.where(F.isnull("since") | (F.col("since") <= F.col("run_id")))
-
-    change = stamped(F.col("new_rates")[F.col("period")], ["run_id"])
-    states = states.withColumn("change", change).drop("months", "new_rates")
-    states = timeline.with_earlier(states, ["entity", "period"], last_change=(F.max, F.col("change")))
-    return states.withColumn("rate", F.coalesce("change.value", "last_change.value", "stored_rate"))
+    return grid.withColumn("level", chain_index("rate", RUN_KEY)).groupBy(*RUN_KEY).agg(state.alias("state"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.publish import publish, republish
+from macroloom.jobs.publish import ChangedEntities, publish, republish
 from macroloom.operators.clean import drop_null_keys
 from macroloom.operators.history import STATE_SCHEMA, in_catalog, upsert_history
 from macroloom.sources.tables import empty_table
@@ -35,12 +35,13 @@ def refresh(
 
     with output.new(catalog=fingerprint) as version:
         version.report("undated_observations", observations.where(F.isnull("obs_date")))
-        history = version.save("history", upsert_history(history, observations, catalog))
         if same_columns:
             changed = drop_null_keys(in_catalog(observations, catalog)).select("entity").distinct()
-            republish(version, history, catalog, previous, version.save("changed_entities", changed))
+            changed = ChangedEntities(version.save("changed_entities", changed))
+            merged = upsert_history(changed.only(history), observations, catalog)
+            republish(version, version.save("history", changed.replace(history, merged)), catalog, previous, changed)
         else:
-            publish(version, history, catalog)
+            publish(version, version.save("history", upsert_history(history, observations, catalog)), catalog)
     return version
 
 

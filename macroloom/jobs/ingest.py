@@ -25,8 +25,8 @@ from macroloom.sources.responses import (
 from macroloom.storage import Versions, staging
 
 OBSERVATION_SCHEMA = (
-    "entity string, run_id bigint, source string, series string, page_offset int, record_no int, "
-    "obs_date date, value double, seq bigint, landed_at timestamp_ntz"
+    "entity string, run_id bigint, source string, series string, "
+    "page_offset int, record_no int, obs_date date, value double"
 )
 QUARANTINE_SCHEMA = (
     "entity string, source string, feed string, run_id bigint, page_offset int, reason string, "
@@ -52,14 +52,15 @@ class ObservationStore:
 
     def load(self, payloads: DataFrame, catalog: Catalog) -> None:
         """Add what these responses contribute. All three tables change together or not at all."""
-        with staging(payloads.sparkSession) as stage, self.versions.new() as version:
-            responses = stage.save("responses", self._news(payloads, catalog))
+        first_run, last_run = payloads.agg(F.min("run_id"), F.max("run_id")).fillna(0).first()
+        news = self._news(payloads, catalog, self._ledger_between(first_run, last_run))
+        with staging(news.sparkSession) as stage, self.versions.new(first_run=first_run, last_run=last_run) as version:
+            responses = stage.save("responses", news)
             new = responses.where("is_new")
             records = explode_records(responses.where(F.col("used") & F.isnotnull("series")))
-            dated = drop_null_keys(records).withColumnRenamed("fetched_at", "landed_at")
             waiting = F.when(~F.col("reached") & (F.col("outcome") == "ok"), F.col("records"))
 
-            version.save("observations", conform_schema(dated, OBSERVATION_SCHEMA))
+            version.save("observations", conform_schema(drop_null_keys(records), OBSERVATION_SCHEMA))
             version.report("quarantine", _quarantine(new, records))
             version.save("ledger", conform_schema(new.withColumn("records", waiting), LEDGER_SCHEMA))
 
@@ -71,16 +72,23 @@ class ObservationStore:
         """The responses and records that were left out, each with a `reason`."""
         return self.versions.load_all("quarantine", QUARANTINE_SCHEMA)
 
-    def _news(self, payloads: DataFrame, catalog: Catalog) -> DataFrame:
+    def _ledger_between(self, first_run: int, last_run: int) -> DataFrame | None:
+        """The ledger of a range of runs. Run ids rise over time, so a load reads few versions of a long one."""
+        loads = {number: self.versions.notes(number) for number in self.versions.numbers()}
+        numbers = [n for n, load in loads.items() if load["first_run"] <= last_run and first_run <= load["last_run"]]
+        if not numbers:
+            return None
+        ledger = self.versions.load_all("ledger", LEDGER_SCHEMA, numbers)
+        return ledger.where(F.col("run_id").between(first_run, last_run))
+
+    def _news(self, payloads: DataFrame, catalog: Catalog, ledger: DataFrame | None) -> DataFrame:
         """The responses not seen before, and the earlier pages that they make reachable."""
-        if not self.versions.numbers():
+        if ledger is None:
             return follow_pages(self._parse(payloads, catalog), self.paging)
 
-        # Runs rise over time, so this range lets the scan skip most of a long ledger.
-        first_run, last_run = payloads.agg(F.min("run_id"), F.max("run_id")).first()
-        ledger = self.versions.load_all("ledger", LEDGER_SCHEMA).where(F.col("run_id").between(first_run, last_run))
         unseen = payloads.join(ledger, list(RESPONSE_KEY), "left_anti")
-        earlier = ledger.join(payloads, list(DOWNLOAD_KEY), "left_semi").withColumn("is_new", F.lit(False))
+        downloads = payloads.select(*DOWNLOAD_KEY).distinct()
+        earlier = ledger.join(downloads, list(DOWNLOAD_KEY), "left_semi").withColumn("is_new", F.lit(False))
 
         is_new = F.col("is_new")
         pages = follow_pages(self._parse(unseen, catalog).unionByName(earlier), self.paging)

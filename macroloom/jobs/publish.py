@@ -1,5 +1,7 @@
 """Writing the panels and the documents that present them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from macroloom.catalog import Catalog
@@ -11,30 +13,40 @@ DOCUMENTS = "documents"
 PANELS = {"monthly_panel": monthly_panel, "daily_panel": daily_panel}
 
 
+@dataclass(frozen=True)
+class ChangedEntities:
+    """The entities that a run has news of. Spark broadcasts the table if it finds it small enough."""
+
+    entities: DataFrame
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of these entities."""
+        return rows.join(self.entities, "entity", "left_semi")
+
+    def replace(self, old: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        """A table with the rows of these entities replaced by `rebuilt`."""
+        return rebuilt.unionByName(old.join(self.entities, "entity", "left_anti"))
+
+
 def publish(version: Folder, history: DataFrame, catalog: Catalog) -> None:
     """Write both panels and the documents of every entity in `history`."""
     panels = [version.save(name, build(history, catalog)) for name, build in PANELS.items()]
     write_documents(render_documents(*panels), version / DOCUMENTS)
 
 
-def republish(version: Folder, history: DataFrame, catalog: Catalog, previous: Folder, changed: DataFrame) -> None:
+def republish(
+    version: Folder, history: DataFrame, catalog: Catalog, previous: Folder, changed: ChangedEntities
+) -> None:
     """As `publish`, but rebuild only the `changed` entities and copy the others from `previous`.
 
     A changed entity is rebuilt in full, since a new month moves the price base of all earlier ones.
     """
-
-    def of_changed(rows: DataFrame) -> DataFrame:
-        return rows.join(changed, "entity", "left_semi")
-
-    def completed(rebuilt: DataFrame, old: DataFrame) -> DataFrame:
-        return rebuilt.unionByName(old.join(changed, "entity", "left_anti"))
-
     panels = []
     for name, build in PANELS.items():
-        rebuilt = build(of_changed(history), catalog)
-        panels.append(version.save(name, completed(rebuilt, previous.load(name, rebuilt.schema))))
-    documents = render_documents(*map(of_changed, panels))
-    write_documents(completed(documents, read_documents(previous / DOCUMENTS)), version / DOCUMENTS)
+        rebuilt = build(changed.only(history), catalog)
+        panels.append(version.save(name, changed.replace(previous.load(name, rebuilt.schema), rebuilt)))
+    documents = render_documents(*map(changed.only, panels))
+    write_documents(changed.replace(read_documents(previous / DOCUMENTS), documents), version / DOCUMENTS)
 
 
 def published_sections(version: Folder) -> DataFrame:

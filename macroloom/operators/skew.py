@@ -70,7 +70,8 @@ class Timeline:
         """Add aggregates over the earlier rows of the same key; they are null on a key's first row.
 
         Every block gets one extra first row that carries the total of the blocks before it, so
-        the blocks of one key can be scanned by different tasks.
+        the blocks of one key can be scanned by different tasks. Those totals read the rows of busy
+        entities a second time.
         """
         combiners = {name: combine for name, (combine, _) in aggregates.items()}
         rows = rows.withColumns({name: column for name, (_, column) in aggregates.items()})

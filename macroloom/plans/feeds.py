@@ -70,7 +70,7 @@ def ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = Tables(spark, data_dir)
     store = ObservationStore(job_output(spark, out_dir, "ingest_payloads"))
     store.load(tables.read("payloads"), tables.catalog())
-    return store.observations().drop("seq", "landed_at")
+    return store.observations()
 
 
 def feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

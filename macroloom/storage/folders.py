@@ -121,3 +121,11 @@ def staging(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         folder._file_system.delete(folder._hadoop_path, True)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows now and keep them in the shared folder, for a lazy result that uses them several times."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
+    return rows.checkpoint()

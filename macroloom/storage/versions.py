@@ -12,7 +12,7 @@ and earlier versions stay as they are.
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -30,24 +30,33 @@ class Versions:
     """The numbered versions in an output folder. It is meant for one writer at a time."""
 
     root: Folder
+    _numbers: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
+    _notes: dict[int, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def numbers(self) -> list[int]:
-        """The committed versions, oldest first."""
-        names = (self.root / "_commits").names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        """The committed versions, oldest first. After one listing it only looks for newer ones."""
+        if not self._numbers:
+            names = self._commits.names()
+            self._numbers.extend(sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json")))
+        while self._numbers and (self._commits / _commit_name(self._numbers[-1] + 1)).exists():
+            self._numbers.append(self._numbers[-1] + 1)
+        return list(self._numbers)
 
     def notes(self, number: int) -> dict:
-        """What the commit file of a version records."""
-        try:
-            return (self.root / "_commits").read_json(f"{number:06d}.json")
-        except (ValueError, Py4JJavaError) as error:
-            raise CorruptVersionError(f"commit {number} of {self.root.path} is unreadable") from error
+        """What the commit file of a version records. Commits never change, so each is read once."""
+        if number not in self._notes:
+            try:
+                commit = self._commits.read_json(_commit_name(number))
+            except (ValueError, Py4JJavaError) as error:
+                raise CorruptVersionError(f"commit {number} of {self.root.path} is unreadable") from error
+            if not {"folder", "bytes"} <= set(commit):
+                raise CorruptVersionError(f"commit {number} of {self.root.path} is incomplete")
+            self._notes[number] = commit
+        return self._notes[number]
 
     def open(self, number: int) -> Folder:
         """The folder of a version, after checking that it has the size that was committed."""
         notes = self.notes(number)
-        if not {"folder", "bytes"} <= notes.keys():
-            raise CorruptVersionError(f"commit {number} of {self.root.path} is incomplete")
         folder = self.root / notes["folder"]
         if folder.size() != notes["bytes"]:
             raise CorruptVersionError(f"{folder.path} has changed since it was committed")
@@ -73,9 +82,17 @@ class Versions:
         folder = self.root / name
         yield folder
         commit = {**notes, "folder": name, "bytes": folder.size()}
-        (self.root / "_commits").create_json(f"{number:06d}.json", commit)
+        self._commits.create_json(_commit_name(number), commit)
+
+    @property
+    def _commits(self) -> Folder:
+        return self.root / "_commits"
 
 
 def job_output(spark: SparkSession, out_dir: str | None, job: str) -> Versions:
     """The versions in `out_dir`, or in a new scratch folder if the caller names none."""
     return Versions(Folder(spark, out_dir) if out_dir else scratch_folder(spark, job))
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:06d}.json"

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from macroloom.sources.tables import SCHEMAS, Tables
 from macroloom.storage import Folder, Versions
 
+BYTES_PER_COPY = 8 * 2**20
+
 
 def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the named input table."""
@@ -29,8 +31,9 @@ def replay(tables: Tables, table: str, output: Versions, n_batches: int = 3) ->
     if n_files >= n_batches:
         return read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
     copies = output.root / "replayed"
-    copies.save(uuid.uuid4().hex, rows.repartition(n_batches))
-    return read_landed(copies / "*", table, files_per_batch=1)
+    files_per_batch = 1 + tables.location(table).size() // (n_batches * BYTES_PER_COPY)
+    copies.save(uuid.uuid4().hex, rows.repartition(n_batches * files_per_batch))
+    return read_landed(copies / "*", table, files_per_batch)
 
 
 def start(

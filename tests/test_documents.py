@@ -93,6 +93,14 @@ def test_repeated_deflation_is_undone_through_several_outages(spark, tmp_path):
     assert column(repaired, "source_doc_id") == [1, 2, 1, 1]
 
 
+def test_repeated_deflation_is_found_across_a_change_of_price_base(spark, tmp_path):
+    docs = [
+        document(1, monthly(m2=[400.0, 200.0, 100.0], m2_corriente=[100.0] * 3)),
+        document(2, monthly(m2=[6400.0, 1600.0, 400.0, 100.0], m2_corriente=[800.0, 400.0, 200.0, 100.0])),
+    ]
+    assert column(documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs)), "value") == [100.0] * 4
+
+
 def test_a_repeated_shift_is_undone(spark, tmp_path):
     expected = [float(number) for number in range(1, 29)]
     once = [None] * 12 + expected[:-12]
