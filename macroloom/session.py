@@ -1,14 +1,19 @@
-"""A Spark session tuned for these jobs. Results do not depend on any of these settings."""
+"""A Spark session tuned for these jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh generates more classes than the default cache holds, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes wide panels slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller sets them.
+DEFAULTS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep state for every key they have seen, which can outgrow the heap.
@@ -16,17 +21,20 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A refresh generates more classes than the default cache holds, and a stream repeats them every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes wide panels slow to plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow in the long form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
-# On one machine inputs are small, so cut them finer to keep every core busy.
+# On one machine inputs are small: cut them finer to keep every core busy, and give tasks small memory pages.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
@@ -34,8 +42,12 @@ LOCAL_SETTINGS = {
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on `local_cores` of this machine, or wherever `spark-submit` says."""
-    builder = SparkSession.builder.appName("macroloom").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("macroloom").config(map=STARTUP_SETTINGS)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

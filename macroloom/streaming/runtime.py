@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from macroloom.sources.tables import SCHEMAS, Tables
 from macroloom.storage import Folder, Versions
 
-BYTES_PER_COPY = 8 * 2**20
+MIN_BYTES_PER_FILE = 2**18
 
 
 def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -31,7 +31,8 @@ def replay(tables: Tables, table: str, output: Versions, n_batches: int = 3) ->
     if n_files >= n_batches:
         return read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
     copies = output.root / "replayed"
-    files_per_batch = 1 + tables.location(table).size() // (n_batches * BYTES_PER_COPY)
+    cores = tables.spark.sparkContext.defaultParallelism
+    files_per_batch = min(cores, 1 + tables.location(table).size() // (n_batches * MIN_BYTES_PER_FILE))
     copies.save(uuid.uuid4().hex, rows.repartition(n_batches * files_per_batch))
     return read_landed(copies / "*", table, files_per_batch)
 
