@@ -18,6 +18,7 @@ from macroloom.plans import (
     quality,
     records,
     sheets,
+    steps,
     streams,
 )
 from macroloom.session import build_session
@@ -29,7 +30,7 @@ from macroloom.streaming.payloads import start_feed_health, start_ingest
 from macroloom.streaming.runtime import read_landed
 from macroloom.streaming.workbooks import start_cpi_workbooks
 
-PLAN_MODULES = (publishing, feeds, sheets, documents, records, observations, history, quality, economics, streams)
+PLANS = (publishing, feeds, sheets, documents, records, observations, history, quality, economics, streams, steps)
 
 # For each streaming job: the table that it follows, its start function, and what else that takes from the input.
 STREAMS = {
@@ -46,7 +47,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `macroloom.plans`, by name."""
     return {
         name: member
-        for module in PLAN_MODULES
+        for module in PLANS
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

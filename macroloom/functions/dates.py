@@ -14,7 +14,7 @@ DAY_FIRST_DATE = r"(\d\d?-\d\d?-(?!0000)\d{4})"
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # How the periods of each grain are written in published documents.
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+PERIOD_FORMATS = {"month": "YYYY-MM", "day": "YYYY-MM-DD"}
 
 
 def parse_date(text: ColumnLike, strict: bool = False) -> Column:
@@ -55,4 +55,5 @@ def month_number(date: ColumnLike) -> Column:
 
 def format_period(date: ColumnLike, grain: str) -> Column:
     """A date as the text key of its month or day."""
-    return F.date_format(date, PERIOD_FORMATS[grain])
+    # `date_format` would take the date through the session's time zone.
+    return as_column(date).cast("string").substr(1, len(PERIOD_FORMATS[grain]))

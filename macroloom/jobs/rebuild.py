@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from macroloom.catalog import COUNTRY_RISK, LOWER_BAND, PARALLEL_RATES, UPPER_BAND, US_PRICE_LEVEL, Catalog, HeaderRule
 from macroloom.jobs.incremental import stored_history
 from macroloom.jobs.publish import publish
-from macroloom.operators.clean import union_by_name
-from macroloom.operators.history import CELL_KEY, with_cell_keys
-from macroloom.operators.resample import last_valid
+from macroloom.operators.clean import conform_schema, union_by_name
+from macroloom.operators.history import CELL_KEY, STATE_SCHEMA, as_state, with_cell_keys
+from macroloom.operators.resample import last_valid, stamped
 from macroloom.operators.sheets import measures_of
 from macroloom.sources import feeds, snapshots, workbooks
 from macroloom.sources.responses import RESPONSE_KEY
@@ -44,16 +44,17 @@ def rebuild(tables: Tables, output: Versions) -> Folder:
         version.report("unreadable_sections", snapshots.unreadable_sections(sections))
 
         fresh = union_by_name([*_feed_records(payloads, catalog), *_sheet_records(cells, rules)])
-        remembered = [_own_history(tables, previous), snapshots.import_snapshot(sections, catalog)]
-        candidates = union_by_name([with_cell_keys(fresh, catalog), *remembered])
-        history = version.save("history", last_valid(candidates, CELL_KEY, ["value"], PRECEDENCE))
-        publish(version, history, catalog)
+        given = union_by_name([with_cell_keys(fresh, catalog), snapshots.import_snapshot(sections, catalog)])
+        candidates = union_by_name([given.withColumn("winner", stamped()), _own_history(tables, previous)])
+        history = as_state(last_valid(candidates, CELL_KEY, ["winner"], PRECEDENCE))
+        publish(version, version.save("history", history), catalog)
     return version
 
 
 def _own_history(tables: Tables, previous: Folder | None) -> DataFrame:
     history = empty_table(tables.spark, "series_history") if previous is None else stored_history(previous)
-    return history.select(*CELL_KEY, "value", F.lit(True).alias("is_own_history"))
+    state = conform_schema(history, STATE_SCHEMA)
+    return state.select(*CELL_KEY, stamped().alias("winner"), F.lit(True).alias("is_own_history"))
 
 
 def _failed_requests(payloads: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _feed_records(payloads: DataFrame, catalog: Catalog) -> list[DataFrame]:
 
 
 def _sheet_records(cells: DataFrame, rules: Sequence[HeaderRule]) -> list[DataFrame]:
-    keys = [*workbooks.SHEET_KEY, "obs_date"]
+    keys = [*workbooks.FILE_KEY, "obs_date"]
     indices = workbooks.real_fx_indices(cells, rules).withColumnRenamed("row_no", "seq")
     levels = workbooks.cpi_months(cells).withColumnRenamed("period", "obs_date")
     return [

@@ -78,5 +78,9 @@ def upsert_history(history: DataFrame, observations: DataFrame, catalog: Catalog
     """
     fresh = conform_schema(with_cell_keys(observations, catalog), STATE_SCHEMA)
     candidates = conform_schema(history, STATE_SCHEMA).unionByName(fresh)
-    winners = candidates.groupBy(*CELL_KEY).agg(F.max(stamped()).alias("winner"))
-    return winners.select(*CELL_KEY, *(f"winner.{name}" for name in ("value", *DATE_ORDER)))
+    return as_state(candidates.groupBy(*CELL_KEY).agg(F.max(stamped()).alias("winner")))
+
+
+def as_state(cells: DataFrame) -> DataFrame:
+    """Cells whose `winner` is a `stamped` value, in the columns of `STATE_SCHEMA`."""
+    return cells.select(*CELL_KEY, *(f"winner.{name}" for name in ("value", *DATE_ORDER)))

@@ -31,6 +31,7 @@ class Layout:
     required: tuple[str, ...]
 
 
+SHEET = ("sheet_id", "entity")
 LAYOUTS = {
     "real_fx": Layout(header_row=2, required=(DATE_FIELD,)),
     "bands": Layout(header_row=7, required=(DATE_FIELD, LOWER_BAND, UPPER_BAND)),
@@ -49,6 +50,21 @@ def measures_of(layout: str, rules: Sequence[HeaderRule]) -> list[str]:
     return [target for target in dict.fromkeys(targets) if target != DATE_FIELD]
 
 
+def matching_targets(rules: Sequence[HeaderRule]) -> Column:
+    """The targets of all rules that match a cell, in the order of the rules."""
+    table = constant(
+        [asdict(rule) for rule in rules],
+        "array<struct<layout: string, match_mode: string, pattern: string, target: string>>",
+    )
+    modes = sorted({rule.match_mode for rule in rules})
+
+    def matches(rule: Column) -> Column:
+        by_mode = {mode: match_label("cell_text", rule.pattern, mode) for mode in modes}
+        return (rule.layout == F.col("layout")) & lookup(rule.match_mode, by_mode)
+
+    return F.filter(table, matches).target
+
+
 def map_headers(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """One row per header cell, with the `target` of the first rule that matches it, if any.
 
@@ -57,22 +73,27 @@ def map_headers(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     # A sheet has few headers. Gathering them drops copies, and serves the windows here and after.
     sheets = cells.where(F.col("row_no") == header_row()).groupBy("sheet_id")
     headers = sheets.agg(F.collect_set(F.struct("layout", "col_no", "cell_text")).alias("headers"))
-    named = headers.select("sheet_id", F.inline("headers")).withColumn("target", _header_target(rules))
+    named = headers.select("sheet_id", F.inline("headers")).withColumn("target", F.get(matching_targets(rules), 0))
     leftmost = F.min("col_no").over(Window.partitionBy("sheet_id", "target"))
     kept = F.isnotnull("target") & (F.col("col_no") == leftmost)
     return named.select("sheet_id", "col_no", F.col("cell_text").alias("header"), "target", kept.alias("kept"))
 
 
-def require_columns(cells: DataFrame, rules: Sequence[HeaderRule], **extras: Column) -> DataFrame:
+def require_columns(
+    cells: DataFrame, rules: Sequence[HeaderRule], keys: Sequence[str] = SHEET, **extras: Column
+) -> DataFrame:
     """One row per sheet: whether it is `accepted`, the required columns `missing`, and any other aggregates."""
-    targets = F.collect_set(F.when(F.col("row_no") == header_row(), _header_target(rules)))
-    sheets = cells.groupBy("sheet_id", "entity", "layout").agg(
-        targets.alias("targets"), *(column.alias(name) for name, column in extras.items())
-    )
-    required = lookup("layout", {name: F.lit(list(layout.required)) for name, layout in LAYOUTS.items()})
-    missing = F.array_join(F.array_except(required, "targets"), ",")
-    return sheets.select(
-        "sheet_id", "entity", "layout", (missing == "").alias("accepted"), missing.alias("missing"), *extras
+    target = F.when(F.col("row_no") == header_row(), F.get(matching_targets(rules), 0))
+
+    def lacking(layout: Layout) -> Column:
+        return F.concat_ws(",", *(F.when(F.count_if(F.col("target") == name) == 0, name) for name in layout.required))
+
+    missing = lookup("layout", {name: lacking(layout) for name, layout in LAYOUTS.items()})
+    by_sheet = cells.withColumn("target", target).groupBy(*keys, "layout")
+    return by_sheet.agg(
+        (missing == "").alias("accepted"),
+        missing.alias("missing"),
+        *(column.alias(name) for name, column in extras.items()),
     )
 
 
@@ -85,7 +106,7 @@ def sheet_rows(
     cells: DataFrame,
     layout: str,
     rules: Sequence[HeaderRule],
-    keys: Sequence[str] = ("sheet_id", "entity"),
+    keys: Sequence[str] = SHEET,
     accepted_only: bool = True,
 ) -> DataFrame:
     """The rows below the header in sheets of one layout: `obs_date` and a number for each measure.
@@ -115,17 +136,3 @@ def unpivot_months(rows: DataFrame, keys: Sequence[str], year: str = YEAR_FIELD)
     cells = rows.unpivot([*keys, year], months, "month", "value")
     dated = cells.select(*keys, year_month_to_date(year, "month").alias("period"), "value")
     return dated.dropna(subset=["period", "value"])
-
-
-def _header_target(rules: Sequence[HeaderRule]) -> Column:
-    table = constant(
-        [asdict(rule) for rule in rules],
-        "array<struct<layout: string, match_mode: string, pattern: string, target: string>>",
-    )
-    modes = sorted({rule.match_mode for rule in rules})
-
-    def matches(rule: Column) -> Column:
-        by_mode = {mode: match_label("cell_text", rule.pattern, mode) for mode in modes}
-        return (rule.layout == F.col("layout")) & lookup(rule.match_mode, by_mode)
-
-    return F.get(F.filter(table, matches), 0).target

@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
 DEFAULTS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Responses, workbooks and documents take up to megabytes a row, too much for batches of 4,096.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep state for every key they have seen, which can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

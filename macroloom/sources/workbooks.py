@@ -20,7 +20,7 @@ from macroloom.sources import xlsx
 cloudpickle.register_pickle_by_value(xlsx)
 
 # A file's first sheet is the only one read, so its `sheet_id` is the `file_id`.
-SHEET_KEY = ("sheet_id", "entity", "modified_at")
+FILE_KEY = ("sheet_id", "entity", "modified_at")
 NEWEST_FILE_ORDER = ("modified_at", "sheet_id")
 
 # How price level workbooks are named, and the two folders in which they are looked for.
@@ -74,7 +74,7 @@ def unreadable_files(cells: DataFrame) -> DataFrame:
 
 def rejected_files(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The files that are unreadable or lack a required column, and why."""
-    rejected = require_columns(cells, rules, problem=F.max("problem")).where("not accepted")
+    rejected = require_columns(cells, rules, ["sheet_id", "entity", "problem"]).where("not accepted")
     lacks = F.concat(F.lit("missing columns: "), "missing")
     return unreadable_files(rejected.withColumn("problem", F.coalesce("problem", lacks)))
 
@@ -100,20 +100,20 @@ def typed_cells(cells: DataFrame) -> DataFrame:
 
 def real_fx_indices(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The dated rows of real exchange rate sheets, with a column per index. Repeated dates stay."""
-    return drop_null_keys(sheet_rows(cells, "real_fx", rules, SHEET_KEY))
+    return drop_null_keys(sheet_rows(cells, "real_fx", rules, FILE_KEY))
 
 
 def fx_bands(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     """The bands of each accepted sheet by date. Of rows with the same date the topmost counts, whole."""
-    rows = drop_null_keys(sheet_rows(cells, "bands", rules, SHEET_KEY))
-    first = dedup_keep_first(rows, [*SHEET_KEY, "obs_date"], ["row_no"])
-    return first.select(*SHEET_KEY, "obs_date", LOWER_BAND, UPPER_BAND)
+    rows = drop_null_keys(sheet_rows(cells, "bands", rules, FILE_KEY))
+    first = dedup_keep_first(rows, [*FILE_KEY, "obs_date"], ["row_no"])
+    return first.select(*FILE_KEY, "obs_date", LOWER_BAND, UPPER_BAND)
 
 
 def cpi_months(cells: DataFrame) -> DataFrame:
     """The price level in each accepted sheet by month. Of a repeated year the bottommost value counts."""
-    months = unpivot_months(sheet_rows(cells, "cpi", CPI_RULES, SHEET_KEY), [*SHEET_KEY, "row_no"])
-    return last_valid(months, [*SHEET_KEY, "period"], ["value"], ["row_no"])
+    months = unpivot_months(sheet_rows(cells, "cpi", CPI_RULES, FILE_KEY), [*FILE_KEY, "row_no"])
+    return last_valid(months, [*FILE_KEY, "period"], ["value"], ["row_no"])
 
 
 def cpi_history(cells: DataFrame, history: DataFrame) -> DataFrame:

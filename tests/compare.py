@@ -21,9 +21,9 @@ def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Assert equal columns, types and rows, in any order and up to rounding in computed numbers."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     numbers = [field.name for field in found.schema if pa.types.is_floating(field.type)]
@@ -37,7 +37,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             assert found[name].equals(expected[name]), name
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: Path) -> None:
     """Assert that a result is what a DuckDB statement gives for the folder's tables."""
     assert_same_rows(actual, connect(data_dir).sql(statement).to_arrow_table())
 

@@ -1,6 +1,11 @@
 """The ready-made queries, paired with their DuckDB statements."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import SparkSession
 
 from macroloom.cli import available_queries
 
@@ -13,3 +18,14 @@ def _statement(name: str) -> str | None:
 
 
 STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}
+
+
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Body of a fixture: the Arrow result of each query that a selected test asks it for by `name`.
+
+    Queries on small tables leave most cores idle, so several run at a time.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}

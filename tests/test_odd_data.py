@@ -12,7 +12,7 @@ from macroloom.catalog import STANDARD_CATALOG
 from macroloom.sources.tables import SCHEMAS
 from tests.compare import assert_matches_sql
 from tests.inputs import NOON, document, land, month, observation, payload, stored, table_rows, workbook
-from tests.queries import QUERIES, STATEMENTS
+from tests.queries import QUERIES, STATEMENTS, run_ahead
 
 ENTITIES = ["a", "A", "a ", "", "ñ'\"{}"]
 RUNS = [-(2**62), -1, 0, 7, 2**62, 2**62 + 1]
@@ -132,16 +132,21 @@ def odd_dir(tmp_path_factory, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    data_tables = SCHEMAS.keys() - {"series_catalog", "header_rules"}
-    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(data_tables, []))
+def odd_results(request, spark, odd_dir):
+    yield from run_ahead(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    data_tables = dict.fromkeys(SCHEMAS.keys() - {"series_catalog", "header_rules"}, [])
+    yield from run_ahead(request, spark, land(tmp_path_factory.mktemp("empty"), **data_tables))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_query_matches_its_statement(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results[name].result(), STATEMENTS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(empty_results, name):
+    assert empty_results[name].result().num_rows == 0

@@ -1,7 +1,9 @@
 """Resampling, filling, deflating and the two panels, on cases worked out by hand."""
 
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
@@ -136,3 +138,10 @@ def test_a_catalog_of_unbounded_size_is_refused(spark):
 def test_series_names_must_make_distinct_columns(names):
     with pytest.raises(ValueError, match="cannot name a column"):
         Catalog(tuple(map(Series, names)))
+
+
+def test_retained_history_is_written_in_date_order(spark, sample_dir, output):
+    history.keep_last_n(spark, sample_dir, output.root.path)
+    files = sorted(Path(output.latest().path, "retained").glob("*.parquet"))
+    keys = [(row["entity"], row["period"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert keys and keys == sorted(keys)

@@ -92,3 +92,13 @@ def test_an_outage_leaves_the_published_values_as_they_were(spark, tmp_path, out
     down = land(tmp_path / "down", snapshot_docs=[document(1, old)], payloads=[refused])
     assert rows(publishing.full_refresh(spark, down, output.root.path)) == rows(published)
     assert rows(output.latest().load("failed_requests"), "feed", "status") == [("109", 503)]
+
+
+def test_a_full_refresh_keeps_closes_safe_from_later_mid_month_rows(spark, tmp_path, output):
+    def merge(name, *delivered):
+        return publishing.incremental_refresh(spark, land(tmp_path / name, observations=delivered), output.root.path)
+
+    merge("before", observation("cc", "2023-02-28", 28.0))
+    publishing.full_refresh(spark, land(tmp_path, payloads=[page("109", [("2023-02-28", 28)])]), output.root.path)
+    state = merge("after", *(observation(series, "2023-02-10", 10.0, run_id=2) for series in ("cc", "m2")))
+    assert rows(state, "series", "value") == [("cc", 28.0), ("m2", 28.0)]

@@ -14,7 +14,7 @@ from macroloom.sources.tables import Tables
 from tests import brute_force
 from tests.compare import assert_matches_records, assert_matches_sql, assert_same_rows, connect
 from tests.inputs import table_rows
-from tests.queries import QUERIES, STATEMENTS
+from tests.queries import STATEMENTS, run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +27,14 @@ def rules(sample_dir):
     return table_rows(sample_dir, "header_rules")
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    yield from run_ahead(request, spark, sample_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_query_matches_its_statement(sample_results, sample_dir, name):
+    assert_matches_sql(sample_results[name].result(), STATEMENTS[name], sample_dir)
 
 
 def test_sample_configuration_is_the_standard_one(spark, sample_dir):

@@ -40,7 +40,7 @@ def test_reports_count_their_problems(spark, output):
 def test_staging_uses_the_shared_folder_and_cleans_up(spark):
     with staging(spark) as stage:
         stage.save("numbers", spark.range(3))
-        assert stage.path.startswith(spark.conf.get("spark.checkpoint.dir"))
+        assert stage.path.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
     assert not stage.exists()
 
 
