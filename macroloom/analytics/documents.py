@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from macroloom.catalog import Catalog
 from macroloom.operators.history import MONTH_CELL_KEY
 from macroloom.operators.resample import last_value, stamped
-from macroloom.operators.skew import ROWS_PER_BLOCK, Timeline
+from macroloom.operators.skew import STEPS_PER_BLOCK, Timeline
 from macroloom.operators.windows import all_rows, so_far
 from macroloom.sources.snapshots import SAVE_ORDER, nominal_cells, parse_sections, read_snapshot
 
@@ -21,9 +21,9 @@ PAIR_KEY = ("doc_id", "entity", "saved_at", "previous_doc_id")
 ROUNDING_TOLERANCE = 0.005
 
 
-def snapshot_diff(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def snapshot_diff(docs: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """Per document and measure, how many periods were added, removed, changed or left the same."""
-    pairs = _pairs(docs, rows_per_block).where(F.isnotnull("previous_doc_id"))
+    pairs = _pairs(docs, steps_per_block).where(F.isnotnull("previous_doc_id"))
     cells = read_snapshot(parse_sections(_members(pairs, docs)))
     keys = ["doc_id", "section", "measure", "entity", "previous_doc_id"]
     periods = cells.groupBy(*keys, "period").agg(
@@ -40,7 +40,7 @@ def snapshot_diff(docs: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Data
     )
 
 
-def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """Monthly history from all of an entity's documents, without the damage that outages left in them.
 
     A publisher that uses its own output as memory reads back published figures whenever a source
@@ -52,7 +52,7 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, rows_per_block:
     `published` is what the last document with the cell would give, and `repair` names the damage.
     """
     monthly = sections.where((F.col("section") == "mensual") & F.isnull("problem"))
-    cells = nominal_cells(_members(_pairs(monthly, rows_per_block), monthly), catalog)
+    cells = nominal_cells(_members(_pairs(monthly, steps_per_block), monthly), catalog)
     is_newer, is_lagged = F.col("is_newer"), F.col("series").isin(list(catalog.lags))
     compared = cells.groupBy(*PAIR_KEY, "series", "period").agg(
         _last_in(is_newer, "value", "position").alias("value"),
@@ -113,10 +113,10 @@ def _mark_stale_fills(cells: DataFrame) -> DataFrame:
     return cells.withColumn("is_stale", F.col("flat") & ~F.col("is_news") & broken)
 
 
-def _pairs(docs: DataFrame, rows_per_block: int) -> DataFrame:
+def _pairs(docs: DataFrame, steps_per_block: int) -> DataFrame:
     """Each document's key with the id of the entity's document before it, if there is one."""
     saves = docs.select("doc_id", "entity", "saved_at", F.unix_timestamp("saved_at").alias("second"))
-    timeline = Timeline.measure(saves, ["second", *SAVE_ORDER], rows_per_block)
+    timeline = Timeline.measure(saves, ["second", *SAVE_ORDER], steps_per_block)
     ordered = timeline.with_earlier(saves, ["entity"], previous=(F.max, F.struct(*SAVE_ORDER)))
     return ordered.withColumn("previous_doc_id", F.col("previous.doc_id")).select(*PAIR_KEY)
 

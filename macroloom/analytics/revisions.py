@@ -12,7 +12,7 @@ from macroloom.functions import month_bucket
 from macroloom.operators.clean import union_by_name
 from macroloom.operators.history import MONTH_CELL_KEY, at_grain, in_catalog, patched_months
 from macroloom.operators.resample import SERIES_KEY, dedup_keep_first, last_valid, stamped, valued, with_month
-from macroloom.operators.skew import ROWS_PER_BLOCK, Timeline, join_by_entity, salts_of
+from macroloom.operators.skew import STEPS_PER_BLOCK, Timeline, join_by_entity, salts_of
 from macroloom.operators.windows import chain_index, forward_fill, in_order, so_far
 from macroloom.storage import checkpointed
 
@@ -32,10 +32,10 @@ def merge_outcomes(observations: DataFrame, history: DataFrame) -> DataFrame:
     return patched_months(observations, history).withColumn("outcome", outcome)
 
 
-def revision_log(observations: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def revision_log(observations: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """One row each time a run gave a day another value than the run before it did."""
     day = [*SERIES_KEY, "obs_date"]
-    timeline = Timeline.measure(observations, ["run_id"], rows_per_block)
+    timeline = Timeline.measure(observations, ["run_id"], steps_per_block)
     deliveries = last_valid(valued(observations), [*day, "run_id"], ["value"], ["seq"])
     compared = timeline.with_earlier(deliveries, day, previous=(F.max, F.struct("run_id", "value")))
     revisions = compared.where(F.col("value") != F.col("previous.value"))
@@ -75,7 +75,7 @@ def panel_as_of(observations: DataFrame) -> DataFrame:
 
 
 def replay_runs(
-    observations: DataFrame, history: DataFrame, catalog: Catalog, rows_per_block: int = ROWS_PER_BLOCK
+    observations: DataFrame, history: DataFrame, catalog: Catalog, steps_per_block: int = STEPS_PER_BLOCK
 ) -> DataFrame:
     """The monthly state after every run: its size, the cells that the run changed, and its price level.
 
@@ -84,7 +84,7 @@ def replay_runs(
     """
     fresh = in_catalog(with_month(observations), catalog)
     stored = in_catalog(at_grain(history, "month"), catalog)
-    timeline = Timeline.measure(observations, ["run_id"], rows_per_block)
+    timeline = Timeline.measure(observations, ["run_id"], steps_per_block)
     # Stored cells have no run id, which makes them one run that sorts before all others.
     runs = checkpointed(_changes_by_run(union_by_name([stored, fresh]), timeline))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
-ROWS_PER_BLOCK = 2_000_000
+STEPS_PER_BLOCK = 100_000
 MAX_BUSY_ENTITIES = 1000
 MAX_BLOCKS = 4096
 
@@ -53,15 +53,19 @@ class Timeline:
     cuts: Sequence[float] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> "Timeline":
-        """Find the entities with more rows than a block, and cut those rows into even blocks."""
-        sizes = rows.groupBy("entity").count().where(F.col("count") > rows_per_block)
+    def measure(cls, rows: DataFrame, order: Sequence[str], steps_per_block: int = STEPS_PER_BLOCK) -> "Timeline":
+        """Find the entities with more steps than a block, and cut their steps into even blocks.
+
+        A step, such as a run, is a distinct value of `order`. A key has at most one row per step.
+        """
+        steps = rows.select("entity", *order).distinct()
+        sizes = steps.groupBy("entity").count().where(F.col("count") > steps_per_block)
         busy = dict(sizes.orderBy(F.desc("count")).take(MAX_BUSY_ENTITIES))
         if not busy:
             return cls(order)
-        n_blocks = min(math.ceil(sum(busy.values()) / rows_per_block), MAX_BLOCKS)
+        n_blocks = min(math.ceil(sum(busy.values()) / steps_per_block), MAX_BLOCKS)
         shares = [block / n_blocks for block in range(1, n_blocks)]
-        cuts = rows.where(F.col("entity").isin(list(busy))).approxQuantile(order[0], shares, 0.25 / n_blocks)
+        cuts = steps.where(F.col("entity").isin(list(busy))).approxQuantile(order[0], shares, 0.25 / n_blocks)
         return cls(order, list(busy), sorted(set(cuts)))
 
     def with_earlier(

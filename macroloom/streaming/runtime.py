@@ -2,15 +2,17 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.sources.tables import SCHEMAS, Tables
 from macroloom.storage import Folder, Versions
 
 MIN_BYTES_PER_FILE = 2**18
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,4 +48,22 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", (output.root / "_checkpoint").path).start()
+    with _partitions_for_state(stream.sparkSession):
+        return writer.option("checkpointLocation", (output.root / "_checkpoint").path).start()
+
+
+@contextmanager
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block a partition per core, unless the session names a number.
+
+    State keeps the partitions of its first start, and Spark's fallback of 200 suits neither one
+    machine nor a large cluster.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -74,7 +74,7 @@ def test_choosing_a_file_does_not_read_contents(large, sample_dir):
 
 def test_a_timeline_shares_one_key_among_tasks(large):
     runs = large.range(4000).select(F.lit("busy").alias("entity"), (F.col("id") ** 3).cast("long").alias("run_id"))
-    timeline = Timeline.measure(runs, ["run_id"], rows_per_block=100)
+    timeline = Timeline.measure(runs, ["run_id"], steps_per_block=100)
     numbered = timeline.with_earlier(runs, ["entity"], n_earlier=(F.sum, F.lit(1)))
     assert column(numbered, "n_earlier", "run_id") == [None, *range(1, 4000)]
     assert largest_share(numbered.where("n_earlier > 0")) < 0.5
@@ -90,9 +90,9 @@ def test_a_salted_join_shares_one_entity_among_tasks(large):
 def test_cutting_busy_entities_into_blocks_changes_no_result(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     in_blocks = {
-        "revision_log": revisions.revision_log(tables.observations(), rows_per_block=500),
-        "replay_runs": revisions.replay_runs(tables.observations(), tables.history(), STANDARD_CATALOG, 500),
-        "snapshot_diff": documents.snapshot_diff(tables.read("snapshot_docs"), rows_per_block=2),
+        "revision_log": revisions.revision_log(tables.observations(), steps_per_block=3),
+        "replay_runs": revisions.replay_runs(tables.observations(), tables.history(), STANDARD_CATALOG, 3),
+        "snapshot_diff": documents.snapshot_diff(tables.read("snapshot_docs"), steps_per_block=2),
     }
     for name, result in in_blocks.items():
         assert "block" in plan_of(result)

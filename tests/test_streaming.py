@@ -14,7 +14,7 @@ from macroloom.plans import streams
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder
 from macroloom.streaming import observations, payloads, workbooks
-from macroloom.streaming.runtime import read_landed
+from macroloom.streaming.runtime import SHUFFLE_PARTITIONS, read_landed
 from tests.inputs import NOON, day, land, observation, page, payload, rows, stored_months, workbook
 from tests.spreadsheets import xlsx
 
@@ -144,3 +144,12 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, output):
         data_dir = land(tmp_path, payloads=[payload("paged", "5", None, run_id=run_id)])
     assert rows(streams.stream_feed_health(spark, data_dir, output.root.path), "n_responses") == [(6,)]
     assert len(output.numbers()) == 3 and "replayed" not in output.root.names()
+
+
+def test_state_gets_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path, output):
+    untuned = spark.newSession()
+    untuned.conf.unset(SHUFFLE_PARTITIONS)
+    streams.stream_month_close(untuned, land(tmp_path, observations=[]), output.root.path)
+    partitions = [name for name in (output.root / "_checkpoint/state/0").names() if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.get(SHUFFLE_PARTITIONS, None) is None
