@@ -27,8 +27,8 @@ def snapshot_diff(docs: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> Da
     cells = read_snapshot(parse_sections(_members(pairs, docs)))
     keys = ["doc_id", "section", "measure", "entity", "previous_doc_id"]
     periods = cells.groupBy(*keys, "period").agg(
-        _last_in(F.col("is_newer"), "value", "element_no").alias("new"),
-        _last_in(~F.col("is_newer"), "value", "element_no").alias("old"),
+        _last_in(F.col("is_newer"), "value").alias("new"),
+        _last_in(~F.col("is_newer"), "value").alias("old"),
     )
     new, old = F.col("new"), F.col("old")
     by_measure = periods.where(new.isNotNull() | old.isNotNull()).groupBy(*keys)
@@ -55,10 +55,10 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block
     cells = nominal_cells(_members(_pairs(monthly, steps_per_block), monthly), catalog)
     is_newer, is_lagged = F.col("is_newer"), F.col("series").isin(list(catalog.lags))
     compared = cells.groupBy(*PAIR_KEY, "series", "period").agg(
-        _last_in(is_newer, "value", "position").alias("value"),
-        _last_in(is_newer, "shown", "position").alias("shown"),
-        _last_in(~is_newer, "value", "position").alias("old_value"),
-        _last_in(~is_newer, "shown", "position").alias("old_shown"),
+        _last_in(is_newer, "value").alias("value"),
+        _last_in(is_newer, "shown").alias("shown"),
+        _last_in(~is_newer, "value").alias("old_value"),
+        _last_in(~is_newer, "shown").alias("old_shown"),
     )
     judged = _mark_stale_fills(_mark_news(compared, is_lagged)).where(F.isnotnull("value"))
 
@@ -129,5 +129,5 @@ def _members(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.drop("member").repartition("doc_id")
 
 
-def _last_in(side: Column, column: str, position: str) -> Column:
-    return last_value(F.when(side, F.col(column)), [position])
+def _last_in(side: Column, column: str) -> Column:
+    return last_value(F.when(side, F.col(column)), ["element_no"])

@@ -1,12 +1,16 @@
-"""Audits of landed responses: what failed, and what was silently cut short."""
+"""Audits of downloads: what failed, and what was silently cut short, misread or left unlogged."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.catalog import Catalog
 from macroloom.functions import coerce_number, parse_date, parse_date_dmy, parse_locale_number
+from macroloom.operators.resample import stamped, valued, with_month
+from macroloom.sources.feeds import catalog_records
 from macroloom.sources.responses import (
+    DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
     RESPONSE_KEY,
     STANDARD_PAGING,
@@ -57,5 +61,46 @@ def paging_audit(payloads: DataFrame, paging: Paging = STANDARD_PAGING) -> DataF
     )
 
 
+def arrival_order_audit(payloads: DataFrame, catalog: Catalog) -> DataFrame:
+    """The months of each run's paged series whose last value to arrive is not their latest by date.
+
+    Loading gives such a month `loaded_value` instead of `closing_value`. A feed that sends its newest
+    record first shows here with every month.
+    """
+    records = with_month(valued(catalog_records(payloads, catalog)))
+    months = records.groupBy(*DOWNLOAD_GROUP, "series", "period").agg(
+        F.max(stamped("value", ["seq", "obs_date"])).alias("loaded"),
+        F.max(stamped("value", ["obs_date", "seq"])).alias("closing"),
+    )
+    return months.where("loaded.obs_date < closing.obs_date").select(
+        "entity",
+        "run_id",
+        "series",
+        "period",
+        F.col("loaded.obs_date").alias("loaded_date"),
+        F.col("loaded.value").alias("loaded_value"),
+        F.col("closing.obs_date").alias("closing_date"),
+        F.col("closing.value").alias("closing_value"),
+    )
+
+
+def attempt_reconciliation(observations: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The requests whose log entry contradicts what they delivered, and so can mislead failover.
+
+    The `problem` is `not_logged`, `nothing_delivered` or `delivered_despite_failure`.
+    """
+    request = ["entity", "run_id", "series", "source"]
+    delivered = observations.where(F.col("source").isin("primary", "fallback")).groupBy(*request).count()
+    requests = delivered.join(attempts.groupBy(*request).agg(F.max("outcome").alias("outcome")), request, "full")
+    n_rows, is_ok = F.coalesce("count", F.lit(0)), F.col("outcome") == "ok"
+    problem = (
+        F.when(F.isnull("outcome"), "not_logged")
+        .when(is_ok & (n_rows == 0), "nothing_delivered")
+        .when(~is_ok & (n_rows > 0), "delivered_despite_failure")
+    )
+    checked = requests.select(*request, "outcome", n_rows.alias("n_rows"), problem.alias("problem"))
+    return checked.where(F.isnotnull("problem"))
+
+
 def _n_valid(field: str, parse: Callable[[Column], Column]) -> Column:
     return F.array_size(F.filter("records", lambda record: parse(record[field]).isNotNull()))

@@ -45,6 +45,21 @@ def series_coverage(observations: DataFrame) -> DataFrame:
     return series.withColumns(latest).drop("latest", "last_landed")
 
 
+def publication_lag(observations: DataFrame) -> DataFrame:
+    """Per series, how many days pass from a date until its first value lands.
+
+    The median tells how stale the series may normally be; backfills only move the maximum.
+    """
+    days = valued(observations).groupBy(*SERIES_KEY, "obs_date").agg(F.min("landed_at").alias("first_landed"))
+    lag = F.datediff(F.col("first_landed").cast("date"), "obs_date")
+    return days.groupBy(*SERIES_KEY).agg(
+        F.count("*").alias("n_dates"),
+        F.min(lag).alias("min_days"),
+        F.median(lag).alias("median_days"),
+        F.max(lag).alias("max_days"),
+    )
+
+
 def approx_series_reach(observations: DataFrame) -> DataFrame:
     """Per series, the rows delivered and sketched counts of distinct entities and data points."""
 

@@ -78,6 +78,22 @@ def day_values(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     return resample_day_last(valued(observations, names))
 
 
+def month_averages(observations: DataFrame) -> DataFrame:
+    """The mean, total and range of each month's day values, beside its close.
+
+    A close says little about a flow, such as daily purchases of foreign currency; its total does.
+    """
+    days = with_month(resample_day_last(valued(observations)))
+    return days.groupBy(*SERIES_KEY, "period").agg(
+        F.count("*").alias("n_days"),
+        F.avg("value").alias("mean"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.max_by("value", "obs_date").alias("close"),
+    )
+
+
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first whole row per key, nulls included."""
     return _one_row_per_key(rows, keys, order, F.min)

@@ -83,6 +83,12 @@ def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.paging_audit(Tables(spark, data_dir).read("payloads"))
 
 
+def arrival_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a feed's record order makes loading miss the closing value."""
+    tables = Tables(spark, data_dir)
+    return downloads.arrival_order_audit(tables.read("payloads"), tables.catalog())
+
+
 def _load_series(tables: Tables, output: Versions, grain: str, date_column: str) -> DataFrame:
     with staging(tables.spark) as stage, output.new() as version:
         periods = stage.save("periods", feeds.catalog_series(tables.read("payloads"), tables.catalog(), grain))

@@ -169,3 +169,11 @@ FROM (
 )
 GROUP BY ALL
 """
+
+ARRIVAL_ORDER_AUDIT_SQL = f"""{PARSED}
+SELECT entity, run_id, series, {month_of("obs_date")} AS period,
+    {last_by("page_offset, record_no", "obs_date")} AS loaded_date, {last_by("page_offset, record_no")} AS loaded_value,
+    {last_by("obs_date", "obs_date")} AS closing_date, {last_by("obs_date, page_offset, record_no")} AS closing_value
+FROM used_records JOIN series_catalog USING (feed)
+WHERE source = 'paged' AND obs_date IS NOT NULL GROUP BY ALL HAVING loaded_date <> closing_date
+"""

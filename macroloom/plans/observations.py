@@ -68,6 +68,11 @@ def resample_month_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return closes.select(*MONTH_CELL_KEY, "close.value", F.col("close.obs_date").alias("close_date"), "last_arrived")
 
 
+def month_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' monthly mean, total and range, for the flows that a closing value misrepresents."""
+    return resample.month_averages(Tables(spark, data_dir).observations())
+
+
 def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly closes of all catalog series side by side, before any patching or filling."""
     tables = Tables(spark, data_dir)

@@ -5,12 +5,14 @@ from macroloom.plans.common_sql import (
     BY_ARRIVAL,
     BY_DATE,
     DATED,
+    DAY_VALUES,
     IN_CATALOG,
     MONTH_CLOSES,
     OBSERVED,
     PATCHED_MONTHS,
     STORED,
     last_by,
+    month_of,
     series_columns,
 )
 
@@ -64,6 +66,12 @@ SELECT entity, series, period, {last_by(BY_DATE)} AS value, {last_by(BY_DATE, "o
 FROM {DATED} GROUP BY ALL
 """
 
+MONTH_AVERAGES_SQL = f"""
+SELECT entity, series, {month_of("obs_date")} AS period, count(*) AS n_days, avg(value) AS mean, sum(value) AS total,
+    min(value) AS low, max(value) AS high, {last_by("obs_date")} AS close
+FROM {DAY_VALUES} GROUP BY ALL
+"""
+
 ALIGN_OUTER_SQL = f"""
 SELECT entity, period, {series_columns(STANDARD_CATALOG.names)} FROM {MONTH_CLOSES} WHERE {IN_CATALOG} GROUP BY ALL
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.analytics import quality, revisions
+from macroloom.analytics import downloads, quality, revisions
 from macroloom.sources.tables import Tables
 
 
@@ -11,6 +11,17 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_coverage(Tables(spark, data_dir).observations())
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their date each series' values first arrive."""
+    return quality.publication_lag(Tables(spark, data_dir).observations())
+
+
+def attempt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose logged outcome does not fit the observations that they delivered."""
+    tables = Tables(spark, data_dir)
+    return downloads.attempt_reconciliation(tables.observations(), tables.read("fetch_attempts"))
+
+
 def approx_series_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many entities and data points each series covers, against the rows delivered."""
     return quality.approx_series_reach(Tables(spark, data_dir).observations())

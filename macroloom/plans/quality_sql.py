@@ -28,6 +28,27 @@ FROM (
 JOIN (SELECT entity, max(landed_at) AS last_landed FROM observations GROUP BY ALL) USING (entity)
 """
 
+PUBLICATION_LAG_SQL = f"""
+SELECT entity, series, count(*) AS n_dates, min(days) AS min_days, median(days) AS median_days, max(days) AS max_days
+FROM (
+    SELECT entity, series, obs_date, min(landed_at::DATE - obs_date)::INT AS days
+    FROM {DATED} WHERE value IS NOT NULL GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+ATTEMPT_RECONCILIATION_SQL = """
+SELECT *,
+    if(outcome IS NULL, 'not_logged', if(n_rows = 0, 'nothing_delivered', 'delivered_despite_failure')) AS problem
+FROM (
+    SELECT entity, run_id, series, source, outcome, count(seq) AS n_rows
+    FROM (FROM observations WHERE source IN ('primary', 'fallback'))
+    FULL JOIN (SELECT DISTINCT * FROM fetch_attempts) USING (entity, run_id, series, source)
+    GROUP BY ALL
+)
+WHERE (n_rows > 0) <> (outcome IS NOT DISTINCT FROM 'ok')
+"""
+
 CELL_PROVENANCE_SQL = f"""
 WITH cells AS (FROM {PATCHED_MONTHS} WHERE {IN_CATALOG}), grid AS (
     SELECT *, count(value) OVER (PARTITION BY entity, series ORDER BY period) AS n_seen

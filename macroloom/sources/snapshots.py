@@ -6,6 +6,8 @@ A document is far smaller than the rows that it unfolds into, so whatever must b
 shuffled before it is unfolded.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +77,7 @@ def read_snapshot(sections: DataFrame) -> DataFrame:
     """One row per measure and dated list position of the sound sections; `element_no` counts from 1."""
     ids = sections.drop("problem", DATE_FIELD, "lists").columns
     measures = _with_periods(sections).select(*ids, "periods", F.explode("lists").alias("measure", "elements"))
-    cells = drop_null_keys(measures.select("*", F.posexplode("periods").alias("position", "period")), "period")
-    return cells.select(
-        *ids,
-        "measure",
-        (F.col("position") + 1).alias("element_no"),
-        "period",
-        nan_to_null(F.get("elements", F.col("position"))).alias("value"),
-    )
+    return _unfold(measures, [*ids, "measure"], value=F.col("elements"))
 
 
 def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
@@ -100,24 +95,11 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
     shown = F.col("lists")[F.col("series")]
     nominal = F.coalesce(F.col("lists")[F.concat("series", F.lit(NOMINAL_SUFFIX))], shown)
     lag = F.coalesce(lookup("series", catalog.lags), F.lit(0))
-    lists = series.select(
-        *ids,
-        lookup("section", SECTIONS).alias("grain"),
-        "series",
-        "periods",
-        shown.alias("shown"),
-        nominal.alias("nominal"),
-        lag.alias("lag"),
-    )
-    cells = drop_null_keys(lists.select("*", F.posexplode("periods").alias("position", "period")), "period")
-    return cells.select(
-        *ids,
-        "grain",
-        "series",
-        "position",
-        "period",
-        nan_to_null(F.get("nominal", F.col("position") + F.col("lag"))).alias("value"),
-        nan_to_null(F.get("shown", F.col("position"))).alias("shown"),
+    return _unfold(
+        series.withColumn("grain", lookup("section", SECTIONS)),
+        [*ids, "grain", "series"],
+        value=F.slice(nominal, lag + 1, F.size("periods")),
+        shown=F.coalesce(shown, F.array()),
     )
 
 
@@ -126,7 +108,7 @@ def import_snapshot(sections: DataFrame, catalog: Catalog) -> DataFrame:
 
     The last values of a lagged series were never published, so they come back as null.
     """
-    return last_valid(nominal_cells(sections.repartition("entity"), catalog), CELL_KEY, ["value"], ["position"])
+    return last_valid(nominal_cells(sections.repartition("entity"), catalog), CELL_KEY, ["value"], ["element_no"])
 
 
 def render_documents(monthly: DataFrame, daily: DataFrame) -> DataFrame:
@@ -177,6 +159,15 @@ def _with_periods(sections: DataFrame) -> DataFrame:
     return with_computed_once(sections.where(F.isnull("problem")), periods=periods)
 
 
+def _unfold(rows: DataFrame, keys: Sequence[str], **lists: Column) -> DataFrame:
+    """One row per dated position of `periods`, with each list's finite number there or null."""
+    zipped = F.arrays_zip(F.col("periods").alias("period"), *(items.alias(name) for name, items in lists.items()))
+    cells = rows.select(*keys, F.posexplode(zipped).alias("position", "cell"))
+    numbers = (nan_to_null(f"cell.{name}").alias(name) for name in lists)
+    numbered = cells.select(*keys, (F.col("position") + 1).alias("element_no"), "cell.period", *numbers)
+    return drop_null_keys(numbered, "period")
+
+
 def _render_section(panel: DataFrame, section: str) -> DataFrame:
     measures = panel.drop("entity", "period").columns
     # Whole rows are collected and then transposed, because collecting a column would skip its nulls.

@@ -143,6 +143,7 @@ def test_a_month_takes_the_value_that_arrived_last_and_bad_dates_are_counted(spa
     assert rows(series, "series", "period", "value") == [("tc_mayorista", day("2024-01"), 10.0)]
     assert rows(output.latest().load("undated_records"), "series", "n_records") == [("tc_mayorista", 2)]
     assert "undated_records: 2" in caplog.text
+    assert rows(feeds.arrival_order_audit(spark, data_dir), "loaded_value", "closing_value") == [(10.0, 30.0)]
 
 
 def test_ingest_quarantines_with_reasons_and_a_second_load_adds_nothing(spark, tmp_path, output):
