@@ -15,7 +15,7 @@ from macroloom.functions import deflate, growth_factor, real_rate
 from macroloom.operators.align import stack_held_series
 from macroloom.operators.history import at_grain, panel_months, patched_months
 from macroloom.operators.panels import filled_months, observed_months
-from macroloom.operators.resample import day_values, with_month
+from macroloom.operators.resample import Ranking, day_values, with_month
 from macroloom.operators.windows import (
     chain_index_to_last,
     ever_observed,
@@ -28,12 +28,13 @@ from macroloom.operators.windows import (
 
 def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
     """Every day's local currency values in the prices of the monthly panel's last month."""
+    ranking = Ranking.measure(observations)
     is_rate = F.col("series") == MONTHLY_INFLATION
-    rates = patched_months(observations.where(is_rate), history.where(is_rate))
+    rates = patched_months(observations.where(is_rate), history.where(is_rate), ranking)
     months = panel_months(observations, history, catalog).join(rates, ["entity", "period"], "left")
     index = forward_fill(months, ["value"]).withColumn("price_index", chain_index_to_last("value"))
 
-    days = with_month(day_values(observations, catalog.deflated_by("local")))
+    days = with_month(day_values(observations, catalog.deflated_by("local"), ranking.by_arrival))
     return days.join(index.select("entity", "period", "price_index"), ["entity", "period"]).select(
         "entity",
         "series",

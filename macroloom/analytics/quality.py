@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.catalog import COUNTRY_RISK, PARALLEL_RATES, Catalog
 from macroloom.functions import month_number, premium_pct
 from macroloom.operators.history import in_catalog, panel_months, patched_months
-from macroloom.operators.resample import SERIES_KEY, day_values, resample_day_last, stamped, valued
+from macroloom.operators.resample import SERIES_KEY, Ranking, day_values, last_stamped, resample_day_last, valued
 from macroloom.operators.skew import join_by_entity, salts_of
 from macroloom.operators.windows import all_rows, in_order
 
@@ -20,14 +20,15 @@ def series_coverage(observations: DataFrame) -> DataFrame:
     To count copies once without shuffling every row, each record sets the bit of its `seq` in a
     64-bit word of its run.
     """
-    bit = F.expr("shiftleft(1L, CAST(seq & 63 AS INT))")
-    dated_value = F.when(F.isnotnull("obs_date"), F.col("value"))
-    counted = {"n_records": F.lit(True), "n_undated": F.isnull("obs_date"), "n_values": dated_value.isNotNull()}
-    words = observations.groupBy(*SERIES_KEY, "run_id", F.shiftright("seq", 6)).agg(
+    place = F.col("seq").bitwiseAND(63)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    records = observations.withColumn("value", F.when(F.isnotnull("obs_date"), F.col("value")))
+    counted = {"n_records": F.lit(True), "n_undated": F.isnull("obs_date"), "n_values": F.isnotnull("value")}
+    words = records.groupBy(*SERIES_KEY, "run_id", F.shiftright("seq", 6)).agg(
         *(F.bit_or(F.when(applies, bit).otherwise(0)).alias(name) for name, applies in counted.items()),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
-        F.max(stamped(dated_value)).alias("latest"),
+        last_stamped(F.unix_date("obs_date").cast("long") * 64 + place).alias("latest"),
     )
     series = words.groupBy(*SERIES_KEY).agg(
         *(F.sum(F.bit_count(name)).alias(name) for name in counted),
@@ -79,7 +80,8 @@ def cell_provenance(observations: DataFrame, history: DataFrame, catalog: Catalo
 
     Fills are counted from the distance between valued rows, so the full grid is never built.
     """
-    cells = patched_months(in_catalog(observations, catalog), in_catalog(history, catalog))
+    ranking = Ranking.measure(observations)
+    cells = patched_months(in_catalog(observations, catalog), in_catalog(history, catalog), ranking)
     cells = cells.withColumn("row_no", F.dense_rank().over(in_order()).cast("long"))
     cells = cells.withColumn("n_rows", F.max("row_no").over(all_rows()))
 

@@ -4,6 +4,7 @@ Both are small by nature. They are read into Python once, under a size check, an
 as constants, so filters on them reach the scans and nothing has to be joined or broadcast.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -106,6 +107,11 @@ class Catalog:
         """Rows of lag, for the series that have one."""
         return {series.name: series.lag_rows for series in self.series if series.lag_rows > 0}
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest that changes whenever the panels of the same history would."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
+
     def deflated_by(self, deflator: str) -> list[str]:
         """The series restated with the `local` or the `us` price index."""
         return [series.name for series in self.series if series.deflator == deflator]

@@ -1,7 +1,5 @@
 """The routine refresh: merge new observations into stored history and publish again."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +28,11 @@ def refresh(
     else:
         history = empty_table(observations.sparkSession, "series_history")
 
-    fingerprint = hashlib.sha256(repr(catalog).encode()).hexdigest()
-    same_columns = previous is not None and output.notes(output.numbers()[-1]).get("catalog") == fingerprint
+    same_catalog = previous is not None and output.notes(output.numbers()[-1]).get("catalog") == catalog.fingerprint
 
-    with output.new(catalog=fingerprint) as version:
+    with output.new(catalog=catalog.fingerprint) as version:
         version.report("undated_observations", observations.where(F.isnull("obs_date")))
-        if same_columns:
+        if same_catalog:
             changed = drop_null_keys(in_catalog(observations, catalog)).select("entity").distinct()
             changed = ChangedEntities(version.save("changed_entities", changed))
             merged = upsert_history(changed.only(history), observations, catalog)

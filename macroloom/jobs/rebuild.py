@@ -36,7 +36,7 @@ def rebuild(tables: Tables, output: Versions) -> Folder:
     files = files.where(F.col("folder").isin("real_fx", "bands")).unionByName(workbooks.latest_cpi_files(files))
     documents = snapshots.latest_documents(tables.read_or_empty("snapshot_docs"))
 
-    with staging(tables.spark) as stage, output.new() as version:
+    with staging(tables.spark) as stage, output.new(catalog=catalog.fingerprint) as version:
         cells = stage.save("cells", workbooks.decode_workbooks(files))
         sections = stage.save("sections", snapshots.parse_sections(documents))
         version.report("failed_requests", _failed_requests(payloads))

@@ -5,6 +5,7 @@ shuffle, so a key with a huge number of rows costs one row per task.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ ARRIVAL_ORDER = ("run_id", "seq")
 DATE_ORDER = ("obs_date", *ARRIVAL_ORDER)
 
 
-def last_value(value: ColumnLike, order: Sequence[str]) -> Column:
+def last_value(value: ColumnLike, order: Sequence[ColumnLike]) -> Column:
     """Aggregate: the non-null value that comes last in `order`."""
     value = as_column(value)
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    rank = F.struct(*order) if len(order) > 1 else as_column(order[0])
     return F.max_by(value, F.when(value.isNotNull(), rank))
 
 
@@ -34,7 +35,45 @@ def stamped(value: ColumnLike = "value", order: Sequence[str] = DATE_ORDER) -> C
     return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
 
 
-def last_valid(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Ranking:
+    """`ARRIVAL_ORDER`, and `DATE_ORDER` within a month, each as a single integer where that is exact.
+
+    Spark must sort all rows to aggregate a struct, but can aggregate an integer in a hash table,
+    which takes about half the time. That repays a look at two columns when most of a table is read.
+    """
+
+    by_arrival: Sequence[ColumnLike] = ARRIVAL_ORDER
+    by_date: Sequence[ColumnLike] = DATE_ORDER
+
+    @classmethod
+    def measure(cls, observations: DataFrame) -> "Ranking":
+        """Pack the orders if these rows' runs and positions span few enough numbers, else leave them."""
+        bounds = observations.agg(F.min("run_id"), F.max("run_id"), F.min("seq"), F.max("seq"))
+        first_run, last_run, first_seq, last_seq = (bound or 0 for bound in bounds.first())
+        per_run = last_seq - first_seq + 1
+        per_day = (last_run - first_run + 1) * per_run + 1
+        if 32 * per_day >= 2**63:
+            return cls()
+        # Zero is kept for an unknown arrival or day, which comes first as it does in a struct.
+        arrival = F.zeroifnull((F.col("run_id") - first_run) * per_run + (F.col("seq") - first_seq) + 1)
+        return cls([arrival], [F.zeroifnull(F.dayofmonth("obs_date")).cast("long") * per_day + arrival])
+
+    def close(self) -> Column:
+        """Aggregate: the greatest `stamped` value among rows of one month."""
+        if len(self.by_date) > 1:
+            return F.max(stamped())
+        return last_stamped(self.by_date[0])
+
+
+def last_stamped(rank: Column) -> Column:
+    """Aggregate: the `stamped` value of the row with a value and the greatest `rank`, a number."""
+    rank = F.when(F.isnotnull("value"), rank)
+    fields = (F.max_by(name, rank).alias(name) for name in (*DATE_ORDER, "value"))
+    return F.when(F.count("value") > 0, F.struct(*fields))
+
+
+def last_valid(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """One row per key with the last non-null value of each column, taken independently."""
     return rows.groupBy(*keys).agg(*(last_value(column, order).alias(column) for column in columns))
 
@@ -43,7 +82,7 @@ def resample_day_last(
     rows: DataFrame,
     keys: Sequence[str] = SERIES_KEY,
     columns: Sequence[str] = ("value",),
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[ColumnLike] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """One row per key and `obs_date` with the last values. A day without a value stays, as null."""
     return last_valid(drop_null_keys(rows), [*keys, "obs_date"], columns, order)
@@ -53,7 +92,7 @@ def resample_month_last(
     rows: DataFrame,
     keys: Sequence[str] = SERIES_KEY,
     columns: Sequence[str] = ("value",),
-    order: Sequence[str] = DATE_ORDER,
+    order: Sequence[ColumnLike] = DATE_ORDER,
 ) -> DataFrame:
     """One row per key and month (`period`) with the last values. A month without one stays, as null.
 
@@ -73,9 +112,9 @@ def valued(observations: DataFrame, names: Sequence[str] | None = None) -> DataF
     return rows if names is None else rows.where(F.col("series").isin(list(names)))
 
 
-def day_values(observations: DataFrame, names: Sequence[str]) -> DataFrame:
+def day_values(observations: DataFrame, names: Sequence[str], order: Sequence[ColumnLike] = ARRIVAL_ORDER) -> DataFrame:
     """The last delivered value of the named series, for each day that has one."""
-    return resample_day_last(valued(observations, names))
+    return resample_day_last(valued(observations, names), order=order)
 
 
 def month_averages(observations: DataFrame) -> DataFrame:
@@ -83,7 +122,7 @@ def month_averages(observations: DataFrame) -> DataFrame:
 
     A close says little about a flow, such as daily purchases of foreign currency; its total does.
     """
-    days = with_month(resample_day_last(valued(observations)))
+    days = with_month(resample_day_last(valued(observations), order=Ranking.measure(observations).by_arrival))
     return days.groupBy(*SERIES_KEY, "period").agg(
         F.count("*").alias("n_days"),
         F.avg("value").alias("mean"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
 from macroloom.jobs.incremental import refresh, stored_history
-from macroloom.jobs.publish import publish, published_sections
+from macroloom.jobs.publish import DOCUMENTS, published_sections
 from macroloom.jobs.rebuild import rebuild
 from macroloom.operators import panels
 from macroloom.operators.history import CELL_KEY, upsert_history
@@ -32,8 +32,10 @@ def daily_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per entity, and return a description of each list as read back."""
+    history, catalog = _current_history(spark, data_dir)
+    documents = snapshots.render_documents(panels.monthly_panel(history, catalog), panels.daily_panel(history, catalog))
     with job_output(spark, out_dir, "write_snapshot").new() as version:
-        publish(version, *_current_history(spark, data_dir))
+        snapshots.write_documents(documents, version / DOCUMENTS)
     return snapshots.describe_lists(published_sections(version))
 
 

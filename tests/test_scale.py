@@ -68,6 +68,11 @@ def test_more_series_cost_the_monthly_panel_no_more_shuffles_or_passes(large, sa
         assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Window ")) == (1, 1, 2)
 
 
+@pytest.mark.parametrize("name", ["resample_month_last", "resample_day_last", "monthly_panel"])
+def test_observations_are_reduced_without_sorting_them(large, sample_dir, name):
+    assert "SortAggregate" not in plan_of(QUERIES[name](large, sample_dir))
+
+
 def test_choosing_a_file_does_not_read_contents(large, sample_dir):
     assert "content" not in plan_of(QUERIES["pick_latest_file"](large, sample_dir))
 
