@@ -1,7 +1,8 @@
 """All-or-nothing JSON parsing.
 
-Text is parsed once into a variant, and `json_at` reads typed parts from that. This tells invalid
-JSON from valid JSON of an unexpected shape, and one odd element does not spoil its array.
+`parse_json_as` reads text that has exactly the expected shape. `parse_json` reads any JSON into a
+variant, from which `json_at` takes typed parts. That tells invalid JSON from an unexpected shape,
+and one odd element does not spoil its array.
 """
 
 from pyspark.sql import Column
@@ -10,9 +11,25 @@ from pyspark.sql import functions as F
 from macroloom.functions.expressions import ColumnLike, let
 from macroloom.functions.numbers import coerce_number
 
-# Spark stops reading after the first JSON value. Parsing `[text, END_MARK]` instead shows whether
-# anything else follows it.
+# Spark stops reading after the first JSON value. Wrapping the text with a mark after it shows whether
+# anything else follows.
 END_MARK = "end of text"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json_as(text: ColumnLike, schema: str) -> Column:
+    """The text read straight into `schema`; null unless all of it is valid and fits.
+
+    This takes half the time of the way through a variant, so it is worth trying first.
+    """
+    marked = F.concat(F.lit('{"items":['), text, F.lit(f'],"mark":"{END_MARK}"}}'))
+    options = STRICT | {"columnNameOfCorruptRecord": "misfit"}
+    return let(
+        F.from_json(marked, f"items array<{schema}>, mark string, misfit string", options),
+        lambda parsed: F.when(
+            (parsed.mark == END_MARK) & parsed.misfit.isNull() & (F.size(parsed.items) == 1), parsed.items[0]
+        ),
+    )
 
 
 def parse_json(text: ColumnLike, allow_nan: bool = False) -> Column:
@@ -21,7 +38,7 @@ def parse_json(text: ColumnLike, allow_nan: bool = False) -> Column:
     `allow_nan` also accepts the bare `NaN` and `Infinity` that Python's JSON writer emits.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    options = STRICT | {"allowNonNumericNumbers": str(allow_nan).lower()}
     return let(
         F.from_json(marked, "variant", options),
         lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "string") == END_MARK, parsed),

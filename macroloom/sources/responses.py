@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.catalog import COUNTRY_RISK
-from macroloom.functions import json_at, let, parse_date, parse_json
+from macroloom.functions import json_at, let, parse_date, parse_json, parse_json_as
 from macroloom.operators.clean import type_records, with_computed_once
 
 DOWNLOAD_KEY = ("entity", "run_id", "feed")
@@ -41,27 +41,39 @@ class Paging:
 class Shape:
     """Where the responses of a source, or of one of its feeds, keep their records.
 
-    Records are objects with the two named fields or, in a `matrix`, arrays below a header array.
+    `path` leads to an array by field names and positions. Its records are objects with the two
+    named fields or, in a `matrix`, arrays below a header array.
     """
 
     source: str
-    path: str
+    path: tuple[str | int, ...]
     date_field: str
     value_field: str
     feed: str | None = None
     matrix: bool = False
 
+    @property
+    def records_schema(self) -> str:
+        """The type of what lies at `path`."""
+        fields = f"struct<`{self.date_field}`: string, `{self.value_field}`: string>"
+        return "array<array<string>>" if self.matrix else f"array<{fields}>"
+
+    @property
+    def json_path(self) -> str:
+        """`path` in the notation of `json_at`."""
+        return "$" + "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in self.path)
+
 
 STANDARD_PAGING = Paging()
 
 # The field names of the standard feeds. The first shape that applies to a response counts.
 STANDARD_SHAPES = (
-    Shape("paged", "$.results[0].detalle", "fecha", "valor"),
-    Shape("primary", "$", "fecha", "valor", feed=COUNTRY_RISK),
-    Shape("primary", "$", "fecha", "venta"),
-    Shape("fallback", "$", "Fecha", "Valor", feed=COUNTRY_RISK, matrix=True),
-    Shape("fallback", "$", "Fecha", "Venta", matrix=True),
-    Shape("envelope", "$.refRates", "effectiveDate", "percentRate"),
+    Shape("paged", ("results", 0, "detalle"), "fecha", "valor"),
+    Shape("primary", (), "fecha", "valor", feed=COUNTRY_RISK),
+    Shape("primary", (), "fecha", "venta"),
+    Shape("fallback", (), "Fecha", "Valor", feed=COUNTRY_RISK, matrix=True),
+    Shape("fallback", (), "Fecha", "Venta", matrix=True),
+    Shape("envelope", ("refRates",), "effectiveDate", "percentRate"),
 )
 
 
@@ -80,19 +92,21 @@ def parse_responses(
     the shape's fields occur in a primary response.
     """
     payloads = payloads.where(F.col("source").isin(sorted({shape.source for shape in shapes})))
-    parsed = with_computed_once(_distinct_responses(payloads, paging), document=parse_json("body"))
-    parsed = with_computed_once(parsed, records=_by_shape(shapes, _text_records))
+    parsed = with_computed_once(_distinct_responses(payloads, paging), regular=_by_shape(shapes, _regular_records))
+    # Only a body that is not as its shape says gets the slower, closer look.
+    parsed = with_computed_once(parsed, document=F.when(F.isnull("regular"), parse_json("body")))
+    parsed = with_computed_once(parsed, records=F.coalesce("regular", _by_shape(shapes, _any_records)))
     n_records = F.coalesce(F.array_size("records"), F.lit(0))
     outcome = (
         F.when(F.isnull("status"), "no_answer")
         .when(F.col("status") != 200, "http_error")
-        .when(F.isnull("document"), "unreadable")
+        .when(F.isnull("regular") & F.isnull("document"), "unreadable")
         .when(n_records == 0, "empty")
         .otherwise("ok")
     )
     has_fields = _by_shape([shape for shape in shapes if shape.source == "primary"], _has_fields)
     described = parsed.withColumns({"n_records": n_records, "outcome": outcome, "has_fields": has_fields})
-    return described.drop("body", "document")
+    return described.drop("body", "regular", "document")
 
 
 def page_is_reached(paging: Paging = STANDARD_PAGING, landed: Column | None = None) -> Column:
@@ -159,34 +173,36 @@ def _by_shape(shapes: Sequence[Shape], read: Callable[[Shape], Column]) -> Colum
     return result
 
 
-def _text_records(shape: Shape) -> Column:
-    if shape.matrix:
-        return _matrix_records(shape)
-    schema = f"array<struct<`{shape.date_field}`: string, `{shape.value_field}`: string>>"
-    return json_at("document", shape.path, schema).cast(TEXT_RECORDS)
+def _regular_records(shape: Shape) -> Column:
+    schema = shape.records_schema
+    for step in reversed(shape.path):
+        schema = f"array<{schema}>" if isinstance(step, int) else f"struct<`{step}`: {schema}>"
+    found = parse_json_as("body", schema)
+    for step in shape.path:
+        found = F.get(found, step) if isinstance(step, int) else found[step]
+    return _as_text_records(found, shape)
 
 
-def _matrix_records(shape: Shape) -> Column:
-    header = json_at("document", f"{shape.path}[0]", "array<string>")
-    rows = F.filter(json_at("document", shape.path, "array<array<string>>"), lambda _, index: index > 0)
-    positions = F.struct(
-        (F.array_position(header, shape.date_field) - 1).cast("int").alias("date"),
-        (F.array_position(header, shape.value_field) - 1).cast("int").alias("value"),
-    )
+def _any_records(shape: Shape) -> Column:
+    return _as_text_records(json_at("document", shape.json_path, shape.records_schema), shape)
+
 
-    def pick_columns(at: Column) -> Column:
-        pairs = F.transform(rows, lambda row: F.struct(F.get(row, at.date), F.get(row, at.value)))
-        return F.when((at.date >= 0) & (at.value >= 0), pairs)
+def _as_text_records(found: Column, shape: Shape) -> Column:
+    def by_header(rows: Column) -> Column:
+        header, body = F.get(rows, 0), F.slice(rows, 2, F.array_size(rows))
+        date, value = (F.array_position(header, name).cast("int") - 1 for name in (shape.date_field, shape.value_field))
+        pairs = F.transform(body, lambda row: F.struct(F.get(row, date), F.get(row, value)))
+        return F.when((date >= 0) & (value >= 0), pairs)
 
-    return let(positions, pick_columns).cast(TEXT_RECORDS)
+    return (let(found, by_header) if shape.matrix else found).cast(TEXT_RECORDS)
 
 
 def _has_fields(shape: Shape) -> Column:
-    records = json_at("document", shape.path, "array<map<string, variant>>")
+    records = json_at(parse_json("body"), shape.json_path, "array<map<string, variant>>")
 
     def occurs(field: str) -> Column:
         return F.exists(records, lambda record: F.map_contains_key(record, field))
 
-    # Only a response without one complete record needs a second look, to tell null from absent.
+    # Only a response without one complete record needs another look, to tell null from absent.
     has_complete_record = F.expr("exists(records, r -> r.date_text IS NOT NULL AND r.value_text IS NOT NULL)")
-    return has_complete_record | (occurs(shape.date_field) & occurs(shape.value_field))
+    return F.when(has_complete_record, True).otherwise(occurs(shape.date_field) & occurs(shape.value_field))

@@ -11,7 +11,7 @@ from macroloom.plans import feeds
 from macroloom.sources.feeds import paged_records, scan_unpaged
 from macroloom.sources.responses import Paging, Shape
 from macroloom.sources.tables import Tables
-from tests.inputs import day, land, page, payload, rows
+from tests.inputs import column, day, land, page, payload, rows
 
 SMALL_PAGES = Paging(page_size=2, max_rows=6)
 GOOD_MATRIX = [["Fecha", "Venta", "Valor"], ["2-1-2024", "1.200,50", "1.200,50"]]
@@ -60,6 +60,18 @@ def test_odd_elements_keep_their_position(spark, tmp_path):
     ]
 
 
+def test_a_body_cut_off_anywhere_is_unreadable(spark, tmp_path):
+    body = page("5", [("2024-01-02", 1.5), ("2024-01-03", "2")])["body"]
+    landed = [payload("paged", "5", body[:length], run_id=length) for length in range(len(body) + 1)]
+    outcomes = feeds.feed_outcomes(spark, land(tmp_path, payloads=landed))
+    assert column(outcomes, "outcome", "run_id") == ["unreadable"] * len(body) + ["ok"]
+
+
+def test_of_a_repeated_field_the_last_counts(spark, tmp_path):
+    landed = [payload("primary", "dolar_mep", '[{"fecha": "2024-01-02", "venta": 1, "venta": 2}]')]
+    assert rows(feeds.fx_quotes(spark, land(tmp_path, payloads=landed)), "dolar_mep") == [(2.0,)]
+
+
 def test_matrix_columns_are_found_by_exact_name(spark, tmp_path):
     bodies = {
         "reordered": [["Venta", "x", "Fecha", "Venta"], [12.5, "", "2-1-2024", "9"], ["1,5"]],
@@ -77,7 +89,7 @@ def test_matrix_columns_are_found_by_exact_name(spark, tmp_path):
 def test_a_new_source_only_needs_a_shape(spark, tmp_path):
     landed = [payload("treasury", "yield", {"data": {"points": [{"on": "2024-01-02", "pct": 4.5}]}})]
     payloads = Tables(spark, land(tmp_path, payloads=landed)).read("payloads")
-    records = scan_unpaged(payloads, [Shape("treasury", "$.data.points", "on", "pct")])
+    records = scan_unpaged(payloads, [Shape("treasury", ("data", "points"), "on", "pct")])
     assert rows(records, "obs_date", "value") == [(day("2024-01-02"), 4.5)]
 
 

@@ -116,11 +116,16 @@ def test_price_arithmetic_gives_null_instead_of_failing(evaluate):
     assert evaluate(functions.real_rate, [(50.0, 25.0), (5.0, -100.0)], "double", "double") == [20.0, None]
 
 
-def test_json_must_be_valid_as_a_whole(assert_reads):
-    def first(text):
-        return functions.json_at(functions.parse_json(text), "$[0]", "string")
-
-    invalid = ["[1, 2", "[1] x", "[1][2]", "[1],[2]", "[1]]", "['a']", "[NaN]", "[1,]", "<html>"]
+@pytest.mark.parametrize(
+    "first",
+    [
+        lambda text: functions.json_at(functions.parse_json(text), "$[0]", "string"),
+        lambda text: F.get(functions.parse_json_as(text, "array<string>"), 0),
+    ],
+    ids=["variant", "typed"],
+)
+def test_json_must_be_valid_as_a_whole(assert_reads, first):
+    invalid = ["[1, 2", "[1] x", "[1][2]", "[1],[2]", "[1]]", '[1],"a":2', "['a']", "[NaN]", "[1,]", "<html>"]
     assert_reads(first, {" [ 1 ,\n2 ] ": "1", '["a", {}]': "a"}, invalid)
 
 

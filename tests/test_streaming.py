@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -153,3 +154,11 @@ def test_state_gets_a_partition_per_core_unless_the_session_says_otherwise(spark
     partitions = [name for name in (output.root / "_checkpoint/state/0").names() if name.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism
     assert untuned.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
+def test_a_stateful_stream_can_compact_its_table(deliver, output, monkeypatch):
+    table = replace(observations.month_close_table(output), compact_every=1)
+    monkeypatch.setattr(observations, "month_close_table", lambda _: table)
+    for date in ("2024-01-31", "2024-02-29", "2024-01-10"):
+        deliver(observations.start_month_close, "observations", [observation("m2", date, 1.0)])
+    assert rows(output.latest().load("rows"), "close_date") == [(day("2024-01-31"),), (day("2024-02-29"),)]
