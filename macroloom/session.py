@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
 DEFAULTS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Responses and documents are shuffled compact and unfold afterwards, so tasks should get few bytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Responses, workbooks and documents take up to megabytes a row, too much for batches of 4,096.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep state for every key they have seen, which can outgrow the heap.
@@ -38,6 +40,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 

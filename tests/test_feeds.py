@@ -193,3 +193,10 @@ def test_a_page_is_loaded_once_all_pages_before_it_have_landed(spark, tmp_path,
         columns = ["entity", "page_offset", "record_no", "value"]
         assert rows(store.observations(), *columns) == rows(at_once, *columns)
     assert store.observations().count() == 8
+
+
+def test_runs_can_be_loaded_apart_and_again_together(spark, tmp_path, output):
+    for step, run_ids in enumerate([[5], [1, 2], [9], [2, 5, 7]]):
+        landed = [page("5", [("2024-01-02", 1)], run_id=run_id) for run_id in run_ids]
+        loaded = feeds.ingest_payloads(spark, land(tmp_path / str(step), payloads=landed), output.root.path)
+    assert rows(loaded, "run_id") == [(1,), (2,), (5,), (7,), (9,)]
