@@ -36,8 +36,9 @@ def series_coverage(observations: DataFrame) -> DataFrame:
         F.max("last_date").alias("last_date"),
         F.max("latest").alias("latest"),
     )
-    deliveries = observations.groupBy("entity").agg(F.max("landed_at").alias("last_landed"), salts_of("series"))
-    series = join_by_entity(series, deliveries, "series")
+    landings = observations.groupBy(*SERIES_KEY).agg(F.max("landed_at").alias("landed_at"))
+    landings = landings.groupBy("entity").agg(F.max("landed_at").alias("last_landed"), salts_of("series"))
+    series = join_by_entity(series, landings, "series")
     latest = {
         "latest_value": F.col("latest.value"),
         "latest_date": F.col("latest.obs_date"),

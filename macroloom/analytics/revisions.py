@@ -70,7 +70,8 @@ def panel_as_of(observations: DataFrame) -> DataFrame:
             "until": F.lead("vintage").over(in_order(MONTH_CELL_KEY, "vintage")),
         }
     )
-    vintages = landed.groupBy("entity").agg(F.collect_set("vintage").alias("vintages"), salts_of("series"))
+    vintages = landed.select(*SERIES_KEY, "vintage").distinct()
+    vintages = vintages.groupBy("entity").agg(F.collect_set("vintage").alias("vintages"), salts_of("series"))
     spells = join_by_entity(spells, vintages, "series")
     in_force = F.expr("filter(vintages, month -> month >= vintage AND (until IS NULL OR month < until))")
     return spells.select(

@@ -107,4 +107,9 @@ def _over_earlier(
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Share out rows that are costly to decode, if they come from too few files to occupy all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if count_files(rows) < cores else rows
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files rows are read from. `inputFiles` would fetch each name from the JVM."""
+    return len(rows._jdf.inputFiles())

@@ -23,12 +23,28 @@ def feed_health_table(output: Versions) -> UpsertTable:
 
 
 def start_feed_health(payloads: DataFrame, output: Versions, every: str | None = None) -> StreamingQuery:
-    """Maintain `feed_health_table`. State keeps the key of every response, so a copy counts once."""
-    responses = payloads.drop("body").dropDuplicates(list(RESPONSE_KEY))
-    days = responses.groupBy(F.col("fetched_at").cast("date").alias("fetch_date"), "source", "feed").agg(
-        F.count("*").alias("n_responses"),
-        F.count_if(F.isnull("status")).alias("n_no_answer"),
-        F.count_if(F.col("status") != 200).alias("n_http_error"),
-    )
-    failure_share = (F.col("n_no_answer") + F.col("n_http_error")) / F.col("n_responses")
-    return start(days.withColumn("failure_share", failure_share), output, feed_health_table(output).upsert, every)
+    """Maintain `feed_health_table`, counting a response once however often it lands.
+
+    State keeps the first and last batch that had each response, by the batch's time. Unlike
+    `dropDuplicates`, that aggregate merges copies within each task, before they are shuffled.
+    """
+    table = feed_health_table(output)
+    sightings = payloads.withColumn("batch_time", F.current_timestamp()).groupBy(*RESPONSE_KEY, "fetched_at", "status")
+    responses = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_add_responses(table, batch.where("is_new")), batch_id)
+
+    return start(responses, output, apply_batch, every)
+
+
+def _add_responses(table: UpsertTable, responses: DataFrame) -> DataFrame:
+    """The table's counts with these responses added. Days and feeds bound its size."""
+    status = F.col("status")
+    counted = {"n_responses": F.lit(True), "n_no_answer": status.isNull(), "n_http_error": status != 200}
+    by_day = responses.withColumn("fetch_date", F.col("fetched_at").cast("date")).groupBy(*table.keys)
+    counts = by_day.agg(*(F.count_if(applies).alias(name) for name, applies in counted.items()))
+    if table.versions.numbers():
+        both = counts.unionByName(table.read().drop("failure_share"))
+        counts = both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in counted))
+    return counts.withColumn("failure_share", (F.col("n_no_answer") + F.col("n_http_error")) / F.col("n_responses"))

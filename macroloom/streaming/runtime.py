@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from macroloom.operators.skew import count_files
 from macroloom.sources.tables import SCHEMAS, Tables
 from macroloom.storage import Folder, Versions
 
@@ -29,7 +30,7 @@ def replay(tables: Tables, table: str, output: Versions, n_batches: int = 3) ->
     stay beside the checkpoint because an interrupted batch needs them again.
     """
     rows = tables.read(table)
-    n_files = len(rows.inputFiles()) if tables.location(table).exists() else 0
+    n_files = count_files(rows) if tables.location(table).exists() else 0
     if n_files >= n_batches:
         return read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
     copies = output.root / "replayed"
