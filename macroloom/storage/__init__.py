@@ -1,6 +1,6 @@
 """Where jobs put their output: plain Parquet and JSON in folders that are never overwritten."""
 
-from macroloom.storage.folders import Folder, checkpointed, scratch_folder, staging
+from macroloom.storage.folders import Folder, checkpointed, scratch_folder, session_folder, staging
 from macroloom.storage.upserts import UpsertTable
 from macroloom.storage.versions import CorruptVersionError, Versions, job_output
 
@@ -12,5 +12,6 @@ __all__ = [
     "checkpointed",
     "job_output",
     "scratch_folder",
+    "session_folder",
     "staging",
 ]

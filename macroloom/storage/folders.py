@@ -113,6 +113,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, shared) / f"macroloom-{label}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, label: str) -> Folder:
+    """A scratch folder for tables that a lazy result reads. It is removed when the application ends."""
+    folder = scratch_folder(spark, label)
+    folder._file_system.mkdirs(folder._hadoop_path)
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return folder
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Folder]:
     """A scratch folder for results that several steps read. It is removed when the block ends."""
