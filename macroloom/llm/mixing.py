@@ -42,14 +42,21 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget_share: float, max_epoch
     return planned.select("carried.*", *MIX_COLUMNS)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float,
+    max_epochs: int,
+    seed: int = 0,
+    position: str = "mix_position",
+) -> DataFrame:
     """The mix of `plan_mix` itself: every column of each document, once for every time that it is taken.
 
-    `mix_position` gives the order of the mix. It replaces an input column of that name.
+    The column named by `position` gives the order of the mix. It replaces an input column of that name.
     """
     planned = _plan(docs, ["*"], weights, budget_share, max_epochs, seed)
     copies = planned.select("carried", F.explode("positions").alias("position"))
-    return copies.select(F.col("carried").withField("mix_position", F.col("position")).alias("row")).select("row.*")
+    return copies.select(F.col("carried").withField(position, F.col("position")).alias("row")).select("row.*")
 
 
 def _plan(

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.llm.minhash import MinHash
 from macroloom.llm.mixing import plan_mix, rotating_weights
+from macroloom.llm.near_duplicates import find_near_duplicates
+from macroloom.llm.packing import pack_documents
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.repeats import find_repeats
+from macroloom.llm.tokens import Encoder
 from macroloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 URL_RULES = [
@@ -19,6 +23,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
+END_ID = 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -47,8 +53,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents are linked if they share 80 percent of their word pairs."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, percent=80))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of one and a half times the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")
     plan = plan_mix(docs, rotating_weights(docs, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), Encoder(spark), END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")

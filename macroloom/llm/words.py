@@ -50,8 +50,8 @@ class Words(NamedTuple):
         return scramble(combined[firsts]), firsts
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split UTF-8 texts into words, after lower-casing A to Z if asked."""
+def hash_words(texts: pa.Array, lower: bool = False, stem_bytes: int | None = None) -> Words:
+    """Split UTF-8 texts into words. If asked, lower-case A to Z, or hash only each word's first bytes."""
     data, offsets = flat_bytes(texts)
     if lower:
         data = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
@@ -59,7 +59,8 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     edges = inside[1:] != inside[:-1]
     edges[offsets] = True
     starts, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
-    return Words(_hash_slices(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    lengths = ends - starts if stem_bytes is None else np.minimum(ends - starts, stem_bytes)
+    return Words(_hash_slices(data, starts, lengths), np.searchsorted(starts, offsets))
 
 
 def _hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
