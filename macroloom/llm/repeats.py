@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from macroloom.llm.arrays import GOLDEN, eight_byte_view, flat_bytes, ranges, run_offsets, scramble
 from macroloom.llm.scratch import keep, store
 from macroloom.llm.suffix_array import GRAM_BYTES, repeated_windows
-from macroloom.llm.tasks import Columns, map_batches, map_groups, text_key, unused_name, utf8, with_computed
+from macroloom.llm.tasks import (
+    Columns,
+    join_summary,
+    map_batches,
+    map_groups,
+    text_key,
+    unused_name,
+    utf8,
+    with_computed,
+)
 from macroloom.storage import Folder, staging
 
 # Long enough that unrelated texts seldom share a q-gram, short enough that runs are long.
@@ -80,7 +89,8 @@ def _judge_windows(folder: Folder, texts: DataFrame, length: int, max_bucket_run
     """(key, intervals) of the texts with suspects: ranges of windows with `change` 1 if suspect and -1 if cleared."""
     whole_texts = texts.withColumns({"start": F.lit(0), "copies": F.lit(1)})
     runs = store(folder, "runs", map_batches(whole_texts, partial(_runs, length, FIRST_GRAM_BYTES, False), RUNS))
-    suspects = store(folder, "suspects", _with_bytes(runs.join(_bucket_sizes(runs, 1), "bucket"), texts, length))
+    shared = join_summary(runs, _bucket_sizes(runs, 1), "bucket")
+    suspects = store(folder, "suspects", _with_bytes(shared, texts, length))
 
     is_crowded = F.col("bucket_runs") > max_bucket_runs
     sortable, crowded = [suspects.where(~is_crowded)], suspects.where(is_crowded)
