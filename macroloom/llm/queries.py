@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from macroloom.llm.minhash import MinHash
 from macroloom.llm.mixing import plan_mix, rotating_weights
 from macroloom.llm.near_duplicates import find_near_duplicates
+from macroloom.llm.neighbours import build_index, search
 from macroloom.llm.packing import pack_documents
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.repeats import find_repeats
 from macroloom.llm.tokens import Encoder
+from macroloom.llm.toxicity import fit_toxicity, score_toxicity
 from macroloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 URL_RULES = [
@@ -31,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are held out, to measure the models by."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts, compression ratios and whether it is fit to train on."""
     return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
@@ -53,6 +63,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where documents are linked if they share 80 percent of their word pairs."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, percent=80))

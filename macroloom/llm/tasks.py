@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the batches that Python receives small, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join an aggregate back to rows in such a way that Spark can split a hot key over many tasks.
 
@@ -53,7 +59,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str,
 
     They replace columns of the same names. Other columns never leave the JVM.
     """
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -83,7 +89,7 @@ def map_groups(
 
 
 def _map(rows: DataFrame, work: Callable, schema: str, regroup: Callable) -> DataFrame:
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -105,8 +111,3 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
             yield joined.slice(0, last_start)
         unfinished = [joined.slice(last_start)]
     yield from unfinished
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
