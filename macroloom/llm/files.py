@@ -1,6 +1,6 @@
 """Files that tasks open themselves, to read a part or a stream instead of holding a whole file in a row."""
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,7 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return reader.load(path).select("path", "length")
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow file system of a URI that Spark gave, and the path in it: a mounted folder, HDFS, S3 or GCS."""
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parts.path)
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system of a path as Spark writes it, and the path in it: a mounted folder, HDFS, S3 or GCS."""
+    qualified = f"file:{path}" if path.startswith("/") else path.replace("s3a://", "s3://", 1)
+    return fs.FileSystem.from_uri(quote(qualified, safe=":/@"))

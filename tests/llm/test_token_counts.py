@@ -18,7 +18,7 @@ FILES = "path string, length long"
 def test_lengths_come_back_whatever_the_blocks(spark, tmp_path, id_type, block_tokens):
     # For each file: the lengths of its terminated documents, and the tokens after the last of them.
     layouts = {"a": ([7, 0, 0, 5, 300, 1], 0), "b": ([0, 8], 20), "c": ([], 3), "d": ([], 0)}
-    folder, expected = tmp_path / "token files 100%", Counter()
+    folder, expected = tmp_path / "token files #1 %41", Counter()
     folder.mkdir()
     for name, (lengths, rest) in layouts.items():
         ids = []
