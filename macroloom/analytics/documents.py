@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
 from macroloom.operators.history import MONTH_CELL_KEY
-from macroloom.operators.resample import last_value, stamped
+from macroloom.operators.resample import SERIES_KEY, last_value
 from macroloom.operators.skew import STEPS_PER_BLOCK, Timeline
-from macroloom.operators.windows import all_rows, so_far
+from macroloom.operators.windows import all_rows, lag_rows
 from macroloom.sources.snapshots import SAVE_ORDER, nominal_cells, parse_sections, read_snapshot
 
 # A pair goes by the id and time of its newer document.
@@ -20,6 +20,9 @@ PAIR_KEY = ("doc_id", "entity", "saved_at", "previous_doc_id")
 # Published figures are rounded, so one that was read back can be this far off, as a share.
 ROUNDING_TOLERANCE = 0.005
 
+# Sources seldom revise a figure by more than this share.
+USUAL_REVISION = 0.05
+
 
 def snapshot_diff(docs: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """Per document and measure, how many periods were added, removed, changed or left the same."""
@@ -48,8 +51,9 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block
     (`repeated_shift`), and keeps old fills although newer data precedes them (`stale_fill`).
 
     Each cell takes its `value` from the last document that had news of it rather than an echo,
-    which is `source_doc_id`. It is null for a stale fill, and where no document had news.
-    `published` is what the last document with the cell would give, and `repair` names the damage.
+    which is `source_doc_id`; a stale fill takes the newer value before it. `published` is what the
+    last document with the cell would give, and `repair` names the damage. Where the evidence is thin,
+    `repair` starts with `possible_` and the cell keeps its value.
     """
     monthly = sections.where((F.col("section") == "mensual") & F.isnull("problem"))
     cells = nominal_cells(_members(_pairs(monthly, steps_per_block), monthly), catalog)
@@ -60,19 +64,22 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block
         _last_in(~is_newer, "value").alias("old_value"),
         _last_in(~is_newer, "shown").alias("old_shown"),
     )
-    judged = _mark_stale_fills(_mark_news(compared, is_lagged)).where(F.isnotnull("value"))
+    judged = _mark_fills(_mark_news(compared, is_lagged)).where(F.isnotnull("value"))
 
-    stamp = stamped("value", SAVE_ORDER)
+    stamp = F.struct(*SAVE_ORDER, "value", "is_fill", "may_echo")
     verdicts = judged.groupBy(*MONTH_CELL_KEY).agg(
-        F.max(stamp).alias("latest"),
-        F.max(F.when(F.col("is_news"), stamp)).alias("news"),
-        F.max(F.when(F.col("is_stale"), stamp)).alias("stale"),
+        F.max(stamp).alias("latest"), F.max(F.when(F.col("is_news"), stamp)).alias("news")
     )
-    is_stale = F.coalesce(F.col("stale") > F.col("news"), F.lit(False))
-    trusted = F.when(~is_stale, F.col("news"))
+    is_stale, is_certain = F.col("is_stale"), F.col("seldom_repeats")
+    trusted = F.when(is_stale & is_certain, F.col("last_delivered")).otherwise(F.col("news"))
     echo_kind = F.when(is_lagged, "repeated_shift").otherwise("repeated_deflation")
-    repair = F.when(is_stale, "stale_fill").when(~trusted.value.eqNullSafe(F.col("latest.value")), echo_kind)
-    return verdicts.select(
+    repair = (
+        F.when(is_stale & is_certain, "stale_fill")
+        .when(~trusted.value.eqNullSafe(F.col("latest.value")), echo_kind)
+        .when(is_stale, "possible_stale_fill")
+        .when(F.col("news.may_echo"), F.concat(F.lit("possible_"), echo_kind))
+    )
+    return _mark_stale_fills(verdicts).select(
         *MONTH_CELL_KEY,
         F.col("latest.value").alias("published"),
         trusted.value.alias("value"),
@@ -84,8 +91,9 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block
 def _mark_news(cells: DataFrame, is_lagged: Column) -> DataFrame:
     """A changed cell `is_news` unless it echoes the previous document's cell as that was published.
 
-    A real value counts as published at either document's prices. One match can be chance, so it
-    takes several, and most of the series' changes in that document.
+    A real value counts as published at either document's prices. Matches must be most of the series'
+    changes in that document. A single one could be a revision, and so only `may_echo`, unless it
+    moves the cell by far more than a revision would.
     """
     value, old_value, old_shown = F.col("value"), F.col("old_value"), F.col("old_shown")
     changed = value.isNotNull() & ~value.eqNullSafe(old_value)
@@ -99,24 +107,49 @@ def _mark_news(cells: DataFrame, is_lagged: Column) -> DataFrame:
     matches = echoes(old_shown) | echoes(at_new_prices)
     series = all_rows(["doc_id", "series"])
     n_matches, n_changes = F.count_if(matches).over(series), F.count_if(changed & old_shown.isNotNull()).over(series)
-    is_echo = F.coalesce(matches & (n_matches >= 2) & (2 * n_matches > n_changes), F.lit(False))
-    return cells.withColumn("is_news", changed & ~is_echo)
+    may_echo = F.coalesce(matches & (2 * n_matches > n_changes), F.lit(False))
+    is_jump = F.coalesce(F.abs(value - old_value) > USUAL_REVISION * F.abs(old_value), F.lit(False))
+    return cells.withColumns({"is_news": changed & ~(may_echo & ((n_matches >= 2) | is_jump)), "may_echo": may_echo})
+
+
+def _mark_fills(cells: DataFrame) -> DataFrame:
+    """A cell `is_fill` if its document repeats one value from the month before it to the end."""
+    keys, value = ["doc_id", "series"], F.col("value")
+    cells = cells.withColumn("moves", value.isNotNull() & ~value.eqNullSafe(lag_rows("value", 1, keys)))
+    last_move = F.max(F.when(F.col("moves"), F.col("period"))).over(all_rows(keys))
+    return cells.withColumn("is_fill", F.col("period") > last_move)
 
 
 def _mark_stale_fills(cells: DataFrame) -> DataFrame:
-    """A cell `is_stale` if the previous document ended on a flat stretch, and news broke that before it."""
-    keys = ["doc_id", "series"]
-    cells = cells.withColumn("final", F.last("old_value", ignorenulls=True).over(all_rows(keys)))
-    last_other = F.max(F.when(F.col("old_value") != F.col("final"), F.col("period"))).over(all_rows(keys))
-    cells = cells.withColumn("flat", F.isnotnull("old_value") & F.coalesce(F.col("period") > last_other, F.lit(True)))
-    broken = F.bool_or(F.col("flat") & F.col("is_news")).over(so_far(keys))
-    return cells.withColumn("is_stale", F.col("flat") & ~F.col("is_news") & broken)
+    """A fill `is_stale` if the source never delivered a later month, and its last delivery has another value.
+
+    A later month would show that the source was up. Equal values may also be true ones, as for a
+    policy rate, unless the series `seldom_repeats` in the months that were delivered.
+    """
+    delivered = F.when(~F.col("news.is_fill"), F.struct("period", "news"))
+    cells = cells.withColumns(
+        {
+            "end": F.max(delivered).over(all_rows(SERIES_KEY)),
+            "moves": F.col("news.value") != lag_rows("news.value", 1, SERIES_KEY),
+        }
+    )
+    is_after = F.col("period") > F.col("end.period")
+    n_moves, n_repeats = (
+        F.count_if(~is_after & step).over(all_rows(SERIES_KEY)) for step in (F.col("moves"), ~F.col("moves"))
+    )
+    return cells.withColumns(
+        {
+            "last_delivered": F.col("end.news"),
+            "is_stale": is_after & (F.col("news.value") != F.col("end.news.value")) & ~F.col("end.news.may_echo"),
+            "seldom_repeats": n_moves >= 2 + 2 * n_repeats,
+        }
+    )
 
 
 def _pairs(docs: DataFrame, steps_per_block: int) -> DataFrame:
     """Each document's key with the id of the entity's document before it, if there is one."""
-    saves = docs.select("doc_id", "entity", "saved_at", F.unix_timestamp("saved_at").alias("second"))
-    timeline = Timeline.measure(saves, ["second", *SAVE_ORDER], steps_per_block)
+    saves = docs.select("doc_id", "entity", "saved_at")
+    timeline = Timeline.of(saves, SAVE_ORDER, steps_per_block)
     ordered = timeline.with_earlier(saves, ["entity"], previous=(F.max, F.struct(*SAVE_ORDER)))
     return ordered.withColumn("previous_doc_id", F.col("previous.doc_id")).select(*PAIR_KEY)
 

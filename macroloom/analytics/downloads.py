@@ -10,16 +10,18 @@ from macroloom.functions import coerce_number, parse_date, parse_date_dmy, parse
 from macroloom.operators.resample import stamped, valued, with_month
 from macroloom.sources.feeds import catalog_records
 from macroloom.sources.responses import (
+    ALL_PAGES,
     DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
     RESPONSE_KEY,
-    STANDARD_PAGING,
     Paging,
     follow_pages,
     has_local_notation,
+    is_left_out,
     parse_responses,
     shapes_of,
 )
+from macroloom.sources.workbooks import selected_files
 
 
 def feed_outcomes(payloads: DataFrame) -> DataFrame:
@@ -40,34 +42,61 @@ def feed_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def paging_audit(payloads: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
+def paging_audit(payloads: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
     """One row per paged download: why it stopped, what it got, and how many pages landed in vain.
 
     Only `short` is a natural end. After `missing`, `failed`, `empty` or `cap` the series may go on.
     """
     pages = follow_pages(parse_responses(payloads, shapes_of("paged"), paging), paging)
-    stop = (
-        F.when(F.col("outcome") == "empty", "empty")
-        .when(F.col("outcome") != "ok", "failed")
-        .when(F.col("n_records") < paging.page_size, "short")
-    )
     used = F.col("used")
-    ran_out = F.when(F.count_if(used) == len(paging.offsets), "cap").otherwise("missing")
     return pages.groupBy(*DOWNLOAD_KEY).agg(
-        F.coalesce(F.max(F.when(F.col("reached"), stop)), ran_out).alias("stop_reason"),
+        _stop_reason(paging).alias("stop_reason"),
         F.count_if(used).alias("pages_used"),
         F.sum(F.when(used, F.col("n_records")).otherwise(0)).alias("n_records"),
         F.count_if(~used).alias("pages_unused"),
     )
 
 
-def arrival_order_audit(payloads: DataFrame, catalog: Catalog) -> DataFrame:
+def feed_report(responses: DataFrame, cells: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
+    """One row per download, from the responses of `mark_counted` and the cells that each download gave.
+
+    The `outcome` is `ignored` (not in the catalog), `failed` (no dates), `failover`, `cut_short` or `loaded`.
+    """
+    source = F.col("source")
+    remark = (
+        F.when(F.count("series") == 0, "ignored")
+        .when(F.bool_or(F.col("counts") & (source == "fallback")), "failover")
+        .when(F.bool_or(source == "paged") & _stop_reason(paging).isin("missing", "failed", "cap"), "cut_short")
+    )
+    keys = ["entity", F.col("run_id").alias("input_id"), F.col("feed").alias("name")]
+    inputs = responses.groupBy(*keys).agg(
+        remark.alias("remark"),
+        F.count_if(F.col("outcome") == "unreadable").alias("n_unreadable"),
+        F.count_if(is_left_out()).alias("pages_left_out"),
+    )
+    return _with_dates(inputs, "feed", cells, keys)
+
+
+def file_report(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """The same for every workbook: `ignored` unless it is selected, and then `failed` or `loaded`."""
+    selected = selected_files(files).select("file_id", F.lit(True).alias("is_selected"))
+    inputs = files.join(selected, "file_id", "left").select(
+        "entity",
+        F.col("file_id").alias("input_id"),
+        F.col("folder").alias("name"),
+        F.when(F.isnull("is_selected"), "ignored").alias("remark"),
+        *(F.lit(0).cast("long").alias(name) for name in ("n_unreadable", "pages_left_out")),
+    )
+    return _with_dates(inputs, "file", cells, [F.col("sheet_id").alias("input_id")])
+
+
+def arrival_order_audit(payloads: DataFrame, catalog: Catalog, paging: Paging = ALL_PAGES) -> DataFrame:
     """The months of each run's paged series whose last value to arrive is not their latest by date.
 
     Loading gives such a month `loaded_value` instead of `closing_value`. A feed that sends its newest
     record first shows here with every month.
     """
-    records = with_month(valued(catalog_records(payloads, catalog)))
+    records = with_month(valued(catalog_records(payloads, catalog, paging)))
     months = records.groupBy(*DOWNLOAD_GROUP, "series", "period").agg(
         F.max(stamped("value", ["seq", "obs_date"])).alias("loaded"),
         F.max(stamped("value", ["obs_date", "seq"])).alias("closing"),
@@ -102,5 +131,36 @@ def attempt_reconciliation(observations: DataFrame, attempts: DataFrame) -> Data
     return checked.where(F.isnotnull("problem"))
 
 
+def _stop_reason(paging: Paging) -> Column:
+    """Aggregate over the pages of a download."""
+    stop = (
+        F.when(F.col("outcome") == "empty", "empty")
+        .when(F.col("outcome") != "ok", "failed")
+        .when(F.col("n_records") < paging.page_size, "short")
+    )
+    ran_out = F.when(paging.asks_for(F.count_if("used") * paging.page_size), "missing").otherwise("cap")
+    return F.coalesce(F.max(F.when(F.col("reached"), stop)), ran_out)
+
+
+def _with_dates(inputs: DataFrame, kind: str, cells: DataFrame, keys: list[Column | str]) -> DataFrame:
+    span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    months = cells.where("grain = 'month'").groupBy(*keys, "period").agg(F.bit_or("days").alias("days"), *span)
+    names = months.columns[: len(keys)]
+    dates = months.groupBy(*names).agg(F.sum(F.bit_count("days")).alias("n_dates"), *span)
+    gave_nothing = F.isnull("n_dates") & ~F.col("remark").eqNullSafe("ignored")
+    return inputs.join(dates, names, "left").select(
+        "entity",
+        F.lit(kind).alias("kind"),
+        "input_id",
+        "name",
+        F.coalesce(F.when(gave_nothing, "failed"), "remark", F.lit("loaded")).alias("outcome"),
+        F.zeroifnull("n_dates").alias("n_dates"),
+        "first_date",
+        "last_date",
+        "n_unreadable",
+        "pages_left_out",
+    )
+
+
 def _n_valid(field: str, parse: Callable[[Column], Column]) -> Column:
     return F.array_size(F.filter("records", lambda record: parse(record[field]).isNotNull()))

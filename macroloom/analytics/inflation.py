@@ -13,9 +13,11 @@ from macroloom.catalog import (
 )
 from macroloom.functions import deflate, growth_factor, real_rate
 from macroloom.operators.align import stack_held_series
+from macroloom.operators.clean import union_by_name
 from macroloom.operators.history import at_grain, panel_months, patched_months
 from macroloom.operators.panels import filled_months, observed_months
-from macroloom.operators.resample import Ranking, day_values, with_month
+from macroloom.operators.prices import level_divisor
+from macroloom.operators.resample import day_values, with_month
 from macroloom.operators.windows import (
     chain_index_to_last,
     ever_observed,
@@ -28,13 +30,12 @@ from macroloom.operators.windows import (
 
 def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
     """Every day's local currency values in the prices of the monthly panel's last month."""
-    ranking = Ranking.measure(observations)
     is_rate = F.col("series") == MONTHLY_INFLATION
-    rates = patched_months(observations.where(is_rate), history.where(is_rate), ranking)
+    rates = patched_months(observations.where(is_rate), history.where(is_rate))
     months = panel_months(observations, history, catalog).join(rates, ["entity", "period"], "left")
     index = forward_fill(months, ["value"]).withColumn("price_index", chain_index_to_last("value"))
 
-    days = with_month(day_values(observations, catalog.deflated_by("local"), ranking.by_arrival))
+    days = with_month(day_values(observations, catalog.deflated_by("local")))
     return days.join(index.select("entity", "period", "price_index"), ["entity", "period"]).select(
         "entity",
         "series",
@@ -45,6 +46,24 @@ def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Cata
     )
 
 
+def real_dollar_values(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every day's dollar amounts at the latest price level, observed or stored.
+
+    A month without a level takes the last one before it. Amounts before an entity's first level are
+    null, and those of an entity without any level stay nominal.
+    """
+    is_level = F.col("series") == US_PRICE_LEVEL
+    levels = patched_months(observations.where(is_level), history.where(is_level))
+    levels = levels.select("entity", "period", F.col("value").alias("level"))
+    days = day_values(observations, catalog.deflated_by("us"))
+    # A month's level must come before its first day, and each day then sees the level in force.
+    timeline = union_by_name([levels, with_month(days)]).withColumn("period", F.struct("period", "obs_date"))
+    indexed = forward_fill(timeline, ["level"]).withColumn("divisor", level_divisor("level"))
+    return indexed.where(F.isnotnull("obs_date")).select(
+        "entity", "series", "obs_date", F.col("value").alias("nominal"), deflate("value", "divisor").alias("real_value")
+    )
+
+
 def inflation_surprise(history: DataFrame) -> DataFrame:
     """Per entity, how far annual inflation was from what had been expected 12 calendar months before."""
     months = observed_months(history, ANNUAL_INFLATION, EXPECTED_INFLATION)

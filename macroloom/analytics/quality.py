@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.catalog import COUNTRY_RISK, PARALLEL_RATES, Catalog
 from macroloom.functions import month_number, premium_pct
 from macroloom.operators.history import in_catalog, panel_months, patched_months
-from macroloom.operators.resample import SERIES_KEY, Ranking, day_values, last_stamped, resample_day_last, valued
+from macroloom.operators.resample import SERIES_KEY, day_values, last_stamped, resample_day_last, valued
 from macroloom.operators.skew import join_by_entity, salts_of
 from macroloom.operators.windows import all_rows, in_order
 
@@ -81,8 +81,7 @@ def cell_provenance(observations: DataFrame, history: DataFrame, catalog: Catalo
 
     Fills are counted from the distance between valued rows, so the full grid is never built.
     """
-    ranking = Ranking.measure(observations)
-    cells = patched_months(in_catalog(observations, catalog), in_catalog(history, catalog), ranking)
+    cells = patched_months(in_catalog(observations, catalog), in_catalog(history, catalog))
     cells = cells.withColumn("row_no", F.dense_rank().over(in_order()).cast("long"))
     cells = cells.withColumn("n_rows", F.max("row_no").over(all_rows()))
 

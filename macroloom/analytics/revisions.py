@@ -11,15 +11,7 @@ from macroloom.catalog import MONTHLY_INFLATION, Catalog
 from macroloom.functions import month_bucket
 from macroloom.operators.clean import union_by_name
 from macroloom.operators.history import MONTH_CELL_KEY, at_grain, in_catalog, patched_months
-from macroloom.operators.resample import (
-    SERIES_KEY,
-    Ranking,
-    dedup_keep_first,
-    last_valid,
-    stamped,
-    valued,
-    with_month,
-)
+from macroloom.operators.resample import SERIES_KEY, dedup_keep_first, last_valid, stamped, valued, with_month
 from macroloom.operators.skew import STEPS_PER_BLOCK, Timeline, join_by_entity, salts_of
 from macroloom.operators.windows import chain_index, forward_fill, in_order, so_far
 from macroloom.storage import checkpointed
@@ -37,18 +29,16 @@ def merge_outcomes(observations: DataFrame, history: DataFrame) -> DataFrame:
         .when(fresh == old, "unchanged")
         .otherwise("updated")
     )
-    return patched_months(observations, history, Ranking.measure(observations)).withColumn("outcome", outcome)
+    return patched_months(observations, history).withColumn("outcome", outcome)
 
 
 def revision_log(observations: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """One row each time a run gave a day another value than the run before it did."""
     day = [*SERIES_KEY, "obs_date"]
-    timeline = Timeline.measure(observations, ["run_id"], steps_per_block)
+    timeline = Timeline.of(observations, ["run_id"], steps_per_block)
     deliveries = last_valid(valued(observations), [*day, "run_id"], ["value"], ["seq"])
     compared = timeline.with_earlier(deliveries, day, previous=(F.max, F.struct("run_id", "value")))
     revisions = compared.where(F.col("value") != F.col("previous.value"))
-    if timeline.cuts:
-        revisions = checkpointed(revisions)
     return timeline.with_earlier(revisions, day, n_earlier=(F.sum, F.lit(1))).select(
         *day,
         "run_id",
@@ -62,8 +52,7 @@ def revision_log(observations: DataFrame, steps_per_block: int = STEPS_PER_BLOCK
 def panel_as_of(observations: DataFrame) -> DataFrame:
     """The monthly closes as they were known at the end of each month in which the entity's data landed."""
     landed = observations.withColumn("vintage", month_bucket(F.col("landed_at").cast("date")))
-    close = Ranking.measure(observations).close()
-    arrivals = with_month(valued(landed)).groupBy(*MONTH_CELL_KEY, "vintage").agg(close.alias("close"))
+    arrivals = with_month(valued(landed)).groupBy(*MONTH_CELL_KEY, "vintage").agg(F.max(stamped()).alias("close"))
     spells = arrivals.withColumns(
         {
             "close": F.max("close").over(so_far(MONTH_CELL_KEY, "vintage")),
@@ -94,9 +83,9 @@ def replay_runs(
     """
     fresh = in_catalog(with_month(observations), catalog)
     stored = in_catalog(at_grain(history, "month"), catalog)
-    timeline = Timeline.measure(observations, ["run_id"], steps_per_block)
+    timeline = Timeline.of(observations, ["run_id"], steps_per_block)
     # Stored cells have no run id, which makes them one run that sorts before all others.
-    runs = checkpointed(_changes_by_run(union_by_name([stored, fresh]), Ranking.measure(observations), timeline))
+    runs = checkpointed(_changes_by_run(union_by_name([stored, fresh]), timeline))
 
     # Merged by grouping, since a join would not match the null run id.
     both = union_by_name([runs, _price_states(runs, timeline)]).groupBy(*RUN_KEY)
@@ -106,9 +95,9 @@ def replay_runs(
     return runs.select(*RUN_KEY, "state.n_months", "state.base_period", "n_inserted", "n_updated", "state.price_level")
 
 
-def _changes_by_run(cells: DataFrame, ranking: Ranking, timeline: Timeline) -> DataFrame:
+def _changes_by_run(cells: DataFrame, timeline: Timeline) -> DataFrame:
     """Per run: how many cells it inserted and updated, the months of its new cells, and the rates that it set."""
-    deliveries = cells.groupBy(*MONTH_CELL_KEY, "run_id").agg(ranking.close().alias("close"))
+    deliveries = cells.groupBy(*MONTH_CELL_KEY, "run_id").agg(F.max(stamped()).alias("close"))
     steps = timeline.with_earlier(deliveries, MONTH_CELL_KEY, before=(F.max, F.col("close")), seen=(F.max, F.lit(True)))
     old, new = F.col("before.value"), F.greatest("before", "close").value
     sets_rate = (F.col("series") == MONTHLY_INFLATION) & ~old.eqNullSafe(new)

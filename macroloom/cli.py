@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.jobs.publish import DOCUMENTS
+from macroloom.jobs.publish import Publication
 from macroloom.plans import (
     documents,
     economics,
@@ -22,12 +22,12 @@ from macroloom.plans import (
     streams,
 )
 from macroloom.session import build_session
-from macroloom.sources.snapshots import export_documents, read_documents
+from macroloom.sources.snapshots import export_documents
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder, Versions
 from macroloom.streaming.observations import start_latest_premiums, start_month_close, start_refresh
-from macroloom.streaming.payloads import start_feed_health, start_ingest
-from macroloom.streaming.runtime import read_landed
+from macroloom.streaming.payloads import start_feed_health, start_ingest, start_refresh_from_responses
+from macroloom.streaming.runtime import BYTES_PER_BATCH, StreamOptions, read_landed
 from macroloom.streaming.workbooks import start_cpi_workbooks
 
 PLANS = (publishing, feeds, sheets, documents, records, observations, history, quality, economics, streams, steps)
@@ -39,6 +39,7 @@ STREAMS = {
     "month_close": ("observations", start_month_close, []),
     "latest_premiums": ("observations", start_latest_premiums, []),
     "refresh": ("observations", start_refresh, [Tables.catalog, Tables.initial_history]),
+    "refresh_from_responses": ("payloads", start_refresh_from_responses, [Tables.catalog, Tables.initial_history]),
     "cpi_workbooks": ("workbooks", start_cpi_workbooks, [Tables.initial_history]),
 }
 
@@ -66,10 +67,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
-    writes = "out_dir" in inspect.signature(query).parameters
-    if args.output and not writes:
+    parameters = inspect.signature(query).parameters
+    if args.output and "out_dir" not in parameters:
         raise SystemExit(f"{args.name} keeps no output of its own; use --result to save its rows")
-    result = query(spark, args.input, args.output) if writes else query(spark, args.input)
+    if args.carry and "carry" not in parameters:
+        raise SystemExit(f"--carry does not apply to {args.name}")
+    given = {"out_dir": args.output, "carry": args.carry}
+    result = query(spark, args.input, **{name: value for name, value in given.items() if value})
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -79,16 +83,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = Tables(spark, args.input)
     table, start, inputs = STREAMS[args.name]
-    stream = read_landed(tables.location(table), table, args.files_per_batch)
+    stream = read_landed(tables.location(table), table, args.bytes_per_batch)
     output = Versions(Folder(spark, args.output))
-    start(stream, output, *(read(tables) for read in inputs), every=args.every).awaitTermination()
+    options = StreamOptions(args.every, args.state_partitions)
+    start(stream, output, *(read(tables) for read in inputs), options=options).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    version = Versions(Folder(spark, args.output)).latest()
-    if version is None:
+    versions = Versions(Folder(spark, args.output))
+    if not versions.last():
         raise SystemExit(f"nothing has been published in {args.output}")
-    export_documents(read_documents(version / DOCUMENTS), Folder(spark, args.to))
+    export_documents(Publication(versions).documents(), Folder(spark, args.to))
+
+
+def _list_replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Versions(Folder(spark, args.output)).replaced_folders():
+        print(folder.path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the folder in which a job commits its versions")
     run.add_argument("--result", help="a new folder for the returned rows; by default the first ones are shown")
+    run.add_argument("--carry", action="store_true", help="let full_refresh also remember the state in --output")
     run.set_defaults(action=_run)
 
     watch = commands.add_parser("watch", parents=[session], help="follow the files that land in an input table")
@@ -111,11 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--input", required=True, help="the folder of input tables")
     watch.add_argument("--output", required=True, help="the folder for the versions and the checkpoint")
     watch.add_argument("--every", help='an interval such as "1 minute"; by default it stops when it has caught up')
-    watch.add_argument("--files-per-batch", type=int, default=1000)
+    watch.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+    watch.add_argument("--state-partitions", type=int, help="fixed at the first start; by default as for shuffles")
     watch.set_defaults(action=_watch)
 
     export = commands.add_parser("export", parents=[session], help="copy the latest documents to a file per entity")
     export.add_argument("--output", required=True, help="the output folder of a publishing job")
     export.add_argument("--to", required=True, help="a new folder for the files")
     export.set_defaults(action=_export)
+
+    replaced = commands.add_parser("replaced", parents=[session], help="list the version folders that may be removed")
+    replaced.add_argument("--output", required=True, help="the output folder of a job")
+    replaced.set_defaults(action=_list_replaced)
     return parser

@@ -10,7 +10,7 @@ from macroloom.functions.dates import (
     year_month_to_date,
 )
 from macroloom.functions.expressions import ColumnLike, as_column, constant, let, lookup
-from macroloom.functions.json_text import json_at, json_numbers, parse_json, parse_json_as
+from macroloom.functions.json_text import allow_repeated_keys, json_at, json_numbers, parse_json, parse_json_as
 from macroloom.functions.numbers import coerce_number, nan_to_null, parse_locale_number
 from macroloom.functions.prices import deflate, growth_factor, premium_pct, real_rate
 from macroloom.functions.text import MATCH_MODES, match_label, trimmed
@@ -19,6 +19,7 @@ __all__ = [
     "MATCH_MODES",
     "MONTH_NAMES",
     "ColumnLike",
+    "allow_repeated_keys",
     "as_column",
     "coerce_number",
     "constant",

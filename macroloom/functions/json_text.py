@@ -5,7 +5,7 @@ variant, from which `json_at` takes typed parts. That tells invalid JSON from an
 and one odd element does not spoil its array.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.functions.expressions import ColumnLike, let
@@ -17,6 +17,11 @@ END_MARK = "end of text"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win in `parse_json`, as in `parse_json_as`. Only a setting can do that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse_json_as(text: ColumnLike, schema: str) -> Column:
     """The text read straight into `schema`; null unless all of it is valid and fits.
 

@@ -1,47 +1,63 @@
-"""The routine refresh: merge new observations into stored history and publish again."""
+"""The routine refreshes: merge news into stored history, and publish again the entities that they concern."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.publish import ChangedEntities, publish, republish
-from macroloom.operators.clean import drop_null_keys
-from macroloom.operators.history import STATE_SCHEMA, in_catalog, upsert_history
+from macroloom.jobs.ingest import ObservationStore
+from macroloom.jobs.publish import Publication, of_entities
+from macroloom.operators.clean import drop_null_keys, union_by_name
+from macroloom.operators.history import in_catalog, upsert_history
+from macroloom.operators.resample import SERIES_KEY
 from macroloom.sources.tables import empty_table
-from macroloom.storage import Folder, Versions
+from macroloom.storage import Folder
 
 
 def refresh(
-    output: Versions, observations: DataFrame, catalog: Catalog, initial_history: DataFrame | None = None
+    output: Publication, observations: DataFrame, catalog: Catalog, initial_history: DataFrame | None = None
 ) -> Folder:
-    """Commit and return a new version with the merged `history`, both panels and the documents.
+    """Merge in parsed observations, and commit and return a new version.
 
-    The first run starts from `initial_history`, or from nothing. Later runs start from the last
-    committed version, and fail if that is damaged rather than lose what it held. Merging is
+    The first run starts from `initial_history`, or from nothing. Later runs start from the
+    committed state, and fail if that is damaged rather than lose what it held. Merging is
     idempotent, so a run that stopped at any point can simply be repeated.
     """
-    previous = output.latest()
-    if previous is not None:
-        history = stored_history(previous)
+    reports = {"undated_observations": observations.where(F.isnull("obs_date"))}
+    if output.is_current(catalog):
+        with output.versions.staging() as stage:
+            changed = drop_null_keys(in_catalog(observations, catalog)).select("entity").distinct()
+            changed = stage.save("entities", changed)
+            merged = upsert_history(of_entities(output.history(), changed), observations, catalog)
+            return output.publish(merged, catalog, changed, reports)
+
+    if output.versions.last():
+        history = output.history()
     elif initial_history is not None:
         history = initial_history
     else:
         history = empty_table(observations.sparkSession, "series_history")
+    return output.publish(upsert_history(history, observations, catalog), catalog, reports=reports)
 
-    same_catalog = previous is not None and output.notes(output.numbers()[-1]).get("catalog") == catalog.fingerprint
-
-    with output.new(catalog=catalog.fingerprint) as version:
-        version.report("undated_observations", observations.where(F.isnull("obs_date")))
-        if same_catalog:
-            changed = drop_null_keys(in_catalog(observations, catalog)).select("entity").distinct()
-            changed = ChangedEntities(version.save("changed_entities", changed))
-            merged = upsert_history(changed.only(history), observations, catalog)
-            republish(version, version.save("history", changed.replace(history, merged)), catalog, previous, changed)
-        else:
-            publish(version, version.save("history", upsert_history(history, observations, catalog)), catalog)
-    return version
 
+def refresh_from_store(
+    output: Publication, store: ObservationStore, catalog: Catalog, initial_history: DataFrame
+) -> Folder:
+    """Catch up with the store's loads, and commit and return a new version.
 
-def stored_history(version: Folder) -> DataFrame:
-    """The history in a version, with the observation behind each cell."""
-    return version.load("history", STATE_SCHEMA)
+    The state is `initial_history` under all records that count by now, so `output` must have no other
+    feeder. A late primary withdraws its fallback's records, which merging cannot express. Each series
+    with news is therefore put together anew, and its entity's other series stay as they are stored.
+    A version notes the last load that it covers, so a stop between loading and refreshing loses nothing.
+    """
+    done, loaded = output.progress().get("loaded_through"), store.versions.last()
+    if done is None or not output.is_current(catalog):
+        history = upsert_history(initial_history, store.counted_records(), catalog)
+        return output.publish(history, catalog, loaded_through=loaded)
+
+    with output.versions.staging() as stage:
+        series = stage.save("series", in_catalog(store.series_loaded_after(done), catalog))
+        entities = series.select("entity").distinct()
+        untouched = of_entities(output.history(), entities).join(series, list(SERIES_KEY), "left_anti")
+        restarted = initial_history.join(series, list(SERIES_KEY), "left_semi")
+        history = upsert_history(union_by_name([untouched, restarted]), store.counted_records(series), catalog)
+        return output.publish(history, catalog, entities, loaded_through=loaded)

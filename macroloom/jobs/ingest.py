@@ -3,26 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
+from macroloom.functions import constant
+from macroloom.jobs.parallel import side_by_side
 from macroloom.operators.clean import conform_schema, drop_null_keys
-from macroloom.sources.feeds import catalog_lookup
+from macroloom.operators.resample import SERIES_KEY
+from macroloom.sources.feeds import catalog_lookup, mark_counted, records_that_count, with_soundness
 from macroloom.sources.responses import (
+    ALL_PAGES,
     DOWNLOAD_KEY,
     RESPONSE_KEY,
-    STANDARD_PAGING,
     STANDARD_SHAPES,
     TEXT_RECORDS,
     Paging,
     Shape,
+    arrival_order,
     explode_records,
     follow_pages,
     page_is_reached,
+    pages_left_out,
     parse_responses,
 )
-from macroloom.storage import Versions, staging
+from macroloom.storage import Versions
 
 OBSERVATION_SCHEMA = (
     "entity string, run_id bigint, source string, series string, "
@@ -33,8 +38,9 @@ QUARANTINE_SCHEMA = (
     "status int, record_no int, date_text string, value_text string"
 )
 LEDGER_SCHEMA = (
-    "entity string, source string, feed string, run_id bigint, page_offset int, stray_offset int, "
-    f"series string, fetched_at timestamp_ntz, status int, outcome string, n_records int, records {TEXT_RECORDS}"
+    "entity string, source string, feed string, run_id bigint, page_offset int, stray_offset int, series string, "
+    "fetched_at timestamp_ntz, status int, outcome string, sound boolean, n_records int, "
+    f"records {TEXT_RECORDS}, load_no int"
 )
 
 
@@ -43,61 +49,124 @@ class ObservationStore:
     """Three tables to which every load adds rows: observations, a quarantine and a ledger.
 
     The ledger lists each response ever seen, which makes loading it again a no-op. It also keeps
-    the records of a page that landed before its predecessors, until a later load completes the run.
+    the records that could not be loaded, so a page that landed before its predecessors is loaded
+    once they have come, and an unknown feed once the catalog knows it.
     """
 
     versions: Versions
     shapes: Sequence[Shape] = STANDARD_SHAPES
-    paging: Paging = STANDARD_PAGING
+    paging: Paging = ALL_PAGES
 
     def load(self, payloads: DataFrame, catalog: Catalog) -> None:
-        """Add what these responses contribute. All three tables change together or not at all."""
-        first_run, last_run = payloads.agg(F.min("run_id"), F.max("run_id")).fillna(0).first()
-        news = self._news(payloads, catalog, self._ledger_between(first_run, last_run))
-        with staging(news.sparkSession) as stage, self.versions.new(first_run=first_run, last_run=last_run) as version:
+        """Add what these responses contribute. All three tables change together or not at all.
+
+        The version also lists its `pages_left_out`: sound pages beyond their download's stop, for now.
+        """
+        absorbed, number = self.versions.due_for_merging(), self.versions.last() + 1
+        revived = self._revived(catalog)
+        runs = payloads.select("run_id").union(revived.select("run_id"))
+        first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).fillna(0).first()
+        news = self._news(payloads, revived, catalog, first_run, last_run)
+        notes = {
+            "first_run": min([first_run, *(self.versions.notes(n)["first_run"] for n in absorbed)]),
+            "last_run": max([last_run, *(self.versions.notes(n)["last_run"] for n in absorbed)]),
+            "last_known": self._last_known() | dict.fromkeys(catalog.feeds, number),
+        }
+
+        def merged(name: str, rows: DataFrame, schema: str) -> DataFrame:
+            return conform_schema(rows, schema).union(self.versions.load_all(name, schema, absorbed))
+
+        with self.versions.staging() as stage, self.versions.new(absorbed, **notes) as version:
             responses = stage.save("responses", news)
             new = responses.where("is_new")
-            records = explode_records(responses.where(F.col("used") & F.isnotnull("series")))
-            waiting = F.when(~F.col("reached") & (F.col("outcome") == "ok"), F.col("records"))
-
-            version.save("observations", conform_schema(drop_null_keys(records), OBSERVATION_SCHEMA))
-            version.report("quarantine", _quarantine(new, records))
-            version.save("ledger", conform_schema(new.withColumn("records", waiting), LEDGER_SCHEMA))
+            is_loaded = F.col("used") & F.isnotnull("series")
+            records = explode_records(responses.where(is_loaded))
+            entries = new.withColumns({"records": F.when(~is_loaded, F.col("records")), "load_no": F.lit(number)})
+            dated, refused = drop_null_keys(records), _quarantine(new.where(F.isnull("load_no")), records)
+            side_by_side(
+                version.spark,
+                lambda: version.save("observations", merged("observations", dated, OBSERVATION_SCHEMA)),
+                lambda: version.report("quarantine", merged("quarantine", refused, QUARANTINE_SCHEMA)),
+                lambda: version.save("ledger", merged("ledger", entries, LEDGER_SCHEMA)),
+                lambda: version.report("pages_left_out", pages_left_out(new)),
+            )
 
     def observations(self) -> DataFrame:
         """Every dated record loaded so far."""
         return self.versions.load_all("observations", OBSERVATION_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        """The responses and records that were left out, each with a `reason`."""
+        """The responses and records that were left out when they landed, each with a `reason`."""
         return self.versions.load_all("quarantine", QUARANTINE_SCHEMA)
 
-    def _ledger_between(self, first_run: int, last_run: int) -> DataFrame | None:
-        """The ledger of a range of runs. Run ids rise over time, so a load reads few versions of a long one."""
-        loads = {number: self.versions.notes(number) for number in self.versions.numbers()}
+    def pages_left_out(self) -> DataFrame:
+        """The sound pages that are still beyond the stop of their download."""
+        return pages_left_out(follow_pages(self._ledger(), self.paging))
+
+    def series_loaded_after(self, load_no: int) -> DataFrame:
+        """The `entity` and `series` of the responses that later loads brought."""
+        later = self._ledger([number for number in self.versions.live() if number > load_no])
+        return later.where(F.col("load_no") > load_no).select(*SERIES_KEY).distinct()
+
+    def counted_records(self, series: DataFrame | None = None) -> DataFrame:
+        """The records that pass failover and the date ranges, given all responses so far, ready for a refresh.
+
+        They can be limited to some `series`, a table of entities and series.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if series is None else rows.join(series, list(SERIES_KEY), "left_semi")
+
+        ledger = wanted(self._ledger())
+        # A fallback can count despite its status, although the observation table has only successful responses.
+        refused = explode_records(ledger.where((F.col("source") == "fallback") & (F.col("outcome") != "ok")))
+        records = wanted(self.observations()).unionByName(conform_schema(refused, OBSERVATION_SCHEMA))
+        response = ["entity", "run_id", "source", "series", "page_offset"]
+        counted = mark_counted(ledger, self.paging).where("counts").select(*response, "fetched_at")
+        return records_that_count(records.join(counted, response)).withColumn("seq", arrival_order())
+
+    def _last_known(self) -> dict[str, int]:
+        """For each paged feed that a catalog ever knew, the last load at which one did."""
+        return self.versions.last_notes().get("last_known", {})
+
+    def _ledger(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """One row per response. That of an unknown feed gives way to the row written when it became known."""
+        known_later = F.zeroifnull(constant(self._last_known(), "map<string, int>")[F.col("feed")]) > F.col("load_no")
+        return self.versions.load_all("ledger", LEDGER_SCHEMA, numbers).where(F.isnotnull("series") | ~known_later)
+
+    def _is_revived(self, catalog: Catalog) -> Column:
+        known, last = self._last_known(), self.versions.last()
+        return F.isnull("series") & F.col("feed").isin([feed for feed in catalog.feeds if known.get(feed) != last])
+
+    def _revived(self, catalog: Catalog) -> DataFrame:
+        """The kept responses of the feeds that the last load did not know, but this catalog does."""
+        return catalog_lookup(self._ledger().where(self._is_revived(catalog)), catalog)
+
+    def _news(
+        self, payloads: DataFrame, revived: DataFrame, catalog: Catalog, first_run: int, last_run: int
+    ) -> DataFrame:
+        """The responses not loaded before, and the earlier pages that they make reachable.
+
+        Run ids rise over time, so a load needs few versions of a long ledger.
+        """
+        loads = {number: self.versions.notes(number) for number in self.versions.live()}
         numbers = [n for n, load in loads.items() if load["first_run"] <= last_run and first_run <= load["last_run"]]
         if not numbers:
-            return None
-        ledger = self.versions.load_all("ledger", LEDGER_SCHEMA, numbers)
-        return ledger.where(F.col("run_id").between(first_run, last_run))
-
-    def _news(self, payloads: DataFrame, catalog: Catalog, ledger: DataFrame | None) -> DataFrame:
-        """The responses not seen before, and the earlier pages that they make reachable."""
-        if ledger is None:
-            return follow_pages(self._parse(payloads, catalog), self.paging)
+            return follow_pages(self._parse(payloads, catalog).withColumn("is_new", F.lit(True)), self.paging)
 
-        unseen = payloads.join(ledger, list(RESPONSE_KEY), "left_anti")
-        downloads = payloads.select(*DOWNLOAD_KEY).distinct()
-        earlier = ledger.join(downloads, list(DOWNLOAD_KEY), "left_semi").withColumn("is_new", F.lit(False))
+        ledger = self._ledger(numbers).where(F.col("run_id").between(first_run, last_run))
+        unseen = self._parse(payloads.join(ledger, list(RESPONSE_KEY), "left_anti"), catalog).unionByName(revived)
+        downloads = payloads.select(*DOWNLOAD_KEY).union(revived.select(*DOWNLOAD_KEY)).distinct()
+        earlier = ledger.where(~self._is_revived(catalog)).join(downloads, list(DOWNLOAD_KEY), "left_semi")
 
         is_new = F.col("is_new")
-        pages = follow_pages(self._parse(unseen, catalog).unionByName(earlier), self.paging)
-        pages = pages.withColumn("was_reached", page_is_reached(self.paging, landed=~is_new))
+        both = unseen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        pages = follow_pages(both, self.paging).withColumn("was_reached", page_is_reached(self.paging, ~is_new))
         return pages.where(is_new | (F.col("reached") & ~F.col("was_reached")))
 
     def _parse(self, payloads: DataFrame, catalog: Catalog) -> DataFrame:
         responses = catalog_lookup(parse_responses(payloads, self.shapes, self.paging), catalog)
-        return conform_schema(responses, LEDGER_SCHEMA).withColumn("is_new", F.lit(True))
+        return conform_schema(with_soundness(responses), LEDGER_SCHEMA)
 
 
 def summarise_deliveries(observations: DataFrame) -> DataFrame:

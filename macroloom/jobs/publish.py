@@ -1,54 +1,123 @@
-"""Writing the panels and the documents that present them."""
+"""The published state: every entity's history, its two panels and the document that presents them.
 
-from dataclasses import dataclass
+A version holds either all entities or only those that its run changed, and readers take each entity
+from the newest version that has it. So the cost of a run follows its news, not the size of the state.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.operators.panels import daily_panel, monthly_panel
+from macroloom.jobs.parallel import side_by_side
+from macroloom.operators.clean import union_by_name
+from macroloom.operators.history import STATE_SCHEMA
+from macroloom.operators.panels import RETENTION, daily_panel, monthly_panel
 from macroloom.sources.snapshots import parse_sections, read_documents, render_documents, write_documents
-from macroloom.storage import Folder
+from macroloom.storage import Folder, Versions
 
-DOCUMENTS = "documents"
-PANELS = {"monthly_panel": monthly_panel, "daily_panel": daily_panel}
+HISTORY, DOCUMENTS, ENTITIES = "history", "documents", "changed_entities"
+PANELS = {"monthly_panel": (monthly_panel, "month"), "daily_panel": (daily_panel, "day")}
+SCHEMAS = {HISTORY: STATE_SCHEMA, ENTITIES: "entity string"}
 
 
 @dataclass(frozen=True)
-class ChangedEntities:
-    """The entities that a run has news of. Spark broadcasts the table if it finds it small enough."""
-
-    entities: DataFrame
-
-    def only(self, rows: DataFrame) -> DataFrame:
-        """The rows of these entities."""
-        return rows.join(self.entities, "entity", "left_semi")
-
-    def replace(self, old: DataFrame, rebuilt: DataFrame) -> DataFrame:
-        """A table with the rows of these entities replaced by `rebuilt`."""
-        return rebuilt.unionByName(old.join(self.entities, "entity", "left_anti"))
-
-
-def publish(version: Folder, history: DataFrame, catalog: Catalog) -> None:
-    """Write both panels and the documents of every entity in `history`."""
-    panels = [version.save(name, build(history, catalog)) for name, build in PANELS.items()]
-    write_documents(render_documents(*panels), version / DOCUMENTS)
-
-
-def republish(
-    version: Folder, history: DataFrame, catalog: Catalog, previous: Folder, changed: ChangedEntities
-) -> None:
-    """As `publish`, but rebuild only the `changed` entities and copy the others from `previous`.
-
-    A changed entity is rebuilt in full, since a new month moves the price base of all earlier ones.
-    """
-    panels = []
-    for name, build in PANELS.items():
-        rebuilt = build(changed.only(history), catalog)
-        panels.append(version.save(name, changed.replace(previous.load(name, rebuilt.schema), rebuilt)))
-    documents = render_documents(*map(changed.only, panels))
-    write_documents(changed.replace(read_documents(previous / DOCUMENTS), documents), version / DOCUMENTS)
+class Publication:
+    """The state in an output folder. Panels `keep` that many of their newest rows, by grain."""
+
+    versions: Versions
+    keep: Mapping[str, int] = field(default_factory=RETENTION.copy)
+
+    def history(self) -> DataFrame:
+        """The stored cells, with the observation behind each."""
+        return self.table(HISTORY)
+
+    def documents(self) -> DataFrame:
+        """The `entity` and `body` of the published documents."""
+        return self.table(DOCUMENTS)
+
+    def table(self, name: str, as_of: int | None = None) -> DataFrame:
+        """History, a panel or the documents, as of the newest version or an earlier one."""
+        if not self.versions.last():
+            raise FileNotFoundError(f"nothing has been published in {self.versions.root.path}")
+        return self._resolve(name, self.versions.live(as_of))
+
+    def progress(self) -> dict:
+        """What the jobs have noted about how far they have read their inputs."""
+        return self.versions.last_notes().get("progress", {})
+
+    def is_current(self, catalog: Catalog) -> bool:
+        """Whether there is a state, published by this catalog and retention. Only then can part of it be replaced."""
+        notes = self.versions.last_notes()
+        return (notes.get("catalog"), notes.get("keep")) == (catalog.fingerprint, dict(self.keep))
+
+    def publish(
+        self,
+        history: DataFrame,
+        catalog: Catalog,
+        entities: DataFrame | None = None,
+        reports: Mapping[str, DataFrame] | None = None,
+        **progress: object,
+    ) -> Folder:
+        """Commit and return a version in which `history` replaces that of the `entities`, or else of all.
+
+        An entity is rebuilt in full, since a new month moves the price base of all earlier ones.
+        """
+        absorbed = None if entities is None else self.versions.due_for_merging()
+        is_whole = absorbed in (None, self.versions.live())
+        notes = {"catalog": catalog.fingerprint, "keep": dict(self.keep), "progress": self.progress() | progress}
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return rows.join(entities, "entity", "left_semi") if absorbed else rows
+
+        def merged(name: str, rows: DataFrame) -> DataFrame:
+            if not absorbed:
+                return rows
+            return rows.unionByName(self._resolve(name, absorbed).join(entities, "entity", "left_anti"))
+
+        def write_panel(name: str, cells: DataFrame) -> DataFrame:
+            build, grain = PANELS[name]
+            return changed(version.save(name, merged(name, build(cells, catalog, keep=self.keep[grain]))))
+
+        def write_state() -> None:
+            cells = changed(version.save(HISTORY, merged(HISTORY, history).sortWithinPartitions("entity")))
+            panels = side_by_side(version.spark, *(partial(write_panel, name, cells) for name in PANELS))
+            write_documents(merged(DOCUMENTS, render_documents(*panels)), version / DOCUMENTS)
+            if not is_whole:
+                version.save(ENTITIES, merged(ENTITIES, entities))
+
+        with self.versions.new(absorbed, **notes) as version:
+            listing = (partial(version.report, name, problems) for name, problems in (reports or {}).items())
+            side_by_side(version.spark, write_state, *listing)
+        return version
+
+    def _resolve(self, name: str, numbers: Sequence[int]) -> DataFrame:
+        folders = [self.versions.open(number) for number in numbers]
+        if len(folders) == 1:
+            return _read(folders[0], name)
+
+        def stacked(table: str, first: int) -> DataFrame:
+            parts = list(enumerate(folders))[first:]
+            return union_by_name([_read(folder, table).withColumn("_age", F.lit(-n)) for n, folder in parts])
+
+        newest = stacked(ENTITIES, 1).groupBy("entity").agg(F.min("_age").alias("_newest"))
+        rows = stacked(name, 0).join(newest, "entity", "left")
+        return rows.where(F.col("_age") == F.zeroifnull("_newest")).drop("_age", "_newest")
+
+
+def of_entities(rows: DataFrame, entities: DataFrame) -> DataFrame:
+    """The rows of some entities. Stored rows are sorted by entity, so the range of names lets a scan skip others."""
+    first, last = entities.agg(F.min("entity"), F.max("entity")).first()
+    return rows.where(F.col("entity").between(first, last)).join(entities, "entity", "left_semi")
 
 
 def published_sections(version: Folder) -> DataFrame:
     """The documents of a version, read back and parsed."""
     return parse_sections(read_documents(version / DOCUMENTS))
+
+
+def _read(version: Folder, name: str) -> DataFrame:
+    return read_documents(version / name) if name == DOCUMENTS else version.load(name, SCHEMAS.get(name))

@@ -1,86 +1,148 @@
 """The whole job: from landed responses, workbooks and the last published documents to new documents."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.catalog import COUNTRY_RISK, LOWER_BAND, PARALLEL_RATES, UPPER_BAND, US_PRICE_LEVEL, Catalog, HeaderRule
-from macroloom.jobs.incremental import stored_history
-from macroloom.jobs.publish import publish
-from macroloom.operators.clean import conform_schema, union_by_name
-from macroloom.operators.history import CELL_KEY, STATE_SCHEMA, as_state, with_cell_keys
-from macroloom.operators.resample import last_valid, stamped
+from macroloom.analytics import downloads
+from macroloom.catalog import LOWER_BAND, UPPER_BAND, US_PRICE_LEVEL, Catalog, HeaderRule
+from macroloom.jobs.parallel import side_by_side
+from macroloom.jobs.publish import Publication
+from macroloom.operators.clean import union_by_name
+from macroloom.operators.history import CELL_KEY, as_state, with_cell_keys
+from macroloom.operators.resample import last_stamped, last_valid, stamped
 from macroloom.operators.sheets import measures_of
 from macroloom.sources import feeds, snapshots, workbooks
-from macroloom.sources.responses import RESPONSE_KEY
-from macroloom.sources.tables import Tables, empty_table
-from macroloom.storage import Folder, Versions, staging
-
-# Which record a cell takes: one of the newest run or file, and within that the one with the latest
-# `by_date`, for sources that set it, and then the last to arrive. Remembered cells are null in all
-# of those, and so count only where nothing fresh has a value: first our own history, then documents.
-PRECEDENCE = ("run_id", *workbooks.NEWEST_FILE_ORDER, "by_date", "seq", "is_own_history")
-
-
-def rebuild(tables: Tables, output: Versions) -> Folder:
-    """Commit and return a new version with `history`, both panels, the documents and problem reports.
-
-    A source that failed, or whose table is absent, leaves its series as they are remembered: by the
-    previous version in `output`, or else by the entity's last document in the input. A version can
-    also be the start of incremental refreshes.
+from macroloom.sources.responses import (
+    ALL_PAGES,
+    DOWNLOAD_KEY,
+    RESPONSE_KEY,
+    Paging,
+    explode_records,
+    pages_left_out,
+    parse_responses,
+)
+from macroloom.sources.tables import Tables
+from macroloom.storage import Folder
+
+# A cell takes its value from the newest run or file. Remembered cells are null in all of those, and so
+# count only where nothing fresh has a value, by their `trust`.
+PRECEDENCE = ("run_id", *workbooks.NEWEST_FILE_ORDER, "trust")
+CARRIED_IMPORT, DOCUMENT, CARRIED_OBSERVATION, NEWER_DOCUMENT = range(4)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """What the sources delivered, decoded once and reduced to one row per download or file and cell."""
+
+    files: DataFrame
+    rules: Sequence[HeaderRule]
+    paging: Paging
+    responses: DataFrame
+    feed_cells: DataFrame
+    sheets: DataFrame
+    file_cells: DataFrame
+
+    @classmethod
+    def load(cls, tables: Tables, catalog: Catalog, paging: Paging, stage: Folder) -> "Deliveries":
+        """Read the responses and workbooks into `stage`. A table that is absent delivers nothing."""
+        files, rules = tables.read_or_empty("workbooks"), tables.header_rules()
+
+        def load_feeds() -> tuple[DataFrame, DataFrame]:
+            parsed = feeds.catalog_lookup(parse_responses(tables.read_or_empty("payloads"), paging=paging), catalog)
+            responses = stage.save("responses", feeds.mark_counted(feeds.with_soundness(parsed), paging))
+            return responses, stage.save("feed_cells", _feed_cells(responses, catalog))
+
+        def load_files() -> tuple[DataFrame, DataFrame]:
+            sheets = stage.save("sheets", workbooks.decode_workbooks(workbooks.selected_files(files)))
+            return sheets, stage.save("file_cells", _file_cells(sheets, rules, catalog))
+
+        from_feeds, from_files = side_by_side(tables.spark, load_feeds, load_files)
+        return cls(files, rules, paging, *from_feeds, *from_files)
+
+    def source_report(self) -> DataFrame:
+        """One row per download and workbook: how it went, and the span of the dates that it gave."""
+        by_feed = downloads.feed_report(self.responses, self.feed_cells, self.paging)
+        return by_feed.unionByName(downloads.file_report(self.files, self.file_cells))
+
+    def problems(self) -> dict[str, DataFrame]:
+        """The responses and files that could not be used, by kind."""
+        failed = self.responses.where(F.col("outcome").isin("no_answer", "http_error", "unreadable"))
+        return {
+            "failed_requests": failed.select(*RESPONSE_KEY, "status", "outcome"),
+            "pages_left_out": pages_left_out(self.responses),
+            "rejected_files": workbooks.rejected_files(self.sheets, self.rules),
+        }
+
+
+def rebuild(tables: Tables, output: Publication, paging: Paging = ALL_PAGES, carry: bool = False) -> Folder:
+    """Commit and return a new version with all entities, a `source_report` and lists of problems.
+
+    A source that failed leaves its series as the entity's last document has them, so the same tables
+    always give the same documents. With `carry`, the state in `output` is remembered as well. Its
+    observed cells then outrank a document, unless that was saved after all those imported before.
     """
-    previous = output.latest()
-    catalog, rules = tables.catalog(), tables.header_rules()
-    payloads, files = tables.read_or_empty("payloads"), tables.read_or_empty("workbooks")
-    files = files.where(F.col("folder").isin("real_fx", "bands")).unionByName(workbooks.latest_cpi_files(files))
+    catalog, spark = tables.catalog(), tables.spark
     documents = snapshots.latest_documents(tables.read_or_empty("snapshot_docs"))
-
-    with staging(tables.spark) as stage, output.new(catalog=catalog.fingerprint) as version:
-        cells = stage.save("cells", workbooks.decode_workbooks(files))
-        sections = stage.save("sections", snapshots.parse_sections(documents))
-        version.report("failed_requests", _failed_requests(payloads))
-        version.report("rejected_files", workbooks.rejected_files(cells, rules))
-        version.report("unreadable_sections", snapshots.unreadable_sections(sections))
-
-        fresh = union_by_name([*_feed_records(payloads, catalog), *_sheet_records(cells, rules)])
-        given = union_by_name([with_cell_keys(fresh, catalog), snapshots.import_snapshot(sections, catalog)])
-        candidates = union_by_name([given.withColumn("winner", stamped()), _own_history(tables, previous)])
-        history = as_state(last_valid(candidates, CELL_KEY, ["winner"], PRECEDENCE))
-        publish(version, version.save("history", history), catalog)
-    return version
-
-
-def _own_history(tables: Tables, previous: Folder | None) -> DataFrame:
-    history = empty_table(tables.spark, "series_history") if previous is None else stored_history(previous)
-    state = conform_schema(history, STATE_SCHEMA)
-    return state.select(*CELL_KEY, stamped().alias("winner"), F.lit(True).alias("is_own_history"))
-
-
-def _failed_requests(payloads: DataFrame) -> DataFrame:
-    return payloads.where(~F.col("status").eqNullSafe(200)).select(*RESPONSE_KEY, "status").distinct()
-
-
-def _feed_records(payloads: DataFrame, catalog: Catalog) -> list[DataFrame]:
-    columns = ["entity", "series", "obs_date", "value", "run_id", "seq"]
-    quotes = feeds.quote_records(payloads, [*PARALLEL_RATES, COUNTRY_RISK])
-    return [
-        feeds.catalog_records(payloads, catalog).select(*columns),
-        feeds.overnight_records(payloads).select(*columns),
-        quotes.select(*columns, _by_date()),
-    ]
-
-
-def _sheet_records(cells: DataFrame, rules: Sequence[HeaderRule]) -> list[DataFrame]:
-    keys = [*workbooks.FILE_KEY, "obs_date"]
-    indices = workbooks.real_fx_indices(cells, rules).withColumnRenamed("row_no", "seq")
-    levels = workbooks.cpi_months(cells).withColumnRenamed("period", "obs_date")
-    return [
-        indices.unpivot([*keys, "seq"], measures_of("real_fx", rules), "series", "value"),
-        workbooks.fx_bands(cells, rules).unpivot([*keys, _by_date()], [LOWER_BAND, UPPER_BAND], "series", "value"),
-        levels.withColumn("series", F.lit(US_PRICE_LEVEL)),
+    imported_until = F.lit(output.progress().get("imported_until")).cast("timestamp_ntz")
+
+    with output.versions.staging() as stage:
+        delivered, sections, last_saved = side_by_side(
+            spark,
+            lambda: Deliveries.load(tables, catalog, paging, stage),
+            lambda: stage.save("sections", snapshots.parse_sections(documents)),
+            lambda: tables.read_or_empty("snapshot_docs").agg(F.max("saved_at").cast("string")).first()[0],
+        )
+        trust = F.when(F.col("saved_at") > imported_until, NEWER_DOCUMENT).otherwise(DOCUMENT)
+        imported = snapshots.import_snapshot(sections.withColumn("trust", trust), catalog, ["trust"])
+        given = [union_by_name([delivered.feed_cells, delivered.file_cells, imported]).withColumn("winner", stamped())]
+        if carry and output.versions.last():
+            trust = F.when(F.isnull("obs_date"), CARRIED_IMPORT).otherwise(CARRIED_OBSERVATION)
+            given.append(output.history().select(*CELL_KEY, stamped().alias("winner"), trust.alias("trust")))
+
+        history = as_state(last_valid(union_by_name(given), CELL_KEY, ["winner"], PRECEDENCE))
+        reports = delivered.problems() | {
+            "unreadable_sections": snapshots.unreadable_sections(sections),
+            "source_report": delivered.source_report(),
+        }
+        return output.publish(history, catalog, reports=reports, imported_until=last_saved)
+
+
+def _feed_cells(responses: DataFrame, catalog: Catalog) -> DataFrame:
+    """Quotes give a month their latest dated value, and other feeds the one that arrived last."""
+    records = feeds.records_that_count(explode_records(responses.where("counts")))
+    rank = F.when(F.col("source").isin("primary", "fallback"), _by_date()).otherwise(F.col("seq"))
+    return _reduced(records.withColumn("rank", rank), catalog, DOWNLOAD_KEY)
+
+
+def _file_cells(sheets: DataFrame, rules: Sequence[HeaderRule], catalog: Catalog) -> DataFrame:
+    keys = [*workbooks.FILE_KEY, "obs_date", "seq", "rank"]
+    indices = workbooks.real_fx_indices(sheets, rules).withColumns(dict.fromkeys(["seq", "rank"], F.col("row_no")))
+    bands = workbooks.fx_bands(sheets, rules).withColumn("seq", F.lit(0)).withColumn("rank", _by_date())
+    levels = workbooks.cpi_months(sheets).withColumnRenamed("period", "obs_date")
+    records = [
+        indices.unpivot(keys, measures_of("real_fx", rules), "series", "value"),
+        bands.unpivot(keys, [LOWER_BAND, UPPER_BAND], "series", "value"),
+        levels.withColumns({"series": F.lit(US_PRICE_LEVEL), "rank": F.lit(0)}),
     ]
+    without_run = union_by_name(records).withColumn("run_id", F.lit(None).cast("long"))
+    return _reduced(without_run, catalog, [*workbooks.FILE_KEY, "run_id"])
 
 
 def _by_date() -> Column:
-    return F.col("obs_date").alias("by_date")
+    """Ranks the records of one month and one response or sheet by date and then by position."""
+    return F.shiftleft(F.dayofmonth("obs_date").cast("long"), 32) + F.col("seq")
+
+
+def _reduced(records: DataFrame, catalog: Catalog, keys: Sequence[str]) -> DataFrame:
+    """Each cell's record of greatest `rank`, without a sort. `days` has a bit for each day of the month it saw."""
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("obs_date") - 1)
+    cells = with_cell_keys(records, catalog).groupBy(*keys, "grain", "series", "period").agg(
+        last_stamped(F.col("rank")).alias("close"),
+        F.bit_or(day).alias("days"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+    )
+    return cells.select("*", "close.obs_date", "close.seq", "close.value").drop("close")

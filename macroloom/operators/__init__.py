@@ -1,4 +1 @@
-"""DataFrame transformations. They name no storage, and expect missing numbers to be null.
-
-They are lazy, except that `Ranking.measure` and `Timeline.measure` run a small job to choose a plan.
-"""
+"""Lazy DataFrame transformations. They name no storage, and expect missing numbers to be null."""

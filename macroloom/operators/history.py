@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macroloom.catalog import Catalog
 from macroloom.functions import month_bucket
 from macroloom.operators.clean import conform_schema, drop_null_keys
-from macroloom.operators.resample import ARRIVAL_ORDER, DATE_ORDER, Ranking, resample_month_last, with_month
+from macroloom.operators.resample import DATE_ORDER, resample_month_last, stamped, with_month
 
 CELL_KEY = ("entity", "grain", "series", "period")
 MONTH_CELL_KEY = ("entity", "series", "period")
@@ -47,9 +47,9 @@ def merge_history(fresh: DataFrame, old: DataFrame, keys: Sequence[str]) -> Data
     return both.withColumns({name: F.coalesce(name, renamed[name]) for name in shared}).drop(*renamed.values())
 
 
-def patched_months(observations: DataFrame, history: DataFrame, ranking: Ranking) -> DataFrame:
+def patched_months(observations: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly cells with their `fresh_value`, their `old_value` and the `value` that wins."""
-    fresh = resample_month_last(observations, order=ranking.by_date).withColumn("fresh_value", F.col("value"))
+    fresh = resample_month_last(observations).withColumn("fresh_value", F.col("value"))
     old = at_grain(history, "month").select(*MONTH_CELL_KEY, "value", F.col("value").alias("old_value"))
     return merge_history(fresh, old, MONTH_CELL_KEY).select(*MONTH_CELL_KEY, "fresh_value", "old_value", "value")
 
@@ -78,8 +78,7 @@ def upsert_history(history: DataFrame, observations: DataFrame, catalog: Catalog
     """
     fresh = conform_schema(with_cell_keys(observations, catalog), STATE_SCHEMA)
     stored = conform_schema(history, STATE_SCHEMA)
-    ranking = Ranking.measure(observations.select(*ARRIVAL_ORDER).union(stored.select(*ARRIVAL_ORDER)))
-    return as_state(stored.unionByName(fresh).groupBy(*CELL_KEY).agg(ranking.close().alias("winner")))
+    return as_state(stored.unionByName(fresh).groupBy(*CELL_KEY).agg(F.max(stamped()).alias("winner")))
 
 
 def as_state(cells: DataFrame) -> DataFrame:

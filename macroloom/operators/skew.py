@@ -4,18 +4,14 @@ A window sends all rows of a key to one task. That is harmless where the calenda
 not for an entity's runs, documents or free-form series, which can be a large share of a table.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
 STEPS_PER_BLOCK = 100_000
-MAX_BUSY_ENTITIES = 1000
-MAX_BLOCKS = 4096
 
 # A function such as `F.max` or `F.sum`, which can also combine its own partial results.
 Combiner = Callable[[str], Column]
@@ -40,33 +36,32 @@ def _salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back to rows in such a way that Spark can split a hot key over many tasks.
+
+    Adaptive execution splits only joins that read two shuffles. An aggregate is already partitioned
+    by its key and would skip its shuffle, so the key is derived anew.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Running aggregates in the order of some columns, with busy entities cut into blocks.
+    """Running aggregates in the order of some columns, with each entity's steps cut into blocks.
 
-    `cuts` divide the first `order` column, a number, for the entities in `busy`. They only decide
-    how work is shared out: any choice gives the same result.
+    A step, such as a run, is a distinct value of `order`, and a key has at most one row per step.
+    `cuts` lists the steps at which an entity starts a new block; most entities have none. Cuts only
+    decide how work is shared out: any choice gives the same result.
     """
 
     order: Sequence[str]
-    busy: Sequence[str] = ()
-    cuts: Sequence[float] = ()
+    cuts: DataFrame
 
     @classmethod
-    def measure(cls, rows: DataFrame, order: Sequence[str], steps_per_block: int = STEPS_PER_BLOCK) -> "Timeline":
-        """Find the entities with more steps than a block, and cut their steps into even blocks.
-
-        A step, such as a run, is a distinct value of `order`. A key has at most one row per step.
-        """
-        steps = rows.select("entity", *order).distinct()
-        sizes = steps.groupBy("entity").count().where(F.col("count") > steps_per_block)
-        busy = dict(sizes.orderBy(F.desc("count")).take(MAX_BUSY_ENTITIES))
-        if not busy:
-            return cls(order)
-        n_blocks = min(math.ceil(sum(busy.values()) / steps_per_block), MAX_BLOCKS)
-        shares = [block / n_blocks for block in range(1, n_blocks)]
-        cuts = steps.where(F.col("entity").isin(list(busy))).approxQuantile(order[0], shares, 0.25 / n_blocks)
-        return cls(order, list(busy), sorted(set(cuts)))
+    def of(cls, rows: DataFrame, order: Sequence[str], steps_per_block: int = STEPS_PER_BLOCK) -> "Timeline":
+        """Cut at one step in `steps_per_block`, picked by hash. That needs neither counts nor quantiles."""
+        picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(steps_per_block)) == 0)
+        return cls(order, picked.groupBy("entity").agg(F.collect_set(F.struct(*order)).alias("cuts")))
 
     def with_earlier(
         self, rows: DataFrame, keys: Sequence[str], **aggregates: tuple[Combiner, Column]
@@ -74,28 +69,23 @@ class Timeline:
         """Add aggregates over the earlier rows of the same key; they are null on a key's first row.
 
         Every block gets one extra first row that carries the total of the blocks before it, so
-        the blocks of one key can be scanned by different tasks. Those totals read the rows of busy
-        entities a second time.
+        the blocks of one key can be scanned by different tasks. Those totals read the rows of
+        entities with several blocks a second time.
         """
         combiners = {name: combine for name, (combine, _) in aggregates.items()}
         rows = rows.withColumns({name: column for name, (_, column) in aggregates.items()})
-        if not self.cuts:
-            return _over_earlier(rows, keys, self.order, combiners)
+        block = F.array_size(F.filter("cuts", lambda cut: cut <= F.struct(*self.order)))
+
+        def in_blocks(how: str) -> DataFrame:
+            return join_summary(rows, self.cuts, "entity", how).withColumn("block", block).drop("cuts")
 
-        is_busy = F.col("entity").isin(list(self.busy))
-        rows = self._with_block(rows, is_busy)
-        totals = rows.where(is_busy).groupBy(*keys, "block")
+        totals = in_blocks("inner").groupBy(*keys, "block")
         totals = totals.agg(*(combine(name).alias(name) for name, combine in combiners.items()))
         carried = _over_earlier(totals, keys, ["block"], combiners).withColumn("is_own", F.lit(False))
-        blocks = rows.withColumn("is_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+        blocks = in_blocks("left").withColumn("is_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
         scanned = _over_earlier(blocks, [*keys, "block"], ["is_own", *self.order], combiners)
         return scanned.where("is_own").drop("block", "is_own")
 
-    def _with_block(self, rows: DataFrame, is_busy: Column) -> DataFrame:
-        position = F.coalesce(F.when(is_busy, F.col(self.order[0]).cast("double")), F.lit(-math.inf))
-        blocks = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="position", outputCol="block")
-        return blocks.transform(rows.withColumn("position", position)).drop("position")
-
 
 def _over_earlier(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], combiners: dict[str, Combiner]
@@ -104,12 +94,6 @@ def _over_earlier(
     return rows.withColumns({name: combine(name).over(earlier) for name, combine in combiners.items()})
 
 
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Share out rows that are costly to decode, if they come from too few files to occupy all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if count_files(rows) < cores else rows
-
-
-def count_files(rows: DataFrame) -> int:
-    """How many files rows are read from. `inputFiles` would fetch each name from the JVM."""
-    return len(rows._jdf.inputFiles())
+def spread_by_bytes(rows: DataFrame, key: str) -> DataFrame:
+    """Share out rows that are costly to decode, while they are compact. Spark sizes the tasks by their bytes."""
+    return rows.hint("rebalance", key)

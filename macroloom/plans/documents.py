@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macroloom.analytics import documents
-from macroloom.operators.skew import spread_over_cores
+from macroloom.operators.skew import spread_by_bytes
 from macroloom.sources import snapshots
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder, job_output
@@ -29,14 +29,21 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.snapshot_diff(Tables(spark, data_dir).read("snapshot_docs"))
 
 
-def repair_snapshot_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_snapshot_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "snapshot_docs"
+) -> DataFrame:
     """Monthly history from all documents, with repeated deflation, repeated shifts and stale fills undone."""
     tables = Tables(spark, data_dir)
     with job_output(spark, out_dir, "repair_snapshot_drift").new() as version:
-        return documents.repair_snapshot_drift(_parse(tables.read("snapshot_docs"), version), tables.catalog())
+        return documents.repair_snapshot_drift(_parse(tables.read(table), version), tables.catalog())
+
+
+def repair_archive_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same repair for the archive, in which each document was built on the one before."""
+    return repair_snapshot_drift(spark, data_dir, out_dir, "snapshot_archive")
 
 
 def _parse(docs: DataFrame, version: Folder) -> DataFrame:
-    sections = version.save("sections", snapshots.parse_sections(spread_over_cores(docs, "doc_id")))
+    sections = version.save("sections", snapshots.parse_sections(spread_by_bytes(docs, "doc_id")))
     version.report("unreadable_sections", snapshots.unreadable_sections(sections))
     return sections

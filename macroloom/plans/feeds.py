@@ -1,20 +1,21 @@
-"""Loading and auditing landed JSON responses."""
+"""Loading and auditing landed JSON responses. A paged download ends after five pages here."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.analytics import downloads
 from macroloom.jobs.ingest import ObservationStore
+from macroloom.jobs.rebuild import Deliveries
 from macroloom.operators.clean import drop_null_keys
 from macroloom.sources import feeds
-from macroloom.sources.responses import DOWNLOAD_KEY, shapes_of
+from macroloom.sources.responses import DOWNLOAD_KEY, FIVE_PAGES, shapes_of
 from macroloom.sources.tables import Tables
-from macroloom.storage import Versions, job_output, staging
+from macroloom.storage import Versions, job_output
 
 
 def scan_paged_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of paged responses, up to where each download had to stop."""
-    records = feeds.paged_records(Tables(spark, data_dir).read("payloads"))
+    records = feeds.paged_records(Tables(spark, data_dir).read("payloads"), FIVE_PAGES)
     return records.select(*DOWNLOAD_KEY, "page_offset", "record_no", "obs_date", "value")
 
 
@@ -68,7 +69,7 @@ def overnight_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all responses not loaded before into the observation table, with a quarantine."""
     tables = Tables(spark, data_dir)
-    store = ObservationStore(job_output(spark, out_dir, "ingest_payloads"))
+    store = ObservationStore(job_output(spark, out_dir, "ingest_payloads"), paging=FIVE_PAGES)
     store.load(tables.read("payloads"), tables.catalog())
     return store.observations()
 
@@ -80,18 +81,27 @@ def feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each paged download stopped, which shows the series that were cut short."""
-    return downloads.paging_audit(Tables(spark, data_dir).read("payloads"))
+    return downloads.paging_audit(Tables(spark, data_dir).read("payloads"), FIVE_PAGES)
 
 
 def arrival_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a feed's record order makes loading miss the closing value."""
     tables = Tables(spark, data_dir)
-    return downloads.arrival_order_audit(tables.read("payloads"), tables.catalog())
+    return downloads.arrival_order_audit(tables.read("payloads"), tables.catalog(), FIVE_PAGES)
+
+
+def source_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write what each download and workbook gave: its dates, and whether it failed, failed over or was cut short."""
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "source_report")
+    with output.staging() as stage, output.new() as version:
+        delivered = Deliveries.load(tables, tables.catalog(), FIVE_PAGES, stage)
+        return version.save("source_report", delivered.source_report())
 
 
 def _load_series(tables: Tables, output: Versions, grain: str, date_column: str) -> DataFrame:
-    with staging(tables.spark) as stage, output.new() as version:
-        periods = stage.save("periods", feeds.catalog_series(tables.read("payloads"), tables.catalog(), grain))
+    with output.staging() as stage, output.new() as version:
+        periods = feeds.catalog_series(tables.read("payloads"), tables.catalog(), grain, FIVE_PAGES)
+        periods = stage.save("periods", periods)
         version.report("undated_records", periods.where(F.isnull("period")).drop("period", "value"), count="n_records")
         dated = drop_null_keys(periods, "period").drop("n_records")
         return version.save("series", dated.withColumnRenamed("period", date_column))

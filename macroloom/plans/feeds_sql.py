@@ -82,6 +82,17 @@ QUOTES = f"""{PARSED}, sound AS (
         AND value IS NOT NULL AND obs_date BETWEEN DATE '2004-01-01' AND fetched_at::DATE
 )"""
 
+COUNTED = f"""{QUOTES}, counted AS (
+    SELECT r.*, series FROM used_records r JOIN series_catalog USING (feed)
+    WHERE source = 'paged' AND obs_date IS NOT NULL
+    UNION ALL BY NAME
+    SELECT *, feed AS series FROM quotes
+    UNION ALL BY NAME
+    SELECT *, feed AS series FROM used_records WHERE source = 'envelope'
+    QUALIFY bool_and(date_text IS NULL OR obs_date IS NOT NULL) OVER (PARTITION BY entity, run_id)
+        AND obs_date BETWEEN DATE '2000-01-01' AND fetched_at::DATE
+)"""
+
 
 def _scan(source: str, position: str = "record_no") -> str:
     return f"""{PARSED}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom.analytics import revisions
 from macroloom.operators import align, clean, failover, resample
 from macroloom.operators.history import MONTH_CELL_KEY, in_catalog
-from macroloom.operators.resample import ARRIVAL_ORDER, SERIES_KEY, Ranking
+from macroloom.operators.resample import ARRIVAL_ORDER, SERIES_KEY
 from macroloom.sources.tables import Tables
 
 RECORD_COLUMNS = ("entity", "run_id", "seq", "series", "source", "obs_date", "value")
@@ -54,7 +54,7 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_day_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last valid value per day, and how many distinct records the day had."""
     observations, keys = Tables(spark, data_dir).observations(), [*SERIES_KEY, "obs_date"]
-    value = resample.last_value("value", Ranking.measure(observations).by_arrival)
+    value = resample.last_value("value", ARRIVAL_ORDER)
     records = clean.drop_null_keys(observations).select(*keys, *ARRIVAL_ORDER, "value").distinct()
     return records.groupBy(*keys).agg(value.alias("value"), F.count("*").alias("n_records"))
 
@@ -62,10 +62,9 @@ def resample_day_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_month_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' monthly close by date, beside the month's value that arrived last."""
     observations = Tables(spark, data_dir).observations()
-    ranking = Ranking.measure(observations)
-    last_arrived = resample.last_value("value", ranking.by_arrival)
+    last_arrived = resample.last_value("value", ARRIVAL_ORDER)
     months = resample.with_month(observations).groupBy(*MONTH_CELL_KEY)
-    closes = months.agg(ranking.close().alias("close"), last_arrived.alias("last_arrived"))
+    closes = months.agg(F.max(resample.stamped()).alias("close"), last_arrived.alias("last_arrived"))
     return closes.select(*MONTH_CELL_KEY, "close.value", F.col("close.obs_date").alias("close_date"), "last_arrived")
 
 
@@ -78,8 +77,7 @@ def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly closes of all catalog series side by side, before any patching or filling."""
     tables = Tables(spark, data_dir)
     observations, catalog = tables.observations(), tables.catalog()
-    by_date = Ranking.measure(observations).by_date
-    closes = resample.resample_month_last(in_catalog(observations, catalog), order=by_date)
+    closes = resample.resample_month_last(in_catalog(observations, catalog))
     # Shuffling the narrow cells costs less than shuffling wide rows that each hold one of them.
     return align.align_outer(closes.repartition("entity", "period"), catalog.names)
 

@@ -1,17 +1,22 @@
 """Building the panels and publishing them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.incremental import refresh, stored_history
-from macroloom.jobs.publish import DOCUMENTS, published_sections
+from macroloom.jobs.incremental import refresh
+from macroloom.jobs.publish import DOCUMENTS, Publication, published_sections
 from macroloom.jobs.rebuild import rebuild
 from macroloom.operators import panels
 from macroloom.operators.history import CELL_KEY, upsert_history
 from macroloom.sources import snapshots
+from macroloom.sources.responses import FIVE_PAGES
 from macroloom.sources.tables import Tables
-from macroloom.storage import job_output
+from macroloom.storage import Folder, job_output
+from macroloom.streaming.backfill import backfill, landed_files
+from macroloom.streaming.payloads import start_refresh_from_responses
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,27 +37,67 @@ def daily_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per entity, and return a description of each list as read back."""
-    history, catalog = _current_history(spark, data_dir)
-    documents = snapshots.render_documents(panels.monthly_panel(history, catalog), panels.daily_panel(history, catalog))
     with job_output(spark, out_dir, "write_snapshot").new() as version:
-        snapshots.write_documents(documents, version / DOCUMENTS)
+        _write_documents(version, *_current_history(spark, data_dir))
     return snapshots.describe_lists(published_sections(version))
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the observations into the state in `out_dir`, publish, and return the new state.
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: Mapping[str, int] = panels.RETENTION
+) -> DataFrame:
+    """Merge the observations into the state in `out_dir`, publish the changed entities, and return the new state.
 
     The input's history table is the state before the first run.
     """
     tables = Tables(spark, data_dir)
-    output = job_output(spark, out_dir, "incremental_refresh")
-    version = refresh(output, tables.observations(), tables.catalog(), tables.initial_history())
-    return stored_history(version).select(*CELL_KEY, "value")
+    output = Publication(job_output(spark, out_dir, "incremental_refresh"), keep)
+    refresh(output, tables.observations(), tables.catalog(), tables.initial_history())
+    return output.history().select(*CELL_KEY, "value")
+
+
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    keep: Mapping[str, int] = panels.RETENTION,
+    carry: bool = False,
+) -> DataFrame:
+    """Publish new documents from responses, workbooks and the last documents, and return their figures.
+
+    Only with `carry` does the state in `out_dir` count too.
+    """
+    output = Publication(job_output(spark, out_dir, "full_refresh"), keep)
+    return _published_figures(rebuild(Tables(spark, data_dir), output, FIVE_PAGES, carry))
+
+
+def refresh_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take responses, load by load, through paging, failover and date ranges into the panels; return the state."""
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "refresh_from_responses")
+    files, catalog = landed_files(tables, "payloads", output), tables.catalog()
+    backfill(start_refresh_from_responses, files, "payloads", output, catalog, tables.initial_history(), FIVE_PAGES)
+    return Publication(output).history().select(*CELL_KEY, "value", "run_id")
+
+
+def refresh_from_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish history, then merge in the observations with those documents as the only memory; return the figures."""
+    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "refresh_from_published")
+    catalog = tables.catalog()
+    with output.new() as first:
+        _write_documents(first, tables.history(), catalog)
+    with output.staging() as stage, output.new() as second:
+        sections = stage.save("sections", published_sections(first))
+        second.report("unreadable_sections", snapshots.unreadable_sections(sections))
+        remembered = snapshots.import_snapshot(sections, catalog)
+        _write_documents(second, upsert_history(remembered, tables.observations(), catalog), catalog)
+    return _published_figures(second)
+
+
+def _write_documents(version: Folder, history: DataFrame, catalog: Catalog) -> None:
+    documents = snapshots.render_documents(panels.monthly_panel(history, catalog), panels.daily_panel(history, catalog))
+    snapshots.write_documents(documents, version / DOCUMENTS)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish new documents from responses, workbooks and the last documents, and return their figures."""
-    version = rebuild(Tables(spark, data_dir), job_output(spark, out_dir, "full_refresh"))
+def _published_figures(version: Folder) -> DataFrame:
     cells = snapshots.read_snapshot(published_sections(version))
     return cells.where(F.isnotnull("value")).select("entity", "section", "period", "measure", "value")
 

@@ -1,22 +1,35 @@
 """DuckDB statements for the queries in `publishing` that decode no file. They assume the standard catalog."""
 
 from macroloom.catalog import STANDARD_CATALOG
-from macroloom.plans.common_sql import BY_DATE, DATED, STORED, last_by, premium, price_levels, series_columns
+from macroloom.plans.common_sql import (
+    BY_DATE,
+    DATED,
+    STORED,
+    finite,
+    last_by,
+    month_of,
+    premium,
+    price_levels,
+    series_columns,
+)
+from macroloom.plans.feeds_sql import COUNTED
 
 NAMES, DAILY_NAMES = STANDARD_CATALOG.names, STANDARD_CATALOG.daily_names
 LOCAL, DOLLARS = STANDARD_CATALOG.deflated_by("local"), STANDARD_CATALOG.deflated_by("us")
 
-INCREMENTAL_REFRESH_SQL = f"""
-WITH fresh AS (
-    SELECT entity, 'month' AS grain, series, period, {last_by(BY_DATE)} AS value
-    FROM {DATED} JOIN series_catalog USING (series) GROUP BY ALL
-    UNION ALL
-    SELECT entity, 'day', series, obs_date, {last_by(BY_DATE)}
-    FROM {DATED} JOIN series_catalog USING (series) WHERE daily GROUP BY ALL
-)
-SELECT entity, grain, series, period, coalesce(f.value, o.value) AS value
-FROM fresh f FULL JOIN {STORED} o USING (entity, grain, series, period)
-"""
+
+def _merged_into(state: str) -> str:
+    return f"""
+    WITH fresh AS (
+        SELECT entity, 'month' AS grain, series, period, {last_by(BY_DATE)} AS value
+        FROM {DATED} JOIN series_catalog USING (series) GROUP BY ALL
+        UNION ALL
+        SELECT entity, 'day', series, obs_date, {last_by(BY_DATE)}
+        FROM {DATED} JOIN series_catalog USING (series) WHERE daily GROUP BY ALL
+    )
+    SELECT entity, grain, series, period, coalesce(f.value, o.value) AS value
+    FROM fresh f FULL JOIN {state} o USING (entity, grain, series, period)
+    """
 
 
 def _each(template: str, names: list[str]) -> str:
@@ -84,6 +97,7 @@ def published_cells_of(state: str) -> str:
     """
 
 
+INCREMENTAL_REFRESH_SQL = _merged_into(STORED)
 MONTHLY_PANEL_SQL = monthly_panel_of(INCREMENTAL_REFRESH_SQL)
 DAILY_PANEL_SQL = daily_panel_of(INCREMENTAL_REFRESH_SQL)
 DAILY_PANEL_FILLED_SQL = daily_panel_of(INCREMENTAL_REFRESH_SQL, fill=True)
@@ -98,3 +112,24 @@ FROM (
 )
 GROUP BY ALL
 """
+
+REFRESH_FROM_PUBLISHED_SQL = f"""
+WITH published AS MATERIALIZED ({published_cells_of(f"FROM {STORED}")}), remembered AS MATERIALIZED (
+    SELECT entity, if(section = 'mensual', 'month', 'day') AS grain, series, period,
+        lead({finite("value")}, lag_rows) OVER (PARTITION BY entity, section, series ORDER BY period) AS value
+    FROM published JOIN series_catalog
+        ON measure = if(section = 'mensual' AND deflator <> 'none', series || '_corriente', series)
+), state AS MATERIALIZED ({_merged_into("remembered")})
+FROM ({published_cells_of("FROM state")}) WHERE isfinite(value)
+"""
+
+REFRESH_FROM_RESPONSES_SQL = f"""{COUNTED}, fresh AS (
+    SELECT entity, grain, series, if(grain = 'day', obs_date, {month_of("obs_date")}) AS period,
+        {last_by("obs_date, run_id, page_offset, record_no")} AS value,
+        {last_by("obs_date, run_id", "run_id")} AS run_id
+    FROM counted JOIN series_catalog USING (series), (VALUES ('month'), ('day')) grains (grain)
+    WHERE daily OR grain = 'month' GROUP BY ALL
+)
+SELECT entity, grain, series, period, coalesce(f.value, o.value) AS value, run_id
+FROM fresh f FULL JOIN {STORED} o USING (entity, grain, series, period)
+"""

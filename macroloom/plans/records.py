@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from macroloom import functions
 from macroloom.operators import clean
 from macroloom.sources.tables import Tables
-from macroloom.storage import job_output, staging
+from macroloom.storage import job_output
 
 RECORD_KEY = ("entity", "run_id", "seq", "series")
 
@@ -26,7 +26,8 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split text records into a typed table and a quarantine, and return the counts per series."""
     typed = _typed_records(spark, data_dir).withColumn("reason", clean.incomplete_reason(needs_value=_is_local()))
-    with staging(spark) as stage, job_output(spark, out_dir, "drop_incomplete").new() as version:
+    output = job_output(spark, out_dir, "drop_incomplete")
+    with output.staging() as stage, output.new() as version:
         typed = stage.save("typed", typed)
         kept = version.save("records", typed.where(F.isnull("reason")).select(*RECORD_KEY, "obs_date", "value"))
         dropped = typed.where(F.isnotnull("reason")).drop("obs_date", "value")

@@ -1,55 +1,60 @@
 """Backfilling the streaming jobs: each replays a stored table in batches and returns the table it maintains."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.jobs.incremental import stored_history
 from macroloom.jobs.ingest import ObservationStore, summarise_deliveries
+from macroloom.jobs.publish import Publication
 from macroloom.operators.history import CELL_KEY
+from macroloom.sources.responses import FIVE_PAGES
 from macroloom.sources.tables import Tables
-from macroloom.storage import job_output
+from macroloom.storage import Versions, job_output
 from macroloom.streaming import observations, payloads, workbooks
-from macroloom.streaming.runtime import replay
+from macroloom.streaming.backfill import backfill, landed_files
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load responses as they land, in any order, and return what each run has delivered."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_ingest_payloads")
-    payloads.start_ingest(replay(tables, "payloads", output), output, tables.catalog()).awaitTermination()
+    _replay(payloads.start_ingest, tables, "payloads", output, tables.catalog(), FIVE_PAGES)
     return summarise_deliveries(ObservationStore(output).observations())
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of each feed's responses and failures."""
-    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_feed_health")
-    payloads.start_feed_health(replay(tables, "payloads", output), output).awaitTermination()
+    output = job_output(spark, out_dir, "stream_feed_health")
+    _replay(payloads.start_feed_health, Tables(spark, data_dir), "payloads", output)
     return payloads.feed_health_table(output).read()
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the monthly closes right under late and revised observations."""
-    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_month_close")
-    observations.start_month_close(replay(tables, "observations", output), output).awaitTermination()
+    output = job_output(spark, out_dir, "stream_month_close")
+    _replay(observations.start_month_close, Tables(spark, data_dir), "observations", output)
     return observations.month_close_table(output).read()
 
 
 def stream_latest_premiums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of each entity's current exchange rates and parallel premiums."""
-    tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_latest_premiums")
-    observations.start_latest_premiums(replay(tables, "observations", output), output).awaitTermination()
+    output = job_output(spark, out_dir, "stream_latest_premiums")
+    _replay(observations.start_latest_premiums, Tables(spark, data_dir), "observations", output)
     return observations.premium_board(output).read()
 
 
 def stream_cpi_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every arriving price level workbook into the remembered dollar price level."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_cpi_workbooks")
-    files = replay(tables, "workbooks", output)
-    workbooks.start_cpi_workbooks(files, output, tables.initial_history()).awaitTermination()
+    _replay(workbooks.start_cpi_workbooks, tables, "workbooks", output, tables.initial_history())
     return workbooks.price_level_table(output).read().drop("modified_at")
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh history, panels and documents after every batch of observations, and return the history."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "stream_refresh")
-    stream = replay(tables, "observations", output)
-    observations.start_refresh(stream, output, tables.catalog(), tables.initial_history()).awaitTermination()
-    return stored_history(output.latest()).select(*CELL_KEY, "value")
+    _replay(observations.start_refresh, tables, "observations", output, tables.catalog(), tables.initial_history())
+    return Publication(output).history().select(*CELL_KEY, "value")
+
+
+def _replay(start: Callable, tables: Tables, table: str, output: Versions, *arguments: object) -> None:
+    backfill(start, landed_files(tables, table, output), table, output, *arguments)

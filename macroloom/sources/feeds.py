@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.catalog import COUNTRY_RISK, OVERNIGHT_RATE, PARALLEL_RATES, Catalog
-from macroloom.functions import constant, month_bucket
+from macroloom.functions import constant, lookup, month_bucket
 from macroloom.operators.align import value_of
 from macroloom.operators.clean import drop_incomplete, filter_date_range
 from macroloom.operators.failover import ON_ANY_FAILURE, chosen_source, outcome_at
 from macroloom.operators.resample import last_value, resample_day_last, resample_month_last
 from macroloom.sources.responses import (
+    ALL_PAGES,
     DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
-    STANDARD_PAGING,
     Paging,
     Shape,
     dates_are_well_formed,
@@ -32,7 +32,7 @@ def scan_unpaged(payloads: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     return explode_records(responses).select(*DOWNLOAD_KEY, "record_no", "obs_date", "value")
 
 
-def paged_records(payloads: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
+def paged_records(payloads: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
     """The records of every page that its download got to."""
     pages = parse_responses(payloads.where(F.col("status") == 200), shapes_of("paged"), paging)
     return explode_records(follow_pages(pages, paging).where("used"))
@@ -44,13 +44,13 @@ def catalog_lookup(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return rows.withColumn("series", F.when(F.col("source") == "paged", listed).otherwise(F.col("feed")))
 
 
-def catalog_records(payloads: DataFrame, catalog: Catalog, paging: Paging = STANDARD_PAGING) -> DataFrame:
+def catalog_records(payloads: DataFrame, catalog: Catalog, paging: Paging = ALL_PAGES) -> DataFrame:
     """The records of the catalog's paged series."""
     wanted = payloads.where(F.col("feed").isin(list(catalog.feeds)))
     return catalog_lookup(paged_records(wanted, paging), catalog)
 
 
-def catalog_series(payloads: DataFrame, catalog: Catalog, grain: str, paging: Paging = STANDARD_PAGING) -> DataFrame:
+def catalog_series(payloads: DataFrame, catalog: Catalog, grain: str, paging: Paging = ALL_PAGES) -> DataFrame:
     """Each run's paged series by `month` or `day`; a period takes the value that arrived last.
 
     `n_records` counts a period's records. Records without a valid date form one null period.
@@ -63,32 +63,48 @@ def catalog_series(payloads: DataFrame, catalog: Catalog, grain: str, paging: Pa
     return reduced.select("entity", "run_id", "series", "period", "value", "n_records")
 
 
+def with_soundness(responses: DataFrame) -> DataFrame:
+    """Mark parsed responses as `sound`: successful, and if primary or an envelope, without a malformed date.
+
+    A primary must also have both of its fields.
+    """
+    checks = {"primary": F.col("has_fields") & dates_are_well_formed(), "envelope": dates_are_well_formed()}
+    return responses.withColumn("sound", (F.col("outcome") == "ok") & F.coalesce(lookup("source", checks), F.lit(True)))
+
+
+def mark_counted(
+    responses: DataFrame, paging: Paging = ALL_PAGES, on_any_failure: Sequence[str] = ON_ANY_FAILURE
+) -> DataFrame:
+    """Mark whether each response `counts` for history, given its `series`, its soundness and its download's others."""
+    counts = lookup("source", {"paged": F.col("used") & F.isnotnull("series"), "envelope": F.col("sound")})
+    return follow_pages(responses, paging).withColumn("counts", F.coalesce(counts, _is_chosen(on_any_failure)))
+
+
+def records_that_count(records: DataFrame) -> DataFrame:
+    """Of counted responses' records, the dated ones in the requested range. Those of a fallback need a value."""
+    return filter_date_range(drop_incomplete(records, needs_value=has_local_notation()), as_of=F.col("fetched_at"))
+
+
 def quote_records(
     payloads: DataFrame, feeds: Sequence[str], on_any_failure: Sequence[str] = ON_ANY_FAILURE
 ) -> DataFrame:
-    """The dated records of feeds that have two sources, each run's wholly from one of them.
+    """The records that count of feeds that have two sources, each run's wholly from one of them.
 
-    A primary is sound if it has both fields and no malformed date. Feeds in `on_any_failure` fail
-    over after an HTTP error too, and in turn accept only a fallback with status 200. Fallback
-    records must have a value and lie in the requested date range.
+    A sound primary wins. Feeds in `on_any_failure` fail over after an HTTP error too, and in turn
+    accept only a fallback with status 200.
     """
     responses = parse_responses(payloads.where(F.col("feed").isin(list(feeds))), shapes_of("primary", "fallback"))
+    chosen = with_soundness(responses).withColumn("counts", _is_chosen(on_any_failure)).where("counts")
+    return records_that_count(explode_records(chosen)).withColumn("series", F.col("feed"))
 
-    any_failure = F.col("feed").isin(list(on_any_failure))
-    is_ok = F.col("outcome") == "ok"
-    sound = F.when(F.col("source") == "primary", is_ok & F.col("has_fields") & dates_are_well_formed())
-    sound = sound.otherwise(is_ok | ~any_failure)
-    attempt = F.when(sound, "ok").when(F.col("outcome") == "http_error", "http_error").otherwise("error")
 
+def _is_chosen(on_any_failure: Sequence[str]) -> Column:
+    any_failure = F.col("feed").isin(list(on_any_failure))
+    accepted = F.col("sound") | ((F.col("source") == "fallback") & ~any_failure)
+    attempt = F.when(accepted, "ok").when(F.col("outcome") == "http_error", "http_error").otherwise("error")
     download = Window.partitionBy(*DOWNLOAD_GROUP)
-    choice = chosen_source(
-        outcome_at("primary", F.col("attempt")).over(download),
-        outcome_at("fallback", F.col("attempt")).over(download),
-        any_failure,
-    )
-    chosen = responses.withColumn("attempt", attempt).withColumn("choice", choice).where("source = choice")
-    records = drop_incomplete(explode_records(chosen), needs_value=has_local_notation())
-    return filter_date_range(records, as_of=F.col("fetched_at")).withColumn("series", F.col("feed"))
+    primary, fallback = (outcome_at(source, attempt).over(download) for source in ("primary", "fallback"))
+    return F.col("source").eqNullSafe(chosen_source(primary, fallback, any_failure))
 
 
 def fx_quotes(payloads: DataFrame) -> DataFrame:

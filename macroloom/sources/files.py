@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from macroloom.storage import Folder
 
+PARTITION_PREFIX, EMPTY_PARTITION = "entity=", "__HIVE_DEFAULT_PARTITION__"
+
 
 def workbook_files(root: Folder) -> DataFrame:
     """The files `<root>/<entity>/<folder>/<name>` as a `workbooks` table."""
@@ -19,15 +21,22 @@ def workbook_files(root: Folder) -> DataFrame:
 
 
 def document_files(root: Folder) -> DataFrame:
-    """The files `<root>/<entity>/<name>` as a `snapshot_docs` table."""
+    """The files `<root>/<entity>/<name>`, or those that `export_documents` wrote, as a `snapshot_docs` table."""
     return _files(root).select(
         F.xxhash64(_path_part(-2), _path_part(-1)).alias("doc_id"),
-        _path_part(-2).alias("entity"),
+        _entity_of(_path_part(-2)).alias("entity"),
         _modified_utc().alias("saved_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def _entity_of(folder: Column) -> Column:
+    """Spark names a partition folder `entity=<name>`, with awkward characters percent-encoded."""
+    escaped = F.substr(folder, F.lit(len(PARTITION_PREFIX) + 1))
+    name = F.when(escaped == EMPTY_PARTITION, "").otherwise(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
+    return F.when(folder.startswith(PARTITION_PREFIX), name).otherwise(folder)
+
+
 def _files(root: Folder) -> DataFrame:
     return root.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.path)
 

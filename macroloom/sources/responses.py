@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.catalog import COUNTRY_RISK
-from macroloom.functions import json_at, let, parse_date, parse_json, parse_json_as
+from macroloom.functions import allow_repeated_keys, json_at, let, parse_date, parse_json, parse_json_as
 from macroloom.operators.clean import type_records, with_computed_once
 
 DOWNLOAD_KEY = ("entity", "run_id", "feed")
@@ -26,15 +26,15 @@ TEXT_RECORDS = "array<struct<date_text: string, value_text: string>>"
 
 @dataclass(frozen=True)
 class Paging:
-    """How a paged source is downloaded: full pages in turn, until `max_rows` have come."""
+    """How a paged source is downloaded: full pages in turn, to the end or until `max_rows` have come."""
 
     page_size: int = 3000
-    max_rows: int = 15000
+    max_rows: int | None = None
 
-    @property
-    def offsets(self) -> list[int]:
-        """The offsets that a download may ask for."""
-        return list(range(0, self.max_rows, self.page_size))
+    def asks_for(self, offset: Column) -> Column:
+        """Whether a download may ask for the page at an offset."""
+        is_page_start = (offset >= 0) & (offset % self.page_size == 0)
+        return is_page_start if self.max_rows is None else is_page_start & (offset < self.max_rows)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,10 @@ class Shape:
         return "$" + "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" for step in self.path)
 
 
-STANDARD_PAGING = Paging()
+ALL_PAGES = Paging()
+
+# The limit under which the ready-made queries load. The jobs report every sound page that it leaves out.
+FIVE_PAGES = Paging(max_rows=15000)
 
 # The field names of the standard feeds. The first shape that applies to a response counts.
 STANDARD_SHAPES = (
@@ -83,7 +86,7 @@ def shapes_of(*sources: str) -> list[Shape]:
 
 
 def parse_responses(
-    payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES, paging: Paging = STANDARD_PAGING
+    payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES, paging: Paging = ALL_PAGES
 ) -> DataFrame:
     """One row per distinct response of the shapes' sources, with its body replaced by what it holds.
 
@@ -91,6 +94,7 @@ def parse_responses(
     `no_answer`, `http_error`, `unreadable`, `empty` or `ok`. `has_fields` tells whether both of
     the shape's fields occur in a primary response.
     """
+    allow_repeated_keys(payloads.sparkSession)
     payloads = payloads.where(F.col("source").isin(sorted({shape.source for shape in shapes})))
     parsed = with_computed_once(_distinct_responses(payloads, paging), regular=_by_shape(shapes, _regular_records))
     # Only a body that is not as its shape says gets the slower, closer look.
@@ -109,7 +113,7 @@ def parse_responses(
     return described.drop("body", "regular", "document")
 
 
-def page_is_reached(paging: Paging = STANDARD_PAGING, landed: Column | None = None) -> Column:
+def page_is_reached(paging: Paging = ALL_PAGES, landed: Column | None = None) -> Column:
     """Whether every page before a parsed response is there, sound and full.
 
     It holds for all first pages, and so for unpaged responses. With `landed`, only the pages for
@@ -121,7 +125,7 @@ def page_is_reached(paging: Paging = STANDARD_PAGING, landed: Column | None = No
     return full_pages * paging.page_size == F.col("page_offset")
 
 
-def follow_pages(responses: DataFrame, paging: Paging = STANDARD_PAGING) -> DataFrame:
+def follow_pages(responses: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
     """Mark parsed responses as `reached` by their download, and as `used` if they are also sound.
 
     A download stops before a missing, failed or empty page and after a short one. What came
@@ -131,6 +135,16 @@ def follow_pages(responses: DataFrame, paging: Paging = STANDARD_PAGING) -> Data
     return reached.withColumn("used", F.col("reached") & (F.col("outcome") == "ok"))
 
 
+def is_left_out() -> Column:
+    """Whether a response that `follow_pages` has marked is a sound page that its download did not get to."""
+    return (F.col("outcome") == "ok") & ~F.col("reached")
+
+
+def pages_left_out(responses: DataFrame) -> DataFrame:
+    """Those pages, with the number of records that each would have added."""
+    return responses.where(is_left_out()).select(*RESPONSE_KEY, "n_records")
+
+
 def has_local_notation() -> Column:
     """Whether a response writes day-first dates and decimal commas."""
     return F.col("source") == "fallback"
@@ -141,6 +155,11 @@ def dates_are_well_formed() -> Column:
     return F.forall("records", lambda record: record.date_text.isNull() | parse_date(record.date_text).isNotNull())
 
 
+def arrival_order() -> Column:
+    """A record's place in its download, from its page and its `record_no`."""
+    return F.shiftleft(F.col("page_offset").cast("long"), 32) + F.col("record_no") - 1
+
+
 def explode_records(responses: DataFrame) -> DataFrame:
     """One row per record of the parsed responses, with its `obs_date` and `value` or nulls.
 
@@ -150,14 +169,13 @@ def explode_records(responses: DataFrame) -> DataFrame:
     numbered = records.select(
         *(name for name in responses.columns if name != "records"),
         (F.col("position") + 1).alias("record_no"),
-        (F.shiftleft(F.col("page_offset").cast("long"), 32) + F.col("position")).alias("seq"),
         "record.*",
     )
-    return type_records(numbered, has_local_notation())
+    return type_records(numbered.withColumn("seq", arrival_order()), has_local_notation())
 
 
 def _distinct_responses(payloads: DataFrame, paging: Paging) -> DataFrame:
-    stray_offset = F.when(~F.col("page_offset").isin(paging.offsets), F.col("page_offset"))
+    stray_offset = F.when(~paging.asks_for(F.col("page_offset")), F.col("page_offset"))
     response = F.struct("source", "page_offset", "fetched_at", "status", "body")
     downloads = payloads.withColumn("stray_offset", stray_offset).groupBy(*DOWNLOAD_GROUP)
     return downloads.agg(F.collect_set(response).alias("responses")).select(*DOWNLOAD_GROUP, F.inline("responses"))
@@ -174,17 +192,25 @@ def _by_shape(shapes: Sequence[Shape], read: Callable[[Shape], Column]) -> Colum
 
 
 def _regular_records(shape: Shape) -> Column:
-    schema = shape.records_schema
+    return _as_text_records(_at_path(shape, shape.records_schema, parse_json_as), shape)
+
+
+def _any_records(shape: Shape) -> Column:
+    found = json_at("document", shape.json_path, shape.records_schema)
+    if shape.matrix:
+        # A variant drops the ".0" of 840.0, which matters in comma notation. So it only tells which elements are rows.
+        texts = _at_path(shape, "array<string>", F.from_json)
+        found = F.zip_with(found, texts, lambda row, text: F.when(row.isNotNull(), F.from_json(text, "array<string>")))
+    return _as_text_records(found, shape)
+
+
+def _at_path(shape: Shape, schema: str, parse: Callable[[str, str], Column]) -> Column:
     for step in reversed(shape.path):
         schema = f"array<{schema}>" if isinstance(step, int) else f"struct<`{step}`: {schema}>"
-    found = parse_json_as("body", schema)
+    found = parse("body", schema)
     for step in shape.path:
         found = F.get(found, step) if isinstance(step, int) else found[step]
-    return _as_text_records(found, shape)
-
-
-def _any_records(shape: Shape) -> Column:
-    return _as_text_records(json_at("document", shape.json_path, shape.records_schema), shape)
+    return found
 
 
 def _as_text_records(found: Column, shape: Shape) -> Column:

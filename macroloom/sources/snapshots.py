@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from macroloom.catalog import DATE_FIELD, NOMINAL_SUFFIX, Catalog
 from macroloom.functions import (
+    allow_repeated_keys,
     constant,
     format_period,
     json_at,
@@ -26,6 +27,7 @@ from macroloom.functions import (
 from macroloom.operators.clean import drop_null_keys, with_computed_once
 from macroloom.operators.history import CELL_KEY
 from macroloom.operators.resample import dedup_keep_last, last_valid
+from macroloom.operators.skew import spread_by_bytes
 from macroloom.storage import Folder
 
 # The sections of a document and the grain of each.
@@ -34,8 +36,9 @@ SAVE_ORDER = ("saved_at", "doc_id")
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
-    """The document that each entity saved last, readable or not."""
-    return dedup_keep_last(docs, ["entity"], SAVE_ORDER)
+    """The document that each entity saved last, readable or not. It is chosen without reading any body."""
+    latest = dedup_keep_last(docs.select("entity", *SAVE_ORDER), ["entity"], SAVE_ORDER)
+    return spread_by_bytes(docs.join(latest, "doc_id", "left_semi"), "doc_id")
 
 
 def parse_sections(docs: DataFrame) -> DataFrame:
@@ -44,6 +47,7 @@ def parse_sections(docs: DataFrame) -> DataFrame:
     `fecha` is the section's date list as text, and `lists` maps each measure to its numbers. Bare
     NaN and Infinity, which older documents contain, are accepted.
     """
+    allow_repeated_keys(docs.sparkSession)
     sections = (
         F.struct(F.lit(name).alias("section"), json_at("document", f"$.{name}", "map<string, variant>").alias("fields"))
         for name in SECTIONS
@@ -103,12 +107,14 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def import_snapshot(sections: DataFrame, catalog: Catalog) -> DataFrame:
+def import_snapshot(sections: DataFrame, catalog: Catalog, carried: Sequence[str] = ()) -> DataFrame:
     """Nominal, unshifted history from the parsed sections of one document per entity.
 
-    The last values of a lagged series were never published, so they come back as null.
+    The last values of a lagged series were never published, so they come back as null. The
+    columns `carried` pass from each document to its cells.
     """
-    return last_valid(nominal_cells(sections.repartition("entity"), catalog), CELL_KEY, ["value"], ["element_no"])
+    cells = nominal_cells(sections.repartition("entity"), catalog)
+    return last_valid(cells, [*CELL_KEY, *carried], ["value"], ["element_no"])
 
 
 def render_documents(monthly: DataFrame, daily: DataFrame) -> DataFrame:
@@ -124,7 +130,10 @@ def write_documents(documents: DataFrame, folder: Folder) -> None:
 
 
 def export_documents(documents: DataFrame, folder: Folder) -> None:
-    """Write each document as a file of its own below `entity=<name>` in a new folder, to be served as is."""
+    """Write each document as a file of its own below `entity=<name>` in a new folder, to be served as is.
+
+    The folder can also be the `snapshot_docs` of a later run.
+    """
     documents.select("entity", "body").write.partitionBy("entity").text(folder.path)
 
 

@@ -28,6 +28,7 @@ SCHEMAS = {
         "sheet_id bigint, entity string, layout string, row_no int, col_no int, cell_text string, is_date boolean"
     ),
     "snapshot_docs": "doc_id bigint, entity string, saved_at timestamp_ntz, body string",
+    "snapshot_archive": "doc_id bigint, entity string, saved_at timestamp_ntz, body string",
     "raw_records": (
         "entity string, series string, run_id bigint, seq bigint, "
         "notation string, date_text string, value_text string"
@@ -71,6 +72,10 @@ class Tables:
         """Where a table's Parquet data is."""
         return self._root / f"{name}.parquet"
 
+    def source(self, name: str) -> Folder:
+        """Where a table is read from: its Parquet data or its plain files."""
+        return self._root / name if self._has_plain_files(name) else self.location(name)
+
     def has(self, name: str) -> bool:
         """Whether the folder has a table, in either form."""
         return self.location(name).exists() or self._has_plain_files(name)

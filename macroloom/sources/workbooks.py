@@ -13,7 +13,7 @@ from macroloom.operators.clean import drop_null_keys
 from macroloom.operators.history import merge_history, series_from_history
 from macroloom.operators.resample import dedup_keep_first, last_valid
 from macroloom.operators.sheets import header_row, require_columns, sheet_rows, unpivot_months
-from macroloom.operators.skew import spread_over_cores
+from macroloom.operators.skew import spread_by_bytes
 from macroloom.sources import xlsx
 
 # Executors then need no copy of this library.
@@ -53,13 +53,18 @@ def latest_cpi_files(files: DataFrame) -> DataFrame:
     return files.where(is_cpi_file()).join(pick_latest_file(files), "file_id", "left_semi")
 
 
+def selected_files(files: DataFrame) -> DataFrame:
+    """The files that feed the panels: all index and band workbooks, and each entity's latest price levels."""
+    return files.where(F.col("folder").isin("real_fx", "bands")).unionByName(latest_cpi_files(files))
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """The non-empty cells of each file's first sheet. An unreadable file gives one row with a `problem`.
 
     Decoding is costly and the cells are read several times, so callers should store the result.
     """
     layout = F.when(F.col("folder").isin("real_fx", "bands"), F.col("folder")).otherwise("cpi")
-    sheets = spread_over_cores(files, "file_id").select(
+    sheets = spread_by_bytes(files, "file_id").select(
         F.col("file_id").alias("sheet_id"), "entity", "modified_at", layout.alias("layout"), "content"
     )
     schema = StructType([*sheets.drop("content").schema, *StructType.fromDDL(xlsx.CELL_SCHEMA)])

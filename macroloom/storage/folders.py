@@ -33,16 +33,34 @@ class Folder:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder, rather than a file or nothing, is at this path."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
+    def modified(self) -> int:
+        """When this path was last changed, in milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the folder's entries that fit a pattern with wildcards."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
 
+    def matched_size(self) -> int:
+        """The bytes below all paths that this one matches as a pattern with wildcards."""
+        matches = self._file_system.globStatus(self._hadoop_path) or []
+        return sum(self._file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new Parquet table and return it as stored, which also cuts its lineage."""
         rows.write.parquet((self / name).path)
@@ -95,7 +113,10 @@ class Folder:
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read tables that this library wrote."""
+    """Read tables that this library wrote. Without any, there are no rows."""
+    if not paths:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
     reader = spark.read.options(**STRICT_READ)
     return (reader if schema is None else reader.schema(schema)).parquet(*paths)
 
@@ -122,9 +143,9 @@ def session_folder(spark: SparkSession, label: str) -> Folder:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Folder]:
-    """A scratch folder for results that several steps read. It is removed when the block ends."""
-    folder = scratch_folder(spark, "staging")
+def staging(spark: SparkSession, below: Folder | None = None) -> Iterator[Folder]:
+    """A new scratch folder for results that several steps read. It is removed when the block ends."""
+    folder = scratch_folder(spark, "staging") if below is None else below / f"staging-{uuid.uuid4().hex}"
     try:
         yield folder
     finally:
@@ -133,7 +154,4 @@ def staging(spark: SparkSession) -> Iterator[Folder]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for a lazy result that uses them several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
-    return rows.checkpoint()
+    return session_folder(rows.sparkSession, "checkpoint").save("rows", rows)

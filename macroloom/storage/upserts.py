@@ -1,5 +1,6 @@
 """A keyed table that a stream keeps up to date."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,47 +15,39 @@ from macroloom.storage.versions import Versions
 class UpsertTable:
     """One row per key: the greatest by `order`, and among equals the one written last.
 
-    A batch writes only its own rows, so its cost does not grow with the table. Every
-    `compact_every` batches a version holds the whole table, and readers start from there.
+    A batch writes only its own rows, or merges them with those of the last few versions, so its cost
+    does not grow with the table.
     """
 
     versions: Versions
     keys: Sequence[str]
     order: Sequence[str] = ()
-    compact_every: int = 20
 
     def upsert(self, rows: DataFrame, batch_id: int, **reports: DataFrame) -> None:
         """Apply a batch, together with any tables of problems found in it.
 
         Batch ids must rise. A batch that is replayed after a restart is recognised and skipped.
         """
-        last = max(self.versions.numbers(), default=0)
-        notes = self.versions.notes(last) if last else {"base": 1}
-        if last and batch_id < notes["batch_id"]:
+        last_batch = self.versions.last_notes().get("batch_id", -math.inf)
+        if batch_id < last_batch:
             raise ValueError(f"{self.versions.root.path} is ahead of the stream's checkpoint")
-        if last and batch_id == notes["batch_id"]:
+        if batch_id == last_batch:
             # A stateful stream saves its state only while its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        base = notes["base"]
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if last + 1 - base >= self.compact_every:
-            rows, base = self._resolve(self._changes().unionByName(rows)), last + 1
-        with self.versions.new(batch_id=batch_id, base=base) as version:
+        if absorbed := self.versions.due_for_merging():
+            rows = self._resolve(self.versions.load_all("rows", numbers=absorbed).unionByName(rows))
+        with self.versions.new(absorbed, batch_id=batch_id) as version:
             version.save("rows", rows)
             for name, problems in reports.items():
                 version.report(name, problems)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        return self._resolve(self._changes()).drop("batch_id")
-
-    def _changes(self) -> DataFrame:
-        numbers = self.versions.numbers()
-        if not numbers:
+        if not self.versions.last():
             raise FileNotFoundError(f"no batch has been written to {self.versions.root.path}")
-        base = self.versions.notes(numbers[-1])["base"]
-        return self.versions.load_all("rows", numbers=range(base, numbers[-1] + 1))
+        return self._resolve(self.versions.load_all("rows")).drop("batch_id")
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return dedup_keep_last(changes, self.keys, [*self.order, "batch_id"])

@@ -7,18 +7,24 @@ A run writes its tables into a new subfolder, and then one small commit file tha
 
 Readers follow the commit files only. A run that stops early leaves a subfolder that nobody reads,
 and earlier versions stay as they are.
+
+Where versions hold only changes, every eighth also takes in the seven before it, every 64th the 63
+before it, and so on. A reader so opens at most seven versions per power of eight, and a row is
+rewritten once per power.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macroloom.storage.folders import Folder, read_parquet, scratch_folder
+from macroloom.storage.folders import Folder, read_parquet, scratch_folder, staging
+
+MERGE_EVERY = 8
 
 
 class CorruptVersionError(RuntimeError):
@@ -30,17 +36,39 @@ class Versions:
     """The numbered versions in an output folder. It is meant for one writer at a time."""
 
     root: Folder
-    _numbers: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
+    merge_every: int = MERGE_EVERY
     _notes: dict[int, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def last(self) -> int:
+        """The number of the newest version, or 0. Once it has read a commit, it only looks for newer ones."""
+        last = max(self._notes, default=0) or int((self._commits.last_name("*.json") or "0").removesuffix(".json"))
+        while (self._commits / _commit_name(last + 1)).exists():
+            last += 1
+        return last
+
     def numbers(self) -> list[int]:
-        """The committed versions, oldest first. After one listing it only looks for newer ones."""
-        if not self._numbers:
-            names = self._commits.names()
-            self._numbers.extend(sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json")))
-        while self._numbers and (self._commits / _commit_name(self._numbers[-1] + 1)).exists():
-            self._numbers.append(self._numbers[-1] + 1)
-        return list(self._numbers)
+        """The committed versions, oldest first."""
+        return list(range(1, self.last() + 1))
+
+    def live(self, as_of: int | None = None) -> list[int]:
+        """The versions that no later one had replaced, by the newest version or by `as_of`; oldest first."""
+        numbers, number = [], self.last() if as_of is None else as_of
+        while number:
+            numbers.insert(0, number)
+            number = self._since(number) - 1
+        return numbers
+
+    def due_for_merging(self) -> list[int]:
+        """The live versions that the next one should take in."""
+        number, span = self.last() + 1, 1
+        while number % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return [live for live in self.live() if live > number - span]
+
+    def replaced_folders(self) -> list[Folder]:
+        """The folders that only readers of earlier versions need. It is up to their owner to remove them."""
+        live = self.live()
+        return [self.root / self.notes(number)["folder"] for number in self.numbers() if number not in live]
 
     def notes(self, number: int) -> dict:
         """What the commit file of a version records. Commits never change, so each is read once."""
@@ -49,11 +77,16 @@ class Versions:
                 commit = self._commits.read_json(_commit_name(number))
             except (ValueError, Py4JJavaError) as error:
                 raise CorruptVersionError(f"commit {number} of {self.root.path} is unreadable") from error
-            if not {"folder", "bytes"} <= set(commit):
+            if not {"folder", "bytes", "since"} <= set(commit):
                 raise CorruptVersionError(f"commit {number} of {self.root.path} is incomplete")
             self._notes[number] = commit
         return self._notes[number]
 
+    def last_notes(self) -> dict:
+        """The notes of the newest version; empty before the first commit."""
+        last = self.last()
+        return self.notes(last) if last else {}
+
     def open(self, number: int) -> Folder:
         """The folder of a version, after checking that it has the size that was committed."""
         notes = self.notes(number)
@@ -64,26 +97,38 @@ class Versions:
 
     def latest(self) -> Folder | None:
         """The folder of the newest version, or None before the first commit."""
-        numbers = self.numbers()
-        return self.open(numbers[-1]) if numbers else None
+        last = self.last()
+        return self.open(last) if last else None
 
     def load_all(
         self, name: str, schema: StructType | str | None = None, numbers: Iterable[int] | None = None
     ) -> DataFrame:
-        """Read a table to which every version adds rows, from all versions or the given ones."""
-        numbers = self.numbers() if numbers is None else numbers
+        """Read a table to which every version adds rows, from the live versions or the given ones."""
+        numbers = self.live() if numbers is None else numbers
         return read_parquet(self.root.spark, [(self.open(number) / name).path for number in numbers], schema)
 
     @contextmanager
-    def new(self, **notes: object) -> Iterator[Folder]:
-        """Give a folder to fill, and commit it with `notes` if the block ends without an error."""
-        number = max(self.numbers(), default=0) + 1
+    def new(self, replacing: Sequence[int] | None = None, **notes: object) -> Iterator[Folder]:
+        """Give a folder to fill, and commit it with `notes` if the block ends without an error.
+
+        From then on it stands in for all earlier versions, or only for the newest live ones, `replacing`.
+        """
+        number = self.last() + 1
+        since = 1 if replacing is None else self._since(replacing[0]) if replacing else number
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         folder = self.root / name
         yield folder
-        commit = {**notes, "folder": name, "bytes": folder.size()}
+        commit = {**notes, "folder": name, "bytes": folder.size(), "since": since}
         self._commits.create_json(_commit_name(number), commit)
 
+    def staging(self) -> AbstractContextManager[Folder]:
+        """A scratch folder beside the versions, which is removed when the block ends."""
+        return staging(self.root.spark, self.root)
+
+    def _since(self, number: int) -> int:
+        """The first of the versions that this one stands for."""
+        return self.notes(number)["since"]
+
     @property
     def _commits(self) -> Folder:
         return self.root / "_commits"

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.catalog import PARALLEL_RATES, RETAIL_RATE, Catalog
 from macroloom.jobs.incremental import refresh
+from macroloom.jobs.publish import Publication
 from macroloom.operators.align import value_of
 from macroloom.operators.history import MONTH_CELL_KEY
 from macroloom.operators.prices import with_premiums
 from macroloom.operators.resample import stamped, valued, with_month
 from macroloom.sources.tables import with_finite_values
 from macroloom.storage import UpsertTable, Versions
-from macroloom.streaming.runtime import start
+from macroloom.streaming.runtime import StreamOptions, start
 
 
 def month_close_table(output: Versions) -> UpsertTable:
@@ -24,11 +25,13 @@ def month_close_table(output: Versions) -> UpsertTable:
     return UpsertTable(output, MONTH_CELL_KEY)
 
 
-def start_month_close(observations: DataFrame, output: Versions, every: str | None = None) -> StreamingQuery:
+def start_month_close(
+    observations: DataFrame, output: Versions, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Maintain `month_close_table`; a batch writes only the months that it touches."""
     months = with_month(with_finite_values(observations)).groupBy(*MONTH_CELL_KEY).agg(F.max(stamped()).alias("close"))
     closes = months.select(*MONTH_CELL_KEY, "close.value", F.col("close.obs_date").alias("close_date"), "close.run_id")
-    return start(closes, output, month_close_table(output).upsert, every)
+    return start(closes, output, month_close_table(output).upsert, options)
 
 
 def premium_board(output: Versions) -> UpsertTable:
@@ -36,7 +39,9 @@ def premium_board(output: Versions) -> UpsertTable:
     return UpsertTable(output, ["entity"])
 
 
-def start_latest_premiums(observations: DataFrame, output: Versions, every: str | None = None) -> StreamingQuery:
+def start_latest_premiums(
+    observations: DataFrame, output: Versions, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Maintain `premium_board`, with one row of state per entity."""
     names = [RETAIL_RATE, *PARALLEL_RATES]
     quotes = valued(with_finite_values(observations), names)
@@ -46,7 +51,7 @@ def start_latest_premiums(observations: DataFrame, output: Versions, every: str
         F.greatest(*(f"{name}.obs_date" for name in names)).alias("latest_date"),
         *(F.col(f"{name}.value").alias(name) for name in names),
     )
-    return start(with_premiums(rates), output, premium_board(output).upsert, every)
+    return start(with_premiums(rates), output, premium_board(output).upsert, options)
 
 
 def start_refresh(
@@ -54,11 +59,11 @@ def start_refresh(
     output: Versions,
     catalog: Catalog,
     initial_history: DataFrame | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Run an incremental refresh for every batch. It ends with the same output as one refresh of all."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        refresh(output, batch, catalog, initial_history)
+        refresh(Publication(output), batch, catalog, initial_history)
 
-    return start(with_finite_values(observations), output, apply_batch, every)
+    return start(with_finite_values(observations), output, apply_batch, options)

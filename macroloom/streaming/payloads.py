@@ -5,16 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.catalog import Catalog
+from macroloom.jobs.incremental import refresh_from_store
 from macroloom.jobs.ingest import ObservationStore
-from macroloom.sources.responses import RESPONSE_KEY
+from macroloom.jobs.publish import Publication
+from macroloom.sources.responses import ALL_PAGES, RESPONSE_KEY, Paging
 from macroloom.storage import UpsertTable, Versions
-from macroloom.streaming.runtime import start
+from macroloom.streaming.runtime import StreamOptions, start
 
 
-def start_ingest(payloads: DataFrame, output: Versions, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    payloads: DataFrame,
+    output: Versions,
+    catalog: Catalog,
+    paging: Paging = ALL_PAGES,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
     """Load every batch into the `ObservationStore` at `output`, whose ledger absorbs replays and copies."""
-    store = ObservationStore(output)
-    return start(payloads, output, lambda batch, _batch_id: store.load(batch, catalog), every)
+    store = ObservationStore(output, paging=paging)
+    return start(payloads, output, lambda batch, _batch_id: store.load(batch, catalog), options)
+
+
+def response_store(output: Versions, paging: Paging = ALL_PAGES) -> ObservationStore:
+    """Where `start_refresh_from_responses` keeps the records, the quarantine and the pages left out."""
+    return ObservationStore(Versions(output.root / "responses"), paging=paging)
+
+
+def start_refresh_from_responses(
+    payloads: DataFrame,
+    output: Versions,
+    catalog: Catalog,
+    initial_history: DataFrame,
+    paging: Paging = ALL_PAGES,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Load every batch, and publish again the entities that it concerns."""
+    store = response_store(output, paging)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        store.load(batch, catalog)
+        refresh_from_store(Publication(output), store, catalog, initial_history)
+
+    return start(payloads, output, apply_batch, options)
 
 
 def feed_health_table(output: Versions) -> UpsertTable:
@@ -22,7 +53,9 @@ def feed_health_table(output: Versions) -> UpsertTable:
     return UpsertTable(output, ["fetch_date", "source", "feed"])
 
 
-def start_feed_health(payloads: DataFrame, output: Versions, every: str | None = None) -> StreamingQuery:
+def start_feed_health(
+    payloads: DataFrame, output: Versions, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Maintain `feed_health_table`, counting a response once however often it lands.
 
     State keeps the first and last batch that had each response, by the batch's time. Unlike
@@ -35,7 +68,7 @@ def start_feed_health(payloads: DataFrame, output: Versions, every: str | None =
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(_add_responses(table, batch.where("is_new")), batch_id)
 
-    return start(responses, output, apply_batch, every)
+    return start(responses, output, apply_batch, options)
 
 
 def _add_responses(table: UpsertTable, responses: DataFrame) -> DataFrame:
@@ -44,7 +77,7 @@ def _add_responses(table: UpsertTable, responses: DataFrame) -> DataFrame:
     counted = {"n_responses": F.lit(True), "n_no_answer": status.isNull(), "n_http_error": status != 200}
     by_day = responses.withColumn("fetch_date", F.col("fetched_at").cast("date")).groupBy(*table.keys)
     counts = by_day.agg(*(F.count_if(applies).alias(name) for name, applies in counted.items()))
-    if table.versions.numbers():
+    if table.versions.last():
         both = counts.unionByName(table.read().drop("failure_share"))
         counts = both.groupBy(*table.keys).agg(*(F.sum(name).alias(name) for name in counted))
     return counts.withColumn("failure_share", (F.col("n_no_answer") + F.col("n_http_error")) / F.col("n_responses"))

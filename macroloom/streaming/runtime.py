@@ -1,70 +1,58 @@
 """Reading landed files as a stream, and running a stream into an output folder."""
 
-import math
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from macroloom.operators.skew import count_files
-from macroloom.sources.tables import SCHEMAS, Tables
+from macroloom.sources.tables import SCHEMAS
 from macroloom.storage import Folder, Versions
 
-MIN_BYTES_PER_FILE = 2**18
+BYTES_PER_BATCH = 16 << 30
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_landed(folder: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the schema of the named input table."""
-    reader = folder.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder.path)
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    With `every`, such as "1 minute", it keeps running; otherwise it stops once it has caught up.
+    State keeps the `state_partitions` of its first start for good, so choose them for the keys that
+    it will hold in the end. By default they are the session's shuffle partitions.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
 
 
-def replay(tables: Tables, table: str, output: Versions, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `n_batches` batches, to backfill the job that writes to `output`.
+def read_landed(folder: Folder, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the schema of the named input table.
 
-    Parquet is read in place. A table with too few files is first copied into smaller ones, which
-    stay beside the checkpoint because an interrupted batch needs them again.
+    A batch takes files up to `bytes_per_batch`, and at least one.
     """
-    rows = tables.read(table)
-    n_files = count_files(rows) if tables.location(table).exists() else 0
-    if n_files >= n_batches:
-        return read_landed(tables.location(table), table, math.ceil(n_files / n_batches))
-    copies = output.root / "replayed"
-    cores = tables.spark.sparkContext.defaultParallelism
-    files_per_batch = min(cores, 1 + tables.location(table).size() // (n_batches * MIN_BYTES_PER_FILE))
-    copies.save(uuid.uuid4().hex, rows.repartition(n_batches * files_per_batch))
-    return read_landed(copies / "*", table, files_per_batch)
+    reader = folder.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder.path)
 
 
 def start(
-    stream: DataFrame, output: Versions, apply_batch: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, output: Versions, apply_batch: Callable[[DataFrame, int], None], options: StreamOptions
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to `apply_batch`, which must tolerate a replay.
-
-    With `every`, such as "1 minute", the query keeps running. Otherwise it stops once it has caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    """Pass each batch's new or changed rows to `apply_batch`, which must tolerate a replay."""
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    with _partitions_for_state(stream.sparkSession):
+    with _shuffle_partitions(stream.sparkSession, options.state_partitions):
         return writer.option("checkpointLocation", (output.root / "_checkpoint").path).start()
 
 
 @contextmanager
-def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts in this block a partition per core, unless the session names a number.
-
-    State keeps the partitions of its first start, and Spark's fallback of 200 suits neither one
-    machine nor a large cluster.
-    """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the number need only hold in this block."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, number or before)
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -7,8 +7,8 @@ from macroloom.catalog import CPI_RULES, US_PRICE_LEVEL
 from macroloom.operators.clean import conform_schema
 from macroloom.operators.history import series_from_history
 from macroloom.sources.workbooks import cpi_months, decode_workbooks, is_cpi_file, rejected_files
-from macroloom.storage import UpsertTable, Versions, staging
-from macroloom.streaming.runtime import start
+from macroloom.storage import UpsertTable, Versions
+from macroloom.streaming.runtime import StreamOptions, start
 
 PRICE_LEVEL_SCHEMA = f"entity string, period date, {US_PRICE_LEVEL} double, file_id bigint, modified_at timestamp_ntz"
 
@@ -19,22 +19,22 @@ def price_level_table(output: Versions) -> UpsertTable:
 
 
 def start_cpi_workbooks(
-    files: DataFrame, output: Versions, history: DataFrame, every: str | None = None
+    files: DataFrame, output: Versions, history: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Maintain `price_level_table`, which begins as the levels in `history`.
 
     Each version also lists the `rejected_files` of its batch.
     """
     table = price_level_table(output)
-    if not output.numbers():
+    if not output.last():
         table.upsert(_as_levels(series_from_history(history, US_PRICE_LEVEL)), batch_id=-1)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with staging(output.root.spark) as stage:
+        with output.staging() as stage:
             cells = stage.save("cells", decode_workbooks(batch))
             table.upsert(_as_levels(cpi_months(cells)), batch_id, rejected_files=rejected_files(cells, CPI_RULES))
 
-    return start(files.where(is_cpi_file()), output, apply_batch, every)
+    return start(files.where(is_cpi_file()), output, apply_batch, options)
 
 
 def _as_levels(months: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import math
 from macroloom.jobs.publish import DOCUMENTS, published_sections
 from macroloom.plans import documents, publishing
 from macroloom.sources import snapshots
+from macroloom.sources.tables import Tables
+from macroloom.storage import Folder
 from tests.inputs import column, day, document, land, month, rows, stored, stored_months
 
 
@@ -111,15 +113,48 @@ def test_a_repeated_shift_is_undone(spark, tmp_path):
     assert column(repaired, "repair") == [None] * 12 + ["repeated_shift"] * 4
 
 
-def test_a_fill_that_outlived_newer_data_is_removed(spark, tmp_path):
+def test_only_a_fill_that_outlived_newer_data_is_replaced(spark, tmp_path):
     runs = {
-        "stale": [[9.0, 10.0, 10.0, 10.0], [9.0, 10.0, 12.0, 10.0], [9.0, 10.0, 12.0, 10.0]],
+        "stale": [[9.0, 10.0, 10.0, 10.0], [9.0, 10.0, 12.0, 10.0], [9.0, 10.0, 12.0, 10.0, 10.0]],
         "overtaken": [[9.0, 10.0, 10.0, 10.0], [9.0, 10.0, 12.0, 10.0], [9.0, 10.0, 12.0, 13.0]],
         "steady": [[9.0, 10.0, 10.0, 10.0], [8.0, 10.0, 10.0, 10.0]],
+        "revised": [[40.0] * 6, [40.0, 41.0, 40.0, 40.0, 40.0, 40.0, 45.0]],
+        "unclear": [[40.0] * 3, [40.0, 41.0, 40.0]],
     }
     bodies = [(entity, monthly(tasa_fed=values)) for entity in runs for values in runs[entity]]
     docs = [document(doc_id, body, entity) for doc_id, (entity, body) in enumerate(bodies)]
-    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs))
+    repaired = documents.repair_archive_drift(spark, land(tmp_path, snapshot_archive=docs))
     assert rows(repaired.where("not value <=> published or repair is not null")) == [
-        ("stale", "tasa_fed", day("2023-04"), 10.0, None, "stale_fill", None)
+        ("stale", "tasa_fed", day("2023-04"), 10.0, 12.0, "stale_fill", 1),
+        ("stale", "tasa_fed", day("2023-05"), 10.0, 12.0, "stale_fill", 1),
+        ("unclear", "tasa_fed", day("2023-03"), 40.0, 40.0, "possible_stale_fill", 10),
+    ]
+
+
+def test_a_single_echo_is_undone_if_it_is_a_jump_and_else_flagged(spark, tmp_path):
+    docs = [
+        document(doc_id + step, monthly(m2=[real * nominal / 100, 100, 100], m2_corriente=[nominal, 100, 100]), entity)
+        for doc_id, entity, real in ((1, "jump", 400.0), (3, "slight", 102.0))
+        for step, nominal in enumerate([100.0, real])
     ]
+    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs))
+    assert [row[2:] for row in rows(repaired, "entity", "period", "value", "repair")] == [
+        (100.0, "repeated_deflation"),
+        *[(100.0, None)] * 2,
+        (102.0, "possible_repeated_deflation"),
+        *[(100.0, None)] * 2,
+    ]
+
+
+def test_of_repeated_keys_the_last_counts_in_any_session(spark, tmp_path):
+    body = '{"note": 1, "note": 2, "mensual": {}, "mensual": {"fecha": ["2024-01"], "x": [1], "x": [2]}}'
+    cells = documents.read_snapshot(spark.newSession(), land(tmp_path, snapshot_docs=[document(1, body)]))
+    assert rows(cells, "measure", "value") == [("x", 2.0)]
+
+
+def test_exported_documents_read_back_under_their_own_entity(spark, tmp_path):
+    written = [(name, json.dumps({"n": n})) for n, name in enumerate(["", " a", "A", "a", "a/b=c:%41+", "entity=x"])]
+    exported = Folder(spark, str(tmp_path / "snapshot_docs"))
+    snapshots.export_documents(spark.createDataFrame(written, "entity string, body string"), exported)
+    read_back = Tables(spark, str(tmp_path)).read("snapshot_docs")
+    assert rows(read_back, "entity", "body") == [(name, f"{body}\n") for name, body in written]

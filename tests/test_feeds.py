@@ -1,17 +1,19 @@
 """Paging, failover and loading of JSON responses. The damaged bodies are made up for the tests."""
 
 import datetime
+from dataclasses import replace
 
 import pytest
 
 from macroloom.analytics.downloads import paging_audit
-from macroloom.catalog import STANDARD_CATALOG
+from macroloom.catalog import STANDARD_CATALOG, Catalog, Series
 from macroloom.jobs.ingest import ObservationStore
 from macroloom.plans import feeds
 from macroloom.sources.feeds import paged_records, scan_unpaged
 from macroloom.sources.responses import Paging, Shape
 from macroloom.sources.tables import Tables
-from tests.inputs import column, day, land, page, payload, rows
+from tests.inputs import column, day, land, page, payload, rows, workbook
+from tests.spreadsheets import xlsx
 
 SMALL_PAGES = Paging(page_size=2, max_rows=6)
 GOOD_MATRIX = [["Fecha", "Venta", "Valor"], ["2-1-2024", "1.200,50", "1.200,50"]]
@@ -68,8 +70,9 @@ def test_a_body_cut_off_anywhere_is_unreadable(spark, tmp_path):
 
 
 def test_of_a_repeated_field_the_last_counts(spark, tmp_path):
-    landed = [payload("primary", "dolar_mep", '[{"fecha": "2024-01-02", "venta": 1, "venta": 2}]')]
-    assert rows(feeds.fx_quotes(spark, land(tmp_path, payloads=landed)), "dolar_mep") == [(2.0,)]
+    record = '{"fecha": "2024-01-02", "venta": 1, "venta": 2}'
+    landed = [payload("primary", "dolar_mep", f"[{record}{misfit}]", entity=misfit) for misfit in ("", ", 3")]
+    assert rows(feeds.fx_quotes(spark.newSession(), land(tmp_path, payloads=landed)), "dolar_mep") == [(2.0,)] * 2
 
 
 def test_matrix_columns_are_found_by_exact_name(spark, tmp_path):
@@ -200,3 +203,52 @@ def test_runs_can_be_loaded_apart_and_again_together(spark, tmp_path, output):
         landed = [page("5", [("2024-01-02", 1)], run_id=run_id) for run_id in run_ids]
         loaded = feeds.ingest_payloads(spark, land(tmp_path / str(step), payloads=landed), output.root.path)
     assert rows(loaded, "run_id") == [(1,), (2,), (5,), (7,), (9,)]
+
+
+def test_a_sixth_page_is_loaded_by_default_and_else_reported(spark, tmp_path, output):
+    landed = [page("5", [("2024-01-02", 1)] * 3000, page_offset=3000 * n) for n in range(6)]
+    data_dir = land(tmp_path, payloads=landed)
+    assert paged_records(Tables(spark, data_dir).read("payloads")).count() == 18_000
+    assert feeds.ingest_payloads(spark, data_dir, output.root.path).count() == 15_000
+    assert rows(output.latest().load("pages_left_out"), "page_offset", "n_records") == [(15_000, 3000)]
+
+
+def test_an_unknown_feed_is_loaded_once_the_catalog_knows_it(spark, tmp_path, output):
+    store = ObservationStore(replace(output, merge_every=2), paging=SMALL_PAGES)
+    unaware, aware = Catalog(()), Catalog((Series("x", "5"),))
+    steps = [
+        (unaware, {0: 2, 4: 2}, [], [4]),
+        (aware, {}, [0, 0], [4]),
+        (unaware, {0: 2, 2: 2}, [0, 0], []),
+        (aware, {0: 2, 2: 2, 4: 2}, [0, 0, 2, 2, 4, 4], []),
+    ]
+    for step, (catalog, sizes, loaded, left_out) in enumerate(steps):
+        store.load(Tables(spark, land(tmp_path / str(step), payloads=pages("a", sizes))).read("payloads"), catalog)
+        assert column(store.observations(), "value", "page_offset") == loaded
+        assert column(store.pages_left_out(), "page_offset", "run_id") == left_out
+    assert store.versions.live() == [4] and rows(store.quarantine(), "reason") == [("unknown_feed",)] * 3
+
+
+def test_the_source_report_tells_how_each_input_went(spark, tmp_path):
+    responses = [
+        page("5", [("2024-01-02", 1), ("2024-01-02", 2), ("2024-01-31", None), ("2024-03-01", 3), ("soon", 4)]),
+        page("4", [("2024-01-02", 1)] * 3000),
+        page("4", [("2024-05-05", 1)], page_offset=6000),
+        payload("paged", "999", "<html>"),
+        payload("primary", "dolar_mep", "<html>"),
+        payload("fallback", "dolar_mep", GOOD_MATRIX),
+        payload("envelope", "tasa_fed", None, status=500),
+    ]
+    levels = xlsx([["Year", "Jan", "Feb"], [2023.0, 1.0, 2.0]], 12)
+    files = [workbook(levels, "project", 1), workbook(levels, "downloads", 2), workbook(b"made-up damage", "bands", 3)]
+    report = feeds.source_report(spark, land(tmp_path, payloads=responses * 2, workbooks=files))
+    assert rows(report.drop("entity")) == [
+        ("feed", 1, "4", "cut_short", 1, day("2024-01-02"), day("2024-01-02"), 0, 1),
+        ("feed", 1, "5", "loaded", 3, day("2024-01-02"), day("2024-03-01"), 0, 0),
+        ("feed", 1, "999", "ignored", 0, None, None, 1, 0),
+        ("feed", 1, "dolar_mep", "failover", 1, day("2024-01-02"), day("2024-01-02"), 1, 0),
+        ("feed", 1, "tasa_fed", "failed", 0, None, None, 0, 0),
+        ("file", 1, "project", "ignored", 0, None, None, 0, 0),
+        ("file", 2, "downloads", "loaded", 2, day("2023-01"), day("2023-02"), 0, 0),
+        ("file", 3, "bands", "failed", 0, None, None, 0, 0),
+    ]

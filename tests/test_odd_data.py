@@ -121,6 +121,7 @@ def odd_tables(rng: random.Random) -> dict[str, list[dict]]:
         "fetch_attempts": attempts * 2,
         "raw_records": records * 2,
         "workbooks": [workbook(None, rng.choice(folders), n, *map(rng.choice, (ENTITIES, names))) for n in range(30)],
+        "snapshot_archive": odd_documents(rng),
     }
 
 

@@ -6,13 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from macroloom.catalog import MAX_CONFIG_ROWS, STANDARD_CATALOG, Catalog, Series
 from macroloom.operators import panels
 from macroloom.operators.history import merge_history
-from macroloom.operators.resample import Ranking, resample_month_last
+from macroloom.operators.resample import resample_month_last
 from macroloom.operators.series import retain_newest
 from macroloom.plans import history, observations, publishing
 from macroloom.sources.tables import Tables
@@ -39,17 +38,16 @@ def test_a_late_mid_month_correction_does_not_replace_the_close(spark, tmp_path)
     ]
 
 
-@pytest.mark.parametrize(("n_runs", "is_packed"), [(2**56 - 1, True), (2**56, False)])
-def test_packing_the_order_is_exact_up_to_its_limit(spark, tmp_path, n_runs, is_packed):
-    last_run = 2**63 - 1
-    runs = [last_run - n_runs + 1, last_run - 1, last_run]
-    keys = itertools.product(["2024-01-01", "2024-01-30", "2024-01-31"], runs, range(-2, 2))
-    delivered = [observation("m2", date, float(n), run_id=run, seq=seq) for n, (date, run, seq) in enumerate(keys)]
-    table = Tables(spark, land(tmp_path, observations=delivered)).observations()
-
-    by_date = Ranking.measure(table).by_date
-    assert (len(by_date) == 1) == is_packed
-    assert [row.value for row in table.orderBy(*by_date, F.desc("value")).collect()] == list(range(len(delivered)))
+def test_the_order_is_exact_over_the_whole_range_of_runs_and_positions(spark, tmp_path):
+    extremes = [-(2**63), 2**63 - 2, 2**63 - 1]
+    keys = list(itertools.product(["2024-01-01", "2024-01-30", "2024-01-31"], extremes, extremes))
+    delivered = [
+        observation("m2", date, float(n), f"{last:02}", run_id, seq)
+        for last in range(len(keys))
+        for n, (date, run_id, seq) in enumerate(keys[: last + 1])
+    ]
+    closes = observations.resample_month_last(spark, land(tmp_path, observations=delivered))
+    assert column(closes, "value", "entity") == list(range(len(keys)))
 
 
 def test_deduplication_keeps_whole_rows_with_their_nulls(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Laws that hold for any input. Each example holds several entities, which must not affect each other."""
 
 import itertools
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,9 @@ from macroloom.operators import windows
 from macroloom.operators.history import upsert_history
 from macroloom.operators.series import fill_series
 from macroloom.sources import snapshots
+from macroloom.sources.responses import explode_records, parse_responses
 from macroloom.sources.tables import SCHEMAS, empty_table
-from tests.inputs import month, observation, rows
+from tests.inputs import month, observation, payload, rows
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
@@ -77,3 +79,23 @@ def test_merging_in_overlapping_batches_equals_merging_at_once(spark, deliveries
         return rows(history)
 
     assert merged(delivered[8:], delivered[:12], delivered[::3]) == merged(delivered)
+
+
+@few_examples
+@given(st.lists((st.floats(allow_nan=False, allow_infinity=False) | st.integers() | st.text()).map(json.dumps)))
+def test_a_misfit_element_changes_no_other_record(spark, texts):
+    texts = [*texts, "840.0", "1.50", "1e3", "true", "null", "[1]"]
+    elements = {
+        "primary": [f'{{"fecha": "2024-01-02", "venta": {text}}}' for text in texts],
+        "fallback": ['["Fecha", "Venta"]', *(f'["2-1-2024", {text}]' for text in texts)],
+    }
+    misfits = [["null"], ["3"], [json.dumps('["2-1-2024", 7]')], ['{"a": 1, "a": 2}', "[[]]"]]
+    landed = [
+        payload(source, "dolar_mep", f"[{','.join(items + misfit)}]", run_id=run_id)
+        for source, items in elements.items()
+        for run_id, misfit in enumerate([[], *misfits])
+    ]
+    records = explode_records(parse_responses(spark.createDataFrame(landed, SCHEMAS["payloads"])))
+    found = rows(records.where("obs_date IS NOT NULL"), "run_id", "source", "record_no", "value")
+    regular = [row[1:] for row in found[: 2 * len(texts)]]
+    assert [row[1:] for row in found] == regular * 5 and ("fallback", len(texts) - 5, 8400.0) in regular

@@ -4,15 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from macroloom.catalog import STANDARD_CATALOG, Catalog, Series
 from macroloom.jobs import publish
+from macroloom.jobs.incremental import refresh, refresh_from_store
+from macroloom.jobs.publish import Publication
 from macroloom.plans import publishing
-from macroloom.sources.snapshots import read_documents
+from macroloom.sources.tables import Tables
 from macroloom.storage import CorruptVersionError, Folder, Versions
+from macroloom.streaming.payloads import response_store
 from tests.inputs import column, day, document, land, observation, page, payload, rows, stored_months, workbook
 
 
-def documents_of(version: Folder) -> list[tuple]:
-    return rows(read_documents(version / publish.DOCUMENTS))
+def documents_of(output: Versions, as_of: int | None = None) -> list[tuple]:
+    return rows(Publication(output).table(publish.DOCUMENTS, as_of))
 
 
 def stop_before_publishing(*_):
@@ -33,7 +37,7 @@ def test_refreshing_in_steps_with_a_stop_equals_one_refresh(spark, tmp_path, out
         return publishing.incremental_refresh(spark, data_dir, out_dir)
 
     run("first", first)
-    before = documents_of(output.latest())
+    before = documents_of(output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(publish, "write_documents", stop_before_publishing)
         run("stopped", late)
@@ -43,13 +47,13 @@ def test_refreshing_in_steps_with_a_stop_equals_one_refresh(spark, tmp_path, out
     assert column(state.where("entity = 'a' AND series = 'm2'"), "value") == [1.0, 20.0]
     assert rows(output.latest().load("changed_entities")) == [("a",)]
     assert output.latest().load("undated_observations").count() == 1
-    assert documents_of(output.open(1)) == before
+    assert documents_of(output, as_of=1) == before
 
     at_once = Versions(Folder(spark, str(tmp_path / "at_once")))
     assert rows(run("all", first + late + first, at_once.root.path)) == rows(state)
-    assert documents_of(at_once.latest()) == documents_of(output.latest()) != before
+    assert documents_of(at_once) == documents_of(output) != before
     for panel in ("monthly_panel", "daily_panel"):
-        assert rows(at_once.latest().load(panel)) == rows(output.latest().load(panel))
+        assert rows(Publication(at_once).table(panel)) == rows(Publication(output).table(panel))
 
 
 def test_a_refresh_starts_empty_but_refuses_a_damaged_state(spark, tmp_path, output):
@@ -90,7 +94,7 @@ def test_an_outage_leaves_the_published_values_as_they_were(spark, tmp_path, out
 
     refused = payload("paged", "109", None, status=503)
     down = land(tmp_path / "down", snapshot_docs=[document(1, old)], payloads=[refused])
-    assert rows(publishing.full_refresh(spark, down, output.root.path)) == rows(published)
+    assert rows(publishing.full_refresh(spark, down, output.root.path, carry=True)) == rows(published)
     assert rows(output.latest().load("failed_requests"), "feed", "status") == [("109", 503)]
 
 
@@ -99,6 +103,72 @@ def test_a_full_refresh_keeps_closes_safe_from_later_mid_month_rows(spark, tmp_p
         return publishing.incremental_refresh(spark, land(tmp_path / name, observations=delivered), output.root.path)
 
     merge("before", observation("cc", "2023-02-28", 28.0))
-    publishing.full_refresh(spark, land(tmp_path, payloads=[page("109", [("2023-02-28", 28)])]), output.root.path)
+    data_dir = land(tmp_path, payloads=[page("109", [("2023-02-28", 28)])])
+    publishing.full_refresh(spark, data_dir, output.root.path, carry=True)
     state = merge("after", *(observation(series, "2023-02-10", 10.0, run_id=2) for series in ("cc", "m2")))
     assert rows(state, "series", "value") == [("cc", 28.0), ("m2", 28.0)]
+
+
+def test_one_observation_costs_a_small_part_of_the_state(spark, sample_dir, tmp_path, output):
+    before = publishing.incremental_refresh(spark, sample_dir, output.root.path)
+    entity = before.groupBy("entity").count().orderBy("count", "entity").first().entity
+    data_dir = land(tmp_path, observations=[observation("m2", "2040-01-31", 1.0, entity)])
+    after = publishing.incremental_refresh(spark, data_dir, output.root.path)
+    assert rows(after.exceptAll(before)) == [(entity, "month", "m2", day("2040-01"), 1.0)]
+    assert after.count() == before.count() + 1
+    assert output.notes(2)["bytes"] < output.notes(1)["bytes"] / 10
+
+
+def test_merged_versions_hold_the_same_state(spark, tmp_path):
+    def refreshed(name, batches):
+        output = Publication(Versions(Folder(spark, str(tmp_path / name)), merge_every=2), keep={"month": 1, "day": 1})
+        for step, batch in enumerate(batches):
+            tables = Tables(spark, land(tmp_path / f"{name}{step}", observations=batch))
+            refresh(output, tables.observations(), Catalog((Series("x", daily=True),)))
+        return output
+
+    delivered = [observation("x", f"2024-0{n}-05", float(n), entity) for n, entity in enumerate("abacbda", 1)]
+    in_steps, at_once = refreshed("steps", [[row] for row in delivered]), refreshed("once", [delivered])
+    assert in_steps.versions.live() == [4, 6, 7]
+    assert rows(in_steps.table("monthly_panel"), "entity", "x") == [("a", 7.0), ("b", 5.0), ("c", 4.0), ("d", 6.0)]
+    for name in (publish.HISTORY, publish.DOCUMENTS, *publish.PANELS):
+        assert rows(in_steps.table(name)) == rows(at_once.table(name))
+
+
+@pytest.mark.parametrize("carry", [False, True])
+def test_a_corrected_document_takes_effect_in_a_used_folder(spark, tmp_path, output, carry):
+    def published(name, rates, **tables):
+        docs = [document(n, {"mensual": {"fecha": ["2023-01"], "badlar_tea": [rate]}}) for n, rate in enumerate(rates)]
+        data_dir = land(tmp_path / name, snapshot_docs=docs, **tables)
+        figures = publishing.full_refresh(spark, data_dir, output.root.path, carry=carry)
+        return rows(figures.where("measure = 'badlar_tea' AND section = 'mensual'"), "value")
+
+    assert published("first", [1.0], payloads=[page("35", [("2023-01-31", 5)])]) == [(5.0,)]
+    assert published("corrected", [1.0, 2.0]) == [(2.0,)]
+
+
+def test_a_late_primary_withdraws_the_fallback_also_after_a_stop(spark, tmp_path, output):
+    history = stored_months("dolar_blue", [1.0, 2.0], start="2024-01") + stored_months("m2", [9.0], "idle")
+    initial = Tables(spark, land(tmp_path, series_history=history)).history()
+    store, published = response_store(output), Publication(output)
+
+    def load(name, *responses):
+        store.load(Tables(spark, land(tmp_path / name, payloads=responses)).read("payloads"), STANDARD_CATALOG)
+
+    def refreshed():
+        refresh_from_store(published, store, STANDARD_CATALOG, initial)
+        return rows(published.history(), "series", "period", "value", "run_id")
+
+    fallback = payload("fallback", "dolar_blue", [["Fecha", "Venta"], ["9-2-2024", "20"], ["9-3-2024", "30"]])
+    load("first", fallback, page("85", [("2024-01-09", 4)]))
+    assert [row[2] for row in refreshed()] == [4.0, 1.0, 20.0, 30.0, 9.0]
+
+    load("stopped", payload("primary", "dolar_blue", [{"fecha": "2024-01-09", "venta": 10}]))
+    load("repeated", fallback)
+    assert refreshed() == [
+        ("cc", day("2024-01"), 4.0, 1),
+        ("dolar_blue", day("2024-01"), 10.0, 1),
+        ("dolar_blue", day("2024-02"), 2.0, None),
+        ("m2", day("2023-01"), 9.0, None),
+    ]
+    assert rows(output.latest().load("changed_entities")) == [("a",)]

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 
 from macroloom.catalog import STANDARD_CATALOG, STANDARD_HEADER_RULES
-from macroloom.plans import economics, publishing, quality, sheets, streams
+from macroloom.plans import economics, feeds, publishing, quality, sheets, streams
 from macroloom.plans.common_sql import DATED, STORED_MONTHS
+from macroloom.plans.feeds_sql import COUNTED
 from macroloom.plans.publishing_sql import published_cells_of
 from macroloom.sources.tables import Tables
 from tests import brute_force
 from tests.compare import assert_matches_records, assert_matches_sql, assert_same_rows, connect
-from tests.inputs import table_rows
+from tests.inputs import rows, table_rows
 from tests.queries import STATEMENTS, run_ahead
 
 
@@ -67,8 +68,8 @@ def test_stream_cpi_workbooks(spark, sample_dir, files):
 def _workbook_cells(files: list[dict], rules: list[dict]) -> pa.Table:
     cells = {}
 
-    def deliver(rows, order, grains, names):
-        for row in sorted(rows, key=lambda row: [row.get(name, 0) for name in ("modified_at", "file_id", order)]):
+    def deliver(delivered, order, grains, names):
+        for row in sorted(delivered, key=lambda row: [row.get(name, 0) for name in ("modified_at", "file_id", order)]):
             date = row.get("obs_date") or row["period"]
             for grain in grains:
                 for name in names:
@@ -112,6 +113,37 @@ def test_full_refresh(spark, sample_dir, files, rules):
     assert_same_rows(publishing.full_refresh(spark, sample_dir), expected)
 
 
+def test_source_report(spark, sample_dir, files, rules):
+    report = feeds.source_report(spark, sample_dir)
+    statement = f"""{COUNTED}, inputs AS (
+        SELECT entity, run_id, feed, bool_or(source = 'paged' AND series IS NULL) AS unknown,
+            count(*) FILTER (outcome = 'unreadable') AS n_unreadable,
+            count(*) FILTER (outcome = 'ok' AND NOT reached) AS pages_left_out
+        FROM pages LEFT JOIN series_catalog USING (feed) GROUP BY ALL
+    )
+    SELECT entity, 'feed' AS kind, run_id AS input_id, feed AS name, CASE
+            WHEN unknown THEN 'ignored'
+            WHEN count(obs_date) = 0 THEN 'failed'
+            WHEN bool_or(source = 'fallback') THEN 'failover'
+            WHEN stop_reason IN ('missing', 'failed', 'cap') THEN 'cut_short'
+            ELSE 'loaded'
+        END AS outcome,
+        count(DISTINCT obs_date) AS n_dates, min(obs_date) AS first_date, max(obs_date) AS last_date,
+        n_unreadable, pages_left_out
+    FROM inputs LEFT JOIN counted USING (entity, run_id, feed)
+    LEFT JOIN ({STATEMENTS["paging_audit"]}) USING (entity, run_id, feed)
+    GROUP BY entity, run_id, feed, unknown, stop_reason, n_unreadable, pages_left_out
+    """
+    assert_matches_sql(report.where("kind = 'feed'"), statement, sample_dir)
+
+    levels = brute_force.price_levels(brute_force.latest_cpi_files(files), [])
+    dates = {file["file_id"]: set() for file in files}
+    for row in brute_force.real_fx_indices(files, rules) + brute_force.fx_bands(files, rules) + levels:
+        dates[row["file_id"]].add(row.get("obs_date") or row["period"])
+    expected = [(n, len(days), min(days, default=None), max(days, default=None)) for n, days in sorted(dates.items())]
+    assert rows(report.where("kind = 'file'"), "input_id", "n_dates", "first_date", "last_date") == expected
+
+
 def test_premium_quantiles_are_within_one_percent_of_rank(spark, sample_dir):
     statement = f"""
         SELECT series, date_trunc('month', obs_date)::DATE, list(premium_pct ORDER BY premium_pct)

@@ -2,8 +2,11 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from macroloom.analytics import documents, revisions
@@ -12,10 +15,12 @@ from macroloom.operators import panels
 from macroloom.operators.skew import Timeline, join_by_entity, salts_of
 from macroloom.sources.tables import Tables
 from tests.compare import assert_matches_sql
-from tests.inputs import column
+from tests.inputs import column, land
 from tests.queries import QUERIES, STATEMENTS
 
 READ_ONLY = [name for name, query in QUERIES.items() if "out_dir" not in inspect.signature(query).parameters]
+WRITING = [name for name in QUERIES if name not in READ_ONLY]
+FORBIDDEN = "SinglePartition|CartesianProduct|Broadcast|Python|InPandas"
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +44,41 @@ def largest_share(frame) -> float:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_single_task_cross_join_forced_broadcast_or_python(large, sample_dir, name):
     plan = plan_of(QUERIES[name](large, sample_dir))
-    assert not re.findall("SinglePartition|CartesianProduct|Broadcast|Python|InPandas|InArrow", plan)
+    assert not re.findall(f"{FORBIDDEN}|InArrow", plan)
+
+
+@pytest.fixture(scope="module")
+def written_plans(large, sample_dir, tmp_path_factory) -> dict[str, dict[str, str]]:
+    """For each job that writes: the plan of its result, and of every table that it wrote, by path."""
+    root, plans = tmp_path_factory.mktemp("jobs"), {name: {} for name in WRITING}
+
+    def recording(write):
+        def record(writer, path, **options):
+            plans[Path(path).relative_to(root).parts[0]][path] = plan_of(writer._df)
+            write(writer, path, **options)
+
+        return record
+
+    def run(name):
+        plans[name]["result"] = plan_of(QUERIES[name](large, Path(sample_dir).with_name("sf0.001"), str(root / name)))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for method in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        list(pool.map(run, WRITING))
+    return plans
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_the_jobs_that_write_keep_the_same_rules_and_use_python_only_to_unzip(written_plans, name):
+    assert len(written_plans[name]) > 1
+    for path, plan in written_plans[name].items():
+        assert not re.findall(f"{FORBIDDEN}|InArrow (?!decode_batches)", plan), path
+
+
+def test_the_whole_job_scans_the_responses_once(written_plans):
+    scans = re.findall(r"FileScan parquet \[[^\]]*status#\d+,body#", "".join(written_plans["full_refresh"].values()))
+    assert len(scans) == 1
 
 
 @pytest.mark.parametrize(
@@ -68,9 +107,10 @@ def test_more_series_cost_the_monthly_panel_no_more_shuffles_or_passes(large, sa
         assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Window ")) == (1, 1, 2)
 
 
-@pytest.mark.parametrize("name", ["resample_month_last", "resample_day_last", "monthly_panel"])
-def test_observations_are_reduced_without_sorting_them(large, sample_dir, name):
-    assert "SortAggregate" not in plan_of(QUERIES[name](large, sample_dir))
+@pytest.mark.parametrize("name", ["resample_month_last", "resample_day_last", "monthly_panel", "revision_log"])
+def test_plans_are_built_without_a_look_at_the_observations(large, tmp_path, name):
+    (tmp_path / "observations.parquet").write_text("made-up damage, which any scan would trip over")
+    assert "partial_max" in plan_of(QUERIES[name](large, land(tmp_path, series_history=[])))
 
 
 def test_choosing_a_file_does_not_read_contents(large, sample_dir):
@@ -79,12 +119,20 @@ def test_choosing_a_file_does_not_read_contents(large, sample_dir):
 
 def test_a_timeline_shares_one_key_among_tasks(large):
     runs = large.range(4000).select(F.lit("busy").alias("entity"), (F.col("id") ** 3).cast("long").alias("run_id"))
-    timeline = Timeline.measure(runs, ["run_id"], steps_per_block=100)
+    timeline = Timeline.of(runs, ["run_id"], steps_per_block=100)
     numbered = timeline.with_earlier(runs, ["entity"], n_earlier=(F.sum, F.lit(1)))
     assert column(numbered, "n_earlier", "run_id") == [None, *range(1, 4000)]
     assert largest_share(numbered.where("n_earlier > 0")) < 0.5
 
 
+def test_every_busy_entity_is_cut_however_many_there_are(large):
+    runs = large.range(1500 * 200).selectExpr("string(id % 1500) AS entity", "id AS run_id")
+    timeline = Timeline.of(runs, ["run_id"], steps_per_block=10)
+    assert timeline.cuts.where("size(cuts) >= 3").count() == 1500
+    numbered = timeline.with_earlier(runs, ["entity"], n_earlier=(F.sum, F.lit(1)))
+    assert numbered.where("coalesce(n_earlier, 0) = run_id div 1500").count() == 1500 * 200
+
+
 def test_a_salted_join_shares_one_entity_among_tasks(large):
     series = large.range(4000).select(F.lit("busy").alias("entity"), F.col("id").alias("series"))
     joined = join_by_entity(series, series.groupBy("entity").agg(F.count("*").alias("n"), salts_of("series")), "series")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from macroloom.storage import CorruptVersionError, UpsertTable, scratch_folder, staging
+from macroloom.storage import CorruptVersionError, UpsertTable, Versions, scratch_folder, staging
 from tests.inputs import rows
 
 
@@ -31,6 +31,14 @@ def test_a_damaged_commit_file_is_an_error(output, damage):
         output.latest()
 
 
+def test_a_reader_needs_few_of_many_versions(output):
+    for _ in range(150):
+        with output.new(output.due_for_merging()):
+            pass
+    assert Versions(output.root).live() == [64, 128, 136, 144, 145, 146, 147, 148, 149, 150]
+    assert output.live(as_of=10) == [8, 9, 10]
+
+
 def test_reports_count_their_problems(spark, output):
     assert output.root.report("none", spark.range(0)) == 0
     assert output.root.report("filtered", spark.range(5).distinct().where("id < 0"), count="id") == 0
@@ -52,7 +60,7 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_upserts_survive_replays_and_compaction(spark, output):
-    table, expected = UpsertTable(output, ["key"], compact_every=2), {}
+    table, expected = UpsertTable(Versions(output.root, merge_every=2), ["key"]), {}
     for batch_id, changes in enumerate([{1: 9, 2: 9}, {1: 5}, {3: 1}, {2: None}, {1: 2}]):
         batch = spark.createDataFrame(list(changes.items()), "key int, value int")
         table.upsert(batch, batch_id)
@@ -60,6 +68,7 @@ def test_upserts_survive_replays_and_compaction(spark, output):
         expected |= changes
         assert rows(table.read()) == sorted(expected.items())
     assert output.numbers() == [1, 2, 3, 4, 5]
-    assert all("v000005" in path for path in table.read().inputFiles())
+    assert all("v000004" in path or "v000005" in path for path in table.read().inputFiles())
+    assert [folder.path for folder in output.replaced_folders()] == [output.open(n).path for n in (1, 2, 3)]
     with pytest.raises(ValueError, match="ahead of the stream"):
         table.upsert(batch, 0)

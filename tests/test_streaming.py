@@ -15,7 +15,7 @@ from macroloom.plans import streams
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder
 from macroloom.streaming import observations, payloads, workbooks
-from macroloom.streaming.runtime import SHUFFLE_PARTITIONS, read_landed
+from macroloom.streaming.runtime import SHUFFLE_PARTITIONS, StreamOptions, read_landed
 from tests.inputs import NOON, day, land, observation, page, payload, rows, stored_months, workbook
 from tests.spreadsheets import xlsx
 
@@ -144,20 +144,26 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path, output):
     for run_id in range(6):
         data_dir = land(tmp_path, payloads=[payload("paged", "5", None, run_id=run_id)])
     assert rows(streams.stream_feed_health(spark, data_dir, output.root.path), "n_responses") == [(6,)]
-    assert len(output.numbers()) == 3 and "replayed" not in output.root.names()
+    assert len(output.numbers()) == 3 and "landed" not in output.root.names()
 
 
-def test_state_gets_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path, output):
-    untuned = spark.newSession()
-    untuned.conf.unset(SHUFFLE_PARTITIONS)
-    streams.stream_month_close(untuned, land(tmp_path, observations=[]), output.root.path)
-    partitions = [name for name in (output.root / "_checkpoint/state/0").names() if name.isdigit()]
-    assert len(partitions) == spark.sparkContext.defaultParallelism
-    assert untuned.conf.get(SHUFFLE_PARTITIONS, None) is None
+def test_a_table_of_one_file_is_split_only_once(spark, sample_dir, output):
+    def backfill():
+        counts = rows(streams.stream_feed_health(spark, sample_dir, output.root.path))
+        return counts, output.numbers(), (output.root / "landed").size()
+
+    assert backfill() == backfill() and len(output.numbers()) >= 3
+
+
+def test_state_gets_the_partitions_asked_for(spark, deliver, output):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    deliver(observations.start_month_close, "observations", [], StreamOptions(state_partitions=3))
+    assert [name for name in (output.root / "_checkpoint/state/0").names() if name.isdigit()] == ["0", "1", "2"]
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
 
 
 def test_a_stateful_stream_can_compact_its_table(deliver, output, monkeypatch):
-    table = replace(observations.month_close_table(output), compact_every=1)
+    table = observations.month_close_table(replace(output, merge_every=3))
     monkeypatch.setattr(observations, "month_close_table", lambda _: table)
     for date in ("2024-01-31", "2024-02-29", "2024-01-10"):
         deliver(observations.start_month_close, "observations", [observation("m2", date, 1.0)])
