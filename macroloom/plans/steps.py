@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom import functions
-from macroloom.catalog import CPI_RULES, US_PRICE_LEVEL
+from macroloom.analytics.inflation import real_dollar_values
+from macroloom.catalog import CPI_RULES
 from macroloom.operators import clean, prices, sheets, windows
-from macroloom.operators.history import STATE_SCHEMA, series_from_history
+from macroloom.operators.history import STATE_SCHEMA
 from macroloom.operators.panels import RETENTION, filled_months
-from macroloom.operators.resample import SERIES_KEY, day_values, with_month
+from macroloom.operators.resample import SERIES_KEY, with_month
 from macroloom.sources.tables import Tables
 
 
@@ -75,17 +76,9 @@ def match_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deflate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily dollar amounts at the latest stored price level; null in a month whose level is not stored."""
+    """Daily dollar amounts at the latest price level, which is carried over the months that lack one."""
     tables = Tables(spark, data_dir)
-    levels = series_from_history(tables.history(), US_PRICE_LEVEL)
-    index = levels.select("entity", "period", windows.rebase_to_last("value").alias("price_index"))
-    days = with_month(day_values(tables.observations(), tables.catalog().deflated_by("us")))
-    return days.join(index, ["entity", "period"], "left").select(
-        *SERIES_KEY,
-        "obs_date",
-        F.col("value").alias("nominal"),
-        functions.deflate("value", "price_index").alias("real_value"),
-    )
+    return real_dollar_values(tables.observations(), tables.history(), tables.catalog())
 
 
 def keep_nominal(spark: SparkSession, data_dir: str) -> DataFrame:

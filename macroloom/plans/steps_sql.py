@@ -6,13 +6,12 @@ from macroloom.plans.common_sql import (
     DATED,
     DAY_VALUES,
     OBSERVED,
+    PATCHED_MONTHS,
     STORED,
-    STORED_MONTHS,
     comma_number,
     day_first_date,
     filled_columns,
     iso_date,
-    month_of,
     plain_number,
     trimmed,
 )
@@ -63,11 +62,12 @@ LEFT JOIN header_rules r ON r.layout = h.layout AND if(match_mode = 'equals', la
 DEFLATE_SQL = f"""
 WITH levels AS (
     SELECT *, value / nullif(first(value) OVER (PARTITION BY entity ORDER BY period DESC), 0) AS price_index
-    FROM {STORED_MONTHS} WHERE series = 'us_cpi' AND value IS NOT NULL
+    FROM {PATCHED_MONTHS} WHERE series = 'us_cpi' AND value IS NOT NULL
 )
-SELECT d.entity, d.series, obs_date, d.value AS nominal, d.value / nullif(price_index, 0) AS real_value
+SELECT d.entity, d.series, obs_date, d.value AS nominal,
+    if(d.entity IN (SELECT entity FROM levels), d.value / nullif(price_index, 0), d.value) AS real_value
 FROM {DAY_VALUES} d JOIN series_catalog USING (series)
-LEFT JOIN levels l ON l.entity = d.entity AND l.period = {month_of("obs_date")}
+ASOF LEFT JOIN levels l ON l.entity = d.entity AND obs_date >= l.period
 WHERE deflator = 'us'
 """
 
