@@ -1,4 +1,4 @@
-"""Exchange rate analyses at day grain.
+"""Exchange rate analyses.
 
 "The rate then in force" is found by aligning the days of a few series and filling forward, which
 needs no range join. Deliveries are reduced to one row per day before any window.
@@ -7,12 +7,16 @@ needs no range join. Deliveries are reduced to one row per day before any window
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.catalog import LOWER_BAND, PARALLEL_RATES, RETAIL_RATE, UPPER_BAND, WHOLESALE_RATE
+from macroloom.catalog import LOWER_BAND, PARALLEL_RATES, RETAIL_RATE, UPPER_BAND, WHOLESALE_RATE, Catalog
 from macroloom.functions import premium_pct
 from macroloom.operators.align import align_days
-from macroloom.operators.resample import with_month
+from macroloom.operators.history import MONTH_CELL_KEY, patched_months
+from macroloom.operators.resample import SERIES_KEY, with_month
 from macroloom.operators.windows import ENTITY, forward_fill, in_order, so_far
 
+# The multilateral real exchange rate index, and how the bilateral ones are named.
+MULTILATERAL_INDEX, BILATERAL_PREFIX = "itcrm", "tcr_"
+
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # The sketch misses a quantile's rank by at most one part in this many.
@@ -58,6 +62,29 @@ def band_position(observations: DataFrame) -> DataFrame:
     return spells.select("entity", "first_date", "last_date", "zone", "n_days", "min_rate", "max_rate")
 
 
+def real_fx_misalignment(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each month of every real exchange rate index against its own past, which the calendar bounds.
+
+    It gives the ratio to the mean so far, how many months were lower, and the last that was.
+    """
+    names = [name for name in catalog.names if name == MULTILATERAL_INDEX or name.startswith(BILATERAL_PREFIX)]
+    is_index = F.col("series").isin(names)
+    months = patched_months(observations.where(is_index), history.where(is_index)).where(F.isnotnull("value"))
+    past = so_far(SERIES_KEY)
+    months = months.withColumns(
+        {"past": F.collect_list(F.struct("period", "value")).over(past), "mean": F.avg("value").over(past)}
+    )
+    lower = F.filter("past", lambda month: month.value < F.col("value")).period
+    return months.select(
+        *MONTH_CELL_KEY,
+        "value",
+        F.size("past").cast("long").alias("n_months"),
+        F.try_divide("value", "mean").alias("ratio_to_mean"),
+        F.size(lower).cast("long").alias("n_lower"),
+        F.array_max(lower).alias("last_lower"),
+    )
+
+
 def _stack_quotes(days: DataFrame) -> DataFrame:
     quotes = days.unpivot(days.drop(*PARALLEL_RATES).columns, list(PARALLEL_RATES), "series", "quote")
     return quotes.where(F.isnotnull("quote")).withColumn("premium_pct", premium_pct("quote", RETAIL_RATE))

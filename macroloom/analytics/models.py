@@ -59,16 +59,16 @@ def fx_passthrough(history: DataFrame, min_examples: int = 12) -> DataFrame:
     return fits.where(F.col("n_examples") >= min_examples)
 
 
-def nowcast_examples(history: DataFrame) -> DataFrame:
+def nowcast_examples(history: DataFrame, plausible: tuple[float, float] = PLAUSIBLE_CHANGE) -> DataFrame:
     """Each month's `actual` inflation, the rate `carried` from the month before, and `FEATURES`.
 
-    Features come from earlier months only. One that is unknown or implausible is replaced by the
-    past year's average inflation, and they are all null if that is unknown too.
+    Features come from earlier months only. One that is unknown or outside the `plausible` range is
+    replaced by the past year's average inflation, and they are all null if that is unknown too.
     """
     months = observed_months(history, MONTHLY_INFLATION, WHOLESALE_RATE, RETAIL_RATE)
     months = _with_depreciation(months, WHOLESALE_RATE, RETAIL_RATE)
-    months = months.withColumn("depreciation", _if_plausible("depreciation"))
-    months = months.withColumn("rate", _if_plausible(MONTHLY_INFLATION))
+    months = months.withColumn("depreciation", _within("depreciation", plausible))
+    months = months.withColumn("rate", _within(MONTHLY_INFLATION, plausible))
     year_average = F.avg("rate").over(months_back(12, 1))
     examples = months.select(
         "entity",
@@ -88,23 +88,28 @@ class Nowcast:
     """One ridge regression for all entities, of the change in inflation on `FEATURES`.
 
     The penalty pulls it towards repeating the last rate, which is what it does without training data.
+    `n_left_out` counts the examples that it could not learn from: an implausible rate, or no features.
     """
 
     weights: tuple[float, ...]
+    n_examples: int
+    n_left_out: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 1.0) -> "Nowcast":
+    def fit(cls, examples: DataFrame, plausible: tuple[float, float], penalty: float = 1.0) -> "Nowcast":
         """Learn from rows of `nowcast_examples`, in one pass."""
-        rows = examples.withColumn("change", _if_plausible("actual") - F.col("last_rate")).dropna()
+        rows = examples.withColumn("change", _within("actual", plausible) - F.col("last_rate"))
+        is_used = F.isnotnull("change")
         columns = [F.col(name) for name in (*FEATURES, "change")]
         cells = list(combinations_with_replacement(range(len(columns)), 2))
         # Decimal sums are exact, so the model does not depend on the order in which tasks finish.
-        sums = rows.agg(*(F.sum((columns[i] * columns[j]).cast("decimal(18, 9)")) for i, j in cells)).first()
+        products = (F.when(is_used, columns[i] * columns[j]).cast("decimal(28, 9)") for i, j in cells)
+        n_used, n_left_out, *sums = rows.agg(F.count_if(is_used), F.count_if(~is_used), *map(F.sum, products)).first()
         moments = np.zeros((len(columns), len(columns)))
         for (i, j), total in zip(cells, sums):
             moments[i, j] = moments[j, i] = total or 0
         weights = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(len(FEATURES)), moments[:-1, -1])
-        return cls(tuple(weights.tolist()))
+        return cls(tuple(weights.tolist()), n_used, n_left_out)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace the features of `nowcast_examples` with the `predicted` rate."""
@@ -112,10 +117,15 @@ class Nowcast:
         return examples.withColumn("predicted", F.coalesce(F.col("last_rate") + change, "carried")).drop(*FEATURES)
 
 
-def inflation_nowcast(history: DataFrame, held_out_from: datetime.date) -> DataFrame:
-    """Predictions for the months from `held_out_from` on, by a model of the months before."""
-    model = Nowcast.fit(nowcast_examples(history.where(F.col("period") < held_out_from)))
-    return model.predict(nowcast_examples(history).where(F.col("period") >= held_out_from))
+def inflation_nowcast(
+    history: DataFrame, held_out_from: datetime.date, plausible: tuple[float, float] = PLAUSIBLE_CHANGE
+) -> tuple[DataFrame, Nowcast]:
+    """Predictions for the months from `held_out_from` on, and the model of the months before that made them.
+
+    It learns only from monthly changes, in percent, within `plausible`, but predicts every month.
+    """
+    model = Nowcast.fit(nowcast_examples(history.where(F.col("period") < held_out_from), plausible), plausible)
+    return model.predict(nowcast_examples(history, plausible).where(F.col("period") >= held_out_from)), model
 
 
 def nowcast_score(predictions: DataFrame) -> DataFrame:
@@ -132,5 +142,5 @@ def _with_depreciation(months: DataFrame, *rates: str) -> DataFrame:
     return positive.withColumn("depreciation", F.coalesce(*(premium_pct(name, months_ago(name, 1)) for name in rates)))
 
 
-def _if_plausible(name: str) -> Column:
-    return F.when(F.col(name).between(*PLAUSIBLE_CHANGE), F.col(name))
+def _within(name: str, bounds: tuple[float, float]) -> Column:
+    return F.when(F.col(name).between(*bounds), F.col(name))

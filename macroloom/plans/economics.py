@@ -4,7 +4,8 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.analytics import inflation, markets, models
+from macroloom.analytics import inflation, markets, models, money
+from macroloom.operators.history import upsert_history
 from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
 
@@ -26,6 +27,19 @@ def band_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.band_position(Tables(spark, data_dir).observations())
 
 
+def real_fx_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real exchange rate index against its own past: distance from its mean, rank, and when it was last lower."""
+    tables = Tables(spark, data_dir)
+    return markets.real_fx_misalignment(tables.observations(), tables.history(), tables.catalog())
+
+
+def money_and_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of loans and deposits, deposit dollarisation, the money multiplier and reserve cover."""
+    tables = Tables(spark, data_dir)
+    catalog = tables.catalog()
+    return money.money_and_credit(upsert_history(tables.history(), tables.observations(), catalog), catalog)
+
+
 def real_daily_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily local currency values in the prices of their entity's latest month."""
     tables = Tables(spark, data_dir)
@@ -59,11 +73,16 @@ def fx_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inflation_nowcast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_from: datetime.date = HELD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    held_out_from: datetime.date = HELD_OUT_FROM,
+    plausible: tuple[float, float] = models.PLAUSIBLE_CHANGE,
 ) -> DataFrame:
-    """Predict the held-out months' inflation, and write how that scores against repeating the last rate."""
+    """Predict the held-out months' inflation, and write the model and its score against repeating the last rate."""
     with job_output(spark, out_dir, "inflation_nowcast").new() as version:
-        history = Tables(spark, data_dir).history()
-        predictions = version.save("predictions", models.inflation_nowcast(history, held_out_from))
+        predictions, model = models.inflation_nowcast(Tables(spark, data_dir).history(), held_out_from, plausible)
+        predictions = version.save("predictions", predictions)
+        version.create_json("model.json", vars(model))
         version.create_json("score.json", models.nowcast_score(predictions).first().asDict())
     return predictions

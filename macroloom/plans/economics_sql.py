@@ -12,6 +12,7 @@ from macroloom.plans.common_sql import (
     premium,
     price_levels,
 )
+from macroloom.plans.publishing_sql import MONTHLY_PANEL_SQL
 
 
 def _stored(series: str) -> str:
@@ -100,3 +101,29 @@ SELECT entity, series, period, value AS nominal_rate,
 FROM {FILLED} JOIN {filled_columns("ipc_interanual", "rem_interanual")} USING (entity, period)
 WHERE series IN ('tasa_politica_tea', 'badlar_tea', 'tamar_tea', 'baibar_tea', 'tm20_tea') AND value IS NOT NULL
 """
+
+REAL_FX_MISALIGNMENT_SQL = f"""
+WITH months AS MATERIALIZED (
+    SELECT entity, series, period, value FROM {PATCHED_MONTHS}
+    WHERE {IN_CATALOG} AND (series = 'itcrm' OR starts_with(series, 'tcr_')) AND value IS NOT NULL
+)
+SELECT entity, series, now.period, now.value, count(*) AS n_months,
+    now.value / nullif(avg(past.value), 0) AS ratio_to_mean,
+    count(*) FILTER (past.value < now.value) AS n_lower, max(past.period) FILTER (past.value < now.value) AS last_lower
+FROM months now JOIN months past USING (entity, series)
+WHERE past.period <= now.period GROUP BY entity, series, now.period, now.value
+"""
+
+MONEY_AND_CREDIT_SQL = f"""
+SELECT entity, period,
+    adelantos_corriente + documentos_corriente + hipotecarios_corriente + prendarios_corriente
+        + personales_corriente + tarjetas_corriente AS loans,
+    cc_corriente + ca_corriente + plazo_fijo_corriente AS deposits,
+    loans / nullif(ipc_index, 0) AS real_loans,
+    deposits / nullif(ipc_index, 0) AS real_deposits,
+    loans / nullif(deposits, 0) AS loan_to_deposit,
+    dollars / nullif(dollars + deposits, 0) AS dollar_share,
+    m2_corriente / nullif(base_monetaria_corriente, 0) AS money_multiplier,
+    reservas_corriente * tc_mayorista_corriente / nullif(base_monetaria_corriente, 0) AS reserve_cover
+FROM (SELECT *, depositos_usd_corriente * tc_mayorista_corriente AS dollars FROM ({MONTHLY_PANEL_SQL}))
+"""

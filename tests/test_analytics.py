@@ -106,7 +106,7 @@ def test_the_nowcast_is_repeatable_and_blind_to_the_month_it_predicts(spark, tmp
 
     def predictions(name, history, n_partitions):
         table = Tables(spark, land(tmp_path / name, series_history=history)).history().repartition(n_partitions)
-        return models.inflation_nowcast(table, month(18)).where(f"period <= '{month(21)}'")
+        return models.inflation_nowcast(table, month(18))[0].where(f"period <= '{month(21)}'")
 
     original = predictions("original", cells, 1)
     columns = ["entity", "period", "predicted"]
@@ -117,3 +117,11 @@ def test_the_nowcast_is_repeatable_and_blind_to_the_month_it_predicts(spark, tmp
 def test_without_training_data_the_nowcast_repeats_the_last_rate(spark, tmp_path):
     cells = stored_months("ipc_mensual", [500.0, 2.0, 3.0], start="2024-08")
     assert column(economics.inflation_nowcast(spark, land(tmp_path, series_history=cells)), "predicted") == [500.0, 2.0]
+
+
+def test_the_nowcast_counts_the_months_that_it_does_not_learn_from(spark, tmp_path):
+    cells = stored_months("ipc_mensual", [1.0, 2.0, 300.0, 3.0])
+    history = Tables(spark, land(tmp_path, series_history=cells)).history()
+    for highest, counts in ((100.0, (2, 1)), (1000.0, (3, 0))):
+        _, model = models.inflation_nowcast(history, month(9), plausible=(-50.0, highest))
+        assert (model.n_examples, model.n_left_out) == counts
