@@ -6,8 +6,8 @@ its size, so the work is first cut into buckets that can be sorted apart:
 1. Each window goes to the bucket of its smallest q-gram, so equal windows always meet. Neighbouring windows mostly
    share that q-gram and travel together as one *run*. A run that is alone in its bucket is finished, and its bytes
    are never fetched. The others are *suspects*.
-2. A crowded bucket, as that of a licence text, merges its identical runs and is dealt anew by longer q-grams. The
-   last q is the whole window, so in the end no bucket is crowded.
+2. A crowded bucket, as that of a licence text, merges its identical runs. If it is still crowded, it is dealt anew
+   by longer q-grams. The last q is the whole window, so in the end no bucket is crowded.
 3. Tasks sort the suffixes of their buckets (`suffix_array`) and *clear* the windows that equal no neighbour.
 
 Suspects that were not cleared are the repeated windows. Hashes only route them; bytes decide what is equal.
@@ -89,18 +89,18 @@ def _judge_windows(folder: Folder, texts: DataFrame, length: int, max_bucket_run
     """(key, intervals) of the texts with suspects: ranges of windows with `change` 1 if suspect and -1 if cleared."""
     whole_texts = texts.withColumns({"start": F.lit(0), "copies": F.lit(1)})
     runs = store(folder, "runs", map_batches(whole_texts, partial(_runs, length, FIRST_GRAM_BYTES, False), RUNS))
-    shared = join_summary(runs, _bucket_sizes(runs, 1), "bucket")
+    # A run that may repeat itself counts twice.
+    sizes = runs.groupBy("bucket").agg(F.sum(1 + F.col("overlaps").cast("int")).alias("bucket_runs"))
+    shared = join_summary(runs, sizes.where("bucket_runs > 1"), "bucket")
     suspects = store(folder, "suspects", _with_bytes(shared, texts, length))
 
     is_crowded = F.col("bucket_runs") > max_bucket_runs
     sortable, crowded = [suspects.where(~is_crowded)], suspects.where(is_crowded)
     for gram in (length - length // 8, length):
-        if crowded.isEmpty():
-            break
-        runs = store(folder, f"runs-{gram}", map_batches(_merged(crowded), partial(_runs, length, gram, True), RUNS))
-        large = store(folder, f"crowded-{gram}", _bucket_sizes(runs, max_bucket_runs))
-        sortable.append(runs.join(large, "bucket", "left_anti"))
-        crowded = runs.join(large, "bucket", "left_semi")
+        distinct = store(folder, f"distinct-{gram}", _merged(crowded))
+        large = store(folder, f"large-{gram}", distinct.groupBy("bucket").count().where(f"count > {max_bucket_runs}"))
+        sortable.append(distinct.join(large, "bucket", "left_anti"))
+        crowded = map_batches(distinct.join(large, "bucket", "left_semi"), partial(_runs, length, gram, True), RUNS)
     sortable.append(_merged(crowded))
 
     buckets = reduce(DataFrame.union, (part.select("bucket", "key", "start", "copies", "data") for part in sortable))
@@ -109,12 +109,6 @@ def _judge_windows(folder: Folder, texts: DataFrame, length: int, max_bucket_run
     return changes.groupBy("key").agg(F.collect_set(F.struct("start", "n_windows", "change")).alias("intervals"))
 
 
-def _bucket_sizes(runs: DataFrame, above: int) -> DataFrame:
-    """The buckets with more runs than `above`. A run that may repeat itself counts twice."""
-    sizes = runs.groupBy("bucket").agg(F.sum(1 + F.col("overlaps").cast("int")).alias("bucket_runs"))
-    return sizes.where(F.col("bucket_runs") > above)
-
-
 def _with_bytes(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     run = F.struct("start", "n_windows", "bucket", "bucket_runs")
     wanted = runs.groupBy("key").agg(F.collect_set(run).alias("runs"))
