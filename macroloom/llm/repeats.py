@@ -34,26 +34,29 @@ from macroloom.llm.tasks import (
     utf8,
     with_computed,
 )
+from macroloom.llm.words import WORD_PATTERN
 from macroloom.storage import Folder, staging
 
 # Long enough that unrelated texts seldom share a q-gram, short enough that runs are long.
 FIRST_GRAM_BYTES = 32
 MAX_RUN_WINDOWS = 512
 SCAN_WINDOWS = 1 << 15
+RUNS_AT_ONCE = 1 << 15
 
 # `copies` counts the places that a run stands for. `overlaps` marks one whose own windows may equal each other.
-RUNS = (
-    "key struct<id: long, digest: long>, start long, n_windows int, bucket long, copies long, overlaps boolean, "
-    "data binary"
-)
 INTERVALS = "key struct<id: long, digest: long>, start long, n_windows int"
-REMOVALS = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_bytes binary"
+RUNS = f"{INTERVALS}, bucket long, copies long, overlaps boolean, data binary"
+SUSPECTS = f"{INTERVALS}, bucket long, copies long, bucket_runs long, data binary"
+REMOVALS = (
+    "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept_bytes binary, cut_text string"
+)
 
 
 def find_repeats(docs: DataFrame, length: int = 200, max_bucket_runs: int = 2048) -> DataFrame:
     """Append what is left of each text without the bytes of any `length`-byte string that also starts elsewhere.
 
-    The columns are `n_bytes`, `n_removed`, `spans` (the maximal removed byte ranges, end excluded) and `kept_bytes`.
+    The columns are `n_bytes`, `n_removed`, `spans` (the maximal removed byte ranges, end excluded), `kept_bytes`, and
+    `cut_text`, which has the whole characters among those bytes, or is null if nothing was removed.
     All occurrences go, also overlapping ones and those in the same document. Matches never cross documents.
     `max_bucket_runs` bounds the memory of a task and never changes the result.
 
@@ -78,11 +81,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     one without repeats stays exactly as it is, even if its text is null or empty.
     """
     row = unused_name()
-    found = find_repeats(docs.select(F.struct("*").alias(row), "doc_id", "text"), length)
-    touched = F.col("n_removed") > 0
-    mended = with_computed(found, _whole_characters, "rest string", F.when(touched, F.col("kept_bytes")))
-    left = mended.where(~touched | F.col("rest").isNotNull())
-    return left.select(F.col(row).withField("text", F.coalesce("rest", f"{row}.text")).alias(row)).select(f"{row}.*")
+    others = F.struct("*").withField("text", F.lit(""))
+    found = find_repeats(docs.select(others.alias(row), "doc_id", "text"), length)
+    left = found.where(F.isnull("cut_text") | F.col("cut_text").rlike(WORD_PATTERN))
+    return left.select(F.col(row).withField("text", F.coalesce("cut_text", "text")).alias(row)).select(f"{row}.*")
 
 
 def _judge_windows(folder: Folder, texts: DataFrame, length: int, max_bucket_runs: int) -> DataFrame:
@@ -112,9 +114,21 @@ def _judge_windows(folder: Folder, texts: DataFrame, length: int, max_bucket_run
 def _with_bytes(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     run = F.struct("start", "n_windows", "bucket", "bucket_runs")
     wanted = runs.groupBy("key").agg(F.collect_set(run).alias("runs"))
-    fetched = texts.join(wanted, "key").select("key", "data", F.inline(F.sort_array("runs")))
-    data = F.substring("data", (F.col("start") + 1).cast("int"), F.col("n_windows") + length - 1)
-    return fetched.withColumns({"data": data, "copies": F.lit(1).cast("long")})
+    # Spark's substring would copy a whole text for each of its runs.
+    return map_batches(texts.join(wanted, "key"), partial(_slice_runs, length), SUSPECTS)
+
+
+def _slice_runs(length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    data, offsets = flat_bytes(batch["data"])
+    runs, owners = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
+    starts = offsets[owners] + runs.field("start").to_numpy()
+    for part in _in_parts(np.argsort(starts)):
+        own = {field.name: runs.field(field.name).take(part) for field in runs.type}
+        yield own | {
+            "key": batch["key"].take(owners[part]),
+            "copies": np.ones(len(part), np.int64),
+            "data": _slices(data, starts[part], own["n_windows"].to_numpy() + length - 1),
+        }
 
 
 def _merged(runs: DataFrame) -> DataFrame:
@@ -129,46 +143,54 @@ def _merged(runs: DataFrame) -> DataFrame:
 
 
 def _runs(length: int, gram: int, with_bytes: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Cut each row's windows into runs that share their smallest q-gram."""
+    """Cut each row's windows into runs that share their smallest q-gram.
+
+    The cuts depend on the row alone, so a task that is run again gives the same runs however its rows are batched.
+    """
     data, offsets = flat_bytes(batch["data"])
-    scans = [_scan(data, offsets, at, length, gram) for at in range(0, len(data) - length + 1, SCAN_WINDOWS)]
-    if not scans:
+    n_positions = len(data) - length + 1
+    if n_positions < 1:
         return
-    found = [np.concatenate(parts) for parts in zip(*scans)]
-    for at in range(0, len(found[0]), SCAN_WINDOWS):
-        rows, starts, n_windows, buckets, overlaps = (values[at : at + SCAN_WINDOWS] for values in found)
-        ends = starts + n_windows + length - 1
+    scans = (_scan(data, offsets, at, length, gram) for at in range(0, n_positions, SCAN_WINDOWS))
+    firsts, buckets, leaving = map(np.concatenate, zip(*scans))
+    ends, rows = np.append(firsts[1:], n_positions), np.searchsorted(offsets, firsts, "right") - 1
+    n_parts = np.where(firsts + length <= offsets[rows + 1], -((firsts - ends) // MAX_RUN_WINDOWS), 0)
+    firsts, ends, rows, buckets = (np.repeat(values, n_parts) for values in (firsts, ends, rows, buckets))
+    starts = firsts + MAX_RUN_WINDOWS * ranges(0, n_parts)
+    sizes = np.minimum(ends - starts, MAX_RUN_WINDOWS)
+
+    # Two windows of a run can be equal only if its q-gram leaves at the front and the run still goes on.
+    overlaps = np.searchsorted(leaving, starts) < np.searchsorted(leaving, starts + sizes - 1)
+    for part in _in_parts(np.arange(len(starts))):
         yield {
-            "key": batch["key"].take(rows),
-            "start": batch["start"].to_numpy()[rows] + starts - offsets[rows],
-            "n_windows": n_windows,
-            "bucket": buckets.view(np.int64),
-            "copies": batch["copies"].to_numpy()[rows],
-            "overlaps": overlaps,
-            "data": [data[a:b].tobytes() for a, b in zip(starts, ends)] if with_bytes else pa.nulls(len(rows)),
+            "key": batch["key"].take(rows[part]),
+            "start": (batch["start"].to_numpy() - offsets[:-1])[rows[part]] + starts[part],
+            "n_windows": sizes[part],
+            "bucket": buckets[part].view(np.int64),
+            "copies": batch["copies"].to_numpy()[rows[part]],
+            "overlaps": overlaps[part],
+            "data": _slices(data, starts[part], sizes[part] + length - 1) if with_bytes else pa.nulls(len(part)),
         }
 
 
 def _scan(data: np.ndarray, offsets: np.ndarray, at: int, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Row, start, size, bucket and overlap mark of the runs among the SCAN_WINDOWS windows from position `at` on."""
-    stretch = data[at : at + SCAN_WINDOWS + length - 1]
+    """Of SCAN_WINDOWS windows from `at` on: those that start a run, their buckets, and those led by their q-gram."""
+    origin = max(at - 1, 0)
+    stretch = data[origin : at + SCAN_WINDOWS + length - 1]
     lanes = scramble(eight_byte_view(stretch)[: len(stretch) - GRAM_BYTES + 1].copy())
     grams = _widen(lanes, GRAM_BYTES, gram, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
     smallest = _widen(grams, 1, length - gram + 1, np.minimum)
+    cuts = np.unique(np.concatenate([run_offsets(smallest), offsets - origin, offsets - length + 1 - origin]))
+    cuts = cuts[(cuts >= at - origin) & (cuts < len(smallest))]
+    return origin + cuts, smallest[cuts], origin + np.flatnonzero(grams[: len(smallest)] == smallest)
 
-    cuts = [run_offsets(smallest), offsets - at, offsets - length + 1 - at]
-    edges = np.unique(np.clip(np.concatenate(cuts), 0, len(smallest)))
-    n_parts = -(-np.diff(edges) // MAX_RUN_WINDOWS)
-    starts = np.repeat(edges[:-1], n_parts) + MAX_RUN_WINDOWS * ranges(0, n_parts)
-    n_windows = np.diff(starts, append=len(smallest))
 
-    # Two windows of a run can be equal only if its q-gram leaves at the front and the run still goes on.
-    leaves = grams[: len(smallest)] == smallest
-    leaves[starts + n_windows - 1] = False
-    overlaps = np.logical_or.reduceat(leaves, starts)
-    rows = np.searchsorted(offsets, at + starts, "right") - 1
-    inside = at + starts + length <= offsets[rows + 1]
-    return tuple(values[inside] for values in (rows, at + starts, n_windows, smallest[starts], overlaps))
+def _in_parts(indexes: np.ndarray) -> Iterator[np.ndarray]:
+    return (indexes[at : at + RUNS_AT_ONCE] for at in range(0, len(indexes), RUNS_AT_ONCE))
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    return [data[start:end].tobytes() for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
 
 
 def _widen(values: np.ndarray, width: int, target: int, combine: Callable) -> np.ndarray:
@@ -202,13 +224,15 @@ def _unique_windows(length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _cut(length: int, texts: pa.Array, intervals: pa.Array) -> Columns:
-    kept, spans = texts.to_pylist(), [[] for _ in range(len(texts))]
+    kept, spans, cut_texts = texts.to_pylist(), [[]] * len(texts), [None] * len(texts)
     n_bytes = np.array([len(text) for text in kept])
     for row in np.flatnonzero(intervals.is_valid()):
         spans[row] = _removed_spans(*(field.to_numpy() for field in intervals[row].values.flatten()), length)
         edges = [0, *(edge for span in spans[row] for edge in span), None]
-        kept[row] = b"".join(kept[row][start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return {"n_bytes": n_bytes, "n_removed": n_bytes - [len(text) for text in kept], "spans": spans, "kept_bytes": kept}
+        parts = [kept[row][start:end] for start, end in zip(edges[::2], edges[1::2])]
+        kept[row], cut_texts[row] = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
+    n_removed = n_bytes - [len(text) for text in kept]
+    return {"n_bytes": n_bytes, "n_removed": n_removed, "spans": spans, "kept_bytes": kept, "cut_text": cut_texts}
 
 
 def _removed_spans(starts: np.ndarray, sizes: np.ndarray, changes: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -220,8 +244,3 @@ def _removed_spans(starts: np.ndarray, sizes: np.ndarray, changes: np.ndarray, l
     firsts, ends = edges[repeated], edges[repeated + 1] + length - 1
     gaps = firsts[1:] > ends[:-1]
     return list(zip(firsts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
-
-
-def _whole_characters(kept: pa.Array) -> Columns:
-    texts = (data and data.decode(errors="ignore").encode() for data in kept.to_pylist())
-    return {"rest": [text if text and not text.isspace() else None for text in texts]}

@@ -5,12 +5,13 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from macroloom.llm import queries
-from macroloom.llm.repeats import find_repeats, remove_repeats
+from macroloom.llm.repeats import _runs, find_repeats, remove_repeats
 from macroloom.llm.suffix_array import sort_suffixes
 from tests.llm.inputs import documents, prose, sample_rows, tally, with_clashes
 
@@ -52,6 +53,18 @@ def test_suffixes_stay_sorted_when_slices_reuse_refined_pointers():
     assert_sorted("".join(parts).encode(), 200)
 
 
+def test_a_task_that_is_run_again_cuts_the_same_runs_however_its_rows_are_batched():
+    texts = [prose(1, 20_000), "", "xyz" * 20_000, "short", prose(2, 40), "a" * 200]
+    rows = [{"key": n, "start": 0, "copies": 1, "data": text.encode()} for n, text in enumerate(texts)]
+
+    def runs(*batches):
+        parts = (part for batch in batches for part in _runs(200, 32, True, pa.RecordBatch.from_pylist(batch)))
+        return sorted(tuple(run.values()) for part in parts for run in pa.table(part).to_pylist())
+
+    assert runs(rows) == runs(rows[::-1]) == runs(*([row] for row in rows))
+    assert sum(run[2] for run in runs(rows)) == sum(max(len(row["data"]) - 199, 0) for row in rows)
+
+
 @pytest.mark.parametrize("max_bucket_runs", [2, 2048])
 def test_odd_rows_match_brute_force(spark, max_bucket_runs):
     digits = "".join(f"{n:03}" for n in range(400))
@@ -72,7 +85,7 @@ def test_texts_of_few_letters_match_brute_force(spark):
 def test_removal_keeps_text_valid_and_drops_emptied_documents(spark):
     shared, clean = prose(1, 60), prose(2, 60)
     rows = [(1, f"one {shared}é two"), (2, f"three_{shared}è four"), (3, shared), (4, clean), (5, None), (6, "")]
-    docs = with_clashes(documents(spark, rows), "key", "spans", "rest", "n_removed")
+    docs = with_clashes(documents(spark, rows), "key", "spans", "cut_text", "n_removed")
     left = remove_repeats(docs)
     assert left.columns == docs.columns
     expected = [(1, "one  two"), (2, "three_ four"), (4, clean), (5, None), (6, "")]
