@@ -5,6 +5,7 @@ Hilbert curve turns that space into one order that keeps most neighbours togethe
 to end in this order and cut into sequences, so only the very last sequence needs padding.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,15 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import GOLDEN, binary_rows, flat_bytes, scramble
+from macroloom.llm.arrays import GOLDEN, binary_rows, flat_bytes, offsets_of, ranges, scramble
 from macroloom.llm.hilbert import hilbert_keys
 from macroloom.llm.ordering import running_totals
 from macroloom.llm.scratch import keep
-from macroloom.llm.tasks import Columns, utf8, with_computed
+from macroloom.llm.tasks import Columns, map_batches, utf8, with_computed
 from macroloom.llm.tokens import ID_TYPE, Encoder
 from macroloom.llm.words import hash_words
 
 ENCODED = "curve_key long, doc_tokens long, ids binary"
+PIECES = (
+    "doc_id long, doc_tokens long, curve_key long, doc_position long, "
+    "start long, length long, sequence_id long, offset long, ids binary"
+)
 
 FEATURE_BITS = 20
 DIMENSIONS = 4
@@ -49,25 +54,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, sequence_leng
     # Only the sizes are sorted. The tokens are shuffled once, to meet their position.
     order = ["curve_key", "doc_id", "digest", "row"]
     ends = running_totals(tokens.select(*order, "doc_tokens"), {"end": F.col("doc_tokens")}, order).select("row", "end")
-    placed = tokens.join(ends, "row").withColumn("doc_position", F.col("end") - F.col("doc_tokens"))
-
-    first, last = F.expr(f"doc_position div {sequence_length}"), F.expr(f"(`end` - 1) div {sequence_length}")
-    sequence_start = F.col("sequence_id") * sequence_length
-    position = F.greatest("doc_position", sequence_start)
-    start, length = position - F.col("doc_position"), F.least("end", sequence_start + sequence_length) - position
-    width = stored_type.itemsize
-    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(first, last))).select(
-        "doc_id",
-        "doc_tokens",
-        "curve_key",
-        "doc_position",
-        start.alias("start"),
-        length.alias("length"),
-        "sequence_id",
-        (position - sequence_start).alias("offset"),
-        F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int")).alias("ids"),
-    )
-    return with_computed(pieces, partial(_widen, stored_type), "ids binary", F.col("ids"))
+    placed = tokens.join(ends, "row").select("doc_id", "curve_key", "end", "ids")
+    return map_batches(placed, partial(_cut, sequence_length, stored_type), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -103,6 +91,22 @@ def _encode(encoder: Encoder, end_id: int, stored_type: np.dtype, texts: pa.Arra
     return {"curve_key": curve_keys(texts), "doc_tokens": np.diff(offsets), "ids": binary_rows(ids, offsets)}
 
 
-def _widen(stored_type: np.dtype, ids: pa.Array) -> Columns:
-    data, offsets = flat_bytes(ids)
-    return {"ids": binary_rows(data.view(stored_type).astype(ID_TYPE), offsets // stored_type.itemsize)}
+def _cut(sequence_length: int, stored_type: np.dtype, batch: pa.RecordBatch) -> Iterator[Columns]:
+    data, offsets = flat_bytes(batch["ids"])
+    sizes, ends = np.diff(offsets) // stored_type.itemsize, batch["end"].to_numpy()
+    positions = ends - sizes
+    n_pieces = (ends - 1) // sequence_length - positions // sequence_length + 1
+    rows, sequences = np.repeat(np.arange(len(batch)), n_pieces), ranges(positions // sequence_length, n_pieces)
+    firsts = np.maximum(positions[rows], sequences * sequence_length)
+    lengths = np.minimum(ends[rows], (sequences + 1) * sequence_length) - firsts
+    yield {
+        "doc_id": batch["doc_id"].take(rows),
+        "doc_tokens": sizes[rows],
+        "curve_key": batch["curve_key"].take(rows),
+        "doc_position": positions[rows],
+        "start": firsts - positions[rows],
+        "length": lengths,
+        "sequence_id": sequences,
+        "offset": firsts % sequence_length,
+        "ids": binary_rows(data.view(stored_type).astype(ID_TYPE), offsets_of(lengths)),
+    }
