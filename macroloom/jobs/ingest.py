@@ -159,10 +159,10 @@ class ObservationStore:
         downloads = payloads.select(*DOWNLOAD_KEY).union(revived.select(*DOWNLOAD_KEY)).distinct()
         earlier = ledger.where(~self._is_revived(catalog)).join(downloads, list(DOWNLOAD_KEY), "left_semi")
 
-        is_new = F.col("is_new")
         both = unseen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        pages = follow_pages(both, self.paging).withColumn("was_reached", page_is_reached(self.paging, ~is_new))
-        return pages.where(is_new | (F.col("reached") & ~F.col("was_reached")))
+        was_reached = page_is_reached(self.paging, landed=F.isnotnull("load_no"))
+        pages = follow_pages(both, self.paging).withColumn("was_reached", was_reached)
+        return pages.where(F.col("is_new") | (F.col("reached") & ~F.col("was_reached")))
 
     def _parse(self, payloads: DataFrame, catalog: Catalog) -> DataFrame:
         responses = catalog_lookup(parse_responses(payloads, self.shapes, self.paging), catalog)

@@ -219,7 +219,7 @@ def test_an_unknown_feed_is_loaded_once_the_catalog_knows_it(spark, tmp_path, ou
     steps = [
         (unaware, {0: 2, 4: 2}, [], [4]),
         (aware, {}, [0, 0], [4]),
-        (unaware, {0: 2, 2: 2}, [0, 0], []),
+        (unaware, {0: 2, 2: 2}, [0, 0, 4, 4], []),
         (aware, {0: 2, 2: 2, 4: 2}, [0, 0, 2, 2, 4, 4], []),
     ]
     for step, (catalog, sizes, loaded, left_out) in enumerate(steps):
