@@ -15,7 +15,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some tens of times a batch's text, which rules out Spark's default of 64 MB.
 BATCH_BYTES = 2 << 20
 
-type Columns = dict[str, pa.Array | np.ndarray | list]
+Columns = dict[str, pa.Array | np.ndarray | list]
 
 
 def utf8(text: str = "text") -> Column:

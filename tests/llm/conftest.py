@@ -1,11 +1,36 @@
 """Fixtures of the corpus tests."""
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.inputs import many_small_tasks
 
 
+class BareExecutor(pickle.Unpickler):
+    """Loads a task the way an executor would that does not have this library."""
+
+    def find_class(self, module, name):
+        assert not module.startswith("macroloom"), f"a task imports {name} from {module}"
+        # Broadcast values exist only on a real executor.
+        return str if module == "pyspark.core.broadcast" else super().find_class(module, name)
+
+
 @pytest.fixture(autouse=True)
 def _spread_work(spark):
     with many_small_tasks(spark):
         yield
+
+
+@pytest.fixture(autouse=True)
+def _tasks_carry_their_code(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        pickled = dumps(serializer, task)
+        BareExecutor(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
