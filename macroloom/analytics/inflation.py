@@ -14,8 +14,8 @@ from macroloom.catalog import (
 from macroloom.functions import deflate, growth_factor, real_rate
 from macroloom.operators.align import stack_held_series
 from macroloom.operators.clean import union_by_name
-from macroloom.operators.history import at_grain, panel_months, patched_months
-from macroloom.operators.panels import filled_months, observed_months
+from macroloom.operators.history import panel_months, patched_months
+from macroloom.operators.panels import filled_months, held_months, observed_months
 from macroloom.operators.prices import level_divisor
 from macroloom.operators.resample import day_values, with_month
 from macroloom.operators.windows import (
@@ -102,11 +102,12 @@ def real_growth(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Year-on-year growth factors of the money series, nominal and net of their own currency's inflation."""
     local, dollars = catalog.deflated_by("local"), catalog.deflated_by("us")
     money = [*local, *dollars]
-    panel = filled_months(history, [*money, MONTHLY_INFLATION, US_PRICE_LEVEL])
+    panel = held_months(history, money, MONTHLY_INFLATION, US_PRICE_LEVEL)
     panel = with_month_no(panel.withColumn("has_level", ever_observed(US_PRICE_LEVEL)))
     factors = panel.select(
         "entity",
         "period",
+        "held",
         months_ago("period", 12).alias("base_period"),
         F.product(growth_factor(MONTHLY_INFLATION)).over(months_back(11, 0)).alias("local_prices"),
         F.when(F.col("has_level"), _year_on_year(US_PRICE_LEVEL)).otherwise(1.0).alias("dollar_prices"),
@@ -114,7 +115,6 @@ def real_growth(history: DataFrame, catalog: Catalog) -> DataFrame:
     )
     return stack_held_series(
         factors.where(F.isnotnull("base_period")),
-        at_grain(history, "month"),
         money,
         nominal_factor=lambda name: name,
         real_factor=lambda name: deflate(name, "local_prices" if name in local else "dollar_prices"),

@@ -1,6 +1,7 @@
 """Moving between long rows (`series`, `value`) and panels with a column per series."""
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from macroloom.functions import ColumnLike, as_column, constant, lookup
 from macroloom.operators.resample import resample_day_last, valued
 
+MASK_BITS = 63
+
 
 def value_of(name: str) -> Column:
     """The value of a long row if it belongs to the named series, else null."""
@@ -38,17 +41,24 @@ def align_days(observations: DataFrame, names: Sequence[str]) -> DataFrame:
     return resample_day_last(spread, ["entity"], names)
 
 
-def stack_held_series(
-    panel: DataFrame, cells: DataFrame, names: Sequence[str], **outputs: Callable[[str], ColumnLike]
-) -> DataFrame:
-    """Turn a panel into one row per period and each named series that its entity has in `cells`.
+def presence_masks(names: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for `align_outer`: integers with a bit for each named series that has a cell, even a valueless one."""
+    bits = {name: 1 << slot % MASK_BITS for slot, name in enumerate(names)}
+    words = (dict(word) for word in batched(bits.items(), MASK_BITS))
+    return {f"held_{n}": F.bit_or(constant(word, "map<string, long>")[F.col("series")]) for n, word in enumerate(words)}
+
+
+def stack_held_series(panel: DataFrame, names: Sequence[str], **outputs: Callable[[str], ColumnLike]) -> DataFrame:
+    """Turn a panel into one row per period and each named series that its array of `presence_masks`, `held`, has.
 
     Every output is a function from a series' name to the panel column that holds its figure.
     """
-    held = cells.where(F.col("series").isin(list(names))).groupBy("entity").agg(F.collect_set("series").alias("held"))
+    held = F.filter(
+        constant(list(names), "array<string>"),
+        lambda _, slot: F.bit_get(F.col("held")[F.floor(slot / MASK_BITS)], slot % MASK_BITS) == 1,
+    )
     figures = [
         lookup("series", {name: as_column(figure(name)) for name in names}).alias(output)
         for output, figure in outputs.items()
     ]
-    stacked = panel.join(held, "entity").withColumn("series", F.explode("held"))
-    return stacked.select("entity", "series", "period", *figures)
+    return panel.withColumn("series", F.explode(held)).select("entity", "series", "period", *figures)

@@ -22,10 +22,11 @@ from macroloom.catalog import (
     WHOLESALE_RATE,
     Catalog,
 )
-from macroloom.operators.align import align_outer
+from macroloom.operators.align import align_outer, presence_masks
 from macroloom.operators.history import at_grain, in_catalog, series_from_history
 from macroloom.operators.prices import level_divisor, nominal_name, restate, with_premiums
 from macroloom.operators.windows import (
+    all_rows,
     chain_index_to_last,
     forward_fill,
     keep_last_n,
@@ -97,6 +98,14 @@ def filled_months(history: DataFrame, names: Sequence[str]) -> DataFrame:
     return forward_fill(align_outer(at_grain(history, "month"), names), names)
 
 
+def held_months(history: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+    """`filled_months` of the named and other series. `held` tells `stack_held_series` which names an entity has."""
+    masks, columns = presence_masks(names), [*names, *others]
+    months = align_outer(at_grain(history, "month").repartition("entity"), columns, **masks)
+    held = F.array(*(F.bit_or(mask).over(all_rows()) for mask in masks)).cast("array<long>")
+    return forward_fill(months.withColumn("held", held), columns).drop(*masks)
+
+
 def observed_months(history: DataFrame, *names: str) -> DataFrame:
     """The named series side by side, unfilled, ready for windows that count calendar months."""
     return with_month_no(align_outer(series_from_history(history, *names).repartition("entity"), names))

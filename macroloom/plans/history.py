@@ -20,7 +20,7 @@ from macroloom.operators import prices, resample, series, windows
 from macroloom.operators.align import stack_held_series
 from macroloom.operators.clean import select_rename
 from macroloom.operators.history import at_grain
-from macroloom.operators.panels import filled_months
+from macroloom.operators.panels import filled_months, held_months
 from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
 
@@ -56,16 +56,16 @@ def deflate_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local currency series in the prices of their entity's latest month."""
     tables = Tables(spark, data_dir)
     history, names = tables.history(), tables.catalog().deflated_by("local")
-    panel = prices.deflate_by_rate(filled_months(history, [*names, MONTHLY_INFLATION]), names)
-    return _stack_deflated(panel, history, names, LOCAL_PRICE_INDEX)
+    panel = prices.deflate_by_rate(held_months(history, names, MONTHLY_INFLATION), names)
+    return _stack_deflated(panel, names, LOCAL_PRICE_INDEX)
 
 
 def deflate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollar series in the latest dollar prices."""
     tables = Tables(spark, data_dir)
     history, names = tables.history(), tables.catalog().deflated_by("us")
-    panel = prices.deflate_by_level(filled_months(history, [*names, US_PRICE_LEVEL]), names)
-    return _stack_deflated(panel, history, names, US_PRICE_INDEX)
+    panel = prices.deflate_by_level(held_months(history, names, US_PRICE_LEVEL), names)
+    return _stack_deflated(panel, names, US_PRICE_INDEX)
 
 
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         for column, source in (("lagged", name), ("lagged_from", "period"))
     }
     return stack_held_series(
-        filled_months(history, names).withColumns(earlier),
-        at_grain(history, "month"),
+        held_months(history, names).withColumns(earlier),
         names,
         value=lambda name: name,
         lagged=lambda name: f"{name}_lagged",
@@ -107,10 +106,9 @@ def keep_last_n(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return version.save("retained", windows.sort_by_period(kept))
 
 
-def _stack_deflated(panel: DataFrame, history: DataFrame, names: Sequence[str], index: str) -> DataFrame:
+def _stack_deflated(panel: DataFrame, names: Sequence[str], index: str) -> DataFrame:
     return stack_held_series(
         panel,
-        at_grain(history, "month"),
         names,
         nominal=prices.nominal_name,
         price_index=lambda _: index,

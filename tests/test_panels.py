@@ -158,3 +158,10 @@ def test_retained_history_is_written_in_date_order(spark, sample_dir, output):
     files = sorted(Path(output.latest().path, "retained").glob("*.parquet"))
     keys = [(row["entity"], row["period"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert keys and keys == sorted(keys)
+
+
+def test_only_held_series_are_deflated_however_long_the_catalog_is(spark, tmp_path):
+    catalog = [{"series": f"s{n:02}", "daily": False, "deflator": "local", "lag_rows": 0} for n in range(70)]
+    cells = [stored("s00", "2023-01", 1.0), stored("s62", "2023-01", None), stored("s64", "2023-01", 2.0, "b")]
+    real = history.deflate_by_rate(spark, land(tmp_path, series_catalog=catalog, series_history=cells))
+    assert rows(real, "entity", "series", "real_value") == [("a", "s00", 1.0), ("a", "s62", None), ("b", "s64", 2.0)]
