@@ -39,6 +39,10 @@ class Versions:
     merge_every: int = MERGE_EVERY
     _notes: dict[int, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
+
     def last(self) -> int:
         """The number of the newest version, or 0. Once it has read a commit, it only looks for newer ones."""
         last = max(self._notes, default=0) or int((self._commits.last_name("*.json") or "0").removesuffix(".json"))
