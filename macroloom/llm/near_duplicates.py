@@ -28,7 +28,7 @@ from macroloom.llm.tasks import Columns, join_summary, map_batches, text_key, un
 from macroloom.storage import Folder, staging
 
 SIGNATURES = "doc_id long, key struct<id: long, digest: long>, n_shingles long, fingerprint binary, tokens array<long>"
-SETS = "node long, size long, tokens array<long>, sketch binary, shingles binary"
+SETS = "node long, size long, tokens array<long>, sketch binary, text binary"
 
 
 def find_near_duplicates(
@@ -63,13 +63,12 @@ def _components(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataF
     with staging(docs.sparkSession) as folder:
         signed = map_batches(texts, partial(_sign, minhash), SIGNATURES)
         rows = store(folder, "signatures", signed.withColumn("row", F.monotonically_increasing_id()))
-        distinct = rows.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"))
-        nodes = store(folder, "nodes", distinct)
-        first_rows = rows.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
+        copies = rows.where("n_shingles > 0").groupBy("fingerprint")
+        nodes = store(folder, "nodes", copies.agg(F.min("row").alias("node"), F.any_value("tokens").alias("tokens")))
 
-        prefixes = store(folder, "prefixes", _prefixes(first_rows, minhash))
+        prefixes = store(folder, "prefixes", _prefixes(nodes, minhash))
         located = prefixes.join(rows.select(F.col("row").alias("node"), "key"), "node")
-        fetched = located.join(texts, "key").dropDuplicates(["key"]).select("node", "tokens", "text")
+        fetched = located.join(texts, "key").dropDuplicates(["key"]).select("node", "coordinates", "text")
         sets = store(folder, "sets", map_batches(fetched, partial(_describe, minhash), SETS))
         roots = connected_components(_links(folder, sets, minhash, block_shingles), folder)
 
@@ -83,28 +82,41 @@ def _components(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataF
 
 
 def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """(node, tokens): the lists of each node's prefix that have other members. Most nodes have none."""
+    """(node, coordinates): the lists of each node's prefix that have other members. Most nodes have none."""
     postings = nodes.select("node", F.explode("tokens").alias("token"))
     lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    lists = F.collect_list(F.struct("length", "token")).alias("lists")
-    shared = join_summary(postings, lengths, "token").groupBy("node").agg(lists)
-    n_merged = F.size("lists") - minhash.min_matches + 1
-    shortest = F.slice(F.sort_array("lists"), 1, n_merged)
-    return shared.where(n_merged > 0).select("node", shortest["token"].alias("tokens"))
+    rank = F.col("length") * minhash.n_hashes + F.shiftright("token", VALUE_BITS)
+    # A task holds only a few postings of any node, so collecting them before the shuffle would only add bytes.
+    ranked = join_summary(postings, lengths, "token").select("node", rank.alias("rank")).repartition("node")
+    shared = ranked.groupBy("node").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    n_merged = F.size("ranks") - minhash.min_matches + 1
+    coordinates = F.transform(F.slice("ranks", 1, n_merged), lambda rank: rank % minhash.n_hashes)
+    return shared.where(n_merged > 0).select("node", coordinates.alias("coordinates"))
 
 
-def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    posted = sets.select("node", "size", F.size("tokens").alias("n_lists"), F.explode("tokens").alias("token"))
+def _postings(sets: DataFrame) -> DataFrame:
+    """The members of each list, with its pivot: the one with the fewest values of its own.
 
-    # The member with the fewest values of its own is the likeliest to resemble the others.
-    pivots = posted.groupBy("token").agg(
-        F.min_by("node", F.struct(-F.col("n_lists"), "node")).alias("pivot"), F.count("*").alias("length")
+    Near copies share dozens of lists. Of lists with the same members only the first is needed.
+    """
+    posted = sets.select("node", "size", F.size("tokens").alias("n_lists"), F.explode("tokens").alias("token"))
+    lists = posted.groupBy("token").agg(
+        F.min_by("node", F.struct(-F.col("n_lists"), "node")).alias("pivot"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.count("*").alias("length"),
     )
-    postings = join_summary(posted, pivots.where("length > 1"), "token").select(
-        "token", F.shiftright("token", VALUE_BITS).alias("coordinate"), "node", "size", "pivot"
+    distinct = lists.where("length > 1").groupBy("pivot", "members").agg(F.min("token").alias("token"))
+    coordinate = F.shiftright("token", VALUE_BITS).alias("coordinate")
+    return posted.join(distinct, "token").select("token", coordinate, "node", "size", "pivot")
+
+
+def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    postings = store(folder, "postings", _postings(sets))
+    # All lists of one pivot are taken as one, so a member meets it only once.
+    around_pivots = postings.select(F.col("pivot").alias("token"), "node", "size").distinct()
+    around_pivots = around_pivots.withColumns(
+        {"coordinate": F.lit(0), "group": F.col("node"), "is_probe": F.col("node") == F.col("token")}
     )
-    postings = store(folder, "postings", postings)
-    around_pivots = postings.withColumns({"group": F.col("node"), "is_probe": F.col("node") == F.col("pivot")})
     stars = store(folder, "stars", find_links(around_pivots, sets, minhash, block_shingles))
 
     ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
@@ -121,9 +133,14 @@ def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: in
     return stars.union(store(folder, "bridges", find_links(unsettled, sets, minhash, block_shingles)))
 
 
+def _tokens(signatures: np.ndarray) -> np.ndarray:
+    """Each (coordinate, value) pair as one integer."""
+    return signatures | np.arange(signatures.shape[1]) << VALUE_BITS
+
+
 def _sign(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
     sets = minhash.shingle_sets(batch["text"])
-    tokens = minhash.signatures(sets) | np.arange(minhash.n_hashes) << VALUE_BITS
+    tokens = _tokens(minhash.signatures(sets))
     yield {
         "doc_id": batch["doc_id"],
         "key": batch["key"],
@@ -134,15 +151,15 @@ def _sign(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _describe(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
-    sets, tokens = minhash.shingle_sets(batch["text"]), batch["tokens"]
-    sizes = np.array([len(shingles) for shingles in sets])
-    posted = np.zeros((len(sets), minhash.n_hashes), bool)
-    posted[tokens.value_parent_indices().to_numpy(), tokens.flatten().to_numpy() >> VALUE_BITS] = True
-    sketches = make_sketches(minhash.signatures(sets), posted)
+    sets, coordinates = minhash.shingle_sets(batch["text"]), batch["coordinates"]
+    signatures = minhash.signatures(sets)
+    posted = np.zeros(signatures.shape, bool)
+    posted[coordinates.value_parent_indices().to_numpy(), coordinates.flatten().to_numpy()] = True
+    sketches = make_sketches(signatures, posted)
     yield {
         "node": batch["node"],
-        "size": sizes,
-        "tokens": tokens,
+        "size": [len(shingles) for shingles in sets],
+        "tokens": pa.ListArray.from_arrays(offsets_of(posted.sum(axis=1)), _tokens(signatures)[posted]),
         "sketch": binary_rows(sketches.ravel(), np.arange(len(sets) + 1) * minhash.n_hashes),
-        "shingles": binary_rows(np.concatenate(sets), offsets_of(sizes)),
+        "text": batch["text"],
     }

@@ -39,13 +39,13 @@ def find_links(postings: DataFrame, sets: DataFrame, minhash: MinHash, block_shi
     """Links (a, b) that connect the groups of every similar pair of a probe and another member of its list.
 
     `postings` has `token`, `coordinate`, `node`, `size`, `group` and `is_probe`. Nodes of one group are known to be
-    connected. `sets` has each node's `sketch` and `shingles`.
+    connected. `sets` has each node's `sketch` and its `text`, which is half the size of its hashed shingles.
     """
     tiles = _tiles(postings, block_shingles).join(sets.select("node", "sketch"), "node")
     schema = "tile long, node long, group long, partners array<long>"
     candidates = map_groups(tiles, "tile", partial(_count_collisions, minhash), schema)
-    with_sets = candidates.join(sets.select("node", "shingles"), "node")
-    return map_groups(with_sets, "tile", partial(_confirm, minhash.percent), "a long, b long")
+    with_sets = candidates.join(sets.select("node", "text"), "node")
+    return map_groups(with_sets, "tile", partial(_confirm, minhash), "a long, b long")
 
 
 def _tiles(postings: DataFrame, block_shingles: int) -> DataFrame:
@@ -128,19 +128,20 @@ def _colliding(
     return a, b
 
 
-def _confirm(percent: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _confirm(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
     batch = batch.sort_by([("tile", "ascending"), ("node", "ascending")])
-    tiles = (batch.slice(start, end - start) for start, end in pairwise(run_offsets(batch["tile"].to_numpy())))
-    links = np.array([link for tile in tiles for link in _spanning_links(tile, percent)], np.int64).reshape(-1, 2)
-    yield {"a": links[:, 0], "b": links[:, 1]}
+    sets = minhash.shingle_sets(batch["text"])
+    tiles = (slice(*bounds) for bounds in pairwise(run_offsets(batch["tile"].to_numpy()).tolist()))
+    links = [link for tile in tiles for link in _spanning_links(batch[tile], sets[tile], minhash.percent)]
+    yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
-def _spanning_links(tile: pa.RecordBatch, percent: int) -> Iterator[tuple[int, int]]:
+def _spanning_links(tile: pa.RecordBatch, shingles: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Test a tile's candidate pairs on their full sets, but for those that earlier links have connected."""
     nodes, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
-    data, offsets = flat_bytes(tile["shingles"])
-    distinct, numbers = np.unique(data.view(np.uint64), return_inverse=True)
-    sets, sizes = np.split(numbers, offsets[1:-1] // 8), np.diff(offsets) // 8
+    sizes = np.array([len(own) for own in shingles])
+    distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
+    sets = np.split(numbers, np.cumsum(sizes[:-1]))
     in_probe = np.zeros(len(distinct), bool)
     for probe, listed in enumerate(tile["partners"].to_numpy(False)):
         partners = np.searchsorted(nodes, listed)
