@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.scratch import store
-from macroloom.llm.tasks import join_summary
+from macroloom.operators.skew import join_summary
 from macroloom.storage import Folder
 
 

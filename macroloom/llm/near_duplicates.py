@@ -24,7 +24,8 @@ from macroloom.llm.components import connected_components
 from macroloom.llm.minhash import VALUE_BITS, MinHash
 from macroloom.llm.posting_join import BLOCK_SHINGLES, find_links, make_sketches
 from macroloom.llm.scratch import keep, store
-from macroloom.llm.tasks import Columns, join_summary, map_batches, text_key, unused_name, utf8
+from macroloom.llm.tasks import Columns, map_batches, text_key, unused_name, utf8
+from macroloom.operators.skew import join_summary
 from macroloom.storage import Folder, staging
 
 SIGNATURES = "doc_id long, key struct<id: long, digest: long>, n_shingles long, fingerprint binary, tokens array<long>"

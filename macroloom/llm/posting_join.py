@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets
 from macroloom.llm.minhash import MinHash
-from macroloom.llm.tasks import Columns, join_summary, map_groups
+from macroloom.llm.tasks import Columns, map_groups
+from macroloom.operators.skew import join_summary
 
 # A block holds about this many shingles. Small sets count as larger, which bounds a block's members too.
 BLOCK_SHINGLES = 1 << 20

@@ -24,17 +24,9 @@ from pyspark.sql import functions as F
 from macroloom.llm.arrays import GOLDEN, eight_byte_view, flat_bytes, ranges, run_offsets, scramble
 from macroloom.llm.scratch import keep, store
 from macroloom.llm.suffix_array import GRAM_BYTES, repeated_windows
-from macroloom.llm.tasks import (
-    Columns,
-    join_summary,
-    map_batches,
-    map_groups,
-    text_key,
-    unused_name,
-    utf8,
-    with_computed,
-)
+from macroloom.llm.tasks import Columns, map_batches, map_groups, text_key, unused_name, utf8, with_computed
 from macroloom.llm.words import WORD_PATTERN
+from macroloom.operators.skew import join_summary
 from macroloom.storage import Folder, staging
 
 # Long enough that unrelated texts seldom share a q-gram, short enough that runs are long.

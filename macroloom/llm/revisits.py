@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.scratch import keep, store
-from macroloom.llm.tasks import join_summary
 from macroloom.llm.warc import canonical_url, header, http_status
+from macroloom.operators.skew import join_summary
 from macroloom.storage import staging
 
 # The fields that a 304 may update (RFC 9110, section 15.4.5). Those that describe the stored bytes are not among them.

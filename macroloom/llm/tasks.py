@@ -45,15 +45,6 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join an aggregate back to rows in such a way that Spark can split a hot key over many tasks.
-
-    Adaptive execution splits only joins that read two shuffles. An aggregate is already partitioned by its key and
-    would skip its shuffle, so the key is derived anew.
-    """
-    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
-
-
 def with_computed(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Append the columns that `compute` derives, row for row, from batches of `inputs`.
 
