@@ -17,6 +17,8 @@ from macroloom.operators.windows import chain_index, forward_fill, in_order, so_
 from macroloom.storage import checkpointed
 
 RUN_KEY = ("entity", "run_id")
+DAY_KEY = (*SERIES_KEY, "obs_date")
+BLOCK_KEY = (*DAY_KEY, "block")
 
 
 def merge_outcomes(observations: DataFrame, history: DataFrame) -> DataFrame:
@@ -33,19 +35,28 @@ def merge_outcomes(observations: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def revision_log(observations: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
-    """One row each time a run gave a day another value than the run before it did."""
-    day = [*SERIES_KEY, "obs_date"]
+    """One row each time a run gave a day another value than the run before it did.
+
+    The runs of a busy entity are compared in blocks, each of which starts from the last delivery before it.
+    """
     timeline = Timeline.of(observations, ["run_id"], steps_per_block)
-    deliveries = last_valid(valued(observations), [*day, "run_id"], ["value"], ["seq"])
-    compared = timeline.with_earlier(deliveries, day, previous=(F.max, F.struct("run_id", "value")))
-    revisions = compared.where(F.col("value") != F.col("previous.value"))
-    return timeline.with_earlier(revisions, day, n_earlier=(F.sum, F.lit(1))).select(
-        *day,
+
+    def deliveries(how: str) -> DataFrame:
+        # A run gives a day about once, so reducing its records first would only add a shuffle.
+        records = timeline.in_blocks(valued(observations), how).repartition(*BLOCK_KEY)
+        return last_valid(records, [*BLOCK_KEY, "run_id"], ["value"], ["seq"])
+
+    compared = _with_previous(union_by_name([deliveries("left"), _handovers(deliveries("inner"))]))
+    in_block = so_far(BLOCK_KEY, "run_id")
+    revision_no = F.zeroifnull(F.max("n_revisions").over(in_block)) + F.count_if("is_revision").over(in_block)
+    revisions = compared.withColumn("revision_no", revision_no.cast("int")).where("is_revision")
+    return revisions.select(
+        *DAY_KEY,
         "run_id",
         F.col("previous.run_id").alias("previous_run_id"),
         F.col("previous.value").alias("old_value"),
         F.col("value").alias("new_value"),
-        (F.coalesce("n_earlier", F.lit(0)) + 1).cast("int").alias("revision_no"),
+        "revision_no",
     )
 
 
@@ -95,6 +106,30 @@ def replay_runs(
     return runs.select(*RUN_KEY, "state.n_months", "state.base_period", "n_inserted", "n_updated", "state.price_level")
 
 
+def _with_previous(deliveries: DataFrame) -> DataFrame:
+    """Add the day's `previous` delivery in the same block, and whether this one `is_revision` of it."""
+    previous = F.lag(F.struct("run_id", "value")).over(in_order(BLOCK_KEY, "run_id"))
+    return deliveries.withColumn("previous", previous).withColumn("is_revision", F.expr("value != previous.value"))
+
+
+def _handovers(deliveries: DataFrame) -> DataFrame:
+    """Each block's last delivery of a day, moved to the day's next block, with the `n_revisions` up to it."""
+    blocks = _with_previous(deliveries).groupBy(*BLOCK_KEY).agg(
+        F.min(F.struct("run_id", "value")).alias("first"),
+        F.max(F.struct("run_id", "value")).alias("last"),
+        F.count_if("is_revision").alias("n_inside"),
+    )
+    starts_revised = F.col("first.value") != F.lag("last.value").over(in_order(DAY_KEY, "block"))
+    until_here = so_far(DAY_KEY, "block")
+    handed = blocks.withColumn("starts_revised", starts_revised).select(
+        *DAY_KEY,
+        "last.*",
+        F.lead("block").over(in_order(DAY_KEY, "block")).alias("next_block"),
+        (F.sum("n_inside").over(until_here) + F.count_if("starts_revised").over(until_here)).alias("n_revisions"),
+    )
+    return handed.where(F.isnotnull("next_block")).withColumnRenamed("next_block", "block")
+
+
 def _changes_by_run(cells: DataFrame, timeline: Timeline) -> DataFrame:
     """Per run: how many cells it inserted and updated, the months of its new cells, and the rates that it set."""
     deliveries = cells.groupBy(*MONTH_CELL_KEY, "run_id").agg(F.max(stamped()).alias("close"))

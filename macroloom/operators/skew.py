@@ -63,6 +63,11 @@ class Timeline:
         picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(steps_per_block)) == 0)
         return cls(order, picked.groupBy("entity").agg(F.collect_set(F.struct(*order)).alias("cuts")))
 
+    def in_blocks(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add each row's `block`. For an entity without cuts it is null, and an `inner` join leaves such rows out."""
+        block = F.array_size(F.filter("cuts", lambda cut: cut <= F.struct(*self.order)))
+        return join_summary(rows, self.cuts, "entity", how).withColumn("block", block).drop("cuts")
+
     def with_earlier(
         self, rows: DataFrame, keys: Sequence[str], **aggregates: tuple[Combiner, Column]
     ) -> DataFrame:
@@ -74,15 +79,11 @@ class Timeline:
         """
         combiners = {name: combine for name, (combine, _) in aggregates.items()}
         rows = rows.withColumns({name: column for name, (_, column) in aggregates.items()})
-        block = F.array_size(F.filter("cuts", lambda cut: cut <= F.struct(*self.order)))
-
-        def in_blocks(how: str) -> DataFrame:
-            return join_summary(rows, self.cuts, "entity", how).withColumn("block", block).drop("cuts")
-
-        totals = in_blocks("inner").groupBy(*keys, "block")
+        totals = self.in_blocks(rows, "inner").groupBy(*keys, "block")
         totals = totals.agg(*(combine(name).alias(name) for name, combine in combiners.items()))
         carried = _over_earlier(totals, keys, ["block"], combiners).withColumn("is_own", F.lit(False))
-        blocks = in_blocks("left").withColumn("is_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+        own = self.in_blocks(rows, "left").withColumn("is_own", F.lit(True))
+        blocks = own.unionByName(carried, allowMissingColumns=True)
         scanned = _over_earlier(blocks, [*keys, "block"], ["is_own", *self.order], combiners)
         return scanned.where("is_own").drop("block", "is_own")
 
