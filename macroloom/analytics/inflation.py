@@ -12,12 +12,12 @@ from macroloom.catalog import (
     Catalog,
 )
 from macroloom.functions import deflate, growth_factor, real_rate
-from macroloom.operators.align import stack_held_series
+from macroloom.operators.align import stack_held_series, value_of
 from macroloom.operators.clean import union_by_name
-from macroloom.operators.history import panel_months, patched_months
+from macroloom.operators.history import MONTH_CELL_KEY, at_grain, in_catalog, patched_months
 from macroloom.operators.panels import filled_months, held_months, observed_months
 from macroloom.operators.prices import level_divisor
-from macroloom.operators.resample import day_values, with_month
+from macroloom.operators.resample import day_values, stamped, with_month
 from macroloom.operators.windows import (
     chain_index_to_last,
     ever_observed,
@@ -30,10 +30,11 @@ from macroloom.operators.windows import (
 
 def real_daily_values(observations: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
     """Every day's local currency values in the prices of the monthly panel's last month."""
-    is_rate = F.col("series") == MONTHLY_INFLATION
-    rates = patched_months(observations.where(is_rate), history.where(is_rate))
-    months = panel_months(observations, history, catalog).join(rates, ["entity", "period"], "left")
-    index = forward_fill(months, ["value"]).withColumn("price_index", chain_index_to_last("value"))
+    stored = at_grain(history, "month").select(*MONTH_CELL_KEY, "value")
+    cells = in_catalog(union_by_name([with_month(observations), stored]), catalog)
+    # A stored rate has no date, so every observed one outranks it.
+    months = cells.groupBy("entity", "period").agg(F.max(stamped(value_of(MONTHLY_INFLATION))).value.alias("rate"))
+    index = forward_fill(months, ["rate"]).withColumn("price_index", chain_index_to_last("rate"))
 
     days = with_month(day_values(observations, catalog.deflated_by("local")))
     return days.join(index.select("entity", "period", "price_index"), ["entity", "period"]).select(

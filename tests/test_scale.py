@@ -100,6 +100,11 @@ def test_shuffle_count(large, sample_dir, name, n_shuffles):
     assert plan_of(QUERIES[name](large, sample_dir)).count("Exchange ") == n_shuffles
 
 
+@pytest.mark.parametrize(("name", "n_scans"), {"revision_log": 2, "real_daily_values": 3}.items())
+def test_how_often_values_are_scanned(large, sample_dir, name, n_scans):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*value#", plan_of(QUERIES[name](large, sample_dir)))) == n_scans
+
+
 def test_more_series_cost_the_monthly_panel_no_more_shuffles_or_passes(large, sample_dir):
     history = Tables(large, sample_dir).history()
     for catalog in (Catalog(STANDARD_CATALOG.series[:2]), STANDARD_CATALOG):
