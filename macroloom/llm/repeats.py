@@ -107,7 +107,7 @@ def _with_bytes(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     run = F.struct("start", "n_windows", "bucket", "bucket_runs")
     wanted = runs.groupBy("key").agg(F.collect_set(run).alias("runs"))
     # Spark's substring would copy a whole text for each of its runs.
-    return map_batches(texts.join(wanted, "key"), partial(_slice_runs, length), SUSPECTS)
+    return map_batches(join_summary(texts, wanted, "key"), partial(_slice_runs, length), SUSPECTS)
 
 
 def _slice_runs(length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
