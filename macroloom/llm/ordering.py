@@ -1,11 +1,38 @@
-"""Prefix sums over a global order, without sending the rows to one task."""
+"""Ranges and prefix sums over a global order, without sending the rows to one task."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.functions import constant
 from macroloom.llm.scratch import keep
+from macroloom.llm.tasks import shuffle_partitions
+
+SAMPLES_PER_RANGE = 64
+
+
+def range_starts(rows: DataFrame, key: Column) -> list:
+    """Ascending values of a non-null key that cut the rows into even ranges, at most one per shuffle partition.
+
+    The first is the smallest key. The others come from a bounded sample, drawn by hash, so reruns agree.
+    """
+    keys, n_ranges = rows.select(key.alias("key")), shuffle_partitions(rows.sparkSession)
+    n_rows, smallest = keys.agg(F.count("*"), F.min("key")).first()
+    if not n_rows:
+        return []
+    n_samples = n_ranges * SAMPLES_PER_RANGE
+    drawn = keys.where(F.xxhash64("key") % ceil(n_rows / n_samples) == 0).distinct().orderBy(F.xxhash64("key"))
+    ordered = sorted({smallest, *(row.key for row in drawn.take(n_samples))})
+    return ordered[:: ceil(len(ordered) / n_ranges)]
+
+
+def range_of(key: Column, starts: list, key_type: str) -> Column:
+    """The number of the range in which a key lies, from 0, by binary search."""
+    bounds = constant(starts, f"array<{key_type}>")
+    steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= key, at + step).otherwise(at))
 
 
 def running_totals(

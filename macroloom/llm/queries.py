@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macroloom.llm.alignment import TokenizerPair, align_tokens
+from macroloom.llm.link_counts import score_links
 from macroloom.llm.minhash import MinHash
 from macroloom.llm.mixing import plan_mix, rotating_weights
 from macroloom.llm.near_duplicates import find_near_duplicates
@@ -10,9 +12,11 @@ from macroloom.llm.neighbours import build_index, search
 from macroloom.llm.packing import pack_documents
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.repeats import find_repeats
+from macroloom.llm.spelling import count_vocabulary, group_variants, letter_runs
 from macroloom.llm.tokens import Encoder
 from macroloom.llm.toxicity import fit_toxicity, score_toxicity
 from macroloom.llm.url_filter import ALLOW, BLOCK, judge_urls
+from macroloom.llm.winnowing import add_fingerprints
 
 URL_RULES = [
     ("net", "/", BLOCK),
@@ -86,3 +90,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), Encoder(spark), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes, with their positions."""
+    return add_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The more usual spelling, if there is one, of every word that has five letters and occurs three times."""
+    return group_variants(count_vocabulary(letter_runs(read_table(spark, data_dir, "documents"))))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, how usual those links are, and a digest of the groups."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), TokenizerPair(spark))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    return score_links(aligned.select(*sizes, "links", digest)).select(*sizes, "n_best", "count_sum", "groups_sha256")
