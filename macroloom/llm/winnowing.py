@@ -1,11 +1,11 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003), in DataFrame functions only.
 
-A rolling hash runs over a text's k-grams. Of every window of consecutive hashes the smallest is picked, the rightmost
-of equals, and kept with its position. The pick depends on the window alone, so two texts that share a passage as long
-as a window share a pick inside it, at the same place in the passage.
+A rolling hash runs over the k-grams of a text's symbols. Of every window of consecutive hashes the smallest is picked,
+the rightmost of equals, and kept with its position. The pick depends on the window alone, so two texts that share a
+passage as long as a window share a pick inside it, at the same place in the passage.
 
-A fingerprint is an `array<struct<position: int, hash: bigint>>` in order of position. Positions count code points
-from 0. Everything happens within the row, so fingerprinting needs no shuffle.
+A fingerprint is an `array<struct<position: int, hash: bigint>>` in order of position. Positions count symbols from 0.
+Everything happens within the row, so fingerprinting needs no shuffle.
 """
 
 from dataclasses import dataclass
@@ -16,97 +16,99 @@ from pyspark.sql import functions as F
 from macroloom.functions import ColumnLike, as_column, let
 from macroloom.operators.skew import join_summary
 
-# The Karp-Rabin hash: the largest prime below 2**40, and a base above every code point. No step overflows a long.
-MODULUS = (1 << 40) - 87
-BASE = 2_654_443
+# Thai, Lao, and the Chinese and Japanese scripts, which put no spaces between words.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 
-# A hash and its offset in a block are compared as one number, whose lowest bits fall as the offset rises.
-OFFSET_BITS = 20
+# What a symbol can be. With words, a fingerprint does not depend on how a text is spaced or wrapped.
+WORDS = rf"[^\x20\x09-\x0D{UNSPACED}]++|[{UNSPACED}]"
+CODE_POINTS = r"(?s:.)"
+
+# A hash of 50 bits and its offset in a block are compared as one number, whose lowest bits fall as the offset rises.
+OFFSET_BITS = 13
 OFFSET_MASK = (1 << OFFSET_BITS) - 1
 
-# Appending copies an array, so the hash rolls for this many steps and then starts a new one.
-STRIP = 32
+# Spark copies a growing array at every step, so the hash rolls through this many k-grams and then starts a new one.
+STRIP = 12
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Matches shorter than `gram` code points are noise; of `window` consecutive k-grams, one is picked.
+    """Matches of fewer than `gram` symbols are noise; of `window` consecutive k-grams, one is picked.
 
-    About 2 / (window + 1) of all k-grams are kept. Texts are worked on in overlapping blocks of `block` code points,
-    which bounds the working arrays and changes no result.
+    About 2 / (window + 1) of all k-grams are kept. `symbol` is the pattern of one symbol. Texts are worked on in
+    overlapping blocks of `block` symbols, which bounds the working arrays and changes no result.
     """
 
-    gram: int = 16
-    window: int = 25
-    block: int = 1024
+    gram: int = 5
+    window: int = 4
+    symbol: str = WORDS
+    block: int = 4096
 
     def __post_init__(self) -> None:
-        if min(self.gram, self.window, self.block) < 1 or self.block + self.guarantee > OFFSET_MASK:
-            raise ValueError(f"gram, window and block must be positive, and together below {OFFSET_MASK}")
+        if not 0 < self.gram < 64:
+            raise ValueError("gram must be from 1 to 63")
+        if min(self.window, self.block) < 1 or self.window + self.block > OFFSET_MASK:
+            raise ValueError(f"window and block must be positive, and together at most {OFFSET_MASK}")
 
     @property
     def guarantee(self) -> int:
-        """The length from which a shared passage is sure to give a shared pick."""
+        """The number of symbols from which a shared passage is sure to give a shared pick."""
         return self.gram + self.window - 1
 
     def fingerprint(self, text: ColumnLike) -> Column:
         """The picks of a whole text, however long.
 
-        A null or empty text has none. One shorter than `gram` is a single k-gram, and one with fewer k-grams than
-        `window` is a single window.
+        A text that is null or has no symbol has none. One with fewer symbols than `gram` is a single k-gram, and one
+        with fewer k-grams than `window` is a single window.
         """
         picks = F.flatten(F.transform(self._blocks(F.coalesce(as_column(text), F.lit(""))), self._block_picks))
         return let(picks, _without_repeats)
 
     def _blocks(self, text: Column) -> Column:
         """Each block holds the windows that start in it. A pattern cuts in one pass, where `substring` would rescan."""
+
+        def symbols(least: int, most: int) -> str:
+            return f"(?>(?s:.*?)(?:{self.symbol})){{{least},{most}}}+"
+
         reach = self.block + self.guarantee - 1
-        pattern = rf"(?s)\G(?=(\A.{{1,{reach}}}+|.{{{self.guarantee},{reach}}}+)).{{1,{self.block}}}+"
+        pattern = rf"\G(?=(\A{symbols(1, reach)}|{symbols(self.guarantee, reach)})){symbols(1, self.block)}"
         return F.regexp_extract_all(text, F.lit(pattern), 1)
 
     def _block_picks(self, block: Column, number: Column) -> Column:
         def as_key(hashed: Column, offset: Column) -> Column:
-            return F.shiftleft(hashed, OFFSET_BITS) + (OFFSET_MASK - offset)
+            return F.shiftrightunsigned(hashed, 1).bitwiseOR(OFFSET_MASK) - offset
 
         def as_pick(key: Column) -> Column:
-            position = number * self.block + _offset(key)
+            position = number * self.block + OFFSET_MASK - key.bitwiseAND(OFFSET_MASK).cast("int")
             return F.struct(position.alias("position"), F.shiftright(key, OFFSET_BITS).alias("hash"))
 
-        hashes = let(F.transform(F.split(block, ""), F.ascii), self._rolling_hashes)
-        return F.transform(let(F.transform(hashes, as_key), self._window_minima), as_pick)
+        codes = F.transform(F.regexp_extract_all(block, F.lit(self.symbol), 0), lambda symbol: F.xxhash64(symbol))
+        keys = F.transform(let(codes, self._rolling_hashes), as_key)
+        return F.transform(let(keys, self._window_minima), as_pick)
 
     def _rolling_hashes(self, codes: Column) -> Column:
-        """Each k-gram's hash follows from the one before, the code point that enters and the one that leaves."""
-        n_steps, leaving_weight = F.greatest(F.size(codes) - self.gram, F.lit(0)), -(BASE ** (self.gram + 1)) % MODULUS
+        """Cyclic polynomial hashes: each follows from the one before, the symbol that enters and that which leaves."""
+        n_grams = F.greatest(F.size(codes) - self.gram + 1, F.lit(1))
+
+        def pushed(hashed: Column, code: Column) -> Column:
+            return _rotated(hashed, 1).bitwiseXOR(code)
 
         def strip(first: Column) -> Column:
-            length = F.least(n_steps + 1 - first, F.lit(STRIP - 1))
-            changes = F.zip_with(
-                F.slice(codes, first + self.gram, length),
-                F.slice(codes, first, length),
-                lambda entering, leaving: entering * _long(BASE) + leaving * _long(leaving_weight),
+            def change(entering: Column, step: Column) -> Column:
+                return entering.bitwiseXOR(_rotated(F.element_at(codes, first + step), self.gram))
+
+            seed = F.aggregate(F.slice(codes, first, self.gram), F.lit(0).cast("long"), pushed)
+            return F.aggregate(
+                F.transform(F.slice(codes, first + self.gram, STRIP - 1), change),
+                F.array(seed),
+                lambda hashes, code: F.concat(hashes, F.array(pushed(F.element_at(hashes, -1), code))),
             )
-            seed = F.aggregate(F.slice(codes, first, self.gram), _long(0), lambda h, code: (h + code) * BASE % MODULUS)
-            return F.aggregate(changes, F.array(seed), _rolled)
 
-        return F.flatten(F.transform(F.sequence(F.lit(1), n_steps + 1, F.lit(STRIP)), strip))
+        return F.flatten(F.transform(F.sequence(F.lit(1), n_grams, F.lit(STRIP)), strip))
 
     def _window_minima(self, keys: Column) -> Column:
-        """A new key is compared with the last pick only. The window is searched again when that pick leaves it."""
-
-        def smallest(first: Column | int) -> Column:
-            return F.array_min(F.slice(keys, first, self.window))
-
-        def slide(picks: Column, key: Column) -> Column:
-            last = F.element_at(picks, -1)
-            has_left = (last - key).bitwiseAND(OFFSET_MASK) == self.window
-            return (
-                F.when(key < last, F.array_append(picks, key))
-                .when(has_left, F.array_append(picks, smallest(_offset(last) + 2)))
-                .otherwise(picks)
-            )
-
-        return F.aggregate(F.slice(keys, self.window + 1, F.size(keys)), F.array(smallest(1)), slide)
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(keys) - self.window + 1, F.lit(1)))
+        return F.array_distinct(F.transform(firsts, lambda first: F.array_min(F.slice(keys, first, self.window))))
 
 
 def add_fingerprints(
@@ -148,18 +150,10 @@ def find_matches(docs: DataFrame, probes: DataFrame) -> DataFrame:
     return matches.select("doc_id", "probe_id", "hash", "positions", "probe_positions")
 
 
-def _rolled(hashes: Column, change: Column) -> Column:
-    return F.concat(hashes, F.array((F.element_at(hashes, -1) * BASE + change) % MODULUS))
+def _rotated(bits: Column, steps: int) -> Column:
+    return F.shiftleft(bits, steps).bitwiseOR(F.shiftrightunsigned(bits, 64 - steps))
 
 
 def _without_repeats(picks: Column) -> Column:
     """The last window of a block and the first of the next may pick the same k-gram."""
     return F.filter(picks, lambda pick, index: ~pick.position.eqNullSafe(F.get(picks, index - 1).position))
-
-
-def _offset(key: Column) -> Column:
-    return (OFFSET_MASK - key.bitwiseAND(OFFSET_MASK)).cast("int")
-
-
-def _long(number: int) -> Column:
-    return F.lit(number).cast("long")
