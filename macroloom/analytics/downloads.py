@@ -11,7 +11,6 @@ from macroloom.operators.resample import stamped, valued, with_month
 from macroloom.sources.feeds import catalog_records
 from macroloom.sources.responses import (
     ALL_PAGES,
-    DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
     RESPONSE_KEY,
     Paging,
@@ -47,7 +46,7 @@ def paging_audit(payloads: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
 
     Only `short` is a natural end. After `missing`, `failed`, `empty` or `cap` the series may go on.
     """
-    pages = follow_pages(parse_responses(payloads, shapes_of("paged"), paging), paging)
+    pages = follow_pages(parse_responses(payloads, shapes_of("paged")), paging)
     used = F.col("used")
     return pages.groupBy(*DOWNLOAD_KEY).agg(
         _stop_reason(paging).alias("stop_reason"),
@@ -97,7 +96,7 @@ def arrival_order_audit(payloads: DataFrame, catalog: Catalog, paging: Paging =
     record first shows here with every month.
     """
     records = with_month(valued(catalog_records(payloads, catalog, paging)))
-    months = records.groupBy(*DOWNLOAD_GROUP, "series", "period").agg(
+    months = records.groupBy(*DOWNLOAD_KEY, "series", "period").agg(
         F.max(stamped("value", ["seq", "obs_date"])).alias("loaded"),
         F.max(stamped("value", ["obs_date", "seq"])).alias("closing"),
     )

@@ -11,7 +11,7 @@ from macroloom.functions import constant
 from macroloom.jobs.parallel import side_by_side
 from macroloom.operators.clean import conform_schema, drop_null_keys
 from macroloom.operators.resample import SERIES_KEY
-from macroloom.sources.feeds import catalog_lookup, mark_counted, records_that_count, with_soundness
+from macroloom.sources.feeds import catalog_lookup, mark_counted, records_that_count, with_eligibility, with_soundness
 from macroloom.sources.responses import (
     ALL_PAGES,
     DOWNLOAD_KEY,
@@ -22,12 +22,15 @@ from macroloom.sources.responses import (
     Shape,
     arrival_order,
     explode_records,
+    first_pages,
     follow_pages,
+    is_used,
+    later_pages,
     page_is_reached,
     pages_left_out,
     parse_responses,
 )
-from macroloom.storage import Versions
+from macroloom.storage import Folder, Versions
 
 OBSERVATION_SCHEMA = (
     "entity string, run_id bigint, source string, series string, "
@@ -38,7 +41,7 @@ QUARANTINE_SCHEMA = (
     "status int, record_no int, date_text string, value_text string"
 )
 LEDGER_SCHEMA = (
-    "entity string, source string, feed string, run_id bigint, page_offset int, stray_offset int, series string, "
+    "entity string, source string, feed string, run_id bigint, page_offset int, series string, "
     "fetched_at timestamp_ntz, status int, outcome string, sound boolean, n_records int, "
     f"records {TEXT_RECORDS}, load_no int"
 )
@@ -66,7 +69,7 @@ class ObservationStore:
         revived = self._revived(catalog)
         runs = payloads.select("run_id").union(revived.select("run_id"))
         first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).fillna(0).first()
-        news = self._news(payloads, revived, catalog, first_run, last_run)
+        ledger = self._ledger_of_runs(first_run, last_run)
         notes = {
             "first_run": min([first_run, *(self.versions.notes(n)["first_run"] for n in absorbed)]),
             "last_run": max([last_run, *(self.versions.notes(n)["last_run"] for n in absorbed)]),
@@ -77,9 +80,9 @@ class ObservationStore:
             return conform_schema(rows, schema).union(self.versions.load_all(name, schema, absorbed))
 
         with self.versions.staging() as stage, self.versions.new(absorbed, **notes) as version:
-            responses = stage.save("responses", news)
+            responses = self._news(payloads, revived, ledger, catalog, stage)
             new = responses.where("is_new")
-            is_loaded = F.col("used") & F.isnotnull("series")
+            is_loaded = is_used() & F.isnotnull("series")
             records = explode_records(responses.where(is_loaded))
             entries = new.withColumns({"records": F.when(~is_loaded, F.col("records")), "load_no": F.lit(number)})
             dated, refused = drop_null_keys(records), _quarantine(new.where(F.isnull("load_no")), records)
@@ -122,7 +125,7 @@ class ObservationStore:
         refused = explode_records(ledger.where((F.col("source") == "fallback") & (F.col("outcome") != "ok")))
         records = wanted(self.observations()).unionByName(conform_schema(refused, OBSERVATION_SCHEMA))
         response = ["entity", "run_id", "source", "series", "page_offset"]
-        counted = mark_counted(ledger, self.paging).where("counts").select(*response, "fetched_at")
+        counted = mark_counted(with_eligibility(ledger), self.paging).where("counts").select(*response, "fetched_at")
         return records_that_count(records.join(counted, response)).withColumn("seq", arrival_order())
 
     def _last_known(self) -> dict[str, int]:
@@ -142,31 +145,29 @@ class ObservationStore:
         """The kept responses of the feeds that the last load did not know, but this catalog does."""
         return catalog_lookup(self._ledger().where(self._is_revived(catalog)), catalog)
 
-    def _news(
-        self, payloads: DataFrame, revived: DataFrame, catalog: Catalog, first_run: int, last_run: int
-    ) -> DataFrame:
-        """The responses not loaded before, and the earlier pages that they make reachable.
-
-        Run ids rise over time, so a load needs few versions of a long ledger.
-        """
+    def _ledger_of_runs(self, first_run: int, last_run: int) -> DataFrame:
+        """Run ids rise over time, so a load needs few versions of a long ledger."""
         loads = {number: self.versions.notes(number) for number in self.versions.live()}
         numbers = [n for n, load in loads.items() if load["first_run"] <= last_run and first_run <= load["last_run"]]
-        if not numbers:
-            return follow_pages(self._parse(payloads, catalog).withColumn("is_new", F.lit(True)), self.paging)
+        return self._ledger(numbers).where(F.col("run_id").between(first_run, last_run))
 
-        ledger = self._ledger(numbers).where(F.col("run_id").between(first_run, last_run))
-        unseen = self._parse(payloads.join(ledger, list(RESPONSE_KEY), "left_anti"), catalog).unionByName(revived)
-        downloads = payloads.select(*DOWNLOAD_KEY).union(revived.select(*DOWNLOAD_KEY)).distinct()
-        earlier = ledger.where(~self._is_revived(catalog)).join(downloads, list(DOWNLOAD_KEY), "left_semi")
-
-        both = unseen.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        was_reached = page_is_reached(self.paging, landed=F.isnotnull("load_no"))
-        pages = follow_pages(both, self.paging).withColumn("was_reached", was_reached)
-        return pages.where(F.col("is_new") | (F.col("reached") & ~F.col("was_reached")))
+    def _news(
+        self, payloads: DataFrame, revived: DataFrame, ledger: DataFrame, catalog: Catalog, stage: Folder
+    ) -> DataFrame:
+        """The responses not loaded before, and the earlier pages that they make reachable, as stored in `stage`."""
+        parsed = parse_responses(payloads.join(ledger, list(RESPONSE_KEY), "left_anti"), self.shapes)
+        entries = conform_schema(with_soundness(catalog_lookup(parsed, catalog)), LEDGER_SCHEMA)
+        unseen = stage.save("unseen", entries.unionByName(revived)).withColumn("is_new", F.lit(True))
 
-    def _parse(self, payloads: DataFrame, catalog: Catalog) -> DataFrame:
-        responses = catalog_lookup(parse_responses(payloads, self.shapes, self.paging), catalog)
-        return conform_schema(with_soundness(responses), LEDGER_SCHEMA)
+        downloads = unseen.select(*DOWNLOAD_KEY).distinct()
+        earlier = ledger.where(~self._is_revived(catalog)).join(downloads, list(DOWNLOAD_KEY), "left_semi")
+        later = later_pages(
+            unseen.unionByName(earlier.withColumn("is_new", F.lit(False))),
+            reached=page_is_reached(self.paging),
+            was_reached=page_is_reached(self.paging, landed=F.isnotnull("load_no")),
+        )
+        is_news = F.col("is_new") | (F.col("reached") & ~F.col("was_reached"))
+        return first_pages(unseen).unionByName(stage.save("later_pages", later.where(is_news).drop("was_reached")))
 
 
 def summarise_deliveries(observations: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from macroloom.sources.responses import (
     explode_records,
     pages_left_out,
     parse_responses,
+    reached_pages,
 )
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder
@@ -51,9 +52,10 @@ class Deliveries:
         files, rules = tables.read_or_empty("workbooks"), tables.header_rules()
 
         def load_feeds() -> tuple[DataFrame, DataFrame]:
-            parsed = feeds.catalog_lookup(parse_responses(tables.read_or_empty("payloads"), paging=paging), catalog)
-            responses = stage.save("responses", feeds.mark_counted(feeds.with_soundness(parsed), paging))
-            return responses, stage.save("feed_cells", _feed_cells(responses, catalog))
+            parsed = feeds.catalog_lookup(parse_responses(tables.read_or_empty("payloads")), catalog)
+            responses = stage.save("responses", feeds.with_eligibility(feeds.with_soundness(parsed)))
+            cells = stage.save("feed_cells", _feed_cells(reached_pages(responses, paging), catalog))
+            return feeds.mark_counted(responses, paging), cells
 
         def load_files() -> tuple[DataFrame, DataFrame]:
             sheets = stage.save("sheets", workbooks.decode_workbooks(workbooks.selected_files(files)))
@@ -112,7 +114,7 @@ def rebuild(tables: Tables, output: Publication, paging: Paging = ALL_PAGES, car
 
 def _feed_cells(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Quotes give a month their latest dated value, and other feeds the one that arrived last."""
-    records = feeds.records_that_count(explode_records(responses.where("counts")))
+    records = feeds.records_that_count(explode_records(responses.where("eligible")))
     rank = F.when(F.col("source").isin("primary", "fallback"), _by_date()).otherwise(F.col("seq"))
     return _reduced(records.withColumn("rank", rank), catalog, DOWNLOAD_KEY)
 

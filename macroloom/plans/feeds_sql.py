@@ -27,7 +27,7 @@ WITH documents AS MATERIALIZED (
             WHEN 'paged' THEN json_extract(document, '$.results[0].detalle[*]')
             WHEN 'envelope' THEN json_extract(document, '$.refRates[*]')
             WHEN 'primary' THEN json_extract(document, '$[*]')
-            ELSE json_extract(document, '$[*]')[2:]
+            ELSE [item FOR item IN json_extract(document, '$[*]')[2:] IF json_type(item) = 'ARRAY']
         END AS elements,
         json_extract_string(document, '$[0][*]') AS header,
         if(source = 'fallback', '$[' || (list_position(header, date_field) - 1) || ']', '$.' || date_field) AS date_at,

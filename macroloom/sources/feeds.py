@@ -13,17 +13,20 @@ from macroloom.operators.failover import ON_ANY_FAILURE, chosen_source, outcome_
 from macroloom.operators.resample import last_value, resample_day_last, resample_month_last
 from macroloom.sources.responses import (
     ALL_PAGES,
-    DOWNLOAD_GROUP,
     DOWNLOAD_KEY,
+    PAGE_KEY,
     Paging,
     Shape,
     dates_are_well_formed,
     explode_records,
     follow_pages,
     has_local_notation,
+    is_used,
     parse_responses,
+    reached_pages,
     shapes_of,
 )
+from macroloom.storage import checkpointed
 
 
 def scan_unpaged(payloads: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
@@ -33,9 +36,9 @@ def scan_unpaged(payloads: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 
 
 def paged_records(payloads: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
-    """The records of every page that its download got to."""
-    pages = parse_responses(payloads.where(F.col("status") == 200), shapes_of("paged"), paging)
-    return explode_records(follow_pages(pages, paging).where("used"))
+    """The records of every page that its download got to. The pages are parsed now, once, and stored."""
+    pages = checkpointed(parse_responses(payloads.where(F.col("status") == 200), shapes_of("paged")))
+    return explode_records(reached_pages(pages, paging).where(is_used()))
 
 
 def catalog_lookup(rows: DataFrame, catalog: Catalog) -> DataFrame:
@@ -57,8 +60,7 @@ def catalog_series(payloads: DataFrame, catalog: Catalog, grain: str, paging: Pa
     """
     records = catalog_records(payloads, catalog.at_grain(grain), paging)
     period = month_bucket("obs_date") if grain == "month" else F.col("obs_date")
-    # Grouping within the download keeps its partitioning, so the records are never shuffled.
-    periods = records.groupBy(*DOWNLOAD_GROUP, "series", period.alias("period"))
+    periods = records.groupBy(*DOWNLOAD_KEY, "series", period.alias("period"))
     reduced = periods.agg(last_value("value", ["seq"]).alias("value"), F.count("*").alias("n_records"))
     return reduced.select("entity", "run_id", "series", "period", "value", "n_records")
 
@@ -72,12 +74,15 @@ def with_soundness(responses: DataFrame) -> DataFrame:
     return responses.withColumn("sound", (F.col("outcome") == "ok") & F.coalesce(lookup("source", checks), F.lit(True)))
 
 
-def mark_counted(
-    responses: DataFrame, paging: Paging = ALL_PAGES, on_any_failure: Sequence[str] = ON_ANY_FAILURE
-) -> DataFrame:
-    """Mark whether each response `counts` for history, given its `series`, its soundness and its download's others."""
-    counts = lookup("source", {"paged": F.col("used") & F.isnotnull("series"), "envelope": F.col("sound")})
-    return follow_pages(responses, paging).withColumn("counts", F.coalesce(counts, _is_chosen(on_any_failure)))
+def with_eligibility(responses: DataFrame, on_any_failure: Sequence[str] = ON_ANY_FAILURE) -> DataFrame:
+    """Mark responses as `eligible` for history, given their `series`, their soundness and failover."""
+    eligible = lookup("source", {"paged": F.col("sound") & F.isnotnull("series"), "envelope": F.col("sound")})
+    return responses.withColumn("eligible", F.coalesce(eligible, _is_chosen(on_any_failure)))
+
+
+def mark_counted(responses: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
+    """The responses without their records. One `counts` if it is `eligible` and its download got to it."""
+    return follow_pages(responses, paging).withColumn("counts", F.col("eligible") & F.col("reached"))
 
 
 def records_that_count(records: DataFrame) -> DataFrame:
@@ -102,8 +107,8 @@ def _is_chosen(on_any_failure: Sequence[str]) -> Column:
     any_failure = F.col("feed").isin(list(on_any_failure))
     accepted = F.col("sound") | ((F.col("source") == "fallback") & ~any_failure)
     attempt = F.when(accepted, "ok").when(F.col("outcome") == "http_error", "http_error").otherwise("error")
-    download = Window.partitionBy(*DOWNLOAD_GROUP)
-    primary, fallback = (outcome_at(source, attempt).over(download) for source in ("primary", "fallback"))
+    both = Window.partitionBy(*PAGE_KEY)
+    primary, fallback = (outcome_at(source, attempt).over(both) for source in ("primary", "fallback"))
     return F.col("source").eqNullSafe(chosen_source(primary, fallback, any_failure))
 
 
@@ -115,7 +120,7 @@ def fx_quotes(payloads: DataFrame) -> DataFrame:
 
 def country_risk(payloads: DataFrame) -> DataFrame:
     """The country risk series of each run, with the source that it came from."""
-    days = resample_day_last(quote_records(payloads, [COUNTRY_RISK]), [*DOWNLOAD_GROUP, "source"], order=["seq"])
+    days = resample_day_last(quote_records(payloads, [COUNTRY_RISK]), [*PAGE_KEY, "source"], order=["seq"])
     return days.select("entity", "run_id", "obs_date", F.col("value").alias(COUNTRY_RISK), "source")
 
 
@@ -128,5 +133,5 @@ def overnight_records(payloads: DataFrame) -> DataFrame:
 
 def overnight_rate(payloads: DataFrame) -> DataFrame:
     """The overnight dollar rate of each run by month; a month takes the value that arrived last."""
-    months = resample_month_last(overnight_records(payloads), DOWNLOAD_GROUP, order=["seq"])
+    months = resample_month_last(overnight_records(payloads), PAGE_KEY, order=["seq"])
     return months.select("entity", "run_id", "period", F.col("value").alias(OVERNIGHT_RATE))

@@ -1,8 +1,9 @@
 """From landed HTTP responses to typed records.
 
-Responses are shuffled once, while they are still compact text. That shuffle drops copies and brings
-together the few responses of one download: its pages, or its primary and its fallback. Parsing,
-the paging rule and failover then run in place.
+Responses are shuffled page by page, while they are still compact text. That shuffle drops copies,
+spreads a long download over the tasks and brings a primary together with its fallback. Parsing and
+failover then run in place. The paging rule is a prefix scan over the pages' outcomes and sizes alone,
+which is joined back to the pages after the first.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,8 +19,8 @@ from macroloom.operators.clean import type_records, with_computed_once
 DOWNLOAD_KEY = ("entity", "run_id", "feed")
 RESPONSE_KEY = ("entity", "source", "feed", "run_id", "page_offset")
 
-# A page at an offset that no download asks for is a group of its own, which keeps every group small.
-DOWNLOAD_GROUP = (*DOWNLOAD_KEY, "stray_offset")
+# A page has at most one distinct response per source.
+PAGE_KEY = (*DOWNLOAD_KEY, "page_offset")
 
 TEXT_RECORDS = "array<struct<date_text: string, value_text: string>>"
 
@@ -42,7 +43,7 @@ class Shape:
     """Where the responses of a source, or of one of its feeds, keep their records.
 
     `path` leads to an array by field names and positions. Its records are objects with the two
-    named fields or, in a `matrix`, arrays below a header array.
+    named fields or, in a `matrix`, arrays below a header array; its other elements are no records.
     """
 
     source: str
@@ -85,9 +86,7 @@ def shapes_of(*sources: str) -> list[Shape]:
     return [shape for shape in STANDARD_SHAPES if shape.source in sources]
 
 
-def parse_responses(
-    payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES, paging: Paging = ALL_PAGES
-) -> DataFrame:
+def parse_responses(payloads: DataFrame, shapes: Sequence[Shape] = STANDARD_SHAPES) -> DataFrame:
     """One row per distinct response of the shapes' sources, with its body replaced by what it holds.
 
     `records` are the date and value texts in body order, and `n_records` counts them. `outcome` is
@@ -96,7 +95,7 @@ def parse_responses(
     """
     allow_repeated_keys(payloads.sparkSession)
     payloads = payloads.where(F.col("source").isin(sorted({shape.source for shape in shapes})))
-    parsed = with_computed_once(_distinct_responses(payloads, paging), regular=_by_shape(shapes, _regular_records))
+    parsed = with_computed_once(_distinct_responses(payloads), regular=_by_shape(shapes, _regular_records))
     # Only a body that is not as its shape says gets the slower, closer look.
     parsed = with_computed_once(parsed, document=F.when(F.isnull("regular"), parse_json("body")))
     parsed = with_computed_once(parsed, records=F.coalesce("regular", _by_shape(shapes, _any_records)))
@@ -117,22 +116,51 @@ def page_is_reached(paging: Paging = ALL_PAGES, landed: Column | None = None) ->
     """Whether every page before a parsed response is there, sound and full.
 
     It holds for all first pages, and so for unpaged responses. With `landed`, only the pages for
-    which that holds count as being there.
+    which that holds count as being there. Offsets are 32-bit integers, which bounds the pages that a
+    download can ask for; a page at any other offset is scanned by itself.
     """
     full = (F.col("outcome") == "ok") & (F.col("n_records") >= paging.page_size)
-    before = Window.partitionBy(*DOWNLOAD_GROUP).orderBy("page_offset").rangeBetween(Window.unboundedPreceding, -1)
+    stray_offset = F.when(~paging.asks_for(F.col("page_offset")), F.col("page_offset"))
+    in_order = Window.partitionBy(*DOWNLOAD_KEY, stray_offset).orderBy("page_offset")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
     full_pages = F.count_if(full if landed is None else full & landed).over(before)
     return full_pages * paging.page_size == F.col("page_offset")
 
 
 def follow_pages(responses: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
-    """Mark parsed responses as `reached` by their download, and as `used` if they are also sound.
+    """Parsed responses without their records, marked as `reached` by their download, and as `used` if also sound.
 
     A download stops before a missing, failed or empty page and after a short one. What came
     before the stop is used; later pages are not, even if they are sound.
     """
-    reached = responses.withColumn("reached", page_is_reached(paging))
-    return reached.withColumn("used", F.col("reached") & (F.col("outcome") == "ok"))
+    return responses.drop("records").withColumn("reached", page_is_reached(paging)).withColumn("used", is_used())
+
+
+def first_pages(responses: DataFrame) -> DataFrame:
+    """The unpaged responses and first pages. They are always `reached`, so their records need no shuffle."""
+    return responses.where(F.col("page_offset") == 0).withColumn("reached", F.lit(True))
+
+
+def later_pages(responses: DataFrame, **scans: Column) -> DataFrame:
+    """The other parsed responses, with `scans` over their downloads, such as `page_is_reached`.
+
+    The scans see no records, and are joined back page by page, so no task gets a whole download. The
+    responses are read twice, and should be stored.
+    """
+    is_later = F.col("page_offset") != 0
+    scanned = responses.select(*RESPONSE_KEY, *(scan.alias(name) for name, scan in scans.items())).where(is_later)
+    # Stored records are far smaller than they are in memory, so Spark must not be tempted to broadcast them.
+    return responses.where(is_later).join(scanned.hint("shuffle_hash"), list(RESPONSE_KEY))
+
+
+def reached_pages(responses: DataFrame, paging: Paging = ALL_PAGES) -> DataFrame:
+    """The stored responses that their download got to, with their records."""
+    return first_pages(responses).unionByName(later_pages(responses, reached=page_is_reached(paging)).where("reached"))
+
+
+def is_used() -> Column:
+    """Whether a response is `reached` and sound."""
+    return F.col("reached") & (F.col("outcome") == "ok")
 
 
 def is_left_out() -> Column:
@@ -174,11 +202,9 @@ def explode_records(responses: DataFrame) -> DataFrame:
     return type_records(numbered.withColumn("seq", arrival_order()), has_local_notation())
 
 
-def _distinct_responses(payloads: DataFrame, paging: Paging) -> DataFrame:
-    stray_offset = F.when(~paging.asks_for(F.col("page_offset")), F.col("page_offset"))
-    response = F.struct("source", "page_offset", "fetched_at", "status", "body")
-    downloads = payloads.withColumn("stray_offset", stray_offset).groupBy(*DOWNLOAD_GROUP)
-    return downloads.agg(F.collect_set(response).alias("responses")).select(*DOWNLOAD_GROUP, F.inline("responses"))
+def _distinct_responses(payloads: DataFrame) -> DataFrame:
+    responses = F.collect_set(F.struct("source", "fetched_at", "status", "body")).alias("responses")
+    return payloads.groupBy(*PAGE_KEY).agg(responses).select(*PAGE_KEY, F.inline("responses"))
 
 
 def _by_shape(shapes: Sequence[Shape], read: Callable[[Shape], Column]) -> Column:
@@ -215,7 +241,7 @@ def _at_path(shape: Shape, schema: str, parse: Callable[[str, str], Column]) ->
 
 def _as_text_records(found: Column, shape: Shape) -> Column:
     def by_header(rows: Column) -> Column:
-        header, body = F.get(rows, 0), F.slice(rows, 2, F.array_size(rows))
+        header, body = F.get(rows, 0), F.array_compact(F.slice(rows, 2, F.array_size(rows)))
         date, value = (F.array_position(header, name).cast("int") - 1 for name in (shape.date_field, shape.value_field))
         pairs = F.transform(body, lambda row: F.struct(F.get(row, date), F.get(row, value)))
         return F.when((date >= 0) & (value >= 0), pairs)

@@ -89,6 +89,22 @@ def test_matrix_columns_are_found_by_exact_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("misfit", [5, None, "1-1-2024", '["1-1-2024", "1"]', {"Fecha": "1-1-2024"}])
+def test_only_the_arrays_of_a_matrix_are_numbered(spark, tmp_path, misfit):
+    header = ["Fecha", "Venta"]
+    bodies = {
+        "between": [header, misfit, ["01-01-2024", 840.0], misfit, []],
+        "alone": [header, misfit],
+        "before the header": [misfit, header, ["01-01-2024", 840.0]],
+    }
+    data_dir = land(tmp_path, payloads=[payload("fallback", "dolar_mep", body, name) for name, body in bodies.items()])
+    assert rows(feeds.scan_header_matrix(spark, data_dir), "entity", "record_no", "obs_date", "value") == [
+        ("between", 1, day("2024-01-01"), 8400.0),
+        ("between", 2, None, None),
+    ]
+    assert column(feeds.feed_outcomes(spark, data_dir), "outcome", "entity") == ["empty", "empty", "ok"]
+
+
 def test_a_new_source_only_needs_a_shape(spark, tmp_path):
     landed = [payload("treasury", "yield", {"data": {"points": [{"on": "2024-01-02", "pct": 4.5}]}})]
     payloads = Tables(spark, land(tmp_path, payloads=landed)).read("payloads")

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from macroloom.analytics import documents, revisions
+from macroloom.analytics import documents, downloads, revisions
 from macroloom.catalog import STANDARD_CATALOG, Catalog
 from macroloom.operators import panels
 from macroloom.operators.skew import Timeline, join_by_entity, salts_of
+from macroloom.sources.feeds import paged_records
+from macroloom.sources.responses import Paging
 from macroloom.sources.tables import Tables
 from tests.compare import assert_matches_sql
-from tests.inputs import column, land
+from tests.inputs import column, land, page, rows
 from tests.queries import QUERIES, STATEMENTS
 
 READ_ONLY = [name for name, query in QUERIES.items() if "out_dir" not in inspect.signature(query).parameters]
@@ -85,7 +87,7 @@ def test_the_whole_job_scans_the_responses_once(written_plans):
     ("name", "n_shuffles"),
     {
         "union_by_name": 0,
-        "scan_paged_series": 1,
+        "scan_paged_series": 3,
         "country_risk": 1,
         "overnight_rate": 1,
         "feed_outcomes": 1,
@@ -122,6 +124,22 @@ def test_choosing_a_file_does_not_read_contents(large, sample_dir):
     assert "content" not in plan_of(QUERIES["pick_latest_file"](large, sample_dir))
 
 
+def test_a_long_download_is_parsed_and_unfolded_by_many_tasks(large, tmp_path):
+    paging, numbers = Paging(page_size=20), [*range(1000), 1001]
+    landed = [page("5", [("2024-01-02", n)] * 20, page_offset=20 * n) for n in numbers]
+    payloads = Tables(large, land(tmp_path, payloads=landed * 2)).read("payloads")
+
+    records = paged_records(payloads, paging)
+    assert rows(records.groupBy("value").count()) == [(n, 20) for n in range(1000)]
+    assert largest_share(records) < 0.35 and largest_share(downloads.feed_outcomes(payloads)) < 0.35
+    assert rows(downloads.paging_audit(payloads, paging), "stop_reason", "pages_unused") == [("missing", 1)]
+
+
+def test_the_paging_rule_scans_no_records(large, sample_dir):
+    below_window = plan_of(QUERIES["scan_paged_series"](large, sample_dir)).partition("Window ")[2]
+    assert "n_records#" in below_window and not re.search(r"\b(records|body)#", below_window)
+
+
 def test_a_timeline_shares_one_key_among_tasks(large):
     runs = large.range(4000).select(F.lit("busy").alias("entity"), (F.col("id") ** 3).cast("long").alias("run_id"))
     timeline = Timeline.of(runs, ["run_id"], steps_per_block=100)
