@@ -1,14 +1,21 @@
 """Intermediate tables in the shared folder `spark.checkpoint.dir`, which outlive any executor."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from macroloom.storage import Folder, session_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from macroloom.storage import Folder, session_folder, staging
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups keep a writer's buffer small and let the next step split the table finely.
 WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
+_short_lived: ContextVar[Folder | None] = ContextVar("short_lived", default=None)
+
 
 def store(folder: Folder, name: str, rows: DataFrame) -> DataFrame:
     """Write a table and return it as stored. Spark frees the shuffles behind it at once: nothing needs them again."""
@@ -23,5 +30,17 @@ def store(folder: Folder, name: str, rows: DataFrame) -> DataFrame:
 
 
 def keep(name: str, rows: DataFrame) -> DataFrame:
-    """Store a table that a lazy result reads. It is removed when the application ends."""
-    return store(session_folder(rows.sparkSession, name), "table", rows)
+    """Store a table that a lazy result reads. It is removed when the application ends, or a `short_lived` block."""
+    folder = _short_lived.get() or session_folder(rows.sparkSession, name)
+    return store(folder, f"{name}-{uuid.uuid4().hex}", rows)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that operators `keep` in this block when it ends. Their results must be written by then."""
+    with staging(spark) as folder:
+        outer = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
