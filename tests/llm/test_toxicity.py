@@ -1,14 +1,17 @@
 """The Kneser-Ney toxicity models. The insults here are made up."""
 
+import itertools
 import math
 import random
+from collections import Counter
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from macroloom.llm import queries
+from macroloom.llm.kneser_ney import LIKELIHOODS, MAX_BROADCAST_ENTRIES, Smoothing
 from macroloom.llm.toxicity import Training, fit_toxicity, score_toxicity
-from tests.llm.inputs import documents, prose, table, with_clashes, words
+from tests.llm.inputs import documents, prose, table, tally, with_clashes, words
 
 LABELS = "doc_id long, toxic int"
 
@@ -19,6 +22,36 @@ def sprinkled(seed, extras):
     return " ".join(parts)
 
 
+def pairs_of(text):
+    return list(itertools.pairwise(["<start>", *text.split()]))
+
+
+def plain_kneser_ney(own_texts, other_texts, discount):
+    """The probability of a word after another, straight from the definition."""
+
+    def stem(word):
+        return word.encode()[:5]
+
+    def interpolated(counts, key, lower):
+        freed = sum(min(n, discount) for n in counts.values())
+        return (max(counts[key] - discount, 0) + freed * lower) / counts.total() if counts else lower
+
+    def with_room(counts, key):
+        return counts.get(key, len(counts)) / (counts.total() + len(counts)) if counts else 1
+
+    own, other = (Counter(pair for text in texts for pair in set(pairs_of(text))) for texts in (own_texts, other_texts))
+    continued, shared = [word for _, word in own], [word for _, word in [*own, *other]]
+
+    def probability(context, word):
+        of_stem = with_room(Counter(map(stem, shared)), stem(word))
+        of_stem = interpolated(Counter(map(stem, continued)), stem(word), of_stem)
+        ending = with_room(Counter(known for known in shared if stem(known) == stem(word)), word)
+        followers = Counter({after: n for (before, after), n in own.items() if before == context})
+        return interpolated(followers, word, interpolated(Counter(continued), word, of_stem * ending))
+
+    return probability
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     ordinary = [sprinkled(n, ["get", "lost", "get there", "get home"] * 2) for n in range(150)]
@@ -46,21 +79,44 @@ def test_without_labels_every_score_is_zero(spark):
     assert score_toxicity(docs, fit_toxicity(docs, table(spark, [], LABELS))).first().score == 0
 
 
-def test_log_ratios_match_a_worked_example(spark):
-    docs = documents(spark, enumerate(["a b", "a c", "a x", "d a x"]))
-    labels = table(spark, enumerate([0, 0, 1, 1]), LABELS)
-    fitted = fit_toxicity(docs, labels, Training(discount=0.5, min_evidence=1, min_ratio=2))
+def test_both_log_likelihoods_match_plain_kneser_ney_by_broadcast_and_by_join(spark):
+    ordinary, toxic = [prose(n, 40) for n in range(20)], [sprinkled(n, ["blorg", "get lost"]) for n in range(20, 28)]
+    labels = table(spark, [(n, int(n >= 20)) for n in range(28)], LABELS)
+    smoothing = Smoothing(discounts=(0.75, 1.5), toxic_share=0.4)
+    fitted = fit_toxicity(documents(spark, enumerate(ordinary + toxic)), labels, Training(smoothing=smoothing))
+
+    p, q = plain_kneser_ney(ordinary, toxic, 0.75), plain_kneser_ney(toxic, ordinary, 1.5)
+    texts, expected = ["", ordinary[0], toxic[0], prose(99, 60), "blorg blorg blorged unheard get lost"], []
+    for pairs in map(pairs_of, texts):
+        expected.append(sum(math.log(p(*pair)) / len(pairs) for pair in pairs))
+        expected.append(sum(math.log(0.6 * p(*pair) + 0.4 * q(*pair)) / len(pairs) for pair in pairs))
+    for limit in (MAX_BROADCAST_ENTRIES, 0):
+        docs = with_clashes(documents(spark, enumerate(texts)), "word", "n", *LIKELIHOODS)
+        scored = sorted(score_toxicity(docs, fitted, limit).select("doc_id", *LIKELIHOODS).collect())
+        assert [value for row in scored for value in row[1:]] == pytest.approx(expected, rel=1e-6)
+
+
+def test_ordinary_phrases_lower_the_score(spark, model):
+    texts = [sprinkled(2000, ["blorg", *[extra] * 10]) for extra in ("get there", "quux zork")]
+    ordinary, unseen = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
+    assert ordinary.score < unseen.score
+    assert score_toxicity(documents(spark, [(1, "get there")]), model).first().log_ratio < 0
 
-    # Three ordinary and four toxic pairs are distinct. Only "x" and "a x" are kept; "x" continues one context.
-    backoff = 1 - 0.5 / 4
-    toxic_x, ordinary_x = 0.5 / 4 + backoff * (0.5 / 4 + backoff / 7), 1 / 7
-    ratios = {"c": backoff**2, "x": toxic_x / ordinary_x, "a x": backoff**2 * (1.5 / 2 + toxic_x / 4) / ordinary_x}
-    expected = [math.log(ratio) / len(text.split()) for text, ratio in ratios.items()]
-    assert fitted.log_ratios(pa.array(list(ratios))) == pytest.approx(expected)
+
+@pytest.fixture(scope="module")
+def sample_scores(spark, sample_dir):
+    return queries.toxicity_scores(spark, sample_dir)
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    scores = queries.toxicity_scores(spark, sample_dir)
-    held_out = scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_scores):
+    held_out = sample_scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
     hits = (held_out.predicted & held_out.toxic).sum()
     assert hits >= 0.8 * held_out.predicted.sum() and hits >= 0.7 * held_out.toxic.sum()
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, sample_dir, sample_scores, tmp_path):
+    labels = queries.read_table(spark, sample_dir, "labels").join(sample_scores.select("doc_id", "held_out"), "doc_id")
+    flipped = labels.select("doc_id", F.expr("if(held_out, 1 - toxic, toxic) AS toxic"))
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    assert tally(queries.toxicity_scores(spark, str(tmp_path)), "*") == tally(sample_scores, "*")
