@@ -1,176 +1,189 @@
-"""Approximate search for the largest inner products, with randomly rotated one-bit codes (Gao and Long, 2024).
+"""Approximate search for the largest inner products, with the codes of `one_bit_codes`.
 
-A vector's offset from the centre is rotated at random, and its code is the signs of the result. With two correction
-scalars, the code gives an unbiased estimate of any inner product and a bound on that estimate's error. Only vectors
-whose upper bound reaches the best scores found are compared exactly.
+Blocks of queries meet blocks of vectors in tiles, which hold only codes and scalars. A first scan finds each query's
+best estimates over all tiles, and their exact scores set its *bar*. A second scan keeps the vectors whose error bound
+reaches the bar. Original vectors are fetched by id, and only for the pairs that are compared exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import ceil
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import binary_rows, flat_bytes, run_offsets
+from macroloom.llm.arrays import offsets_of, run_offsets
+from macroloom.llm.one_bit_codes import CODES, Quantiser, estimate_products
 from macroloom.llm.scratch import keep
-from macroloom.llm.tasks import Columns, map_groups, with_computed
+from macroloom.llm.tasks import Columns, map_groups, shuffle_partitions, with_computed
 
-# `scale` turns a code's product into an estimate, `error` is its standard error for a query of length 1, and `shift`
-# is the part of the inner product that does not depend on the query.
-CODES = "code binary, scale double, error double, shift double"
-MATCHES = "query_id long, query_hash long, vec_id array<long>, score array<double>"
-VALUES_AT_ONCE = 1 << 20
+BLOCK_ROWS = 1 << 16
+QUERIES_AT_ONCE = 64
+CODE_COLUMNS = ("row", "vec_id", "dimensions", "code", "scale", "shift", "error")
+
+# From a tile's vectors, some queries and their estimates to the places, in those estimates, of the pairs to keep.
+Choice = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its code and correction scalars."""
+    """Stored `rows` with every usable vector and its `CODES`, and the `centres` (dimensions, centre) of each length."""
 
-    centre: np.ndarray
-    rotation: np.ndarray
     rows: DataFrame
+    centres: DataFrame
+    quantiser: Quantiser
 
 
-def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> VectorIndex:
-    """Encode a table of (vec_id, embedding). A code has a bit per dimension, but at least `min_bits`.
+def build_index(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> VectorIndex:
+    """Encode a table of (vec_id, embedding). Vectors of each length, however long, form a space of their own.
 
-    Rows without an id take no part, nor do vectors that are null or zero, hold a null or non-finite component, or
-    differ from the most common length. Other columns are ignored, and an empty table gives an empty index.
+    Rows without an id take no part, nor do vectors that are null or zero or hold a null or non-finite component.
+    Repeated rows stay. Other columns are ignored, and an empty table gives an empty index.
     """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 1
-    usable = usable.where(F.size("embedding") == dimensions)
-    means = dict(usable.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect())
-    centre = np.array([means.get(axis, 0.0) for axis in range(dimensions)])
-
-    # Orthonormal rows: the same as padding a vector with zeros and then rotating it.
-    bits = 8 * ceil(max(min_bits, dimensions) / 8)
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions)))[0].T.astype(np.float32)
-    rows = with_computed(usable, partial(_encode, centre, rotation), CODES, F.col("embedding"))
-    return VectorIndex(centre, rotation, keep("vector-index", rows))
+    means = usable.select("dimensions", F.posexplode("embedding")).groupBy("dimensions", "pos").agg(F.avg("col").alias("x"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre")
+    centres = keep("vector-centres", means.groupBy("dimensions").agg(centre))
+    return VectorIndex(keep("vector-index", _encoded(usable, centres, quantiser.encode_vectors)), centres, quantiser)
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, margin: float = 3.0, block_rows: int = 8192) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's `k` largest inner products, ties to the smaller `vec_id`.
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, margin: float = 3.0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """(query_id, rank, vec_id, score, n_reranked): each query's `k` largest inner products, ties to the smaller id.
 
     `queries` has the columns of the indexed table, and the same rows are unusable. Scores are exact, in double
-    precision. `margin` is the width of the error bounds in standard errors: more raises recall and costs time.
-    Blocks of about `block_rows` queries meet blocks of as many vectors, so neither side is broadcast.
+    precision, and `n_reranked` is the number that the query needed. `margin` is the width of the error bounds in
+    standard errors: more raises recall and costs time. A block has at most about `block_rows` queries or vectors.
 
-    Rows with a query's own id are not its candidates. Repeated rows are one query but separate candidates, and
-    different vectors under one id are ranked apart. With fewer than `k` candidates, all are returned.
+    A query's candidates are the vectors of its length, but for rows with its own id. Repeated rows are one query but
+    separate candidates, and different vectors under one id are ranked apart. With fewer than `k` candidates, all are
+    returned.
     """
-    asked = _usable(queries).where(F.size("embedding") == len(index.centre)).distinct()
-    asked = keep("vector-queries", asked.withColumn("query_hash", F.xxhash64("embedding")))
-    n_rows, n_columns = (max(ceil(table.count() / block_rows), 1) for table in (asked, index.rows))
-    draw = F.xxhash64("vec_id", "embedding")
-    row_start, column = F.pmod(draw, F.lit(n_rows)) * n_columns, F.pmod(draw, F.lit(n_columns))
-    tiles = asked.withColumn("tile", F.explode(F.sequence(row_start, row_start + n_columns - 1))).unionByName(
-        index.rows.withColumn("tile", F.explode(F.sequence(column, F.lit(n_rows * n_columns - 1), F.lit(n_columns)))),
-        allowMissingColumns=True,
-    )
-    found = map_groups(tiles, "tile", partial(_search_tiles, index.centre, index.rotation, k, margin), MATCHES)
-    matches = found.select("query_id", "query_hash", F.inline(F.arrays_zip("vec_id", "score")))
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked = keep("vector-queries", _encoded(_usable(queries).distinct(), index.centres, index.quantiser.encode_queries))
+    codes = keep("vector-codes", _without_surplus_copies(index.rows, k))
+    grid = keep("vector-grid", _grid(asked, codes, block_rows))
+    query_codes = asked.select(*CODE_COLUMNS)
+
+    promising = _scan(query_codes, codes, grid, partial(_best, 2 * k))
+    promising = promising.withColumn("rank", _rank("estimate")).where(F.col("rank") <= 2 * k)
+    seeds = keep("vector-seeds", _scored(promising, asked, index.rows))
+    bar = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1).alias("bar")
+    bars = seeds.groupBy(F.col("query").alias("row")).agg(bar, F.collect_list(seeds.row).alias("seeds"))
+
+    survivors = _scan(query_codes.join(bars.dropna(), "row"), codes, grid, partial(_within_reach, margin))
+    reranked = seeds.union(_scored(survivors, asked, index.rows))
+    n_reranked = F.count("*").over(Window.partitionBy("query")).alias("n_reranked")
+    return reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score", n_reranked).where(f"rank <= {k}")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-    return usable.select(F.col("vec_id").cast("long"), "embedding")
+    return usable.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
+
+
+def _encoded(vectors: DataFrame, centres: DataFrame, encode: Callable[[np.ndarray, np.ndarray], Columns]) -> DataFrame:
+    """The vectors with their `CODES`, and a `row` number that holds once they are stored."""
+
+    def by_length(embeddings: pa.Array, own_centres: pa.Array) -> Columns:
+        lengths = embeddings.value_lengths().to_numpy()
+        groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+        parts = (
+            encode(_components(embeddings.take(rows)).reshape(len(rows), -1), _components(own_centres.take(rows[:1])))
+            for rows in groups
+        )
+        codes = pa.concat_batches(list(map(pa.record_batch, parts))).take(np.argsort(np.concatenate(groups)))
+        return dict(zip(codes.column_names, codes.columns))
+
+    encoded = with_computed(vectors.join(centres, "dimensions"), by_length, CODES, F.col("embedding"), F.col("centre"))
+    return encoded.drop("centre").withColumn("row", F.monotonically_increasing_id())
+
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so only those under the k + 1 smallest ids can be anyone's neighbours."""
+    copies = Window.partitionBy("digest", "code", "scale").orderBy("vec_id")
+    codes = rows.select(*CODE_COLUMNS, F.xxhash64("embedding").alias("digest"))
+    return codes.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).select(*CODE_COLUMNS)
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
+def _grid(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame:
+    """The `query_blocks` and `vector_blocks` of each length: enough to bound a tile and to give every task one."""
+    side = isqrt(shuffle_partitions(queries.sparkSession)) + 1
+    n_rows = F.count("*")
+    blocks = F.greatest(F.ceil(n_rows / block_rows), F.least(F.lit(side), F.ceil(n_rows / QUERIES_AT_ONCE)))
+    query_blocks = queries.groupBy("dimensions").agg(blocks.alias("query_blocks"))
+    return query_blocks.join(vectors.groupBy("dimensions").agg(blocks.alias("vector_blocks")), "dimensions")
 
-def _directions(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rotated unit vectors from the centre, and the distances from it."""
-    offsets = vectors - centre
-    lengths = np.linalg.norm(offsets, axis=1)
-    return (offsets / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32) @ rotation, lengths
 
+def _scan(queries: DataFrame, vectors: DataFrame, grid: DataFrame, choose: Choice) -> DataFrame:
+    """(query, row, vec_id, estimate) for the pairs that `choose` keeps in any tile."""
 
-def _encode(centre: np.ndarray, rotation: np.ndarray, embeddings: pa.Array) -> Columns:
-    vectors, bits = _matrix(embeddings), rotation.shape[1]
-    directions, lengths = _directions(vectors, centre, rotation)
-    cosines = np.where(lengths > 0, np.abs(directions).sum(axis=1) / np.sqrt(bits), 1).clip(max=1)
-    return {
-        "code": binary_rows(np.packbits(directions > 0), np.arange(len(vectors) + 1) * (bits // 8)),
-        "scale": lengths / cosines / np.sqrt(bits),
-        "error": lengths * np.sqrt((1 - cosines**2) / (bits - 1)) / cosines,
-        "shift": (vectors - centre) @ centre,
-    }
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(grid, "dimensions").withColumn(f"{own}_block", F.pmod(F.xxhash64("row"), f"{own}_blocks"))
+        placed = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        tile = F.xxhash64("dimensions", "query_block", "vector_block").alias("tile")
+        return placed.select(tile, F.lit(own == "query").alias("is_query"), *rows.drop("dimensions").columns)
 
+    tiles = dealt(queries, "query", "vector").unionByName(dealt(vectors, "vector", "query"), allowMissingColumns=True)
+    return map_groups(tiles, "tile", partial(_scan_tiles, choose), "query long, row long, vec_id long, estimate double")
 
-def _search_tiles(
-    centre: np.ndarray, rotation: np.ndarray, k: int, margin: float, batch: pa.RecordBatch
-) -> Iterator[Columns]:
+
+def _scan_tiles(choose: Choice, batch: pa.RecordBatch) -> Iterator[Columns]:
     for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
         tile = batch.slice(start, end - start)
-        queries, rows = tile.filter(tile["code"].is_null()), tile.filter(tile["code"].is_valid())
-        if len(rows):
-            block, step = _Block(rows, centre, rotation), ceil(VALUES_AT_ONCE / len(rows))
-            yield from (block.nearest(queries.slice(at, step), k, margin) for at in range(0, len(queries), step))
+        is_query = tile["is_query"].to_numpy(False)
+        all_queries, vectors = tile.filter(is_query), tile.filter(~is_query).sort_by("row")
+        for at in range(0, len(all_queries) if len(vectors) else 0, QUERIES_AT_ONCE):
+            queries = all_queries.slice(at, QUERIES_AT_ONCE)
+            estimates = estimate_products(vectors, queries)
+            estimates[queries["vec_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = -np.inf
+            asking, found = choose(vectors, queries, estimates)
+            chosen = {name: vectors[name].take(found) for name in ("row", "vec_id")}
+            yield {"query": queries["row"].take(asking), **chosen, "estimate": estimates[asking, found]}
 
 
-class _Block:
-    """Indexed vectors inside a task."""
+def _best(count: int, vectors: pa.RecordBatch, queries: pa.RecordBatch, estimates: np.ndarray) -> tuple:
+    """Each query's `count` largest estimates."""
+    count = min(count, len(vectors))
+    asking, found = np.arange(len(queries)).repeat(count), np.argpartition(estimates, -count)[:, -count:].ravel()
+    is_candidate = estimates[asking, found] > -np.inf
+    return asking[is_candidate], found[is_candidate]
+
+
+def _within_reach(margin: float, vectors: pa.RecordBatch, queries: pa.RecordBatch, estimates: np.ndarray) -> tuple:
+    """The pairs whose upper bound reaches the query's bar, but for its seeds, which have their scores."""
+    bars, rows = queries["bar"].to_numpy()[:, None], vectors["row"].to_numpy()
+    bounds = estimates + np.outer(margin * queries["error"].to_numpy(), vectors["error"].to_numpy())
+    seeds = queries["seeds"].flatten().to_numpy()
+    owners = np.repeat(np.arange(len(queries)), queries["seeds"].value_lengths().to_numpy())
+    places = np.searchsorted(rows[:-1], seeds)
+    is_here = rows[places] == seeds
+    bounds[owners[is_here], places[is_here]] = -np.inf
+    return np.nonzero(bounds >= bars - 1e-9 * np.abs(bars))
+
+
+def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(query, query_id, row, vec_id, score): the exact inner products of the pairs."""
+
+    def products(left: pa.Array, right: pa.Array) -> Columns:
+        # Summed pair by pair, so that equal vectors get equal scores wherever they lie.
+        starts = offsets_of(left.value_lengths().to_numpy())[:-1]
+        return {"score": np.add.reduceat(_components(left) * _components(right), starts)}
+
+    asking = queries.selectExpr("row AS query", "vec_id AS query_id", "embedding AS question")
+    fetched = pairs.join(vectors.select("row", "embedding"), "row").join(asking, "query")
+    scored = with_computed(fetched, products, "score double", F.col("question"), F.col("embedding"))
+    return scored.select("query", "query_id", "row", "vec_id", "score")
+
+
+def _rank(measure: str) -> Column:
+    return F.row_number().over(Window.partitionBy("query").orderBy(F.desc(measure), "vec_id"))
 
-    def __init__(self, rows: pa.RecordBatch, centre: np.ndarray, rotation: np.ndarray) -> None:
-        self.centre, self.rotation = centre, rotation
-        self.vectors = _matrix(rows["embedding"])
-        self.signs = np.unpackbits(flat_bytes(rows["code"])[0]).reshape(len(rows), -1).astype(np.float32) * 2 - 1
-        self.ids, self.scales, self.errors, self.shifts = (
-            rows[name].to_numpy() for name in ("vec_id", "scale", "error", "shift")
-        )
 
-    def nearest(self, queries: pa.RecordBatch, k: int, margin: float) -> Columns:
-        """Each query's best `k` of the vectors that its error bounds leave to rerank."""
-        vectors, is_own = _matrix(queries["embedding"]), queries["vec_id"].to_numpy()[:, None] == self.ids
-        bounds = self._upper_bounds(vectors, margin)
-        bounds[is_own] = -np.inf
-        wanted = ~is_own
-        if len(self.ids) > 2 * k:
-            # The exact scores of the most promising vectors set a bar that all others must be able to reach.
-            rows, best = np.arange(len(vectors))[:, None], np.argpartition(bounds, -2 * k, axis=1)[:, -2 * k :]
-            scores = self._exact(vectors, rows.repeat(2 * k), best.ravel()).reshape(best.shape)
-            bar = np.sort(np.where(is_own[rows, best], -np.inf, scores), axis=1)[:, [k]]
-            bounds[rows, best] = np.inf
-            wanted &= bounds >= bar - 1e-9 * np.abs(bar)
-
-        rows, columns = np.nonzero(wanted)
-        scores = self._exact(vectors, rows, columns)
-        order = np.lexsort((self.ids[columns], -scores, rows))
-        top = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        offsets = np.searchsorted(rows[top], np.arange(len(vectors) + 1))
-        return {
-            "query_id": queries["vec_id"],
-            "query_hash": queries["query_hash"],
-            "vec_id": pa.ListArray.from_arrays(offsets, self.ids[columns[top]]),
-            "score": pa.ListArray.from_arrays(offsets, scores[top]),
-        }
-
-    def _upper_bounds(self, queries: np.ndarray, margin: float) -> np.ndarray:
-        directions, lengths = _directions(queries, self.centre, self.rotation)
-        bounds = (directions @ self.signs.T) * self.scales
-        bounds += margin * self.errors
-        bounds *= lengths[:, None]
-        bounds += self.shifts
-        bounds += (queries @ self.centre)[:, None]
-        return bounds
-
-    def _exact(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Summed pair by pair, so that equal vectors get equal scores wherever they lie."""
-        scores, step = np.empty(len(rows)), ceil(VALUES_AT_ONCE / 16 / len(self.centre))
-        for at in range(0, len(rows), step):
-            part = slice(at, at + step)
-            scores[part] = (queries[rows[part]] * self.vectors[columns[part]]).sum(axis=1)
-        return scores
+def _components(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64)

@@ -1,10 +1,14 @@
 """Search by one-bit codes, against exact search."""
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macroloom.llm import queries
 from macroloom.llm.neighbours import build_index, search
+from macroloom.llm.one_bit_codes import Quantiser, estimate_products
 from tests.llm.inputs import sample_rows, table, with_clashes
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -23,35 +27,49 @@ def recall(found, rows, k):
     return len(hits) / len(exact)
 
 
-def test_recall_and_error_bounds_over_many_blocks(spark):
+def test_recall_over_many_blocks_that_hold_no_original_vector(spark):
     rng = np.random.default_rng(0)
     vectors = ((rng.standard_normal((1500, 50)) + 0.5) * rng.lognormal(0, 0.3, (1500, 1))).astype(np.float32)
     rows = list(enumerate(vectors.tolist()))
     index = build_index(table(spark, rows, SCHEMA))
-    found = search(index, table(spark, rows[::20], SCHEMA), k=5, block_rows=60).collect()
+    result = search(index, table(spark, rows[::20], SCHEMA), k=5, block_rows=60)
+    scanned = re.findall(r"MapInArrow \w+\(([^)]*)\)", result._jdf.queryExecution().executedPlan().toString())
+    assert scanned and all("code#" in columns and "embedding" not in columns for columns in scanned)
+    found = result.collect()
     assert recall(found, rows, 5) >= 0.99
+    assert np.mean([row.n_reranked for row in found]) < 0.03 * len(rows)
+
 
-    query, errors = vectors[0] - index.centre, []
-    for row in index.rows.where("vec_id > 0").collect():
-        signs = np.unpackbits(np.frombuffer(row.code, np.uint8)) * 2.0 - 1
-        estimate = row.scale * signs @ (query @ index.rotation)
-        errors.append((estimate - query @ (row.embedding - index.centre)) / row.error / np.linalg.norm(query))
+@pytest.mark.parametrize("dimensions", [50, 600])
+def test_estimates_are_unbiased_and_as_far_off_as_stated(dimensions):
+    vectors = np.random.default_rng(0).standard_normal((1510, dimensions)) + 0.5
+    asked, indexed, centre = vectors[:10], vectors[10:], vectors.mean(axis=0)
+    codes, questions = Quantiser().encode_vectors(indexed, centre), Quantiser().encode_queries(asked, centre)
+    estimates = estimate_products(pa.record_batch(codes), pa.record_batch(questions))
+    errors = (estimates - asked @ indexed.T) / np.outer(questions["error"], codes["error"])
     assert abs(np.mean(errors)) < 0.1 and 0.9 < np.std(errors) < 1.1
 
 
 def test_unusable_vectors_ties_and_repeated_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [9.0, 9.0, 9.0]]
+    unusable = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, 0.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0])]
     vectors = table(spark, [*rows, (None, [9.0, 9.0]), *((20, vector) for vector in unusable)], SCHEMA)
     vectors = with_clashes(vectors, "code", "score", "tile")
     found = search(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20).collect()
-    assert sorted(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0), (0, 4, 3, -1.0)]
+    assert [row[:4] for row in sorted(found)] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0), (0, 4, 3, -1.0)]
+
+
+def test_each_length_is_searched_apart(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [3.0]), (3, [1.0] * 5000), (4, [0.5] * 5000), (5, [1.0, 1.0])]
+    vectors = table(spark, rows, SCHEMA)
+    found = search(build_index(vectors), vectors, k=1).select("query_id", "vec_id", "score").collect()
+    assert sorted(found) == [(0, 2, 3.0), (1, 2, 6.0), (2, 1, 6.0), (3, 4, 2500.0), (4, 3, 2500.0)]
 
 
 def test_among_many_copies_the_smallest_ids_win(spark):
     vectors = table(spark, [(n, [0.1, 0.2, 0.7]) for n in range(300)], SCHEMA)
     found = search(build_index(vectors), vectors.where("vec_id = 1"), k=3, block_rows=100).collect()
-    assert [row.vec_id for row in sorted(found)] == [0, 2, 3]
+    assert [row.vec_id for row in sorted(found)] == [0, 2, 3] and found[0].n_reranked == 3
 
 
 def test_an_empty_table(spark):
