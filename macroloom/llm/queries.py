@@ -1,9 +1,11 @@
-"""The operators with production parameters, applied to whole tables in a folder of `<table>.parquet`."""
+"""The operators with production parameters, applied to a whole folder: of `<table>.parquet`, archives or token files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.llm.alignment import TokenizerPair, align_tokens
+from macroloom.llm.files import list_files
+from macroloom.llm.kneser_ney import LIKELIHOODS
 from macroloom.llm.link_counts import score_links
 from macroloom.llm.minhash import MinHash
 from macroloom.llm.mixing import plan_mix, rotating_weights
@@ -12,10 +14,13 @@ from macroloom.llm.neighbours import build_index, search
 from macroloom.llm.packing import pack_documents
 from macroloom.llm.quality import judge_quality
 from macroloom.llm.repeats import find_repeats
+from macroloom.llm.revisits import resolve_revisits
 from macroloom.llm.spelling import count_vocabulary, group_variants, letter_runs
+from macroloom.llm.token_counts import count_tokens
 from macroloom.llm.tokens import Encoder
 from macroloom.llm.toxicity import fit_toxicity, score_toxicity
 from macroloom.llm.url_filter import ALLOW, BLOCK, judge_urls
+from macroloom.llm.warc import damaged_files, read_warc
 from macroloom.llm.winnowing import add_fingerprints
 
 URL_RULES = [
@@ -31,6 +36,11 @@ MAX_EPOCHS = 2
 
 END_ID = 1
 
+# The id that the standard tokenizer has for the end of a text.
+END_OF_TEXT = 50256
+
+ARCHIVE_NAMES, TOKEN_FILE_NAMES = "*.warc{,.gz}", "*.bin"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -42,7 +52,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio", *LIKELIHOODS)
+
+
+def archive_revisits(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The not-modified revisits in a folder of WARC files, each with the content of the response that it stands for."""
+    return resolve_revisits(read_warc(list_files(spark, archive_dir, ARCHIVE_NAMES)))
+
+
+def damaged_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The WARC files of a folder that cannot be read to their end, and why."""
+    return damaged_files(read_warc(list_files(spark, archive_dir, ARCHIVE_NAMES)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +106,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def token_file_lengths(spark: SparkSession, token_dir: str) -> DataFrame:
+    """Where each document starts in a folder of flat files of 16-bit token ids, and how long it is."""
+    return count_tokens(list_files(spark, token_dir, TOKEN_FILE_NAMES), END_OF_TEXT)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), Encoder(spark), END_ID)

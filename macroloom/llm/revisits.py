@@ -4,6 +4,7 @@ An as-of join finds the latest earlier full response for the same canonical URL.
 the revisit takes that response's payload, and its headers as refreshed by the 304 (RFC 9111, section 4.3.4).
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ from macroloom.llm.warc import canonical_url, header, http_status
 from macroloom.operators.skew import join_summary
 from macroloom.storage import staging
 
+log = logging.getLogger(__name__)
+
 # The fields that a 304 may update (RFC 9110, section 15.4.5). Those that describe the stored bytes are not among them.
 PERMITTED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
@@ -36,10 +39,13 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
 
     Of several responses at one time, the one with the greatest record id is taken. A repeated revisit gives repeated
     rows, and a repeated response counts once. Null headers have no fields, and a payload is passed on as it is: null,
-    empty or long. Other columns are ignored, and an empty table gives no rows.
+    empty or long. Other columns are ignored, and an empty table gives no rows. Rows without WARC headers, such as
+    those of damaged files, are counted in a warning.
     """
     with staging(records.sparkSession) as folder:
         captures = store(folder, "captures", _captures(records))
+        if n_unread := captures.where("is_unread").count():
+            log.warning("%d files are damaged or records have no headers; see `damaged_files`", n_unread)
         checked = keep("revisits", _checked(captures, _as_of(captures), permitted))
 
     # Payloads stay out of the steps above. Only those that are needed are shuffled a second time, to fan out.
@@ -65,6 +71,7 @@ def _captures(records: DataFrame) -> DataFrame:
         F.unix_micros(F.try_to_timestamp(field("Date"))).alias("time"),
         ((kind == "response") & (status == 200) & field("Truncated").isNull()).alias("is_full"),
         (kind.isin("revisit", "response") & not_modified).alias("is_revisit"),
+        F.isnull("warc_headers").alias("is_unread"),
         "http_headers",
     )
 

@@ -1,31 +1,52 @@
 """Reading web archives (WARC, ISO 28500) into a table of records, and the fields of those records."""
 
+import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macroloom.functions import let
 from macroloom.llm.files import locate
-from macroloom.llm.tasks import BATCH_BYTES, Columns, map_batches
+from macroloom.llm.tasks import BATCH_BYTES, Columns, map_batches, shuffle_partitions
 
 RECORDS = "warc_headers string, http_headers string, payload binary"
+FILE_RECORDS = f"path string, {RECORDS}, problem string"
 CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 
 # The scheme and authority, the path, and the query.
 URL_PARTS = r"^<?([A-Za-z][A-Za-z0-9+.-]*://[^/?#>]+)([^?#>]*)\??([^#>]*)"
 
+# The codes of the characters that mean the same whether escaped or not (RFC 3986): letters, digits and "-._~".
+UNRESERVED = "2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E"
+
+# What a damaged file raises. A failure of the file system is not among them, so Spark retries the task.
+DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
+MAX_HEADER_BYTES = 1 << 20
+
 
 def read_warc(files: DataFrame) -> DataFrame:
     """The records in the `files` of `list_files`, plain or gzipped: `warc_headers`, `http_headers` and `payload`.
 
     `http_headers` starts with the status line, and is null for a record without an HTTP message. Files are streamed,
-    so a task holds only a batch of records. A file that is damaged or cut short fails the job.
+    so a task holds only a batch of records, each of them whole.
+
+    A file that is damaged or cut short gives its records up to there, and then one row that has only its `path` and a
+    `problem`; see `damaged_files`. A repeated file is read once. Null paths, other columns and empty files are ignored.
     """
-    return map_batches(files.select("path").dropna(), _read_files, RECORDS)
+    # Paths are tiny, so Spark would give them all to one task unless told a number.
+    paths = files.select("path").dropna().distinct().repartition(shuffle_partitions(files.sparkSession))
+    return map_batches(paths, _read_files, FILE_RECORDS)
+
+
+def damaged_files(records: DataFrame) -> DataFrame:
+    """(path, problem) of the files that `read_warc` could not read to their end."""
+    return records.where(F.isnotnull("problem")).select("path", "problem")
 
 
 def header(block: str, name: str) -> Column:
@@ -39,42 +60,89 @@ def http_status(block: str = "http_headers") -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """A URL with lower-case scheme and host, sorted parameters, and no default port or fragment; null if it is none."""
-    origin, path, query = (F.regexp_extract(url, URL_PARTS, group) for group in (1, 2, 3))
+    """One spelling for equivalent URLs; null if it is none.
+
+    Scheme and host are in lower case and parameters are sorted. Escapes are in upper case, and only where needed. There
+    is no default port, dot segment or fragment.
+    """
+    origin, path, query = (_with_normal_escapes(F.regexp_extract(url, URL_PARTS, group)) for group in (1, 2, 3))
     origin = F.regexp_replace(F.lower(origin), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     query = F.array_join(F.sort_array(F.array_remove(F.split(query, "&"), "")), "&")
-    resource = F.concat_ws("?", F.regexp_replace(path, "^$", "/"), F.nullif(query, F.lit("")))
+    resource = F.concat_ws("?", let(path, _without_dot_segments), F.nullif(query, F.lit("")))
     return F.concat(F.nullif(origin, F.lit("")), resource)
 
 
+def _with_normal_escapes(part: Column) -> Column:
+    def normal(piece: Column) -> Column:
+        code = F.upper(F.substring(piece, 2, 2))
+        escape = F.when(code.rlike(UNRESERVED), F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), code))
+        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(escape, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(part, "(?=%)"), normal), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def walk(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    inner = F.substr(path, F.lit(2))
+    segments = F.split(F.regexp_replace(inner, r"(^|/)\.\.?\z", "$0/"), "/")
+    walked = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+    return F.concat(F.lit("/"), F.when(path.contains("/."), walked).otherwise(inner))
+
+
 def _read_files(batch: pa.RecordBatch) -> Iterator[Columns]:
-    names = [field.split()[0] for field in RECORDS.split(",")]
-    records, n_bytes = [], 0
+    names = [field.split()[0] for field in FILE_RECORDS.split(",")]
+    rows, n_bytes = [], 0
     for path in batch["path"].to_pylist():
-        for record in _records(path):
-            records.append(record)
-            n_bytes += sum(len(part or "") for part in record)
+        for row in _file_rows(path):
+            rows.append(row)
+            n_bytes += sum(len(part or "") for part in row)
             if n_bytes >= BATCH_BYTES:
-                yield dict(zip(names, zip(*records)))
-                records, n_bytes = [], 0
-    if records:
-        yield dict(zip(names, zip(*records)))
+                yield dict(zip(names, zip(*rows)))
+                rows, n_bytes = [], 0
+    if rows:
+        yield dict(zip(names, zip(*rows)))
 
 
-def _records(path: str) -> Iterator[tuple[str, str | None, bytes]]:
+def _file_rows(path: str) -> Iterator[tuple]:
     file_system, name = locate(path)
-    with io.BufferedReader(file_system.open_input_stream(name)) as stream:
-        while stream.peek(1):
-            if not (head := _header_block(stream)):
-                continue
-            length = CONTENT_LENGTH.search(head) if head.startswith(b"WARC/") else None
-            if not length or len(content := stream.read(int(length[1]))) < int(length[1]):
-                raise ValueError(f"{path} has a damaged record: {head[:200]!r}")
-            block = io.BytesIO(content)
-            http_headers = _header_block(block).decode("latin-1") if HOLDS_HTTP.search(head) else None
-            yield head.decode(errors="replace"), http_headers, block.read()
+    with io.BufferedReader(file_system.open_input_stream(name, compression=None)) as stored:
+        try:
+            for record in _records(gzip.open(stored) if name.endswith(".gz") else stored):
+                yield path, *record, None
+        except DAMAGE as error:
+            yield path, None, None, None, str(error)
+
+
+def _records(stream: io.BufferedIOBase) -> Iterator[tuple[str, str | None, bytes]]:
+    while stream.peek(1):
+        if not (head := _header_block(stream)):
+            continue
+        length = CONTENT_LENGTH.search(head) if head.startswith(b"WARC/") else None
+        if not length:
+            raise ValueError(f"no record header: {head[:200]!r}")
+        block = _content(stream, int(length[1]))
+        http_headers = _header_block(block).decode("latin-1") if HOLDS_HTTP.search(head) else None
+        yield head.decode(errors="replace"), http_headers, block.read()
+
+
+def _content(stream: io.BufferedIOBase, length: int) -> io.BytesIO:
+    """Read in pieces, since a damaged length could ask for any amount of memory."""
+    pieces = []
+    while length and (piece := stream.read(min(length, BATCH_BYTES))):
+        pieces.append(piece)
+        length -= len(piece)
+    if length:
+        raise EOFError(f"the last record lacks {length} bytes")
+    return io.BytesIO(b"".join(pieces))
 
 
 def _header_block(stream: io.BufferedIOBase) -> bytes:
-    """The lines up to the next empty one."""
-    return b"\r\n".join(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
+    """The lines up to the next empty one. In a file that has none, the block ends after `MAX_HEADER_BYTES`."""
+    lines, room = [], MAX_HEADER_BYTES
+    while line := stream.readline(room).rstrip(b"\r\n"):
+        lines.append(line)
+        room -= len(line)
+    return b"\r\n".join(lines)

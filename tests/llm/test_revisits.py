@@ -5,10 +5,9 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from macroloom.llm import queries
 from macroloom.llm.files import list_files
 from macroloom.llm.revisits import resolve_revisits
 from macroloom.llm.warc import RECORDS, canonical_url, read_warc
@@ -29,11 +28,22 @@ def revisit(name, url, minute, fields='ETag: "1"'):
     return record("revisit", name, url, minute, f"HTTP/1.1 304 Not Modified\r\n{fields}")
 
 
+def serialised(warc_headers, http_headers, payload):
+    """The record as it is read back, and as it is stored."""
+    block = (f"{http_headers}\r\n\r\n".encode("latin-1") if http_headers else b"") + payload
+    kind = "application/http" if http_headers else "application/warc-fields"
+    head = f"{warc_headers}\r\nContent-Type: {kind}\r\nContent-Length: {len(block)}"
+    return (head, http_headers, payload), head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTP://Example.COM:80?b=2&a=1#top": "http://example.com/?a=1&b=2",
         "<https://example.com:443/A/b?>": "https://example.com/A/b",
         "https://example.com:80/": "https://example.com:80/",
+        **{f"http://a.example{path}": "http://a.example/~u" for path in ("/~u", "/%7Eu", "/%7eu", "/x/../~u", "/../~u")},
+        "http://a.example/a/./b/%2E%2e/.c//d/..": "http://a.example/a/.c//",
+        "http://a.example/a%2fb%%4%257e?k=%41%26": "http://a.example/a%2Fb%%4%257e?k=A%26",
         "example.com/a": None,
         None: None,
     }
@@ -98,20 +108,39 @@ def test_an_empty_table(spark):
     assert resolve_revisits(table(spark, [], RECORDS)).collect() == []
 
 
-def test_archives_read_back_plain_or_gzipped_and_a_cut_file_fails(spark, tmp_path):
-    def serialised(kind, http_headers, payload):
-        block = (f"{http_headers}\r\n\r\n".encode("latin-1") if http_headers else b"") + payload
-        head = f"WARC/1.1\r\nContent-Type: {kind}\r\nContent-Length: {len(block)}"
-        return (head, http_headers, payload), head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
-
+def test_archives_read_back_plain_or_gzipped(spark, tmp_path):
     records, blocks = zip(
-        serialised("application/warc-fields", None, b"a: b"),
-        serialised("application/http", "HTTP/1.1 200 OK\r\nX: é", b"\xff\r\n\r\nWARC/1.1\r\n" * 200_000),
-        serialised("application/http", "HTTP/1.1 304", b""),
+        serialised("WARC/1.1", None, b"a: b"),
+        serialised("WARC/1.1", "HTTP/1.1 200 OK\r\nX: é", b"\xff\r\n\r\nWARC/1.1\r\n" * 200_000),
+        serialised("WARC/1.1", "HTTP/1.1 304", b""),
     )
     (tmp_path / "a.warc").write_bytes(b"".join(blocks))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, blocks)))
-    (tmp_path / "c.cut").write_bytes(blocks[1][:500])
-    assert tally(read_warc(list_files(spark, str(tmp_path), "*.warc*")), "*") == Counter(records * 2)
-    with pytest.raises(PythonException, match="damaged record"):
-        read_warc(list_files(spark, str(tmp_path), "*.cut")).collect()
+    files = list_files(spark, str(tmp_path))
+    assert tally(read_warc(files.union(files)), "warc_headers", "http_headers", "payload") == Counter(records * 2)
+
+
+def test_damaged_files_are_reported_and_give_what_came_before_the_damage(spark, tmp_path, caplog):
+    body = random.Random(0).randbytes(5_000_000)
+    full = serialised(*record("response", "r", "http://a.example/%7eu", 0, 'HTTP/1.1 200 OK\r\nETag: "1"', body))[1]
+
+    def again(name):
+        return serialised(*revisit(name, "http://a.example/x/../~u", 5))[1]
+
+    # All this damage is made up for the test.
+    damaged = {
+        "cut.warc": again("cut") + full[:500],
+        "cut.warc.gz": gzip.compress(again("cut-gzip")) + gzip.compress(full, 1)[:-999],
+        "garbled.warc.gz": gzip.compress(again("garbled")) + gzip.compress(b"")[:10] + b"\xff" * 50,
+        "huge.warc": b"WARC/1.1\r\nContent-Length: " + b"9" * 30 + b"\r\n\r\n",
+        "one-line.warc": b"x" * 3_000_000,
+        "plain.warc.gz": again("never read"),
+    }
+    for name, content in (damaged | {"sound.warc": full + again("sound"), "notes.txt": b"no archive"}).items():
+        (tmp_path / name).write_bytes(content)
+
+    resolved = queries.archive_revisits(spark, str(tmp_path))
+    assert tally(resolved, "record_id", "payload") == {(name, body): 1 for name in ("sound", "cut", "cut-gzip", "garbled")}
+    assert "6 files are damaged" in caplog.text
+    problems = queries.damaged_archives(spark, str(tmp_path)).collect()
+    assert sorted(row.path.rpartition("/")[2] for row in problems if row.problem) == list(damaged)

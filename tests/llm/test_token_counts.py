@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from macroloom.llm import queries
 from macroloom.llm.files import list_files
 from macroloom.llm.token_counts import count_tokens
 from tests.llm.inputs import table, tally, with_clashes
@@ -38,3 +39,10 @@ def test_no_files_and_an_impossible_separator(spark):
     assert count_tokens(table(spark, [], FILES), SEPARATOR).collect() == []
     with pytest.raises(ValueError, match="cannot be"):
         count_tokens(table(spark, [], FILES), 70_000)
+
+
+def test_the_query_reads_the_token_files_of_a_folder(spark, tmp_path):
+    np.array([7, 8, queries.END_OF_TEXT, 9], "<u2").tofile(tmp_path / "shard.bin")
+    (tmp_path / "notes.txt").write_text("no tokens")
+    lengths = queries.token_file_lengths(spark, str(tmp_path))
+    assert tally(lengths, "start", "n_tokens", "terminated") == Counter([(0, 2, True), (3, 1, False)])
