@@ -6,7 +6,8 @@
    common phrases, are skipped: their collisions are counted for the pairs that the prefix brings up.
 3. Pairs with T collisions are confirmed on their full sets (`posting_join`), in two passes. The first compares each
    list's members only with a pivot, which connects a group of near copies in linear time. The second compares all
-   that the first left apart, so no link between components is lost.
+   that the first left apart, so no link between components is lost. Where that would mean many pairs, as for texts
+   from one template, `crowds` first rules out those that cannot be linked.
 4. Connected components name the groups.
 """
 
@@ -16,13 +17,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import binary_rows, offsets_of
 from macroloom.llm.components import connected_components
+from macroloom.llm.crowds import thin_out
 from macroloom.llm.minhash import VALUE_BITS, MinHash
-from macroloom.llm.posting_join import BLOCK_SHINGLES, find_links, make_sketches
+from macroloom.llm.posting_join import BLOCK_SHINGLES, SKETCH_TYPE, find_links
 from macroloom.llm.scratch import keep, store
 from macroloom.llm.tasks import Columns, map_batches, text_key, unused_name, utf8
 from macroloom.operators.skew import join_summary
@@ -31,6 +33,9 @@ from macroloom.storage import Folder, staging
 SIGNATURES = "doc_id long, key struct<id: long, digest: long>, n_shingles long, fingerprint binary, tokens array<long>"
 SETS = "node long, size long, tokens array<long>, sketch binary, text binary"
 
+# A list is crowded if more of its members than this lie outside its largest group. The number changes no result.
+CROWD = 64
+
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES
@@ -107,8 +112,7 @@ def _postings(sets: DataFrame) -> DataFrame:
         F.count("*").alias("length"),
     )
     distinct = lists.where("length > 1").groupBy("pivot", "members").agg(F.min("token").alias("token"))
-    coordinate = F.shiftright("token", VALUE_BITS).alias("coordinate")
-    return posted.join(distinct, "token").select("token", coordinate, "node", "size", "pivot")
+    return posted.join(distinct, "token").select("token", "node", "size", "pivot")
 
 
 def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
@@ -116,22 +120,40 @@ def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: in
     # All lists of one pivot are taken as one, so a member meets it only once.
     around_pivots = postings.select(F.col("pivot").alias("token"), "node", "size").distinct()
     around_pivots = around_pivots.withColumns(
-        {"coordinate": F.lit(0), "group": F.col("node"), "is_probe": F.col("node") == F.col("token")}
+        {"earlier": F.array().cast("array<long>"), "group": F.col("node"), "is_probe": F.col("node") == F.col("token")}
     )
     stars = store(folder, "stars", find_links(around_pivots, sets, minhash, block_shingles))
 
+    unsettled = store(folder, "unsettled", _unsettled(postings, stars))
+    crowded = unsettled.where(F.col("n_outsiders") > CROWD).groupBy("node", "group").agg(F.max("length").alias("crowd"))
+    thinned = thin_out(crowded, sets, minhash, folder)
+    remaining = _with_probes(unsettled, thinned.nodes).unionByName(thinned.postings, allowMissingColumns=True)
+    bridges = find_links(store(folder, "remaining", remaining), sets, minhash, block_shingles)
+    return stars.union(store(folder, "bridges", bridges))
+
+
+def _unsettled(postings: DataFrame, stars: DataFrame) -> DataFrame:
+    """The lists whose members the `stars` leave in several groups, with their `length` and `n_outsiders`."""
     ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
     groups = ends.groupBy("node").agg(F.min("a").alias("group"))
     grouped = postings.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    largest = (
-        grouped.groupBy("token", "group")
-        .count()
-        .groupBy("token")
-        .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
+    lists = grouped.groupBy("token", "group").count().groupBy("token").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"),
+        F.sum("count").alias("length"),
+        (F.sum("count") - F.max("count")).alias("n_outsiders"),
     )
-    unsettled = join_summary(grouped, largest.where("n_groups > 1"), "token")
-    unsettled = store(folder, "unsettled", unsettled.withColumn("is_probe", F.col("group") != F.col("largest")))
-    return stars.union(store(folder, "bridges", find_links(unsettled, sets, minhash, block_shingles)))
+    return join_summary(grouped, lists.where("n_outsiders > 0"), "token")
+
+
+def _with_probes(unsettled: DataFrame, thinned: DataFrame) -> DataFrame:
+    """An open pair has a member outside the largest group, and one that is not `thinned`. The fewer of these probe."""
+    marked = unsettled.join(thinned.withColumn("is_thinned", F.lit(True)), "node", "left")
+    is_open, is_outsider = F.isnull("is_thinned"), F.col("group") != F.col("largest")
+    lists = marked.where(is_open).groupBy("token").agg(F.count("*").alias("n_open"))
+    is_probe = F.when(F.col("n_open") < F.col("n_outsiders"), is_open).otherwise(is_outsider).alias("is_probe")
+    before = Window.partitionBy("node").orderBy("token").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list("token").over(before).alias("earlier")
+    return join_summary(marked, lists, "token").select("token", "node", "size", "group", is_probe, earlier)
 
 
 def _tokens(signatures: np.ndarray) -> np.ndarray:
@@ -156,7 +178,7 @@ def _describe(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
     signatures = minhash.signatures(sets)
     posted = np.zeros(signatures.shape, bool)
     posted[coordinates.value_parent_indices().to_numpy(), coordinates.flatten().to_numpy()] = True
-    sketches = make_sketches(signatures, posted)
+    sketches = signatures.astype(SKETCH_TYPE)
     yield {
         "node": batch["node"],
         "size": [len(shingles) for shingles in sets],

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets
-from macroloom.llm.minhash import MinHash
+from macroloom.llm.minhash import VALUE_BITS, MinHash
 from macroloom.llm.tasks import Columns, map_groups
 from macroloom.operators.skew import join_summary
 
@@ -26,21 +26,16 @@ MIN_SET_WEIGHT = 1024
 PAIRS_AT_ONCE = 1 << 17
 COORDINATES_AT_ONCE = 16
 
-# A sketch has 16 bits per coordinate: 15 of the value, and one that says whether the set is posted under it.
+# A sketch keeps 16 bits of each coordinate. A chance collision may admit a candidate, but never rejects one.
 SKETCH_TYPE = np.dtype("<u2")
-POSTED = 0x8000
-
-
-def make_sketches(signatures: np.ndarray, posted: np.ndarray) -> np.ndarray:
-    """The short form of signatures that travels with each posting."""
-    return (signatures % POSTED + posted * POSTED).astype(SKETCH_TYPE)
 
 
 def find_links(postings: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """Links (a, b) that connect the groups of every similar pair of a probe and another member of its list.
 
-    `postings` has `token`, `coordinate`, `node`, `size`, `group` and `is_probe`. Nodes of one group are known to be
-    connected. `sets` has each node's `sketch` and its `text`, which is half the size of its hashed shingles.
+    `postings` has `token`, `node`, `size`, `group`, `is_probe` and `earlier`. Nodes of one group are known to be
+    connected. A pair whose `earlier` arrays share a (coordinate, value) token is left to the list of that token.
+    `sets` has each node's `sketch` and its `text`, which is half the size of its hashed shingles.
     """
     tiles = _tiles(postings, block_shingles).join(sets.select("node", "sketch"), "node")
     schema = "tile long, node long, group long, partners array<long>"
@@ -66,7 +61,7 @@ def _tiles(postings: DataFrame, block_shingles: int) -> DataFrame:
     placed = join_summary(postings, lists.where("probe_blocks > 0"), "token").select("*", F.inline(cells))
     return placed.select(
         F.xxhash64("token", "row", "column").alias("tile"),
-        "coordinate",
+        "earlier",
         "node",
         "size",
         "group",
@@ -79,9 +74,9 @@ def _tiles(postings: DataFrame, block_shingles: int) -> DataFrame:
 def _count_collisions(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
     """The rows of each tile that are in a candidate pair. Probes list their partners."""
     batch = batch.sort_by([("tile", "ascending"), ("size", "ascending")])
-    nodes, coordinates = batch["node"].to_numpy(), batch["coordinate"].to_numpy()
+    nodes, earlier = batch["node"].to_numpy(), _by_coordinate(batch["earlier"], minhash.n_hashes)
     sketches = flat_bytes(batch["sketch"])[0].view(SKETCH_TYPE).reshape(len(batch), -1)
-    found = [_colliding(a, b, sketches, coordinates, minhash.min_matches) for a, b in _pairs(batch, minhash.percent)]
+    found = [_colliding(a, b, sketches, earlier, minhash.min_matches) for a, b in _pairs(batch, minhash.percent)]
     probes, partners = map(np.concatenate, zip(*found))
     rows = np.union1d(probes, partners)
     offsets = np.append(np.searchsorted(probes, rows), len(probes))
@@ -91,6 +86,15 @@ def _count_collisions(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Colum
     }
 
 
+def _by_coordinate(tokens: pa.Array, n_hashes: int) -> np.ndarray:
+    """A matrix in which two rows agree at a coordinate exactly if they have the same whole token there."""
+    flat, rows = tokens.flatten().to_numpy(), np.arange(len(tokens), dtype=np.int32)
+    matrix = np.repeat(~rows[:, None], n_hashes, axis=1)
+    owners = np.repeat(rows, tokens.value_lengths().fill_null(0).to_numpy())
+    matrix[owners, flat >> VALUE_BITS] = np.unique(flat, return_inverse=True)[1]
+    return matrix
+
+
 def _pairs(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of probes and members, a bounded number at a time. Members too small or too large are skipped."""
     tiles, nodes, sizes, groups, probes, is_probed, is_probe = (
@@ -109,7 +113,7 @@ def _pairs(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np
 
 
 def _colliding(
-    a: np.ndarray, b: np.ndarray, sketches: np.ndarray, coordinates: np.ndarray, min_matches: int
+    a: np.ndarray, b: np.ndarray, sketches: np.ndarray, earlier: np.ndarray, min_matches: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs with at least `min_matches` equal coordinates, posted or skipped, for which this list is the first.
 
@@ -118,12 +122,9 @@ def _colliding(
     n_hashes = sketches.shape[1]
     misses = np.zeros(len(a), np.int64)
     for at in range(0, n_hashes, COORDINATES_AT_ONCE):
-        columns = np.ascontiguousarray(sketches[:, at : at + COORDINATES_AT_ONCE])
-        left = columns.take(a, axis=0)
-        difference = left ^ columns.take(b, axis=0)
-        misses += np.count_nonzero(difference & (POSTED - 1), axis=1)
-        is_earlier = np.arange(at, at + columns.shape[1]) < coordinates[a, None]
-        met_before = (is_earlier & (difference == 0) & (left >= POSTED)).any(axis=1)
+        values, lists = (np.ascontiguousarray(matrix[:, at : at + COORDINATES_AT_ONCE]) for matrix in (sketches, earlier))
+        misses += np.count_nonzero(values.take(a, axis=0) != values.take(b, axis=0), axis=1)
+        met_before = (lists.take(a, axis=0) == lists.take(b, axis=0)).any(axis=1)
         alive = ~met_before & (misses <= n_hashes - min_matches)
         a, b, misses = a[alive], b[alive], misses[alive]
     return a, b

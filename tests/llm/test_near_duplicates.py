@@ -5,8 +5,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from macroloom.llm import queries
+from macroloom.llm import near_duplicates, queries
 from macroloom.llm.components import connected_components
 from macroloom.llm.minhash import MinHash
 from macroloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -67,6 +68,45 @@ def test_odd_rows_chains_and_a_loose_group_in_small_tiles(spark, width):
     assert tally(found, "*") == brute_force(rows, width)
 
 
+def test_a_pair_is_linked_although_earlier_lists_of_its_members_look_alike(spark):
+    def numbered(stem, count):
+        return [f"{stem}{n}" for n in range(count)]
+
+    # The first two texts are posted, at an early coordinate, under different values that share their last 15 bits.
+    core = numbered("c", 181)
+    texts = [core + numbered("v1162x", 15), core + numbered("v2683x", 15), ["v1162x2 v1162x3"], ["v2683x10 v2683x11"]]
+    for part in range(6):
+        own = numbered(f"w{part}x", 60)
+        texts += [core + own, *([*own, f"f{n}"] for n in range(12))]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = tally(find_near_duplicates(documents(spark, rows), MinHash(shingle_words=2)), "*")
+    assert found == brute_force(rows, 2) and (1, 195, 0, False) in found
+
+
+def test_texts_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, template = random.Random(0), words(0, 250)
+    texts = [template + words(n, 50) for n in range(1, 601)]
+    texts += [edited(text, rng.randint(1, 20), rng) for text in texts[:150]]
+    rows, meetings, find_links = list(enumerate(map(" ".join, texts))), [], near_duplicates.find_links
+
+    def counting(postings, *arguments):
+        lists = postings.groupBy("token").agg(F.expr("count_if(is_probe) * count(*) AS pairs"))
+        meetings.append(lists.agg(F.sum("pairs")).first()[0] or 0)
+        return find_links(postings, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "find_links", counting)
+    assert tally(find_near_duplicates(documents(spark, rows), MinHash(shingle_words=2)), "*") == brute_force(rows, 2)
+    assert sum(meetings) < 60 * len(rows)
+
+
+def test_thinning_out_every_list_loses_no_link(spark, monkeypatch):
+    rng, template = random.Random(1), words(0, 80)
+    texts = [edited(template, rng.randint(2, 7), rng) + words(n % 40, rng.randint(0, 25)) for n in range(300)]
+    rows = list(enumerate(map(" ".join, texts + [edited(text, 5, rng) for text in texts])))
+    monkeypatch.setattr(near_duplicates, "CROWD", 0)
+    assert tally(find_near_duplicates(documents(spark, rows), MinHash(shingle_words=2)), "*") == brute_force(rows, 2)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(1, prose(1, 100)), (1, prose(1, 100)), (2, prose(1, 99)), (3, prose(2, 50)), (4, None), (None, "x")]
     docs = with_clashes(documents(spark, rows), "key", "kept", "node", "root")
