@@ -3,6 +3,7 @@
 Each source is a queue of its documents, shuffled anew for every epoch. A document's virtual finish time is the words
 of its queue up to and including it, divided by the source's weight. Serving all queues in order of finish time gives
 each source its share of every stretch of the mix, and passes the share of an exhausted source on to the others.
+When the budget is spent, each queue has one document in service, of which the mix takes the words served by then.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from macroloom.llm.ordering import running_totals
 from macroloom.llm.scratch import keep
-from macroloom.llm.words import count_words
+from macroloom.llm.words import count_words, first_words
 
 MIX_COLUMNS = ("size", "source_size", "target", "taken", "positions")
 
+# A target this close below a whole number of words is that number.
+ROUNDING_SLACK = 1e-6
+
 
 def rotating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """(source, weight): the weights of `pattern`, repeating, over the sources in code point order with null last."""
@@ -30,11 +34,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget_share: float, max_epoch
 
     `weights` has the columns `source` and `weight`. The result has a row per document: `doc_id`, `source`, `size`
     (words), `source_size`, `target` (the source's share of the budget, at most `max_epochs` times its size), `taken`
-    (words, repeats counted) and `positions` (the word offsets in the mix at which its copies start). Documents are
-    taken whole, so a source misses its target by about a document. The same rows and seed give the same mix.
+    (words, repeats counted) and `positions` (the word offsets in the mix at which its copies start). A source's last
+    copy is cut at its target, so it misses that by less than a word. The same rows and seed give the same mix.
 
     A null source is a source like any other. Repeated weights add up, and a source without a positive weight has
-    target 0. A text that is null or has no words is never taken; a very long one is taken whole or not at all.
+    target 0. A text that is null or has no words is never taken; a very long one may be all that its source gives.
     Repeated rows and null ids are separate documents, and ties in finish time go to the smaller source. Other columns
     are ignored, and an empty table gives an empty plan.
     """
@@ -52,11 +56,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of `plan_mix` itself: every column of each document, once for every time that it is taken.
 
-    The column named by `position` gives the order of the mix. It replaces an input column of that name.
+    The `text` of a copy that is cut ends with its last word taken. The column named by `position` gives the order of
+    the mix. It replaces an input column of that name.
     """
     planned = _plan(docs, ["*"], weights, budget_share, max_epochs, seed)
-    copies = planned.select("carried", F.explode("positions").alias("position"))
-    return copies.select(F.col("carried").withField(position, F.col("position")).alias("row")).select("row.*")
+    text, words = F.col("carried.text"), F.col("words")
+    row = F.col("carried").withField("text", F.when(words < F.col("size"), first_words(text, words)).otherwise(text))
+    copies = planned.select("carried", "size", F.inline("copies"))
+    return copies.select(row.withField(position, F.col("position")).alias("row")).select("row.*")
 
 
 def _plan(
@@ -75,13 +82,12 @@ def _plan(
     queues = keep("mix-queues", _with_targets(_weighted_queues(rows, weights), budget, max_epochs))
     rows = rows.join(queues, "queue")
 
-    served = _serve(rows, max_epochs, seed).where(F.col("mix_words") <= budget)
-    positions = served.groupBy("row").agg(F.collect_list(F.col("mix_words") - F.col("size")).alias("positions"))
-    return (
-        rows.join(positions, "row", "left")
-        .withColumn("positions", F.coalesce(F.sort_array("positions"), F.array().cast("array<long>")))
-        .withColumn("taken", F.size("positions") * F.col("size"))
-    )
+    whole_words = queues.agg(F.sum("quota")).first()[0] or 0
+    served = _serve(rows, max_epochs, seed).where(F.col("mix_words") <= whole_words)
+    copy = F.struct((F.col("mix_words") - F.col("words")).alias("position"), "words")
+    taken = served.groupBy("row").agg(F.sort_array(F.collect_list(copy)).alias("copies"), F.sum("words").alias("taken"))
+    positions = F.coalesce("copies.position", F.array().cast("array<long>"))
+    return rows.join(taken, "row", "left").withColumns({"positions": positions, "taken": F.zeroifnull("taken")})
 
 
 def _weighted_queues(rows: DataFrame, weights: DataFrame) -> DataFrame:
@@ -102,17 +108,20 @@ def _with_targets(queues: DataFrame, budget: float, max_epochs: int) -> DataFram
     total_weight = by_end.agg(F.max("weighed")).first()[0] or 0.0
     bound = (budget - (F.col("supplied") - supply)) / (total_weight - F.col("weighed") + weight)
     end_time = by_end.agg(F.max(bound)).first()[0] or 0.0
-    return queues.withColumn("target", F.least(supply.cast("double"), weight * end_time))
+    target = F.least(supply.cast("double"), weight * end_time)
+    return queues.withColumns({"target": target, "quota": F.floor(target + ROUNDING_SLACK)})
 
 
 def _serve(rows: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    """One row per document and epoch, with `mix_words`: the words served up to and including it."""
+    """One row per document and epoch, with its `words` and `mix_words`: those served up to and including it."""
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch")
     waiting = (
         rows.where((F.col("size") > 0) & (F.col("weight") > 0))
-        .select("row", "queue", "size", "weight", "digest", epochs)
+        .select("row", "queue", "size", "weight", "quota", "digest", epochs)
         .withColumn("digest", F.xxhash64(F.lit(seed), "epoch", "digest"))
     )
     queued = running_totals(waiting, {"queue_words": F.col("size")}, ["epoch", "digest", "row"], within=["queue"])
-    timed = queued.select("row", "queue", "size", (F.col("queue_words") / F.col("weight")).alias("finish_time"))
-    return running_totals(timed, {"mix_words": F.col("size")}, ["finish_time", "queue"])
+    start, end, quota = F.col("queue_words") - F.col("size"), F.col("queue_words"), F.col("quota")
+    end = F.when(start < quota, F.least(end, quota)).otherwise(end)
+    timed = queued.select("row", "queue", (end - start).alias("words"), (end / F.col("weight")).alias("finish_time"))
+    return running_totals(timed, {"mix_words": F.col("words")}, ["finish_time", "queue"])

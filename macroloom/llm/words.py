@@ -20,6 +20,11 @@ def count_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text through the end of its word number `count`; null if it has fewer."""
+    return F.regexp_substr(text, F.concat(F.lit(rf"\A(?>[\x20\x09-\x0D]*{WORD_PATTERN}){{"), count, F.lit("}+")))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

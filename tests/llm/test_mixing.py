@@ -1,7 +1,9 @@
 """Weighted fair queueing."""
 
 import itertools
-from collections import Counter
+import math
+from collections import Counter, deque
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,21 @@ def reshared_targets(sizes, weights, budget):
         full |= over
 
 
+def fair_queue(queues, weights, targets):
+    """(position, doc_id, words) from serving, one at a time, the head of a queue that finishes first."""
+    served, mix = Counter(), []
+
+    def next_words(source):
+        return min(queues[source][0][1], math.floor(targets[source] + 1e-6) - served[source]) if queues[source] else 0
+
+    while waiting := [source for source in sorted(queues) if next_words(source)]:
+        source = min(waiting, key=lambda source: (served[source] + next_words(source)) / weights[source])
+        words = next_words(source)
+        mix.append((served.total(), queues[source].popleft()[0], words))
+        served[source] += words
+    return mix
+
+
 def test_running_totals_restart_in_groups_that_span_ranges(spark):
     rows = [(int(n >= 280), n, n % 7) for n in range(300)]
     totals = running_totals(table(spark, rows, "part int, n int, size int"), {"total": F.col("size")}, ["n"], ["part"])
@@ -54,20 +71,40 @@ def test_the_mix_is_fair_at_every_point_and_reruns_agree(spark):
     targets = reshared_targets(sizes, weights, budget)
     for row in plan:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.taken == len(row.positions) * row.size <= 2 * row.size
+        assert len(row.positions) == math.ceil(row.taken / max(row.size, 1)) <= 2
 
     taken, finish_times = Counter(), []
-    for position, size, source in sorted((at, row.size, row.source) for row in plan for at in row.positions):
+    copies = [(at, min(r.size, r.taken - n * r.size), r.source) for r in plan for n, at in enumerate(r.positions)]
+    for position, size, source in sorted(copies):
         assert position == taken.total()
         taken[source] += size
         finish_times.append(taken[source] / weights[source])
-    assert finish_times == sorted(finish_times) and 0 <= budget - taken.total() < 9
-    assert all(abs(taken[source] - targets[source]) < 18 for source in weights)
+    assert finish_times == sorted(finish_times) and 0 <= budget - taken.total() < len(weights)
+    assert all(abs(taken[source] - targets[source]) < 1 for source in weights)
 
     again = plan_mix(table(spark, reversed(rows), SCHEMA).repartition(5), given, 1.2, 2).collect()
     assert Counter(map(repr, again)) == Counter(map(repr, plan))
 
 
+def test_the_mix_is_that_of_a_sequential_fair_queue_and_a_long_text_is_cut(spark):
+    texts = {"a": ["one\ttwo  " * (1 + n % 99) for n in range(150)], "b": [" é\n" * 10_000], "c": ["w " * 100] * 100}
+    rows = [(n, *pair) for n, pair in enumerate((text, source) for source in texts for text in texts[source])]
+    docs, weights = table(spark, rows, SCHEMA), {"a": 3, "b": 1, "c": 2}
+    sizes = {source: len(" ".join(texts[source]).split()) for source in texts}
+    targets = reshared_targets(sizes, weights, 1.5 * sum(sizes.values()))
+
+    queues = {source: deque() for source in texts}
+    for epoch in (1, 2):
+        for row in docs.orderBy(F.xxhash64(F.lit(0), F.lit(epoch), F.xxhash64("doc_id", "text"))).collect():
+            queues[row.source].append((row.doc_id, len(row.text.split())))
+    mixed = mix_sources(docs, rotating_weights(docs, (3, 1, 2)), 1.5, 2)
+    mix = sorted(mixed.select("mix_position", "doc_id", "text").collect())
+    assert [(at, doc_id, len(text.split())) for at, doc_id, text in mix] == fair_queue(queues, weights, targets)
+    assert all(rows[doc_id][1].startswith(text) for _, doc_id, text in mix)
+    assert [text for _, doc_id, text in mix if doc_id == 150] == [(" é\n" * int(targets["b"])).rstrip()]
+    assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_mix_repeats_whole_rows_whatever_their_columns_are_called(spark):
     rows = [(1, "w " * 100_000, "a"), (2, "one two", "unweighted"), (3, None, "a")]
     docs = with_clashes(table(spark, rows, SCHEMA), "size", "row", "queue", "positions", "mix_position")
@@ -81,10 +118,11 @@ def test_an_empty_table(spark):
     assert plan_mix(docs, rotating_weights(docs, (1,)), 1.5, 2).collect() == []
 
 
-def test_the_sample_comes_near_its_targets(spark, sample_dir):
-    mix = queries.source_mix(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
+def test_the_samples_come_within_a_word_of_their_targets(spark, sample_dir, name):
+    mix = queries.source_mix(spark, str(Path(sample_dir).with_name(name))).toPandas()
     sizes = mix.groupby("source")["size"].sum().to_dict()
     targets = reshared_targets(sizes, dict(zip(sorted(sizes), itertools.cycle([3, 1, 2]))), 1.5 * mix["size"].sum())
     for source, rows in mix.groupby("source"):
         assert rows.target.iloc[0] == pytest.approx(targets[source])
-        assert abs(rows.taken.sum() - targets[source]) <= rows["size"].max()
+        assert abs(rows.taken.sum() - targets[source]) < 1
