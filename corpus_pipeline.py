@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last return the columns that they were
-given. Nulls, empty texts, repeated rows and extra columns are treated as each stage's operator describes.
+given. In every stage, texts of any length are worked on whole, extra columns may have any name, nulls in columns
+other than `text` do no harm, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +14,54 @@ from macroloom.llm.packing import pack_documents
 from macroloom.llm.quality import drop_low_quality
 from macroloom.llm.queries import BUDGET_SHARE, END_ID, MAX_EPOCHS, SOURCE_WEIGHTS, read_table
 from macroloom.llm.repeats import remove_repeats
-from macroloom.llm.scratch import keep, store
+from macroloom.llm.scratch import short_lived, store
 from macroloom.llm.tasks import unused_name
 from macroloom.llm.tokens import Encoder
-from macroloom.storage import staging
+from macroloom.storage import session_folder, staging
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible, and with them null and empty texts."""
+    """Drop the documents that are too short, repetitive or incompressible, and with them null and empty texts.
+
+    Rows are judged singly, so repeated rows stay or go together. A ratio right on a limit is kept.
+    """
     return drop_low_quality(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep the document with the smallest id of each group whose five-word shingles are at least 0.8 alike.
+
+    Of repeated rows, and of a group's rows that tie in id, one stays. A null or empty text is like no other, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 200 bytes or more that occur twice, and count `n_chars` anew where there is one."""
-    left = remove_repeats(docs)
-    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
+    """Cut out the passages of 200 bytes or more that occur twice, and count `n_chars` anew where there is one.
+
+    Every occurrence goes, so there are no ties, and repeated rows cut each other. A document that this leaves without
+    a word is dropped. Null and empty texts stay as they are.
+    """
+    return _recounted(remove_repeats(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes out as often as the mix takes it: at most twice."""
+    """Bring the sources to their weights. A document comes out as often as the mix takes it: at most twice.
+
+    Each source's last copy is cut at the source's target, and `n_chars` is counted anew. A null source is a source,
+    repeated rows are separate documents, ties go to the smaller source, and null and empty texts are never taken.
+    """
     position = unused_name()
     weights = rotating_weights(docs, SOURCE_WEIGHTS)
-    return mix_sources(docs, weights, BUDGET_SHARE, MAX_EPOCHS, position=position).drop(position)
+    return _recounted(mix_sources(docs, weights, BUDGET_SHARE, MAX_EPOCHS, position=position).drop(position))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces, with token ids, in sequences of 2,048."""
+    """Tokenize the documents and return their pieces, with token ids, in sequences of 2,048.
+
+    A null or empty text is just the end id, and a long one spans sequences. Repeated rows are packed separately, under
+    their own `doc_position`, which also orders the documents that tie on the curve.
+    """
     return pack_documents(docs, Encoder(spark), END_ID)
 
 
@@ -59,8 +77,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with staging(spark) as folder:
-        for name, stage in earlier:
-            docs = store(folder, name, stage(spark, docs, sf_dir))
-        return keep(last_name, last_stage(spark, docs, sf_dir))
+    with staging(spark) as between_stages:
+        folders = [between_stages] * (len(STAGES) - 1) + [session_folder(spark, "pipeline")]
+        for (name, stage), folder in zip(STAGES, folders):
+            with short_lived(spark):
+                docs = store(folder, name, stage(spark, docs, sf_dir))
+    return docs
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
