@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
 from macroloom.jobs.ingest import ObservationStore
-from macroloom.jobs.publish import Publication, of_entities
-from macroloom.operators.clean import drop_null_keys, union_by_name
+from macroloom.jobs.publish import HISTORY, Publication
+from macroloom.operators.clean import conform_schema, drop_null_keys, union_by_name
 from macroloom.operators.history import in_catalog, upsert_history
 from macroloom.operators.resample import SERIES_KEY
-from macroloom.sources.tables import empty_table
-from macroloom.storage import Folder
+from macroloom.sources.tables import SCHEMAS, empty_table
+from macroloom.storage import Folder, Versions, save_bucketed, slots_of
 
 
 def refresh(
@@ -27,7 +27,7 @@ def refresh(
         with output.versions.staging() as stage:
             changed = drop_null_keys(in_catalog(observations, catalog)).select("entity").distinct()
             changed = stage.save("entities", changed)
-            merged = upsert_history(of_entities(output.history(), changed), observations, catalog)
+            merged = upsert_history(output.history_of(changed, slots_of(changed)), observations, catalog)
             return output.publish(merged, catalog, changed, reports)
 
     if output.versions.last():
@@ -48,16 +48,22 @@ def refresh_from_store(
     feeder. A late primary withdraws its fallback's records, which merging cannot express. Each series
     with news is therefore put together anew, and its entity's other series stay as they are stored.
     A version notes the last load that it covers, so a stop between loading and refreshing loses nothing.
+
+    The first run, and one under a new catalog, keeps a copy of `initial_history` in buckets. Other runs
+    read that copy, the store and the state only in the buckets that have news.
     """
     done, loaded = output.progress().get("loaded_through"), store.versions.last()
-    if done is None or not output.is_current(catalog):
+    baseline, schema = Versions(output.versions.root / "baseline"), SCHEMAS["series_history"]
+    if done is None or not output.is_current(catalog) or not baseline.last():
+        with baseline.new() as version:
+            initial_history = save_bucketed(version, HISTORY, conform_schema(initial_history, schema))
         history = upsert_history(initial_history, store.counted_records(), catalog)
         return output.publish(history, catalog, loaded_through=loaded)
 
     with output.versions.staging() as stage:
         series = stage.save("series", in_catalog(store.series_loaded_after(done), catalog))
-        entities = series.select("entity").distinct()
-        untouched = of_entities(output.history(), entities).join(series, list(SERIES_KEY), "left_anti")
-        restarted = initial_history.join(series, list(SERIES_KEY), "left_semi")
-        history = upsert_history(union_by_name([untouched, restarted]), store.counted_records(series), catalog)
+        entities, slots = series.select("entity").distinct(), slots_of(series)
+        untouched = output.history_of(entities, slots).join(series, list(SERIES_KEY), "left_anti")
+        restarted = baseline.load_all(HISTORY, schema, slots=slots).join(series, list(SERIES_KEY), "left_semi")
+        history = upsert_history(union_by_name([untouched, restarted]), store.counted_records(series, slots), catalog)
         return output.publish(history, catalog, entities, loaded_through=loaded)

@@ -30,7 +30,7 @@ from macroloom.sources.responses import (
     pages_left_out,
     parse_responses,
 )
-from macroloom.storage import Folder, Versions
+from macroloom.storage import Folder, Slots, Versions, save_bucketed, slots_in_use
 
 OBSERVATION_SCHEMA = (
     "entity string, run_id bigint, source string, series string, "
@@ -53,7 +53,8 @@ class ObservationStore:
 
     The ledger lists each response ever seen, which makes loading it again a no-op. It also keeps
     the records that could not be loaded, so a page that landed before its predecessors is loaded
-    once they have come, and an unknown feed once the catalog knows it.
+    once they have come, and an unknown feed once the catalog knows it. Observations and ledger lie in
+    hash buckets of entities, and a load reads the ledger only in the buckets of its responses.
     """
 
     versions: Versions
@@ -67,9 +68,9 @@ class ObservationStore:
         """
         absorbed, number = self.versions.due_for_merging(), self.versions.last() + 1
         revived = self._revived(catalog)
-        runs = payloads.select("run_id").union(revived.select("run_id"))
-        first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).fillna(0).first()
-        ledger = self._ledger_of_runs(first_run, last_run)
+        runs = payloads.select("entity", "run_id").union(revived.select("entity", "run_id"))
+        first_run, last_run, slots = runs.agg(F.min("run_id"), F.max("run_id"), slots_in_use()).fillna(0).first()
+        ledger = self._ledger_of_runs(first_run, last_run, slots)
         notes = {
             "first_run": min([first_run, *(self.versions.notes(n)["first_run"] for n in absorbed)]),
             "last_run": max([last_run, *(self.versions.notes(n)["last_run"] for n in absorbed)]),
@@ -88,15 +89,15 @@ class ObservationStore:
             dated, refused = drop_null_keys(records), _quarantine(new.where(F.isnull("load_no")), records)
             side_by_side(
                 version.spark,
-                lambda: version.save("observations", merged("observations", dated, OBSERVATION_SCHEMA)),
+                lambda: save_bucketed(version, "observations", merged("observations", dated, OBSERVATION_SCHEMA)),
                 lambda: version.report("quarantine", merged("quarantine", refused, QUARANTINE_SCHEMA)),
-                lambda: version.save("ledger", merged("ledger", entries, LEDGER_SCHEMA)),
+                lambda: save_bucketed(version, "ledger", merged("ledger", entries, LEDGER_SCHEMA)),
                 lambda: version.report("pages_left_out", pages_left_out(new)),
             )
 
-    def observations(self) -> DataFrame:
-        """Every dated record loaded so far."""
-        return self.versions.load_all("observations", OBSERVATION_SCHEMA)
+    def observations(self, slots: Slots = None) -> DataFrame:
+        """Every dated record loaded so far, or those in the buckets of some `slots`."""
+        return self.versions.load_all("observations", OBSERVATION_SCHEMA, slots=slots)
 
     def quarantine(self) -> DataFrame:
         """The responses and records that were left out when they landed, each with a `reason`."""
@@ -111,19 +112,19 @@ class ObservationStore:
         later = self._ledger([number for number in self.versions.live() if number > load_no])
         return later.where(F.col("load_no") > load_no).select(*SERIES_KEY).distinct()
 
-    def counted_records(self, series: DataFrame | None = None) -> DataFrame:
+    def counted_records(self, series: DataFrame | None = None, slots: Slots = None) -> DataFrame:
         """The records that pass failover and the date ranges, given all responses so far, ready for a refresh.
 
-        They can be limited to some `series`, a table of entities and series.
+        They can be limited to some `series`, a table of entities and series, whose `slots` save reading the rest.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if series is None else rows.join(series, list(SERIES_KEY), "left_semi")
 
-        ledger = wanted(self._ledger())
+        ledger = wanted(self._ledger(slots=slots))
         # A fallback can count despite its status, although the observation table has only successful responses.
         refused = explode_records(ledger.where((F.col("source") == "fallback") & (F.col("outcome") != "ok")))
-        records = wanted(self.observations()).unionByName(conform_schema(refused, OBSERVATION_SCHEMA))
+        records = wanted(self.observations(slots)).unionByName(conform_schema(refused, OBSERVATION_SCHEMA))
         response = ["entity", "run_id", "source", "series", "page_offset"]
         counted = mark_counted(with_eligibility(ledger), self.paging).where("counts").select(*response, "fetched_at")
         return records_that_count(records.join(counted, response)).withColumn("seq", arrival_order())
@@ -132,24 +133,30 @@ class ObservationStore:
         """For each paged feed that a catalog ever knew, the last load at which one did."""
         return self.versions.last_notes().get("last_known", {})
 
-    def _ledger(self, numbers: Sequence[int] | None = None) -> DataFrame:
+    def _ledger(self, numbers: Sequence[int] | None = None, slots: Slots = None) -> DataFrame:
         """One row per response. That of an unknown feed gives way to the row written when it became known."""
         known_later = F.zeroifnull(constant(self._last_known(), "map<string, int>")[F.col("feed")]) > F.col("load_no")
-        return self.versions.load_all("ledger", LEDGER_SCHEMA, numbers).where(F.isnotnull("series") | ~known_later)
+        entries = self.versions.load_all("ledger", LEDGER_SCHEMA, numbers, slots)
+        return entries.where(F.isnotnull("series") | ~known_later)
 
-    def _is_revived(self, catalog: Catalog) -> Column:
+    def _newly_known(self, catalog: Catalog) -> list[str]:
+        """The feeds that the last load did not know, but this catalog does."""
         known, last = self._last_known(), self.versions.last()
-        return F.isnull("series") & F.col("feed").isin([feed for feed in catalog.feeds if known.get(feed) != last])
+        return [feed for feed in catalog.feeds if known.get(feed) != last]
+
+    def _is_revived(self, catalog: Catalog) -> Column:
+        return F.isnull("series") & F.col("feed").isin(self._newly_known(catalog))
 
     def _revived(self, catalog: Catalog) -> DataFrame:
-        """The kept responses of the feeds that the last load did not know, but this catalog does."""
-        return catalog_lookup(self._ledger().where(self._is_revived(catalog)), catalog)
+        """The kept responses of newly known feeds. Only for those is the whole ledger searched."""
+        ledger = self._ledger(self.versions.live() if self._newly_known(catalog) else [])
+        return catalog_lookup(ledger.where(self._is_revived(catalog)), catalog)
 
-    def _ledger_of_runs(self, first_run: int, last_run: int) -> DataFrame:
+    def _ledger_of_runs(self, first_run: int, last_run: int, slots: Slots) -> DataFrame:
         """Run ids rise over time, so a load needs few versions of a long ledger."""
         loads = {number: self.versions.notes(number) for number in self.versions.live()}
         numbers = [n for n, load in loads.items() if load["first_run"] <= last_run and first_run <= load["last_run"]]
-        return self._ledger(numbers).where(F.col("run_id").between(first_run, last_run))
+        return self._ledger(numbers, slots).where(F.col("run_id").between(first_run, last_run))
 
     def _news(
         self, payloads: DataFrame, revived: DataFrame, ledger: DataFrame, catalog: Catalog, stage: Folder

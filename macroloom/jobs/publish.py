@@ -1,7 +1,8 @@
 """The published state: every entity's history, its two panels and the document that presents them.
 
 A version holds either all entities or only those that its run changed, and readers take each entity
-from the newest version that has it. So the cost of a run follows its news, not the size of the state.
+from the newest version that has it. History lies in hash buckets of entities, and a run opens only those
+with news. So what a run reads and writes follows its news, not the size of the state.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ from macroloom.operators.clean import union_by_name
 from macroloom.operators.history import STATE_SCHEMA
 from macroloom.operators.panels import RETENTION, daily_panel, monthly_panel
 from macroloom.sources.snapshots import parse_sections, read_documents, render_documents, write_documents
-from macroloom.storage import Folder, Versions
+from macroloom.storage import Folder, Slots, Versions, save_bucketed
 
 HISTORY, DOCUMENTS, ENTITIES = "history", "documents", "changed_entities"
 PANELS = {"monthly_panel": (monthly_panel, "month"), "daily_panel": (daily_panel, "day")}
@@ -35,6 +36,10 @@ class Publication:
         """The stored cells, with the observation behind each."""
         return self.table(HISTORY)
 
+    def history_of(self, entities: DataFrame, slots: Slots) -> DataFrame:
+        """The stored cells of some entities, read from the buckets of their `slots` alone."""
+        return self._resolve(HISTORY, self.versions.live(), slots).join(entities, "entity", "left_semi")
+
     def documents(self) -> DataFrame:
         """The `entity` and `body` of the published documents."""
         return self.table(DOCUMENTS)
@@ -83,7 +88,7 @@ class Publication:
             return changed(version.save(name, merged(name, build(cells, catalog, keep=self.keep[grain]))))
 
         def write_state() -> None:
-            cells = changed(version.save(HISTORY, merged(HISTORY, history).sortWithinPartitions("entity")))
+            cells = changed(save_bucketed(version, HISTORY, merged(HISTORY, history)))
             panels = side_by_side(version.spark, *(partial(write_panel, name, cells) for name in PANELS))
             write_documents(merged(DOCUMENTS, render_documents(*panels)), version / DOCUMENTS)
             if not is_whole:
@@ -94,30 +99,23 @@ class Publication:
             side_by_side(version.spark, write_state, *listing)
         return version
 
-    def _resolve(self, name: str, numbers: Sequence[int]) -> DataFrame:
-        folders = [self.versions.open(number) for number in numbers]
-        if len(folders) == 1:
-            return _read(folders[0], name)
+    def _resolve(self, name: str, numbers: Sequence[int], slots: Slots = None) -> DataFrame:
+        def read(table: str, number: int) -> DataFrame:
+            if table == DOCUMENTS:
+                return read_documents(self.versions.open(number) / table)
+            return self.versions.load_all(table, SCHEMAS.get(table), [number], slots)
 
         def stacked(table: str, first: int) -> DataFrame:
-            parts = list(enumerate(folders))[first:]
-            return union_by_name([_read(folder, table).withColumn("_age", F.lit(-n)) for n, folder in parts])
+            parts = list(enumerate(numbers))[first:]
+            return union_by_name([read(table, number).withColumn("_age", F.lit(-n)) for n, number in parts])
 
+        if len(numbers) == 1:
+            return read(name, numbers[0])
         newest = stacked(ENTITIES, 1).groupBy("entity").agg(F.min("_age").alias("_newest"))
         rows = stacked(name, 0).join(newest, "entity", "left")
         return rows.where(F.col("_age") == F.zeroifnull("_newest")).drop("_age", "_newest")
 
 
-def of_entities(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """The rows of some entities. Stored rows are sorted by entity, so the range of names lets a scan skip others."""
-    first, last = entities.agg(F.min("entity"), F.max("entity")).first()
-    return rows.where(F.col("entity").between(first, last)).join(entities, "entity", "left_semi")
-
-
 def published_sections(version: Folder) -> DataFrame:
     """The documents of a version, read back and parsed."""
     return parse_sections(read_documents(version / DOCUMENTS))
-
-
-def _read(version: Folder, name: str) -> DataFrame:
-    return read_documents(version / name) if name == DOCUMENTS else version.load(name, SCHEMAS.get(name))

@@ -113,11 +113,11 @@ class Folder:
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
-    """Read tables that this library wrote. Without any, there are no rows."""
+    """Read tables that this library wrote. Without any, there are no rows. Bucket folders add no column."""
     if not paths:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
-    reader = spark.read.options(**STRICT_READ)
+    reader = spark.read.options(**STRICT_READ, recursiveFileLookup=True)
     return (reader if schema is None else reader.schema(schema)).parquet(*paths)
 
 

@@ -22,6 +22,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from macroloom.storage.buckets import Slots, paths_of
 from macroloom.storage.folders import Folder, read_parquet, scratch_folder, staging
 
 MERGE_EVERY = 8
@@ -105,11 +106,18 @@ class Versions:
         return self.open(last) if last else None
 
     def load_all(
-        self, name: str, schema: StructType | str | None = None, numbers: Iterable[int] | None = None
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        numbers: Iterable[int] | None = None,
+        slots: Slots = None,
     ) -> DataFrame:
-        """Read a table to which every version adds rows, from the live versions or the given ones."""
-        numbers = self.live() if numbers is None else numbers
-        return read_parquet(self.root.spark, [(self.open(number) / name).path for number in numbers], schema)
+        """Read a table to which every version adds rows, from the live versions or the given ones.
+
+        With `slots`, only the buckets of those are opened; they may hold other entities too.
+        """
+        tables = [self.open(number) / name for number in (self.live() if numbers is None else numbers)]
+        return read_parquet(self.root.spark, [path for table in tables for path in paths_of(table, slots)], schema)
 
     @contextmanager
     def new(self, replacing: Sequence[int] | None = None, **notes: object) -> Iterator[Folder]:

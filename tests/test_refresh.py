@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from macroloom.catalog import STANDARD_CATALOG, Catalog, Series
 from macroloom.jobs import publish
 from macroloom.jobs.incremental import refresh, refresh_from_store
 from macroloom.jobs.publish import Publication
-from macroloom.plans import publishing
+from macroloom.plans import publishing, streams
 from macroloom.sources.tables import Tables
 from macroloom.storage import CorruptVersionError, Folder, Versions
 from macroloom.streaming.payloads import response_store
@@ -61,7 +62,7 @@ def test_a_refresh_starts_empty_but_refuses_a_damaged_state(spark, tmp_path, out
     state = publishing.incremental_refresh(spark, data_dir, output.root.path)
     assert rows(state) == [("a", "month", "m2", day("2023-02"), 20.0)]
 
-    next(Path(output.latest().path, "history").glob("*.parquet")).write_bytes(b"made-up damage")
+    next(Path(output.latest().path, "history").rglob("*.parquet")).write_bytes(b"made-up damage")
     with pytest.raises(CorruptVersionError):
         publishing.incremental_refresh(spark, data_dir, output.root.path)
     assert output.numbers() == [1]
@@ -119,6 +120,35 @@ def test_one_observation_costs_a_small_part_of_the_state(spark, sample_dir, tmp_
     assert output.notes(2)["bytes"] < output.notes(1)["bytes"] / 10
 
 
+@pytest.mark.parametrize(
+    "job", [publishing.incremental_refresh, streams.stream_refresh, publishing.refresh_from_responses]
+)
+def test_news_of_the_first_and_the_last_entity_read_under_a_tenth_of_what_is_stored(
+    spark, tmp_path, output, monkeypatch, job
+):
+    def deliver(folder, entities):
+        observations = [observation("m2", "2024-01-31", 2.0, entity) for entity in entities]
+        payloads = [page("109", [("2024-01-31", 2)], entity=entity) for entity in entities]
+        return job(spark, land(tmp_path / folder, observations=observations, payloads=payloads), output.root.path)
+
+    def recording(writer, *arguments, **options):
+        read.update(path.removeprefix("file://") for path in writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    entities, read, write = [f"e{n:03}" for n in range(300)], set(), DataFrameWriter.parquet
+    land(tmp_path / "input", series_history=[cell for name in entities for cell in stored_months("m2", [1.0], name)])
+    deliver("input", entities[1:-1])
+    tables = ("series_history.parquet", "history", "ledger", "observations")
+    sizes = {str(file): file.stat().st_size for name in tables for file in tmp_path.glob(f"**/{name}/**/*.parquet")}
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # The streams follow one folder, and know which of its files are new.
+    state = deliver("batch" if job is publishing.incremental_refresh else "input", [entities[0], entities[-1]])
+    assert rows(state.groupBy("value").count()) == [(1.0, 300), (2.0, 300)]
+    assert 0 < sum(sizes.get(path, 0) for path in read) < sum(sizes.values()) / 10
+    assert not any("series_history" in path for path in read)
+
+
 def test_merged_versions_hold_the_same_state(spark, tmp_path):
     def refreshed(name, batches):
         output = Publication(Versions(Folder(spark, str(tmp_path / name)), merge_every=2), keep={"month": 1, "day": 1})

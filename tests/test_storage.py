@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from macroloom.storage import CorruptVersionError, UpsertTable, Versions, scratch_folder, staging
+from macroloom.storage.buckets import BUCKETS_SETTING, save_bucketed, slots_of
 from tests.inputs import rows
 
 
@@ -72,3 +73,19 @@ def test_upserts_survive_replays_and_compaction(spark, output):
     assert [folder.path for folder in output.replaced_folders()] == [output.open(n).path for n in (1, 2, 3)]
     with pytest.raises(ValueError, match="ahead of the stream"):
         table.upsert(batch, 0)
+
+
+def test_an_entity_is_found_whatever_number_of_buckets_each_version_has(spark, output):
+    entities = spark.range(200).selectExpr("string(id) AS entity")
+    for buckets in (1, 16, None):
+        with output.new(replacing=[]) as version:
+            if buckets:
+                spark.conf.set(BUCKETS_SETTING, buckets)
+                assert save_bucketed(version, "rows", entities).columns == ["entity"]
+            else:
+                spark.conf.unset(BUCKETS_SETTING)
+                version.save("rows", entities)
+    slots = slots_of(entities.where("entity = '7'"))
+    assert output.load_all("rows", slots=slots).where("entity = '7'").count() == 3
+    assert output.load_all("rows", numbers=[2], slots=slots).count() < 30
+    assert output.load_all("rows", "entity string", numbers=[1, 2], slots=[]).count() == 0
