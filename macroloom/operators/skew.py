@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.storage import checkpointed
+
 SALTS = 1024
 STEPS_PER_BLOCK = 100_000
 
@@ -59,14 +61,18 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], steps_per_block: int = STEPS_PER_BLOCK) -> "Timeline":
-        """Cut at one step in `steps_per_block`, picked by hash. That needs neither counts nor quantiles."""
+        """Cut at one step in `steps_per_block`, picked by hash. That needs neither counts nor quantiles.
+
+        The cuts are found now, from the key columns alone, and stored. Spark so knows how few they are, and sends
+        them to the rows. Only beyond its broadcast limit does it shuffle the rows by entity, splitting the busy ones.
+        """
         picked = rows.where(F.pmod(F.xxhash64(*order), F.lit(steps_per_block)) == 0)
-        return cls(order, picked.groupBy("entity").agg(F.collect_set(F.struct(*order)).alias("cuts")))
+        return cls(order, checkpointed(picked.groupBy("entity").agg(F.collect_set(F.struct(*order)).alias("cuts"))))
 
     def in_blocks(self, rows: DataFrame, how: str) -> DataFrame:
         """Add each row's `block`. For an entity without cuts it is null, and an `inner` join leaves such rows out."""
         block = F.array_size(F.filter("cuts", lambda cut: cut <= F.struct(*self.order)))
-        return join_summary(rows, self.cuts, "entity", how).withColumn("block", block).drop("cuts")
+        return rows.join(self.cuts, "entity", how).withColumn("block", block).drop("cuts")
 
     def with_earlier(
         self, rows: DataFrame, keys: Sequence[str], **aggregates: tuple[Combiner, Column]

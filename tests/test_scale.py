@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macroloom.analytics import documents, downloads, revisions
 from macroloom.catalog import STANDARD_CATALOG, Catalog
 from macroloom.operators import panels
-from macroloom.operators.skew import Timeline, join_by_entity, salts_of
+from macroloom.operators.skew import STEPS_PER_BLOCK, Timeline, join_by_entity, salts_of
 from macroloom.sources.feeds import paged_records
 from macroloom.sources.responses import Paging
 from macroloom.sources.tables import Tables
@@ -52,11 +52,13 @@ def test_no_single_task_cross_join_forced_broadcast_or_python(large, sample_dir,
 @pytest.fixture(scope="module")
 def written_plans(large, sample_dir, tmp_path_factory) -> dict[str, dict[str, str]]:
     """For each job that writes: the plan of its result, and of every table that it wrote, by path."""
-    root, plans = tmp_path_factory.mktemp("jobs"), {name: {} for name in WRITING}
+    root, plans = tmp_path_factory.mktemp("jobs"), {name: {} for name in (*WRITING, "scratch")}
 
     def recording(write):
         def record(writer, path, **options):
-            plans[Path(path).relative_to(root).parts[0]][path] = plan_of(writer._df)
+            # A table in the shared scratch folder tells no job, so it is held against all.
+            owner = Path(path).relative_to(root).parts[0] if Path(path).is_relative_to(root) else "scratch"
+            plans[owner][path] = plan_of(writer._df)
             write(writer, path, **options)
 
         return record
@@ -74,7 +76,7 @@ def written_plans(large, sample_dir, tmp_path_factory) -> dict[str, dict[str, st
 @pytest.mark.parametrize("name", WRITING)
 def test_the_jobs_that_write_keep_the_same_rules_and_use_python_only_to_unzip(written_plans, name):
     assert len(written_plans[name]) > 1
-    for path, plan in written_plans[name].items():
+    for path, plan in (written_plans[name] | written_plans["scratch"]).items():
         assert not re.findall(f"{FORBIDDEN}|InArrow (?!decode_batches)", plan), path
 
 
@@ -114,12 +116,30 @@ def test_more_series_cost_the_monthly_panel_no_more_shuffles_or_passes(large, sa
         assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Window ")) == (1, 1, 2)
 
 
-@pytest.mark.parametrize("name", ["resample_month_last", "resample_day_last", "monthly_panel", "revision_log"])
+@pytest.mark.parametrize("name", ["resample_month_last", "resample_day_last", "monthly_panel"])
 def test_plans_are_built_without_a_look_at_the_observations(large, tmp_path, name):
     (tmp_path / "observations.parquet").write_text("made-up damage, which any scan would trip over")
     assert "partial_max" in plan_of(QUERIES[name](large, land(tmp_path, series_history=[])))
 
 
+@pytest.mark.parametrize("name", ["revision_log", "replay_runs"])
+def test_cuts_are_derived_once_and_sent_to_the_rows(spark, sample_dir, monkeypatch, name):
+    def recording(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    plans, write, session = [], DataFrameWriter.parquet, spark.newSession()
+    # Like a large table, the sample is too big to be broadcast, as is anything that Spark only knows to come from it.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(QUERIES[name](session, sample_dir)))
+    derivations = [len(re.findall(rf"Filter .*, {STEPS_PER_BLOCK}\) = 0", plan)) for plan in plans]
+    assert derivations[0] == sum(derivations) == 1
+    with_raw_rows = plans[1]
+    assert "BroadcastHashJoin [entity" in with_raw_rows
+    assert not re.search(r"hashpartitioning\(entity#\d+, \d+\)", with_raw_rows)
+
+
 def test_choosing_a_file_does_not_read_contents(large, sample_dir):
     assert "content" not in plan_of(QUERIES["pick_latest_file"](large, sample_dir))
 
