@@ -1,5 +1,6 @@
 """Column expressions. All are built-in Spark functions and give null on bad input, also in ANSI mode."""
 
+from macroloom.functions.date_patterns import ISO, fitting_pattern, parse_any_date, parse_date_as
 from macroloom.functions.dates import (
     MONTH_NAMES,
     format_period,
@@ -16,6 +17,7 @@ from macroloom.functions.prices import deflate, growth_factor, premium_pct, real
 from macroloom.functions.text import MATCH_MODES, match_label, trimmed
 
 __all__ = [
+    "ISO",
     "MATCH_MODES",
     "MONTH_NAMES",
     "ColumnLike",
@@ -24,6 +26,7 @@ __all__ = [
     "coerce_number",
     "constant",
     "deflate",
+    "fitting_pattern",
     "format_period",
     "growth_factor",
     "json_at",
@@ -34,7 +37,9 @@ __all__ = [
     "month_bucket",
     "month_number",
     "nan_to_null",
+    "parse_any_date",
     "parse_date",
+    "parse_date_as",
     "parse_date_dmy",
     "parse_json",
     "parse_json_as",

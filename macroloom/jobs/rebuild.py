@@ -70,12 +70,13 @@ class Deliveries:
         return by_feed.unionByName(downloads.file_report(self.files, self.file_cells))
 
     def problems(self) -> dict[str, DataFrame]:
-        """The responses and files that could not be used, by kind."""
+        """The responses, files and sheet rows that could not be used, by kind."""
         failed = self.responses.where(F.col("outcome").isin("no_answer", "http_error", "unreadable"))
         return {
             "failed_requests": failed.select(*RESPONSE_KEY, "status", "outcome"),
             "pages_left_out": pages_left_out(self.responses),
             "rejected_files": workbooks.rejected_files(self.sheets, self.rules),
+            "undated_rows": workbooks.undated_rows(self.sheets, self.rules),
         }
 
 

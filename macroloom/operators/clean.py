@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from macroloom.functions import (
     coerce_number,
+    fitting_pattern,
     lookup,
+    parse_any_date,
     parse_date,
     parse_date_dmy,
     parse_locale_number,
+    trimmed,
 )
 
 # The first day that each source is asked for. Other sources deliver all they have.
@@ -70,6 +73,18 @@ def drop_incomplete(records: DataFrame, needs_value: Column) -> DataFrame:
     return records.where(incomplete_reason(needs_value).isNull())
 
 
+def recover_dates(records: DataFrame, patterns: Mapping[str, str], needs_value: Column) -> DataFrame:
+    """The typed records without a date, read again by the first of the named `patterns` that fits, which is `pattern`.
+
+    The `outcome` is `no_date` (there is no text), `bad_date`, `bad_value` (where `needs_value` holds) or `released`.
+    """
+    text = F.col("date_text")
+    dates = {"pattern": fitting_pattern(text, patterns), "obs_date": parse_any_date(text, patterns.values())}
+    is_blank = F.coalesce(trimmed(text), F.lit("")) == ""
+    outcome = F.coalesce(F.when(is_blank, "no_date"), incomplete_reason(needs_value), F.lit("released"))
+    return records.where(F.isnull("obs_date")).withColumns(dates).withColumn("outcome", outcome)
+
+
 def filter_date_range(
     rows: DataFrame, as_of: Column, starts: Mapping[str, datetime.date] = REQUESTED_FROM
 ) -> DataFrame:

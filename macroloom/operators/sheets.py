@@ -10,14 +10,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.catalog import DATE_FIELD, LOWER_BAND, UPPER_BAND, YEAR_FIELD, HeaderRule
+from macroloom.catalog import DATE_FIELD, LOWER_BAND, UPPER_BAND, US_PRICE_LEVEL, YEAR_FIELD, HeaderRule
 from macroloom.functions import (
+    ISO,
     MONTH_NAMES,
     coerce_number,
     constant,
     lookup,
     match_label,
-    parse_date,
+    parse_any_date,
     year_month_to_date,
 )
 from macroloom.operators.align import align_outer
@@ -108,11 +109,12 @@ def sheet_rows(
     rules: Sequence[HeaderRule],
     keys: Sequence[str] = SHEET,
     accepted_only: bool = True,
+    date_patterns: Sequence[str] = (ISO,),
 ) -> DataFrame:
     """The rows below the header in sheets of one layout: `obs_date` and a number for each measure.
 
     A blank cell, other text and a column that the sheet lacks are all null. With `accepted_only`,
-    a sheet that lacks a required column gives nothing.
+    a sheet that lacks a required column gives nothing. Date cells are in the pattern `ISO`.
     """
     cells, rules = cells.where(F.col("layout") == layout), [rule for rule in rules if rule.layout == layout]
     columns = map_headers(cells, rules).where("kept")
@@ -123,10 +125,39 @@ def sheet_rows(
     body = cells.where(F.col("row_no") > LAYOUTS[layout].header_row).join(columns, ["sheet_id", "col_no"])
     is_date = F.col("target") == DATE_FIELD
     numbers = body.withColumns({"series": F.col("target"), "value": F.when(~is_date, coerce_number("cell_text"))})
-    obs_date = F.max(F.when(is_date, parse_date("cell_text")))
+    obs_date = F.max(F.when(is_date, parse_any_date("cell_text", date_patterns)))
     return align_outer(numbers, measures_of(layout, rules), [*keys, "row_no"], obs_date=obs_date)
 
 
+def sheet_records(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = (ISO,)) -> DataFrame:
+    """Every row below the header that has any cell, in the accepted sheets of all layouts.
+
+    `date_text` is its date or year cell, and `cells` are its numbers (target, value) in columns that have a name. If it
+    `is_dated`, these are also its `observations` (series, obs_date, value).
+    """
+    accepted = require_columns(cells.where(F.col("row_no") == header_row()), rules, ["sheet_id"]).where("accepted")
+    columns = map_headers(cells, rules).where("kept").select("sheet_id", "col_no", "target")
+    body = cells_of(cells.where(F.col("row_no") > header_row()), accepted).join(columns, ["sheet_id", "col_no"], "left")
+    is_key = F.col("target").isin(DATE_FIELD, YEAR_FIELD)
+    numbers = body.withColumn("value", F.when(~is_key, coerce_number("cell_text")))
+    rows = numbers.groupBy(*SHEET, "layout", "row_no").agg(
+        F.max(F.when(is_key, F.col("cell_text"))).alias("date_text"),
+        F.sort_array(F.collect_set(F.when(F.isnotnull("value"), F.struct("target", "value")))).alias("cells"),
+    )
+
+    is_year, date = F.col("layout") == "cpi", F.col("date")
+    january = year_month_to_date(coerce_number("date_text"), F.lit(MONTH_NAMES[0]))
+
+    def observation(cell: Column) -> Column:
+        series = F.when(is_year, US_PRICE_LEVEL).otherwise(cell.target)
+        obs_date = F.when(is_year, year_month_to_date(F.year(date), cell.target)).otherwise(date)
+        return F.struct(series.alias("series"), obs_date.alias("obs_date"), cell.value.alias("value"))
+
+    rows = rows.withColumn("date", F.when(is_year, january).otherwise(parse_any_date("date_text", date_patterns)))
+    dated = {"is_dated": date.isNotNull(), "observations": F.when(date.isNotNull(), F.transform("cells", observation))}
+    return rows.withColumns(dated).drop("date")
+
+
 def unpivot_months(rows: DataFrame, keys: Sequence[str], year: str = YEAR_FIELD) -> DataFrame:
     """Turn whichever of the columns `Jan` to `Dec` exist into rows of `period` and `value`.
 

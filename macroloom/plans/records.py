@@ -1,5 +1,7 @@
 """Typing and checking records that are still text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from macroloom.storage import job_output
 
 RECORD_KEY = ("entity", "run_id", "seq", "series")
 
+# The ways in which sources are known to write dates, by name.
+DATE_PATTERNS = {"iso": functions.ISO, "dmy_dash": "D-M-YYYY", "dmy_slash": "D/M/YYYY"}
+
 
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text record's date and number, read in its own notation, with its day and month keys."""
@@ -44,6 +49,21 @@ def drop_incomplete(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def recover_undated_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, patterns: Mapping[str, str] = DATE_PATTERNS
+) -> DataFrame:
+    """Read the records with a bad date again under declared patterns: release some, and keep the rest in quarantine."""
+    typed = clean.type_records(Tables(spark, data_dir).read("raw_records"), _is_local())
+    with job_output(spark, out_dir, "recover_undated_records").new() as version:
+        # Copies are dropped last, so that only the undated records are shuffled.
+        tried = version.save("outcomes", clean.recover_dates(typed, patterns, needs_value=_is_local()).distinct())
+        is_released = F.col("outcome") == "released"
+        version.save("records", tried.where(is_released).select(*RECORD_KEY, "obs_date", "value"))
+        texts = "notation", "date_text", "value_text", F.col("outcome").alias("reason")
+        version.report("quarantine", tried.where(~is_released).select(*RECORD_KEY, *texts))
+    return tried.select(*RECORD_KEY, "pattern", "obs_date", "value", "outcome")
+
+
 def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.type_records(Tables(spark, data_dir).read("raw_records").distinct(), _is_local())
 

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries in `records`."""
 
-from macroloom.plans.common_sql import comma_number, day_first_date, iso_date, month_of, plain_number
+from macroloom.plans.common_sql import comma_number, day_first_date, iso_date, month_of, plain_number, trimmed
 
 TYPED = f"""(
     SELECT DISTINCT *,
@@ -23,3 +23,21 @@ SELECT entity, series, count(*) AS n_records,
     count(obs_date) FILTER (notation = 'iso' AND value IS NULL) AS n_kept_null
 FROM {TYPED} GROUP BY ALL
 """
+
+RECOVER_UNDATED_RECORDS_SQL = f"""
+WITH tried AS (
+    SELECT * EXCLUDE (obs_date), {iso_date("date_text")} AS iso, {day_first_date("date_text")} AS dmy_dash,
+        {day_first_date("translate(date_text, '/-', '-/')")} AS dmy_slash
+    FROM {TYPED} WHERE obs_date IS NULL
+)
+SELECT entity, run_id, seq, series,
+    CASE WHEN iso NOTNULL THEN 'iso' WHEN dmy_dash NOTNULL THEN 'dmy_dash' WHEN dmy_slash NOTNULL THEN 'dmy_slash' END
+        AS pattern,
+    coalesce(iso, dmy_dash, dmy_slash) AS obs_date, value, CASE
+        WHEN coalesce({trimmed("date_text")}, '') = '' THEN 'no_date'
+        WHEN pattern IS NULL THEN 'bad_date'
+        WHEN notation = 'local' AND value IS NULL THEN 'bad_value'
+        ELSE 'released'
+    END AS outcome
+FROM tried
+"""

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.catalog import CPI_RULES, HeaderRule
+from macroloom.jobs.workbook_store import WorkbookStore
 from macroloom.operators import sheets
 from macroloom.sources import workbooks
 from macroloom.sources.tables import Tables
 from macroloom.storage import Versions, job_output
 
+# How sheets that were filled in by hand write their dates.
+SHEET_DATE_PATTERNS = ("D/M/YYYY",)
+
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every workbook's first sheet into typed cells, and report the unreadable files."""
@@ -20,25 +24,39 @@ def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return workbooks.typed_cells(cells)
 
 
+def ingest_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_patterns: Sequence[str] = SHEET_DATE_PATTERNS
+) -> DataFrame:
+    """Load new workbooks of all layouts into one table, quarantine undated rows, and count both per file."""
+    tables = Tables(spark, data_dir)
+    store = WorkbookStore(job_output(spark, out_dir, "ingest_workbooks"), date_patterns)
+    store.load(tables.read("workbooks"), tables.header_rules())
+    return store.files().drop("problem")
+
+
 def pick_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level workbook to use for each entity."""
     return workbooks.pick_latest_file(Tables(spark, data_dir).read("workbooks"))
 
 
-def real_fx_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the real exchange rate indices of every workbook, and report the rejected files."""
+def real_fx_indices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_patterns: Sequence[str] = ()
+) -> DataFrame:
+    """Load the real exchange rate indices of every workbook, and report rejected files and undated rows."""
     tables = Tables(spark, data_dir)
     files, rules = tables.read("workbooks").where(F.col("folder") == "real_fx"), tables.header_rules()
-    cells = _decode(files, rules, job_output(spark, out_dir, "real_fx_indices"))
-    return _by_file(workbooks.real_fx_indices(cells, rules))
+    cells = _decode(files, rules, job_output(spark, out_dir, "real_fx_indices"), date_patterns)
+    return _by_file(workbooks.real_fx_indices(cells, rules, date_patterns))
 
 
-def fx_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the exchange rate bands of every workbook, and report the rejected files."""
+def fx_bands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_patterns: Sequence[str] = ()
+) -> DataFrame:
+    """Load the exchange rate bands of every workbook, and report rejected files and undated rows."""
     tables = Tables(spark, data_dir)
     files, rules = tables.read("workbooks").where(F.col("folder") == "bands"), tables.header_rules()
-    cells = _decode(files, rules, job_output(spark, out_dir, "fx_bands"))
-    return _by_file(workbooks.fx_bands(cells, rules))
+    cells = _decode(files, rules, job_output(spark, out_dir, "fx_bands"), date_patterns)
+    return _by_file(workbooks.fx_bands(cells, rules, date_patterns))
 
 
 def cpi_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,10 +91,13 @@ def unpivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.unpivot_months(years, ["sheet_id", "entity", "row_no"])
 
 
-def _decode(files: DataFrame, rules: Sequence[HeaderRule], output: Versions) -> DataFrame:
+def _decode(
+    files: DataFrame, rules: Sequence[HeaderRule], output: Versions, date_patterns: Sequence[str] = ()
+) -> DataFrame:
     with output.new() as version:
         cells = version.save("cells", workbooks.decode_workbooks(files))
         version.report("rejected_files", workbooks.rejected_files(cells, rules))
+        version.report("undated_rows", workbooks.undated_rows(cells, rules, date_patterns))
     return cells
 
 

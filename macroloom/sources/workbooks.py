@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macroloom.catalog import CPI_RULES, LOWER_BAND, UPPER_BAND, US_PRICE_LEVEL, HeaderRule
-from macroloom.functions import parse_date
+from macroloom.functions import ISO, parse_date
 from macroloom.operators.clean import drop_null_keys
 from macroloom.operators.history import merge_history, series_from_history
 from macroloom.operators.resample import dedup_keep_first, last_valid
-from macroloom.operators.sheets import header_row, require_columns, sheet_rows, unpivot_months
+from macroloom.operators.sheets import header_row, require_columns, sheet_records, sheet_rows, unpivot_months
 from macroloom.operators.skew import spread_by_bytes
 from macroloom.sources import xlsx
 
@@ -36,6 +36,11 @@ def is_cpi_file() -> Column:
     return ((folder == PREFERRED_FOLDER) & as_written) | ((folder == SECOND_FOLDER) & in_any_case)
 
 
+def has_layout() -> Column:
+    """Whether a file's folder and name make it an index, band or price level workbook."""
+    return F.col("folder").isin("real_fx", "bands") | is_cpi_file()
+
+
 def pick_latest_file(files: DataFrame) -> DataFrame:
     """Each entity's newest price level workbook, from the preferred folder if that has any.
 
@@ -84,6 +89,13 @@ def rejected_files(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
     return unreadable_files(rejected.withColumn("problem", F.coalesce("problem", lacks)))
 
 
+def undated_rows(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = ()) -> DataFrame:
+    """The rows of accepted sheets that hold values but are dropped, since their date cell is no date."""
+    records = sheet_records(cells, rules, [ISO, *date_patterns]).withColumn("n_values", F.size("cells"))
+    lost = records.where(~F.col("is_dated") & (F.col("n_values") > 0))
+    return lost.select(F.col("sheet_id").alias("file_id"), "entity", "row_no", "date_text", "n_values")
+
+
 def typed_cells(cells: DataFrame) -> DataFrame:
     """The cells below the header row, each with its column's header and a value of its own type."""
 
@@ -103,14 +115,17 @@ def typed_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def real_fx_indices(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
-    """The dated rows of real exchange rate sheets, with a column per index. Repeated dates stay."""
-    return drop_null_keys(sheet_rows(cells, "real_fx", rules, FILE_KEY))
+def real_fx_indices(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = ()) -> DataFrame:
+    """The dated rows of real exchange rate sheets, with a column per index. Repeated dates stay.
+
+    A date is a date cell, ISO text or text in one of the `date_patterns`, here and for the bands.
+    """
+    return drop_null_keys(sheet_rows(cells, "real_fx", rules, FILE_KEY, date_patterns=[ISO, *date_patterns]))
 
 
-def fx_bands(cells: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+def fx_bands(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = ()) -> DataFrame:
     """The bands of each accepted sheet by date. Of rows with the same date the topmost counts, whole."""
-    rows = drop_null_keys(sheet_rows(cells, "bands", rules, FILE_KEY))
+    rows = drop_null_keys(sheet_rows(cells, "bands", rules, FILE_KEY, date_patterns=[ISO, *date_patterns]))
     first = dedup_keep_first(rows, [*FILE_KEY, "obs_date"], ["row_no"])
     return first.select(*FILE_KEY, "obs_date", LOWER_BAND, UPPER_BAND)
 

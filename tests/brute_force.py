@@ -4,6 +4,7 @@ import datetime
 import io
 import re
 import zipfile
+from functools import partial
 from xml.dom import minidom
 
 from tests.inputs import day
@@ -68,17 +69,9 @@ def typed_cells(files: list[dict]) -> list[dict]:
 
 def dated_rows(files: list[dict], rules: list[dict], layout: str, required: set[str]) -> list[dict]:
     """The dated rows of a layout's files, top to bottom, with their file's fields."""
-
-    def target(header):
-        label = str(header).strip(PADDING).lower()
-        for rule in sorted(rules, key=lambda rule: rule["priority"]):
-            matches = label == rule["pattern"] if rule["match_mode"] == "equals" else rule["pattern"] in label
-            if rule["layout"] == layout and matches:
-                return rule["target"]
-
     found = []
     for file in (file for file in files if file["folder"] == layout):
-        for row_no, fields in _named_rows(file, target, required):
+        for row_no, fields in _named_rows(file, partial(_target, rules, layout), required) or []:
             if date := _as_date(fields.pop("fecha")):
                 numbers = {name: _as_number(value) for name, value in fields.items()}
                 found.append({**file, "row_no": row_no, "obs_date": date, **numbers})
@@ -114,7 +107,7 @@ def price_levels(files: list[dict], history: list[dict]) -> list[dict]:
         if (row["grain"], row["series"]) == ("month", "us_cpi") and _as_number(str(row["value"])) is not None
     }
     for file in files:
-        for _, fields in _named_rows(file, lambda header: header, {"Year", "Jan"}):
+        for _, fields in _named_rows(file, lambda header: header, {"Year", "Jan"}) or []:
             year = _as_number(fields["Year"])
             for number, name in enumerate(MONTHS, 1):
                 value = _as_number(fields.get(name))
@@ -124,12 +117,56 @@ def price_levels(files: list[dict], history: list[dict]) -> list[dict]:
     return [{"entity": entity, "period": period, **level} for (entity, period), level in levels.items()]
 
 
+def ingested_files(files: list[dict], rules: list[dict]) -> list[dict]:
+    """The counts and outcome of each file that has a layout, with dates also read as day/month/year."""
+    required = {"real_fx": {"fecha"}, "bands": {"fecha", "banda_inferior", "banda_superior"}}
+    found = []
+    for file in [file for file in files if file["folder"] in required] + cpi_files(files):
+        if file["folder"] in required:
+            named = _named_rows(file, partial(_target, rules, file["folder"]), required[file["folder"]])
+        else:
+            named = _named_rows(file, lambda header: header in ("Year", *MONTHS) and header, {"Year", "Jan"})
+        dates, lost = [], []
+        for _, fields in named or []:
+            date = _as_year(fields.pop("Year")) if "Year" in fields else _as_written_date(fields.pop("fecha"))
+            names = [name for name, value in fields.items() if _as_number(value) is not None]
+            if date:
+                dates += [date.replace(month=MONTHS.index(name) + 1) if name in MONTHS else date for name in names]
+            else:
+                lost.append(len(names))
+        outcome = "rejected" if named is None else "partial" if sum(lost) else "loaded" if dates else "empty"
+        counts = {"n_rows": len(named or []), "n_undated": len(lost), "n_observations": len(dates)}
+        span = {"first_date": min(dates, default=None), "last_date": max(dates, default=None)}
+        found.append({**file, "outcome": outcome, "n_values_lost": sum(lost), **counts, **span})
+    return found
+
+
+def _target(rules, layout, header):
+    label = str(header).strip(PADDING).lower()
+    for rule in sorted(rules, key=lambda rule: rule["priority"]):
+        matches = label == rule["pattern"] if rule["match_mode"] == "equals" else rule["pattern"] in label
+        if rule["layout"] == layout and matches:
+            return rule["target"]
+
+
+def _as_year(value):
+    year = _as_number(value)
+    return datetime.date(int(year), 1, 1) if year and year.is_integer() and 1000 <= year <= 9999 else None
+
+
+def _as_written_date(value):
+    try:
+        return _as_date(value) or datetime.datetime.strptime(str(value).strip(PADDING), "%d/%m/%Y").date()
+    except ValueError:
+        return None
+
+
 def _named_rows(file, name_of, required):
     sheet = read_sheet(file)
     right_to_left = sorted(sheet.get(header_row(file), {}).items(), reverse=True)
     columns = {name_of(header): col_no for col_no, header in right_to_left if name_of(header)}
     if not required <= set(columns):
-        return []
+        return None
     body = sorted(row_no for row_no in sheet if row_no > header_row(file))
     return [(row_no, {name: sheet[row_no].get(col_no) for name, col_no in columns.items()}) for row_no in body]
 

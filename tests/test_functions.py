@@ -45,6 +45,23 @@ def test_iso_dates(assert_reads):
     assert_reads(functions.parse_date, valid, invalid)
 
 
+def test_declared_date_patterns(assert_reads):
+    def by(*patterns):
+        return lambda text: functions.parse_any_date(text, patterns)
+
+    valid = {"05/01/2025": day("2025-01-05"), "\xa05/1/2025 ": day("2025-01-05"), "29/2/2024": day("2024-02-29")}
+    assert_reads(by("D/M/YYYY"), valid, ["31/02/2025", "01/13/2025", "5/1/25", "5-1-2025", "2025-01-05", "1/1/0000"])
+    valid = {"01.05.2025": day("2025-01-05"), "13.05.2025": day("2025-05-13"), "20250105": day("2025-01-05")}
+    assert_reads(by("MM.DD.YYYY", "DD.MM.YYYY", "YYYYMMDD"), valid, ["1.5.2025", "01x05x2025", "2025015"])
+    assert_reads(by(), {}, ["2025-01-05"])
+
+
+@pytest.mark.parametrize("pattern", ["", "D/M/YY", "M/YYYY", "D/D/YYYY", "D MMM YYYY", "d/m/yyyy"])
+def test_a_date_pattern_needs_one_of_each_field(pattern):
+    with pytest.raises(ValueError, match="date pattern"):
+        functions.parse_date_as("text", pattern)
+
+
 def test_strict_dates_fail_on_bad_text_but_not_on_null(evaluate):
     def strict(text):
         return functions.parse_date(text, strict=True)

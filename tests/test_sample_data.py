@@ -55,6 +55,10 @@ def test_fx_bands(spark, sample_dir, files, rules):
     assert_matches_records(sheets.fx_bands(spark, sample_dir), brute_force.fx_bands(files, rules))
 
 
+def test_ingest_workbooks(spark, sample_dir, files, rules):
+    assert_matches_records(sheets.ingest_workbooks(spark, sample_dir), brute_force.ingested_files(files, rules))
+
+
 def test_cpi_history(spark, sample_dir, files):
     expected = brute_force.price_levels(brute_force.latest_cpi_files(files), table_rows(sample_dir, "series_history"))
     assert_matches_records(sheets.cpi_history(spark, sample_dir), expected)

@@ -3,7 +3,7 @@
 import datetime
 
 from macroloom.analytics.money import DEPOSITS, LOANS
-from macroloom.plans import economics, feeds, history, observations, quality, steps
+from macroloom.plans import economics, feeds, history, observations, quality, records, steps
 from tests.inputs import column, day, land, observation, page, payload, rows, stored, stored_months
 
 
@@ -105,3 +105,27 @@ def test_the_request_log_is_held_against_the_deliveries(spark, tmp_path):
         (2, "delivered_despite_failure"),
         (3, "not_logged"),
     ]
+
+
+def test_undated_records_are_released_only_by_a_declared_pattern(spark, tmp_path, output):
+    cases = [
+        ("iso", " 05/01/2025", "x", "dmy_slash", day("2025-01-05"), None, "released"),
+        ("iso", "5-1-2025", "1.5", "dmy_dash", day("2025-01-05"), 1.5, "released"),
+        ("local", "2025-01", "1.5", "iso", day("2025-01"), 15.0, "released"),
+        ("local", "5/1/2025", "s/d", "dmy_slash", day("2025-01-05"), None, "bad_value"),
+        ("iso", "01/13/2025", "2", None, None, 2.0, "bad_date"),
+        ("local", "\xa0", None, None, None, None, "no_date"),
+    ]
+    texts = [case[:3] for case in cases] + [("iso", "2025-01-05", "dated already")]
+    names = ("notation", "date_text", "value_text")
+    landed = [observation("m2", None, None, seq=seq) | dict(zip(names, text)) for seq, text in enumerate(texts)]
+    data_dir = land(tmp_path, raw_records=landed * 2)
+
+    tried = records.recover_undated_records(spark, data_dir, output.root.path)
+    assert [row[4:] for row in rows(tried)] == [case[3:] for case in cases]
+    assert column(output.latest().load("records"), "value", "seq") == [None, 1.5, 15.0]
+    kept_back = [(seq, *case[:3], case[-1]) for seq, case in enumerate(cases)][3:]
+    assert rows(output.latest().load("quarantine"), "seq", *names, "reason") == kept_back
+
+    month_first = records.recover_undated_records(spark, data_dir, patterns={"mdy": "MM/DD/YYYY"})
+    assert rows(month_first.where("outcome = 'released'"), "obs_date") == [(day("2025-01-13"),), (day("2025-05-01"),)]

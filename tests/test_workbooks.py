@@ -2,7 +2,10 @@
 
 import datetime
 import os
+from dataclasses import replace
 
+from macroloom.catalog import STANDARD_HEADER_RULES
+from macroloom.jobs.workbook_store import WorkbookStore
 from macroloom.plans import sheets
 from macroloom.sources.tables import Tables
 from tests.inputs import NOON, day, land, rows, stored_months, workbook
@@ -161,3 +164,55 @@ def test_workbooks_can_be_plain_files(spark, tmp_path):
     files = Tables(spark, data_dir).read("workbooks")
     assert rows(files, "folder", "file_name", "modified_at") == [("downloads", path.name, NOON)]
     assert rows(sheets.cpi_history(spark, data_dir)) == [("São Tomé", day("2024-01"), 5.0, "workbook")]
+
+
+HAND_FILLED_BANDS = [
+    ["Fecha", "Inferior", "Superior", "Notas"],
+    [day("2024-01-02"), 1.0, "s/d"],
+    ["31/1/2024 ", 2.0, 3.0, 99.0],
+    ["01.02.2024", 4.0, 5.0],
+    [None, 6.0],
+    [None, None, None, "A footer"],
+]
+
+
+def test_a_loader_takes_date_patterns_and_lists_the_rows_that_lose_their_values(spark, tmp_path, output):
+    data_dir = land(tmp_path, workbooks=[workbook(xlsx(HAND_FILLED_BANDS, 7), "bands")])
+    bands = sheets.fx_bands(spark, data_dir, output.root.path, date_patterns=["DD.MM.YYYY"])
+    assert rows(bands, "obs_date", "banda_inferior") == [(day("2024-01-02"), 1.0), (day("2024-02-01"), 4.0)]
+    assert rows(output.latest().load("undated_rows")) == [(1, "a", 9, "31/1/2024 ", 2), (1, "a", 11, None, 1)]
+
+
+def test_every_layout_is_loaded_into_one_table_and_a_file_only_once(spark, tmp_path, output):
+    files = [
+        workbook(xlsx(HAND_FILLED_BANDS, 7), "bands", 1),
+        workbook(xlsx([["Year", "Jan", "Mar", "Jan"], ["2023.0", 7.0, 8.0, 9.0], ["1/1/2023"]], 12), "project", 2),
+        workbook(xlsx([["Fecha", "ITCRM"], [day("2024-01-02"), "s/d"]], 2), "real_fx", 3),
+        workbook(xlsx([row[:2] for row in HAND_FILLED_BANDS], 7), "bands", 4),
+        workbook(b"made-up damage", "real_fx", 5),
+        workbook(None, "downloads", 6, file_name="Other.xlsx"),
+    ]
+    store = WorkbookStore(replace(output, merge_every=2), ["D/M/YYYY"])
+    for step, landed in enumerate([files[:2], files]):
+        store.load(Tables(spark, land(tmp_path / str(step), workbooks=landed)).read("workbooks"), STANDARD_HEADER_RULES)
+
+    assert rows(store.files().drop("entity", "problem")) == [
+        (1, "partial", 5, 3, 3, 3, day("2024-01-02"), day("2024-01-31")),
+        (2, "loaded", 2, 1, 2, 0, day("2023-01"), day("2023-03")),
+        (3, "empty", 1, 0, 0, 0, None, None),
+        *((file_id, "rejected", 0, 0, 0, 0, None, None) for file_id in (4, 5)),
+    ]
+    assert rows(store.observations().drop("entity")) == [
+        ("banda_inferior", day("2024-01-02"), 1.0, 1, 8),
+        ("banda_inferior", day("2024-01-31"), 2.0, 1, 9),
+        ("banda_superior", day("2024-01-31"), 3.0, 1, 9),
+        ("us_cpi", day("2023-01"), 7.0, 2, 13),
+        ("us_cpi", day("2023-03"), 8.0, 2, 13),
+    ]
+    assert rows(store.quarantine().drop("entity")) == [
+        (1, 10, "01.02.2024", [("banda_inferior", 4.0), ("banda_superior", 5.0)]),
+        (1, 11, None, [("banda_inferior", 6.0)]),
+        (1, 12, None, []),
+        (2, 14, "1/1/2023", []),
+    ]
+    assert rows(store.versions.latest().load("rejected_files"), "file_id") == [(4,), (5,)]
