@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.analytics import inflation, markets, models, money
+from macroloom.analytics import carry, inflation, markets, models, money
 from macroloom.operators.history import upsert_history
 from macroloom.sources.tables import Tables
 from macroloom.storage import job_output
@@ -27,6 +27,11 @@ def band_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.band_position(Tables(spark, data_dir).observations())
 
 
+def carry_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollar value of a local deposit rolled over daily, against its own peak and a dollar deposit."""
+    return carry.carry_returns(Tables(spark, data_dir).observations())
+
+
 def real_fx_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every real exchange rate index against its own past: distance from its mean, rank, and when it was last lower."""
     tables = Tables(spark, data_dir)

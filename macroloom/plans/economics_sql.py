@@ -127,3 +127,32 @@ SELECT entity, period,
     reservas_corriente * tc_mayorista_corriente / nullif(base_monetaria_corriente, 0) AS reserve_cover
 FROM (SELECT *, depositos_usd_corriente * tc_mayorista_corriente AS dollars FROM ({MONTHLY_PANEL_SQL}))
 """
+
+CARRY_RETURNS_SQL = f"""
+WITH days AS MATERIALIZED (
+    FROM {DAY_VALUES} WHERE value > if(series = 'tc_mayorista', 0, -100)
+), quoted AS (
+    SELECT fx.entity, rates.series, fx.obs_date, fx.value AS fx
+    FROM (FROM days WHERE series = 'tc_mayorista') fx JOIN (
+        SELECT entity, series, min(obs_date) AS since FROM days WHERE series IN ('badlar_tea', 'tamar_tea') GROUP BY ALL
+    ) rates ON fx.entity = rates.entity AND fx.obs_date >= since
+), calendar AS (
+    SELECT entity, series, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+    FROM quoted GROUP BY entity, series
+), grown AS (
+    SELECT c.*, coalesce(product((1 + own.value / 100) ** (1 / 365)) OVER earlier, 1) AS growth,
+        coalesce(product((1 + fed.value / 100) ** (1 / 365)) OVER earlier, 1) AS dollar_growth,
+        first(fed.value) OVER (PARTITION BY c.entity, c.series ORDER BY c.obs_date) AS first_fed
+    FROM calendar c
+    ASOF JOIN days own ON c.entity = own.entity AND c.series = own.series AND c.obs_date >= own.obs_date
+    ASOF LEFT JOIN (FROM days WHERE series = 'tasa_fed') fed ON c.entity = fed.entity AND c.obs_date >= fed.obs_date
+    WINDOW earlier AS (PARTITION BY c.entity, c.series ORDER BY c.obs_date ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+), valued AS (
+    SELECT *, growth * first(fx) OVER (PARTITION BY entity, series ORDER BY obs_date) / fx AS dollar_value
+    FROM quoted JOIN grown USING (entity, series, obs_date)
+)
+SELECT entity, series, obs_date, growth, dollar_value,
+    dollar_value / max(dollar_value) OVER (PARTITION BY entity, series ORDER BY obs_date) AS peak_ratio,
+    if(first_fed IS NULL, NULL, dollar_value / dollar_growth) AS excess_ratio
+FROM valued
+"""

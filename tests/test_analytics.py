@@ -125,3 +125,18 @@ def test_the_nowcast_counts_the_months_that_it_does_not_learn_from(spark, tmp_pa
     for highest, counts in ((100.0, (2, 1)), (1000.0, (3, 0))):
         _, model = models.inflation_nowcast(history, month(9), plausible=(-50.0, highest))
         assert (model.n_examples, model.n_left_out) == counts
+
+
+def test_a_deposit_accrues_on_every_calendar_day_at_the_rate_then_in_force(spark, tmp_path):
+    quotes = {"2020-06-01": 9.0, "2021-01-01": 10.0, "2022-01-01": 10.0, "2023-01-01": 60.0}
+    deposit_rates = {"2020-12-01": 100.0, "2021-07-01": -100.0, "2022-01-01": 50.0}
+    delivered = [observation("tasa_fed", "2021-01-01", 25.0), observation("tasa_fed", "2021-01-02", 25.0, "late")]
+    for entity in ("a", "late"):
+        delivered += [observation("tc_mayorista", *quote, entity) for quote in quotes.items()]
+        delivered += [observation("badlar_tea", *rate, entity) for rate in deposit_rates.items()]
+        delivered += [observation("tc_mayorista", "2022-06-01", value, entity) for value in (20.0, 0.0)]
+
+    found = rows(economics.carry_returns(spark, land(tmp_path, observations=delivered * 2)))
+    figures = [(1, 1, 1, 1), (2, 2, 1, 2 / 1.25), (3, 0.5, 0.25, 0.5 / 1.25**2)]
+    assert [row[2] for row in found] == [day(f"{year}-01") for year in (2021, 2022, 2023)] * 2
+    assert [row[3:] for row in found] == [approx(row) for row in figures + [(*row[:3], None) for row in figures]]
