@@ -43,12 +43,28 @@ def snapshot_diff(docs: DataFrame, steps_per_block: int = STEPS_PER_BLOCK) -> Da
     )
 
 
-def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
+def compared_cells(pairs: DataFrame, sections: DataFrame, catalog: Catalog) -> DataFrame:
+    """The nominal cells of the documents `doc_id` and `previous_doc_id` of each pair, side by side.
+
+    `value` and `shown` are the newer one's, if the cell `is_own`; `old_value` and `old_shown` the older one's.
+    """
+    is_newer = F.col("is_newer")
+    return nominal_cells(_members(pairs, sections), catalog).groupBy(*pairs.columns, "series", "period").agg(
+        F.bool_or(is_newer).alias("is_own"),
+        _last_in(is_newer, "value").alias("value"),
+        _last_in(is_newer, "shown").alias("shown"),
+        _last_in(~is_newer, "value").alias("old_value"),
+        _last_in(~is_newer, "shown").alias("old_shown"),
+    )
+
+
+def repair_rounded_drift(sections: DataFrame, catalog: Catalog, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """Monthly history from all of an entity's documents, without the damage that outages left in them.
 
     A publisher that uses its own output as memory reads back published figures whenever a source
     is down. It then deflates real values again (`repeated_deflation`), lags lagged values again
-    (`repeated_shift`), and keeps old fills although newer data precedes them (`stale_fill`).
+    (`repeated_shift`), and keeps old fills although newer data precedes them (`stale_fill`). This
+    repair also finds figures that were rounded on the way; `origins` has the exact one for copies.
 
     Each cell takes its `value` from the last document that had news of it rather than an echo,
     which is `source_doc_id`; a stale fill takes the newer value before it. `published` is what the
@@ -56,14 +72,8 @@ def repair_snapshot_drift(sections: DataFrame, catalog: Catalog, steps_per_block
     `repair` starts with `possible_` and the cell keeps its value.
     """
     monthly = sections.where((F.col("section") == "mensual") & F.isnull("problem"))
-    cells = nominal_cells(_members(_pairs(monthly, steps_per_block), monthly), catalog)
-    is_newer, is_lagged = F.col("is_newer"), F.col("series").isin(list(catalog.lags))
-    compared = cells.groupBy(*PAIR_KEY, "series", "period").agg(
-        _last_in(is_newer, "value").alias("value"),
-        _last_in(is_newer, "shown").alias("shown"),
-        _last_in(~is_newer, "value").alias("old_value"),
-        _last_in(~is_newer, "shown").alias("old_shown"),
-    )
+    is_lagged = F.col("series").isin(list(catalog.lags))
+    compared = compared_cells(_pairs(monthly, steps_per_block), monthly, catalog)
     judged = _mark_fills(_mark_news(compared, is_lagged)).where(F.isnotnull("value"))
 
     stamp = F.struct(*SAVE_ORDER, "value", "is_fill", "may_echo")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macroloom.analytics import documents
+from macroloom.analytics import documents, origins
 from macroloom.operators.skew import spread_by_bytes
 from macroloom.sources import snapshots
 from macroloom.sources.tables import Tables
@@ -29,18 +29,19 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.snapshot_diff(Tables(spark, data_dir).read("snapshot_docs"))
 
 
-def repair_snapshot_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "snapshot_docs"
-) -> DataFrame:
-    """Monthly history from all documents, with repeated deflation, repeated shifts and stale fills undone."""
+def repair_snapshot_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly history from the latest and the archived documents, with each cell traced back to its origin."""
     tables = Tables(spark, data_dir)
+    docs = origins.pool_documents([tables.read_or_empty(name) for name in ("snapshot_docs", "snapshot_archive")])
     with job_output(spark, out_dir, "repair_snapshot_drift").new() as version:
-        return documents.repair_snapshot_drift(_parse(tables.read(table), version), tables.catalog())
+        return origins.trace_origins(_parse(docs, version), tables.catalog())
 
 
 def repair_archive_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same repair for the archive, in which each document was built on the one before."""
-    return repair_snapshot_drift(spark, data_dir, out_dir, "snapshot_archive")
+    """Name and undo repeated deflation, repeated shifts and stale fills in the archive, also in rounded figures."""
+    tables = Tables(spark, data_dir)
+    with job_output(spark, out_dir, "repair_archive_drift").new() as version:
+        return documents.repair_rounded_drift(_parse(tables.read("snapshot_archive"), version), tables.catalog())
 
 
 def _parse(docs: DataFrame, version: Folder) -> DataFrame:

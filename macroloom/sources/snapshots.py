@@ -91,10 +91,7 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
     `shown` is the figure published under the series' own name at that position.
     """
     ids = sections.drop("section", "problem", DATE_FIELD, "lists").columns
-    listed = F.transform(F.map_keys("lists"), lambda name: F.regexp_replace(name, rf"{NOMINAL_SUFFIX}\z", ""))
-    known = {name: constant(catalog.at_grain(grain).names, "array<string>") for name, grain in SECTIONS.items()}
-    wanted = F.array_intersect(listed, lookup("section", known))
-    series = _with_periods(sections).withColumn("series", F.explode(wanted))
+    series = _with_periods(sections).withColumn("series", F.explode(_listed_series(catalog)))
 
     shown = F.col("lists")[F.col("series")]
     nominal = F.coalesce(F.col("lists")[F.concat("series", F.lit(NOMINAL_SUFFIX))], shown)
@@ -107,6 +104,12 @@ def nominal_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def sections_with_cells(sections: DataFrame, catalog: Catalog) -> DataFrame:
+    """The sections for which `nominal_cells` gives any row."""
+    has_cells = F.exists("periods", lambda period: period.isNotNull()) & (F.size(_listed_series(catalog)) > 0)
+    return _with_periods(sections).where(has_cells).drop("periods")
+
+
 def import_snapshot(sections: DataFrame, catalog: Catalog, carried: Sequence[str] = ()) -> DataFrame:
     """Nominal, unshifted history from the parsed sections of one document per entity.
 
@@ -160,6 +163,13 @@ def describe_lists(sections: DataFrame) -> DataFrame:
     )
 
 
+def _listed_series(catalog: Catalog) -> Column:
+    """The catalog series of its grain that a section lists, under their own or their nominal name."""
+    listed = F.transform(F.map_keys("lists"), lambda name: F.regexp_replace(name, rf"{NOMINAL_SUFFIX}\z", ""))
+    known = {name: constant(catalog.at_grain(grain).names, "array<string>") for name, grain in SECTIONS.items()}
+    return F.array_intersect(listed, lookup("section", known))
+
+
 def _with_periods(sections: DataFrame) -> DataFrame:
     """The sound sections with their dates parsed, once for all measures."""
     days = F.transform(DATE_FIELD, lambda text: parse_date(text))

@@ -8,7 +8,7 @@ from macroloom.plans import documents, publishing
 from macroloom.sources import snapshots
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder
-from tests.inputs import column, day, document, land, month, rows, stored, stored_months
+from tests.inputs import column, day, document, land, month, observation, rows, stored, stored_months
 
 
 def monthly(**lists: list) -> dict:
@@ -88,7 +88,7 @@ def test_repeated_deflation_is_undone_through_several_outages(spark, tmp_path):
     bodies.insert(3, "cut off")
     docs = [document(doc_id, body) for doc_id, body in enumerate(bodies, 1)]
 
-    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs))
+    repaired = documents.repair_archive_drift(spark, land(tmp_path, snapshot_archive=docs))
     assert column(repaired, "published")[0] == 4000.0
     assert column(repaired, "value") == revised
     assert column(repaired, "repair") == ["repeated_deflation"] * 3 + [None]
@@ -100,7 +100,8 @@ def test_repeated_deflation_is_found_across_a_change_of_price_base(spark, tmp_pa
         document(1, monthly(m2=[400.0, 200.0, 100.0], m2_corriente=[100.0] * 3)),
         document(2, monthly(m2=[6400.0, 1600.0, 400.0, 100.0], m2_corriente=[800.0, 400.0, 200.0, 100.0])),
     ]
-    assert column(documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs)), "value") == [100.0] * 4
+    repaired = documents.repair_archive_drift(spark, land(tmp_path, snapshot_archive=docs))
+    assert column(repaired, "value") == [100.0] * 4
 
 
 def test_a_repeated_shift_is_undone(spark, tmp_path):
@@ -108,7 +109,7 @@ def test_a_repeated_shift_is_undone(spark, tmp_path):
     once = [None] * 12 + expected[:-12]
     twice = [None] * 12 + once[:-12]
     docs = [document(1, monthly(rem_interanual=once)), document(2, monthly(rem_interanual=twice))]
-    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs))
+    repaired = documents.repair_archive_drift(spark, land(tmp_path, snapshot_archive=docs))
     assert column(repaired, "value") == expected[:16]
     assert column(repaired, "repair") == [None] * 12 + ["repeated_shift"] * 4
 
@@ -137,7 +138,7 @@ def test_a_single_echo_is_undone_if_it_is_a_jump_and_else_flagged(spark, tmp_pat
         for doc_id, entity, real in ((1, "jump", 400.0), (3, "slight", 102.0))
         for step, nominal in enumerate([100.0, real])
     ]
-    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_docs=docs))
+    repaired = documents.repair_archive_drift(spark, land(tmp_path, snapshot_archive=docs))
     assert [row[2:] for row in rows(repaired, "entity", "period", "value", "repair")] == [
         (100.0, "repeated_deflation"),
         *[(100.0, None)] * 2,
@@ -146,6 +147,49 @@ def test_a_single_echo_is_undone_if_it_is_a_jump_and_else_flagged(spark, tmp_pat
     ]
 
 
+def test_each_cell_is_traced_to_its_origin_across_both_tables(spark, tmp_path):
+    first = monthly(m2=[200, 110, 110], m2_corriente=[100, 110, 110], tasa_fed=[9, 10, 10], cc=[5, None, None])
+    first["mensual"]["cc_corriente"] = [None] * 3
+    outage = monthly(m2=[400, 120, 120], m2_corriente=[200, 120, 120], tasa_fed=[9, 12, 10], cc=[5, None, None])
+    archive = [document(1, first), document(2, "made-up damage"), document(3, outage), document(4, outage)]
+    latest = [document(2, monthly(unknown=[1])), document(5, "")]
+    repaired = documents.repair_snapshot_drift(spark, land(tmp_path, snapshot_archive=archive, snapshot_docs=latest))
+    assert [(series, *rest) for _, series, _, *rest in rows(repaired)] == [
+        ("cc", 5.0, None, "lost", None),
+        *[("cc", None, None, "none", None)] * 2,
+        ("m2", 200.0, 100.0, "recovered", 1),
+        *[("m2", 120.0, 120.0, "none", 3)] * 2,
+        ("tasa_fed", 9.0, 9.0, "none", 1),
+        ("tasa_fed", 12.0, 12.0, "none", 3),
+        ("tasa_fed", 10.0, 12.0, "refilled", 3),
+    ]
+
+
+def test_documents_with_the_same_id_and_time_follow_their_bodies(spark, tmp_path):
+    archive = [document(1, monthly(tasa_fed=[1, 2]))]
+    data_dir = land(tmp_path, snapshot_archive=archive, snapshot_docs=[document(1, monthly(tasa_fed=[3]))])
+    repaired = documents.repair_snapshot_drift(spark, data_dir)
+    assert rows(repaired, "published", "value", "repair") == [(None, 2.0, "recovered"), (3.0, 3.0, "none")]
+
+
+def test_published_documents_as_the_only_memory_are_neither_deflated_nor_shifted_twice(spark, tmp_path):
+    history = stored_months("m2", [100.0]) + stored_months("ipc_mensual", [0.0, 100.0])
+    history += stored_months("rem_interanual", [float(n) for n in range(1, 15)], "expectant")
+    delivered = [
+        observation("ipc_mensual", "2023-03-31", 50.0),
+        observation("m2", "2023-01-31", 80.0),
+        observation("tasa_fed", "2024-03-01", 5.0, "expectant"),
+        observation("riesgo_pais", "2023-01-09", 7.0, "new"),
+    ]
+    figures = publishing.refresh_from_published(spark, land(tmp_path, series_history=history, observations=delivered))
+
+    # February's fill was published, and so outlives January's revision. Only two expectations were ever published.
+    assert column(figures.where("measure = 'm2_corriente'"), "value") == [80.0, 100.0, 100.0]
+    assert column(figures.where("measure = 'm2'"), "value") == [240.0, 150.0, 100.0]
+    assert column(figures.where("measure = 'rem_interanual'"), "value") == [1.0, 2.0, 2.0]
+    assert rows(figures.where("section = 'diario'")) == [("new", "diario", day("2023-01-09"), "riesgo_pais", 7.0)]
+
+
 def test_of_repeated_keys_the_last_counts_in_any_session(spark, tmp_path):
     body = '{"note": 1, "note": 2, "mensual": {}, "mensual": {"fecha": ["2024-01"], "x": [1], "x": [2]}}'
     cells = documents.read_snapshot(spark.newSession(), land(tmp_path, snapshot_docs=[document(1, body)]))
