@@ -31,17 +31,18 @@ class Thinned(NamedTuple):
 
 
 def thin_out(crowded: DataFrame, sets: DataFrame, minhash: MinHash, folder: Folder) -> Thinned:
-    """The `crowded` nodes (node, group, crowd) that meet fewer others by rare shingles than in their list of `crowd`."""
+    """The `crowded` nodes (node, group, crowd) that meet fewer than `crowd` others by their rarest shingles."""
     crowded = store(folder, "crowded", crowded)
     texts = crowded.join(sets.select("node", "text"), "node")
     shingles = map_batches(texts, partial(_shingles, minhash), "token long, node long, size long, group long")
     shingles = store(folder, "shingles", shingles)
 
     # Shingles that no other group has come first in the order of rarity, and need no list.
-    spread = shingles.groupBy("token").agg(F.count("*").alias("length"), (F.min("group") < F.max("group")).alias("links"))
+    links_groups = (F.min("group") < F.max("group")).alias("links_groups")
+    spread = shingles.groupBy("token").agg(F.count("*").alias("length"), links_groups)
     # A shingle's rank is the most that a pair can share if this is the rarest that it shares.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "token")
-    shared = join_summary(shingles, spread.where("links"), "token")
+    shared = join_summary(shingles, spread.where("links_groups"), "token")
     rank, size, percent = F.col("rank").cast("long"), F.col("size"), minhash.percent
     prefixes = shared.withColumn("rank", F.row_number().over(commonest_first)).where(100 * rank >= percent * size)
     prefixes = store(folder, "rarest", prefixes.withColumn("is_probe", (100 + percent) * rank >= 2 * percent * size))

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from macroloom.llm.arrays import GOLDEN, binary_rows, flat_bytes, scramble
 from macroloom.llm.scratch import keep, store
 from macroloom.llm.tasks import Columns, map_batches, unused_name, utf8, with_computed
 from macroloom.llm.words import Words, hash_words
+from macroloom.operators.clean import union_by_name
 from macroloom.operators.skew import join_summary
 from macroloom.storage import staging
 
@@ -62,7 +64,7 @@ class LanguageModels:
 
 
 def word_pairs(texts: DataFrame, key: str, stem_bytes: int) -> DataFrame:
-    """Each `text`'s distinct word pairs: its integer column `key`, the hashes of `ORDERS`, and how often it occurs, `n`."""
+    """Each `text`'s distinct word pairs: its integer column `key`, the hashes of `ORDERS`, and their count `n`."""
 
     def distinct(batch: pa.RecordBatch) -> Iterator[Columns]:
         words, keys = _ngrams(batch["text"], stem_bytes)
@@ -84,38 +86,37 @@ def estimate(pairs: DataFrame, smoothing: Smoothing) -> LanguageModels:
     def discounted(name: str) -> Column:
         return F.greatest(F.col(name) - smoothing.discounts[CLASSES.index(name)], F.lit(0.0))
 
-    def totals_of(rows: DataFrame) -> dict[str, float]:
-        sums = rows.agg(F.count("*").alias("types"), *for_each(F.sum), *for_each(lambda c: F.sum(discounted(c)), "own_"))
-        return sums.fillna(0).first().asDict()
+    def entries_of(rows: DataFrame, order: str, value: Callable[[str], Column]) -> DataFrame:
+        return rows.select(F.col(order).alias("key"), *for_each(lambda c: value(c).cast("float")))
 
-    pairs, shared = pairs.where("ordinary + toxic > 0"), F.expr("ordinary + toxic")
+    sums = [*for_each(F.sum, "all_"), *for_each(lambda c: F.sum(discounted(c)), "own_")]
+    shared = F.col("ordinary") + F.col("toxic")
+    pairs = pairs.where(shared > 0)
     with staging(pairs.sparkSession) as folder:
+        contexts = store(folder, "contexts", pairs.groupBy("context").agg(*sums))
         words = store(folder, "words", pairs.groupBy("word", "stem").agg(*for_each(lambda c: F.count_if(pairs[c] > 0))))
         stems = store(folder, "stems", words.groupBy("stem").agg(*for_each(F.sum), F.count("*").alias("n_words")))
-        in_words, in_stems = totals_of(words), totals_of(stems)
-        size = {name: max(in_words[name], 1) for name in CLASSES}
+        in_words, in_stems = (rows.agg(F.count("*").alias("types"), *sums).fillna(0).first() for rows in (words, stems))
+        size = {c: max(in_words[f"all_{c}"], 1) for c in CLASSES}
         word_backoff, stem_backoff = ({c: 1 - t[f"own_{c}"] / size[c] for c in CLASSES} for t in (in_words, in_stems))
-        room = max(in_stems["types"], 1)
-        shared_size = in_stems["ordinary"] + in_stems["toxic"] + room
+        room = max(in_stems.types, 1)
+        shared_size = in_stems.all_ordinary + in_stems.all_toxic + room
 
-        def per_count(name: str) -> Column:
+        def unit(name: str) -> Column:
+            """What backing off gives a word for each of its shared counts."""
             of_stem = discounted(name) / size[name] + stem_backoff[name] * shared / shared_size
             return word_backoff[name] * of_stem / (shared + F.col("n_words"))
 
-        stems = stems.select("stem", "n_words", *for_each(per_count, "unit_"))
-        contexts = pairs.groupBy("context").agg(*for_each(F.sum, "all_"), *for_each(lambda c: F.sum(discounted(c)), "own_"))
-        contexts = store(folder, "contexts", contexts)
-        with_share = pairs.where(sum(map(discounted, CLASSES)) > 0).join(contexts, "context")
+        stems = stems.select("stem", "n_words", *for_each(unit, "unit_"))
+        words = words.join(stems, "stem")
+        above_discount = pairs.where(sum(map(discounted, CLASSES)) > 0).join(contexts, "context")
         parts = [
-            with_share.select("pair", *for_each(lambda c: discounted(c) / F.greatest(f"all_{c}", F.lit(1)))),
-            contexts.select("context", *for_each(lambda c: 1 - F.col(f"own_{c}") / F.greatest(f"all_{c}", F.lit(1)))),
-            words.join(stems, "stem").select(
-                "word", *for_each(lambda c: discounted(c) / size[c] + shared * F.col(f"unit_{c}"))
-            ),
-            stems.select("stem", *for_each(lambda c: F.col("n_words") * F.col(f"unit_{c}"))),
+            entries_of(above_discount, "pair", lambda c: discounted(c) / F.greatest(f"all_{c}", F.lit(1))),
+            entries_of(contexts, "context", lambda c: 1 - F.col(f"own_{c}") / F.greatest(f"all_{c}", F.lit(1))),
+            entries_of(words, "word", lambda c: discounted(c) / size[c] + shared * F.col(f"unit_{c}")),
+            entries_of(stems, "stem", lambda c: F.col("n_words") * F.col(f"unit_{c}")),
         ]
-        entries = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
-        entries = keep("kneser-ney", entries.select(F.col("pair").alias("key"), *for_each(lambda c: F.expr(f"float({c})"))))
+        entries = keep("kneser-ney", union_by_name(parts))
     unseen = tuple(word_backoff[name] * stem_backoff[name] * room / shared_size for name in CLASSES)
     return LanguageModels(entries, unseen, smoothing)
 
@@ -148,7 +149,8 @@ def _by_join(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def probability(index: int) -> Column:
         pair, context, word, stem = (F.col(f"{order}_entry")[index].cast("double") for order in ORDERS)
-        return F.zeroifnull(pair) + F.coalesce(context, F.lit(1.0)) * F.coalesce(word, stem, F.lit(models.unseen[index]))
+        alone = F.coalesce(word, stem, F.lit(models.unseen[index]))
+        return F.zeroifnull(pair) + F.coalesce(context, F.lit(1.0)) * alone
 
     ordinary, toxic = probability(0), share * probability(1) + (1 - share) * probability(0)
     means = ((F.sum(F.col("n") * F.log(p)) / F.sum("n")).alias(name) for name, p in zip(LIKELIHOODS, (ordinary, toxic)))
@@ -156,14 +158,14 @@ def _by_join(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return scored.withColumns({name: F.zeroifnull(name) for name in LIKELIHOODS})
 
 
-def _by_lookup(shared, unseen: tuple[float, float], smoothing: Smoothing, texts: pa.Array) -> Columns:
+def _by_lookup(shared: Broadcast, unseen: tuple[float, float], smoothing: Smoothing, texts: pa.Array) -> Columns:
     words, keys = _ngrams(texts, smoothing.stem_bytes)
     found = partial(_look_up, shared.value)
     alone = found(keys["word"], found(keys["stem"], unseen))
     ordinary, toxic = (found(keys["pair"], 0.0) + found(keys["context"], 1.0) * alone).T
     toxic = smoothing.toxic_share * toxic + (1 - smoothing.toxic_share) * ordinary
     owners, n_words = words.owners(), np.maximum(words.counts(), 1)
-    return {name: np.bincount(owners, np.log(p), len(texts)) / n_words for name, p in zip(LIKELIHOODS, (ordinary, toxic))}
+    return dict(zip(LIKELIHOODS, (np.bincount(owners, np.log(p), len(texts)) / n_words for p in (ordinary, toxic))))
 
 
 def _look_up(table: dict, keys: np.ndarray, otherwise: np.ndarray | tuple | float) -> np.ndarray:

@@ -45,7 +45,8 @@ def build_index(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Vecto
     Repeated rows stay. Other columns are ignored, and an empty table gives an empty index.
     """
     usable = _usable(vectors)
-    means = usable.select("dimensions", F.posexplode("embedding")).groupBy("dimensions", "pos").agg(F.avg("col").alias("x"))
+    components = usable.select("dimensions", F.posexplode("embedding"))
+    means = components.groupBy("dimensions", "pos").agg(F.avg("col").alias("x"))
     centre = F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre")
     centres = keep("vector-centres", means.groupBy("dimensions").agg(centre))
     return VectorIndex(keep("vector-index", _encoded(usable, centres, quantiser.encode_vectors)), centres, quantiser)
@@ -78,7 +79,8 @@ def search(
     survivors = _scan(query_codes.join(bars.dropna(), "row"), codes, grid, partial(_within_reach, margin))
     reranked = seeds.union(_scored(survivors, asked, index.rows))
     n_reranked = F.count("*").over(Window.partitionBy("query")).alias("n_reranked")
-    return reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score", n_reranked).where(f"rank <= {k}")
+    ranked = reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score", n_reranked)
+    return ranked.where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def range_of(key: Column, starts: list, key_type: str) -> Column:
     """The number of the range in which a key lies, from 0, by binary search."""
     bounds = constant(starts, f"array<{key_type}>")
     steps = constant([1 << bit for bit in reversed(range(len(starts).bit_length()))], "array<int>")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(steps, F.lit(0), lambda at, by: F.when(F.get(bounds, at + by) <= key, at + by).otherwise(at))
 
 
 def running_totals(

@@ -59,7 +59,11 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, sequence_leng
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """(sequence_id, n_tokens, ids): the pieces joined and padded, unless their total is already a power of two."""
+    """(sequence_id, n_tokens, ids): the pieces joined and padded, unless their total is already a power of two.
+
+    The pieces are those of `pack_documents`, which have no nulls in `sequence_id`, `offset`, `length` and `ids`, no
+    ties and no repeats. Other columns are ignored, and an empty table gives no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids")

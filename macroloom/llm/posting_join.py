@@ -122,7 +122,7 @@ def _colliding(
     n_hashes = sketches.shape[1]
     misses = np.zeros(len(a), np.int64)
     for at in range(0, n_hashes, COORDINATES_AT_ONCE):
-        values, lists = (np.ascontiguousarray(matrix[:, at : at + COORDINATES_AT_ONCE]) for matrix in (sketches, earlier))
+        values, lists = (matrix[:, at : at + COORDINATES_AT_ONCE].copy() for matrix in (sketches, earlier))
         misses += np.count_nonzero(values.take(a, axis=0) != values.take(b, axis=0), axis=1)
         met_before = (lists.take(a, axis=0) == lists.take(b, axis=0)).any(axis=1)
         alive = ~met_before & (misses <= n_hashes - min_matches)

@@ -1,4 +1,4 @@
-"""The operators with production parameters, applied to a whole folder: of `<table>.parquet`, archives or token files."""
+"""The operators with production parameters, on a whole folder of `<table>.parquet`, archives or token files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

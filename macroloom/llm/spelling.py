@@ -4,8 +4,8 @@ The nodes of the forward trie number all prefixes, and those of the reversed tri
 the pair (prefix node, suffix node) around each code point that could be *skipped*, and around each gap where one could
 be *inserted*. Two words meet under a pair exactly if they are one edit apart, so no candidate needs checking.
 
-A pair has at most one word per letter of the alphabet, and one without the letter. Each of them reads the pair's totals,
-so pairs of words are never formed.
+A pair has at most one word per letter of the alphabet, and one without the letter. Each of them reads the pair's
+totals, so pairs of words are never formed.
 """
 
 import string
@@ -19,7 +19,7 @@ from macroloom.llm.tries import number_nodes
 from macroloom.storage import Folder, staging
 
 # Runs of ASCII and Latin-1 letters.
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER_RUN = r"[A-Za-z\xC0-\xFF]+"
 
 
 def letter_runs(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:

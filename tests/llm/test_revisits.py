@@ -41,7 +41,7 @@ def test_canonical_urls(spark):
         "HTTP://Example.COM:80?b=2&a=1#top": "http://example.com/?a=1&b=2",
         "<https://example.com:443/A/b?>": "https://example.com/A/b",
         "https://example.com:80/": "https://example.com:80/",
-        **{f"http://a.example{path}": "http://a.example/~u" for path in ("/~u", "/%7Eu", "/%7eu", "/x/../~u", "/../~u")},
+        **{f"http://a.example/{path}": "http://a.example/~u" for path in ("~u", "%7Eu", "%7eu", "x/../~u", "../~u")},
         "http://a.example/a/./b/%2E%2e/.c//d/..": "http://a.example/a/.c//",
         "http://a.example/a%2fb%%4%257e?k=%41%26": "http://a.example/a%2Fb%%4%257e?k=A%26",
         "example.com/a": None,
@@ -140,7 +140,8 @@ def test_damaged_files_are_reported_and_give_what_came_before_the_damage(spark,
         (tmp_path / name).write_bytes(content)
 
     resolved = queries.archive_revisits(spark, str(tmp_path))
-    assert tally(resolved, "record_id", "payload") == {(name, body): 1 for name in ("sound", "cut", "cut-gzip", "garbled")}
+    readable = ("sound", "cut", "cut-gzip", "garbled")
+    assert tally(resolved, "record_id", "payload") == Counter((name, body) for name in readable)
     assert "6 files are damaged" in caplog.text
     problems = queries.damaged_archives(spark, str(tmp_path)).collect()
     assert sorted(row.path.rpartition("/")[2] for row in problems if row.problem) == list(damaged)

@@ -65,7 +65,8 @@ def test_a_long_chain_and_very_long_words(spark):
 
 
 def test_words_are_counted_over_whole_texts(spark):
-    rows = [(1, None), (2, ""), (None, "Élans x-RAYED"), *[(3, "rayed élans, four")] * 2, (4, "word " * 50_000 + "élans")]
+    rows = [(1, None), (2, ""), (None, "Élans x-RAYED"), *[(3, "rayed élans, four")] * 2]
+    rows.append((4, "word " * 50_000 + "élans"))
     counted = count_vocabulary(letter_runs(with_clashes(documents(spark, rows), "word", "n")))
     assert dict(counted.collect()) == {"rayed": 3, "élans": 3}
 

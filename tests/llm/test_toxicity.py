@@ -109,7 +109,8 @@ def sample_scores(spark, sample_dir):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_scores):
-    held_out = sample_scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    labels = queries.read_table(spark, sample_dir, "labels")
+    held_out = sample_scores.where("held_out").join(labels, "doc_id").toPandas()
     hits = (held_out.predicted & held_out.toxic).sum()
     assert hits >= 0.8 * held_out.predicted.sum() and hits >= 0.7 * held_out.toxic.sum()
 

@@ -12,7 +12,7 @@ from macroloom.llm import queries
 from macroloom.llm.winnowing import CODE_POINTS, Winnowing, add_fingerprints, as_text, find_matches, likeness
 from tests.llm.inputs import documents, prose, sample_rows, table, tally, with_clashes, words
 
-UNSPACED = "฀-໿⺀-鿿"
+UNSPACED = "\u0e00-\u0eff\u2e80-\u9fff"
 
 
 def brute_force(text, winnowing=Winnowing()):
@@ -70,7 +70,8 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_the_text_form(spark):
     found = documents(spark, [(1, prose(1, 30)), (2, None)]).select(as_text(Winnowing().fingerprint("text")).alias("x"))
-    assert tally(found, "x") == Counter([(" ".join(f"{at}:{hashed:X}" for at, hashed in brute_force(prose(1, 30))),), ("",)])
+    shown = " ".join(f"{at}:{hashed:X}" for at, hashed in brute_force(prose(1, 30)))
+    assert tally(found, "x") == Counter([(shown,), ("",)])
 
 
 def test_an_empty_table_and_impossible_settings(spark):
