@@ -88,28 +88,32 @@ class Nowcast:
     """One ridge regression for all entities, of the change in inflation on `FEATURES`.
 
     The penalty pulls it towards repeating the last rate, which is what it does without training data.
-    `n_left_out` counts the examples that it could not learn from: an implausible rate, or no features.
+    `n_damped` counts the examples with an implausible rate, which weigh less the further they lie from the
+    last rate, and `n_left_out` those that have no features to learn from.
     """
 
     weights: tuple[float, ...]
     n_examples: int
+    n_damped: int
     n_left_out: int
 
     @classmethod
     def fit(cls, examples: DataFrame, plausible: tuple[float, float], penalty: float = 1.0) -> "Nowcast":
         """Learn from rows of `nowcast_examples`, in one pass."""
-        rows = examples.withColumn("change", _within("actual", plausible) - F.col("last_rate"))
-        is_used = F.isnotnull("change")
+        rows = examples.withColumn("change", F.col("actual") - F.col("last_rate"))
+        is_used, is_implausible = F.isnotnull("change"), ~F.col("actual").between(*plausible)
+        weight = F.when(is_used, F.when(is_implausible, 1 / (1 + F.abs("change"))).otherwise(1.0))
         columns = [F.col(name) for name in (*FEATURES, "change")]
-        cells = list(combinations_with_replacement(range(len(columns)), 2))
+        cells = list(combinations_with_replacement(range(len(columns)), 2))[:-1]
         # Decimal sums are exact, so the model does not depend on the order in which tasks finish.
-        products = (F.when(is_used, columns[i] * columns[j]).cast("decimal(28, 9)") for i, j in cells)
-        n_used, n_left_out, *sums = rows.agg(F.count_if(is_used), F.count_if(~is_used), *map(F.sum, products)).first()
+        products = ((weight * columns[j] * columns[i]).cast("decimal(28, 9)") for i, j in cells)
+        counts = map(F.count_if, (is_used, is_used & is_implausible, ~is_used))
+        n_used, n_damped, n_left_out, *sums = rows.agg(*counts, *map(F.sum, products)).first()
         moments = np.zeros((len(columns), len(columns)))
         for (i, j), total in zip(cells, sums):
             moments[i, j] = moments[j, i] = total or 0
         weights = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(len(FEATURES)), moments[:-1, -1])
-        return cls(tuple(weights.tolist()), n_used, n_left_out)
+        return cls(tuple(weights.tolist()), n_used, n_damped, n_left_out)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace the features of `nowcast_examples` with the `predicted` rate."""
@@ -122,7 +126,7 @@ def inflation_nowcast(
 ) -> tuple[DataFrame, Nowcast]:
     """Predictions for the months from `held_out_from` on, and the model of the months before that made them.
 
-    It learns only from monthly changes, in percent, within `plausible`, but predicts every month.
+    Monthly changes, in percent, outside `plausible` hardly move it, but it predicts every month.
     """
     model = Nowcast.fit(nowcast_examples(history.where(F.col("period") < held_out_from), plausible), plausible)
     return model.predict(nowcast_examples(history, plausible).where(F.col("period") >= held_out_from)), model

@@ -119,12 +119,12 @@ def test_without_training_data_the_nowcast_repeats_the_last_rate(spark, tmp_path
     assert column(economics.inflation_nowcast(spark, land(tmp_path, series_history=cells)), "predicted") == [500.0, 2.0]
 
 
-def test_the_nowcast_counts_the_months_that_it_does_not_learn_from(spark, tmp_path):
+def test_the_nowcast_learns_from_every_month_and_counts_those_that_it_damps(spark, tmp_path):
     cells = stored_months("ipc_mensual", [1.0, 2.0, 300.0, 3.0])
     history = Tables(spark, land(tmp_path, series_history=cells)).history()
-    for highest, counts in ((100.0, (2, 1)), (1000.0, (3, 0))):
+    for highest, counts in ((100.0, (3, 1, 0)), (1000.0, (3, 0, 0))):
         _, model = models.inflation_nowcast(history, month(9), plausible=(-50.0, highest))
-        assert (model.n_examples, model.n_left_out) == counts
+        assert (model.n_examples, model.n_damped, model.n_left_out) == counts
 
 
 def test_a_deposit_accrues_on_every_calendar_day_at_the_rate_then_in_force(spark, tmp_path):
