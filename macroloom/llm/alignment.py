@@ -2,14 +2,11 @@
 
 Tokenizer A is a byte-level BPE and B a SentencePiece model, which puts a space before the text; A is given that space
 too. Both encode the whole text, and their tokens' bytes are checked against it. An *anchor* is a byte offset at which
-both start a token that begins with a space. No token spans an anchor, so the *window* between two anchors can be aligned
-from its token ids alone. Windows are about a word long and recur, so each worker remembers their alignments.
+both start a token that begins with a space. No token spans an anchor, so the *window* between two anchors can be
+aligned from its token ids alone. Windows are about a word long and recur, so each worker remembers their alignments.
 """
 
 import os
-from array import array
-from bisect import bisect_left
-from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,15 +24,15 @@ from macroloom.llm.tokens import Encoder, default_tokenizer_path
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, n: int>>"
+LINKS = "array<struct<a: int, b: int, n: int>>"
+ALIGNMENT = f"n_a long, n_b long, n_groups long, n_links long, groups string, links {LINKS}"
 
 # A link is one integer while it is counted: its text's index, its A id and its B id.
 ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 
-# What a worker may spend on remembered windows, and what Python needs for an entry beside its bytes.
-MEMO_BYTES = 96 << 20
-ENTRY_BYTES = 220
+# What a worker may spend on remembered windows.
+MEMO_BYTES = 24 << 20
 
 
 class Tokens(NamedTuple):
@@ -90,13 +87,13 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Append how the two tokenizers' tokens of each `text` correspond, without a shuffle.
 
     `n_a` and `n_b` count the tokens. The byte offsets where both end a token cut them into `n_groups` groups, and
-    `groups` lists their ids in order, as in `a1,a2|b1;a3|b2,b3`. A link is an A token and a B token whose bytes overlap.
+    `groups` lists their ids in order, as in `a1,a2|b1;a3|b2,b3`. A link is an A and a B token whose bytes overlap.
     `links` has each linked pair of ids (a, b) once, ascending, with its number of links `n`; `n_links` is their sum.
 
     The names of special tokens are plain text. A text has no tokens if it is null or empty, or if either tokenizer
-    does not give its bytes back: zeros, an empty `groups` and no `links`. A long text is aligned whole. Rows are aligned
-    singly, so repeated rows and other nulls change nothing, and an empty table stays empty. Input columns with these
-    names are replaced.
+    does not give its bytes back: zeros, an empty `groups` and no `links`. A long text is aligned whole. Rows are
+    aligned singly, so repeated rows and other nulls change nothing, and an empty table stays empty. Input columns with
+    these names are replaced.
     """
     return with_computed(docs, tokenizers.align, ALIGNMENT, utf8())
 
@@ -111,31 +108,29 @@ class WindowMemo:
         entries = pa.concat_arrays([a_vocabulary, b_vocabulary])
         self._first_b, self._max_bytes = len(a_vocabulary), max_bytes
         self._lengths = pc.binary_length(entries).to_numpy()
-        self._length_list = self._lengths.tolist()
         self._is_marked = pc.starts_with(entries, " ").to_numpy(False)
-        self._names = [b"%d" % token for token in chain(range(len(a_vocabulary)), range(len(b_vocabulary)))]
-        self._known: dict[bytes, tuple[bytes, bytes, int]] = {}
-        self._size = 0
+        # Each id as it is listed inside its side of a group, and at the end of it.
+        sides = (len(a_vocabulary), ",|"), (len(b_vocabulary), ",;")
+        self._names = pa.array([f"{token}{mark}" for size, marks in sides for token in range(size) for mark in marks])
+        self._known = self._merge(pa.array([], pa.binary()))
 
     def align(self, a: Tokens, b: Tokens) -> Columns:
         """The alignment of each text, put together from those of its windows. Both sides must spell the same bytes."""
-        keys, first_windows = self._windows(a, b)
-        windows = keys.dictionary_encode()
-        found = self._lookup(windows.dictionary.to_numpy(False).tolist())
-        groups, links, n_groups = zip(*found) if found else ((), (), ())
+        windows, first_windows = self._windows(a, b)
+        found = self._lookup(windows)
 
-        def by_text(parts: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-            data, offsets = flat_bytes(pa.array(parts, pa.large_binary()).take(windows.indices))
+        def by_text(name: str) -> tuple[np.ndarray, np.ndarray]:
+            data, offsets = flat_bytes(found[name])
             return data, offsets[first_windows]
 
-        link_bytes, link_offsets = by_text(links)
+        link_bytes, link_offsets = by_text("links")
         n_links = np.diff(link_offsets) // 8
         return {
             "n_a": np.diff(a.offsets),
             "n_b": np.diff(b.offsets),
-            "n_groups": np.diff(offsets_of(np.array(n_groups, np.int64)[windows.indices.to_numpy()])[first_windows]),
+            "n_groups": np.diff(offsets_of(found["n_groups"].to_numpy())[first_windows]),
             "n_links": n_links,
-            "groups": pc.ascii_rtrim(binary_rows(*by_text(groups)).cast(pa.string()), ";"),
+            "groups": pc.ascii_rtrim(binary_rows(*by_text("groups")).cast(pa.string()), ";"),
             "links": _tally(link_bytes.view(np.int64), n_links),
         }
 
@@ -148,41 +143,53 @@ class WindowMemo:
         marks[b_starts[:-1][self._is_marked[b_ids]]] += 1
         marks[a_starts[a.offsets]] = 2
         a_cuts, b_cuts = np.flatnonzero(marks[a_starts] == 2), np.flatnonzero(marks[b_starts] == 2)
-
-        tuples = np.empty(len(a_ids) + len(b_ids), np.uint32)
-        tuples[np.arange(len(a_ids)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a_ids
-        tuples[np.arange(len(b_ids)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = b_ids
-        return binary_rows(tuples, a_cuts + b_cuts), np.searchsorted(a_cuts, a.offsets)
-
-    def _lookup(self, windows: list[bytes]) -> list[tuple[bytes, bytes, int]]:
-        while self._size > self._max_bytes:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._size = _entry_bytes(self._known)
-        found = list(map(self._known.get, windows))
-        learnt = {window: self._merge(window) for window, known in zip(windows, found) if known is None}
-        self._known |= learnt
-        self._size += _entry_bytes(learnt)
-        return [known or learnt[window] for window, known in zip(windows, found)]
-
-    def _merge(self, window: bytes) -> tuple[bytes, bytes, int]:
-        """A window's groups as text, its links, and the number of its groups. The side that ends first moves on."""
-        ids, lengths, name = array("I", window), self._length_list, self._names.__getitem__
-        groups, links = [], array("q")
-        i, j = 0, bisect_left(ids, self._first_b)
-        while j < len(ids):
-            first_i, first_j, lead = i, j, lengths[ids[i]] - lengths[ids[j]]
-            links.append((ids[i] << ID_BITS) + ids[j] - self._first_b)
-            while lead:
-                if lead < 0:
-                    i += 1
-                    lead += lengths[ids[i]]
-                else:
-                    j += 1
-                    lead -= lengths[ids[j]]
-                links.append((ids[i] << ID_BITS) + ids[j] - self._first_b)
-            i, j = i + 1, j + 1
-            groups.append(b"%b|%b;" % (b",".join(map(name, ids[first_i:i])), b",".join(map(name, ids[first_j:j]))))
-        return b"".join(groups), links.tobytes(), len(groups)
+        tuples = _interleaved(Tokens(a_ids, a_cuts), Tokens(b_ids, b_cuts))
+        return binary_rows(*tuples), np.searchsorted(a_cuts, a.offsets)
+
+    def _lookup(self, windows: pa.Array) -> pa.RecordBatch:
+        """A row of `_merge` for each window. Only those that are new to this worker are merged, each once."""
+        while len(self._known) and self._known.nbytes > self._max_bytes:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known["window"], windows]).dictionary_encode()
+        self._known = pa.concat_batches([self._known, self._merge(numbered.dictionary[n_known:])])
+        return self._known.drop_columns("window").take(numbered.indices[n_known:])
+
+    def _merge(self, windows: pa.Array) -> pa.RecordBatch:
+        """Align windows by merging their sides' token ends. A link ends at each, and a group at a shared one."""
+        data, offsets = flat_bytes(windows)
+        ids, firsts = data.view(np.uint32), offsets // 4
+        is_a = ids < self._first_b
+        a_ids, b_ids = ids[is_a], ids[~is_a]
+        a_starts, b_starts = offsets_of(self._lengths[a_ids]), offsets_of(self._lengths[b_ids])
+        starts_a, starts_b = np.zeros((2, a_starts[-1] + 1), bool)
+        starts_a[a_starts] = starts_b[b_starts] = True
+
+        edges = np.flatnonzero(starts_a | starts_b)
+        in_a, in_b = np.cumsum(starts_a[edges[:-1]]) - 1, np.cumsum(starts_b[edges[:-1]]) - 1
+        links = a_ids[in_a].astype(np.int64) << ID_BITS | b_ids[in_b] - self._first_b
+
+        a_cuts, b_cuts = np.flatnonzero(starts_b[a_starts]), np.flatnonzero(starts_a[b_starts])
+        listed = _interleaved(Tokens(a_ids, a_cuts), Tokens(b_ids, b_cuts)).ids
+        ends_side = np.diff(listed < self._first_b, append=True)
+        text, name_offsets = flat_bytes(self._names.take(2 * listed + ends_side))
+        first_a = offsets_of(is_a)[firsts]
+        return pa.record_batch(
+            {
+                "window": windows,
+                "groups": binary_rows(text, name_offsets[firsts]),
+                "links": binary_rows(links, np.searchsorted(edges, a_starts[first_a])),
+                "n_groups": np.diff(np.searchsorted(a_cuts, first_a)),
+            }
+        )
+
+
+def _interleaved(a: Tokens, b: Tokens) -> Tokens:
+    """Each part of `a`, followed by the same part of `b`."""
+    ids = np.empty(len(a.ids) + len(b.ids), np.uint32)
+    ids[np.arange(len(a.ids)) + np.repeat(b.offsets[:-1], np.diff(a.offsets))] = a.ids
+    ids[np.arange(len(b.ids)) + np.repeat(a.offsets[1:], np.diff(b.offsets))] = b.ids
+    return Tokens(ids, a.offsets + b.offsets)
 
 
 def _tally(links: np.ndarray, n_links: np.ndarray) -> pa.Array:
@@ -193,10 +200,6 @@ def _tally(links: np.ndarray, n_links: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(distinct, text_starts), pa.StructArray.from_arrays(fields, "abn"))
 
 
-def _entry_bytes(entries: dict[bytes, tuple[bytes, bytes, int]]) -> int:
-    return sum(ENTRY_BYTES + len(window) + len(groups) + len(links) for window, (groups, links, _) in entries.items())
-
-
 def _encode_pieces(pieces: SentencePieceProcessor, texts: pa.Array) -> Tokens:
     encoded = [np.array(pieces.encode(text.decode(errors="replace")), np.uint32) for text in texts.to_numpy(False)]
     return Tokens(np.concatenate([np.zeros(0, np.uint32), *encoded]), offsets_of([len(ids) for ids in encoded]))

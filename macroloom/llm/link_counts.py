@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from macroloom.llm.alignment import LINKS
 from macroloom.llm.arrays import offsets_of
 from macroloom.llm.scratch import keep, store
 from macroloom.llm.tasks import Columns, unused_name, with_computed
@@ -41,7 +42,8 @@ def score_links(aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> Dat
 
         joined = partly.select(row, F.inline("links")).join(counts, ["a", "b"])
         totals = {"n_best": F.when(F.col("is_best"), F.col("n")), "count_sum": F.col("n") * F.col("count")}
-        rest = joined.groupBy(row).agg(F.struct(*(F.sum(term).alias(name) for name, term in totals.items())).alias(rare))
+        sums = F.struct(*(F.sum(term).alias(name) for name, term in totals.items()))
+        rest = joined.groupBy(row).agg(sums.alias(rare))
         whole = {name: F.col(name) + F.zeroifnull(F.col(rare)[name]) for name in totals}
         return keep("link-scores", partly.drop("links").join(rest, row, "left").withColumns(whole).drop(row, rare))
 
@@ -77,8 +79,7 @@ def _score_frequent(docs: DataFrame, frequent: pa.Table) -> DataFrame:
             "links": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], flat.filter(is_rare)),
         }
 
-    schema = f"n_best long, count_sum long, links {docs.schema['links'].dataType.simpleString()}"
-    return with_computed(docs, score, schema, F.col("links"))
+    return with_computed(docs, score, f"n_best long, count_sum long, links {LINKS}", F.col("links"))
 
 
 def _pair_keys(a: pa.Array, b: pa.Array) -> np.ndarray:
