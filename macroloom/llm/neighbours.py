@@ -21,7 +21,8 @@ from macroloom.llm.one_bit_codes import CODES, Quantiser, estimate_products
 from macroloom.llm.scratch import keep
 from macroloom.llm.tasks import Columns, map_groups, shuffle_partitions, with_computed
 
-BLOCK_ROWS = 1 << 16
+MARGIN = 3.0
+BLOCK_ROWS, SMALL_BLOCK_ROWS = 1 << 16, 1 << 11
 QUERIES_AT_ONCE = 64
 CODE_COLUMNS = ("row", "vec_id", "dimensions", "code", "scale", "shift", "error")
 
@@ -49,22 +50,31 @@ def build_index(vectors: DataFrame, quantiser: Quantiser = Quantiser()) -> Vecto
     means = components.groupBy("dimensions", "pos").agg(F.avg("col").alias("x"))
     centre = F.sort_array(F.collect_list(F.struct("pos", "x")))["x"].alias("centre")
     centres = keep("vector-centres", means.groupBy("dimensions").agg(centre))
-    return VectorIndex(keep("vector-index", _encoded(usable, centres, quantiser.encode_vectors)), centres, quantiser)
+    rows = _encoded(usable.hint("rebalance"), centres, quantiser.encode_vectors)
+    return VectorIndex(keep("vector-index", rows), centres, quantiser)
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, margin: float = 3.0, block_rows: int = BLOCK_ROWS
+    index: VectorIndex, queries: DataFrame, k: int, margin: float = MARGIN, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score, n_reranked): each query's `k` largest inner products, ties to the smaller id.
+    """(query_id, rank, vec_id, score): each query's `k` largest inner products, ties to the smaller id.
 
     `queries` has the columns of the indexed table, and the same rows are unusable. Scores are exact, in double
-    precision, and `n_reranked` is the number that the query needed. `margin` is the width of the error bounds in
-    standard errors: more raises recall and costs time. A block has at most about `block_rows` queries or vectors.
+    precision. `margin` is the width of the error bounds in standard errors: more raises recall and costs time.
+    A block has at most about `block_rows` queries or vectors.
 
     A query's candidates are the vectors of its length, but for rows with its own id. Repeated rows are one query but
     separate candidates, and different vectors under one id are ranked apart. With fewer than `k` candidates, all are
     returned.
     """
+    reranked = reranked_pairs(index, queries, k, margin, block_rows)
+    return reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def reranked_pairs(
+    index: VectorIndex, queries: DataFrame, k: int, margin: float = MARGIN, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The pairs that `search` compares exactly, each with its `query_id`, `vec_id` and `score`."""
     asked = keep("vector-queries", _encoded(_usable(queries).distinct(), index.centres, index.quantiser.encode_queries))
     codes = keep("vector-codes", _without_surplus_copies(index.rows, k))
     grid = keep("vector-grid", _grid(asked, codes, block_rows))
@@ -77,10 +87,7 @@ def search(
     bars = seeds.groupBy(F.col("query").alias("row")).agg(bar, F.collect_list(seeds.row).alias("seeds"))
 
     survivors = _scan(query_codes.join(bars.dropna(), "row"), codes, grid, partial(_within_reach, margin))
-    reranked = seeds.union(_scored(survivors, asked, index.rows))
-    n_reranked = F.count("*").over(Window.partitionBy("query")).alias("n_reranked")
-    ranked = reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score", n_reranked)
-    return ranked.where(F.col("rank") <= k)
+    return seeds.union(_scored(survivors, asked, index.rows))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def _grid(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame:
     """The `query_blocks` and `vector_blocks` of each length: enough to bound a tile and to give every task one."""
     side = isqrt(shuffle_partitions(queries.sparkSession)) + 1
     n_rows = F.count("*")
-    blocks = F.greatest(F.ceil(n_rows / block_rows), F.least(F.lit(side), F.ceil(n_rows / QUERIES_AT_ONCE)))
+    blocks = F.greatest(F.ceil(n_rows / block_rows), F.least(F.lit(side), F.ceil(n_rows / SMALL_BLOCK_ROWS)))
     query_blocks = queries.groupBy("dimensions").agg(blocks.alias("query_blocks"))
     return query_blocks.join(vectors.groupBy("dimensions").agg(blocks.alias("vector_blocks")), "dimensions")
 
