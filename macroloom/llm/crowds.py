@@ -22,6 +22,8 @@ from macroloom.llm.tasks import Columns, map_batches
 from macroloom.operators.skew import join_summary
 from macroloom.storage import Folder
 
+NODE_COLUMNS = ("node", "group", "crowd")
+
 
 class Thinned(NamedTuple):
     """Some `nodes`, and short lists (token, node, size, group, is_probe) in which every linked pair of them meets."""
@@ -32,36 +34,41 @@ class Thinned(NamedTuple):
 
 def thin_out(crowded: DataFrame, sets: DataFrame, minhash: MinHash, folder: Folder) -> Thinned:
     """The `crowded` nodes (node, group, crowd) that meet fewer than `crowd` others by their rarest shingles."""
-    crowded = store(folder, "crowded", crowded)
     texts = crowded.join(sets.select("node", "text"), "node")
-    shingles = map_batches(texts, partial(_shingles, minhash), "token long, node long, size long, group long")
-    shingles = store(folder, "shingles", shingles)
-
-    # Shingles that no other group has come first in the order of rarity, and need no list.
-    links_groups = (F.min("group") < F.max("group")).alias("links_groups")
-    spread = shingles.groupBy("token").agg(F.count("*").alias("length"), links_groups)
-    # A shingle's rank is the most that a pair can share if this is the rarest that it shares.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "token")
-    shared = join_summary(shingles, spread.where("links_groups"), "token")
-    rank, size, percent = F.col("rank").cast("long"), F.col("size"), minhash.percent
-    prefixes = shared.withColumn("rank", F.row_number().over(commonest_first)).where(100 * rank >= percent * size)
-    prefixes = store(folder, "rarest", prefixes.withColumn("is_probe", (100 + percent) * rank >= 2 * percent * size))
+    schema = ", ".join(f"{name} long" for name in ("shingle", "size", *NODE_COLUMNS))
+    shingles = store(folder, "shingles", map_batches(texts, partial(_shingles, minhash), schema))
+    rarest = store(folder, "rarest", _rarest(shingles, minhash.percent))
+    is_cheaper = F.col("meetings") < F.col("crowd")
+    nodes = crowded.select("node").join(rarest.where(~is_cheaper), "node", "left_anti")
+    return Thinned(nodes, rarest.where(is_cheaper).select("token", "node", "size", "group", "is_probe"))
 
-    meetings = prefixes.where("is_probe").groupBy("node").agg(F.sum("length").alias("meetings"))
-    cheaper = crowded.join(meetings, "node", "left").where(F.zeroifnull("meetings") < F.col("crowd"))
-    nodes = store(folder, "thinned", cheaper.select("node"))
-    return Thinned(nodes, _distinct_lists(prefixes.join(nodes, "node", "left_semi")))
 
+def _rarest(shingles: DataFrame, percent: int) -> DataFrame:
+    """Each node's postings under its rarest shingles, and its `meetings`: the members of the lists that it probes.
 
-def _distinct_lists(postings: DataFrame) -> DataFrame:
-    """A shared passage gives many lists with the same members, of which one is enough."""
-    lists = postings.groupBy("token").agg(F.bit_xor(F.xxhash64("node", "is_probe")).alias("members"))
-    firsts = lists.groupBy("members").agg(F.min("token").alias("token"))
-    return postings.join(firsts, "token").select("token", "node", "size", "group", "is_probe")
+    Shingles that no other group has come first in the order of rarity, and need no list. Those of a shared passage
+    have the same holders, and share one list.
+    """
+    lists = shingles.groupBy("shingle").agg(
+        F.count("*").alias("length"),
+        F.bit_xor(F.xxhash64("node")).alias("token"),
+        (F.min("group") < F.max("group")).alias("spans_groups"),
+    )
+    # A shingle's rank is the most that a pair can share if this is the rarest that it shares.
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), "token")
+    ends_list = ~F.lead("token").over(commonest_first).eqNullSafe(F.col("token"))
+    ranked = join_summary(shingles, lists.where("spans_groups"), "shingle").withColumns(
+        {"rank": F.row_number().over(commonest_first).cast("long"), "ends_list": ends_list}
+    )
+    rank, size = F.col("rank"), F.col("size")
+    is_probe = (100 + percent) * rank >= 2 * percent * size
+    meetings = F.sum(F.when(is_probe, F.col("length")).otherwise(0)).over(Window.partitionBy("node"))
+    posted = ranked.where(F.col("ends_list") & (100 * rank >= percent * size))
+    return posted.select("token", "size", *NODE_COLUMNS, is_probe.alias("is_probe"), meetings.alias("meetings"))
 
 
 def _shingles(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
     sets = minhash.shingle_sets(batch["text"])
     sizes = np.array([len(shingles) for shingles in sets])
-    owners = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("node", "group")}
-    yield {"token": np.concatenate(sets).view(np.int64), "size": np.repeat(sizes, sizes), **owners}
+    owners = {name: np.repeat(batch[name].to_numpy(), sizes) for name in NODE_COLUMNS}
+    yield {"shingle": np.concatenate(sets).view(np.int64), "size": np.repeat(sizes, sizes), **owners}

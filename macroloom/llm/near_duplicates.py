@@ -125,7 +125,7 @@ def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: in
     stars = store(folder, "stars", find_links(around_pivots, sets, minhash, block_shingles))
 
     unsettled = store(folder, "unsettled", _unsettled(postings, stars))
-    crowded = unsettled.where(F.col("n_outsiders") > CROWD).groupBy("node", "group").agg(F.max("length").alias("crowd"))
+    crowded = unsettled.where(F.isnotnull("crowd") & (F.size("earlier") == 0)).select("node", "group", "crowd")
     thinned = thin_out(crowded, sets, minhash, folder)
     remaining = _with_probes(unsettled, thinned.nodes).unionByName(thinned.postings, allowMissingColumns=True)
     bridges = find_links(store(folder, "remaining", remaining), sets, minhash, block_shingles)
@@ -133,7 +133,10 @@ def _links(folder: Folder, sets: DataFrame, minhash: MinHash, block_shingles: in
 
 
 def _unsettled(postings: DataFrame, stars: DataFrame) -> DataFrame:
-    """The lists whose members the `stars` leave in several groups, with their `length` and `n_outsiders`."""
+    """The lists whose members the `stars` leave in several groups, with their `length` and `n_outsiders`.
+
+    A posting also has its node's `earlier` tokens, and the length of its longest crowded list, `crowd`.
+    """
     ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
     groups = ends.groupBy("node").agg(F.min("a").alias("group"))
     grouped = postings.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -142,7 +145,11 @@ def _unsettled(postings: DataFrame, stars: DataFrame) -> DataFrame:
         F.sum("count").alias("length"),
         (F.sum("count") - F.max("count")).alias("n_outsiders"),
     )
-    return join_summary(grouped, lists.where("n_outsiders > 0"), "token")
+    own = Window.partitionBy("node").orderBy("token")
+    earlier = F.collect_list("token").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    crowd = F.max(F.when(F.col("n_outsiders") > CROWD, F.col("length"))).over(Window.partitionBy("node"))
+    unsettled = join_summary(grouped, lists.where("n_outsiders > 0"), "token")
+    return unsettled.withColumns({"earlier": earlier, "crowd": crowd})
 
 
 def _with_probes(unsettled: DataFrame, thinned: DataFrame) -> DataFrame:
@@ -151,9 +158,7 @@ def _with_probes(unsettled: DataFrame, thinned: DataFrame) -> DataFrame:
     is_open, is_outsider = F.isnull("is_thinned"), F.col("group") != F.col("largest")
     lists = marked.where(is_open).groupBy("token").agg(F.count("*").alias("n_open"))
     is_probe = F.when(F.col("n_open") < F.col("n_outsiders"), is_open).otherwise(is_outsider).alias("is_probe")
-    before = Window.partitionBy("node").orderBy("token").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.collect_list("token").over(before).alias("earlier")
-    return join_summary(marked, lists, "token").select("token", "node", "size", "group", is_probe, earlier)
+    return join_summary(marked, lists, "token").select("token", "node", "size", "group", is_probe, "earlier")
 
 
 def _tokens(signatures: np.ndarray) -> np.ndarray:

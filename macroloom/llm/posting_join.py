@@ -31,7 +31,7 @@ SKETCH_TYPE = np.dtype("<u2")
 
 
 def find_links(postings: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """Links (a, b) that connect the groups of every similar pair of a probe and another member of its list.
+    """Links (a, b) between groups, which connect every similar pair of a probe and another member of its list.
 
     `postings` has `token`, `node`, `size`, `group`, `is_probe` and `earlier`. Nodes of one group are known to be
     connected. A pair whose `earlier` arrays share a (coordinate, value) token is left to the list of that token.
@@ -140,7 +140,8 @@ def _confirm(minhash: MinHash, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def _spanning_links(tile: pa.RecordBatch, shingles: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Test a tile's candidate pairs on their full sets, but for those that earlier links have connected."""
-    nodes, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
+    nodes, given_groups = tile["node"].to_numpy(), tile["group"].to_numpy()
+    groups = given_groups.copy()
     sizes = np.array([len(own) for own in shingles])
     distinct, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
     sets = np.split(numbers, np.cumsum(sizes[:-1]))
@@ -157,4 +158,4 @@ def _spanning_links(tile: pa.RecordBatch, shingles: list[np.ndarray], percent: i
         for partner in partners[100 * shared >= percent * (sizes[probe] + sizes[partners] - shared)].tolist():
             if groups[partner] != groups[probe]:
                 groups[groups == groups[partner]] = groups[probe]
-                yield nodes[probe], nodes[partner]
+                yield given_groups[probe], given_groups[partner]
