@@ -35,8 +35,8 @@ STRIP = 12
 class Winnowing:
     """Matches of fewer than `gram` symbols are noise; of `window` consecutive k-grams, one is picked.
 
-    About 2 / (window + 1) of all k-grams are kept. `symbol` is the pattern of one symbol. Texts are worked on in
-    overlapping blocks of `block` symbols, which bounds the working arrays and changes no result.
+    About 2 / (window + 1) of all k-grams are kept. `symbol` is the pattern of one symbol. The symbols' codes are
+    worked on in overlapping blocks of `block`, which bounds all other working arrays and changes no result.
     """
 
     gram: int = 5
@@ -61,28 +61,23 @@ class Winnowing:
         A text that is null or has no symbol has none. One with fewer symbols than `gram` is a single k-gram, and one
         with fewer k-grams than `window` is a single window.
         """
-        picks = F.flatten(F.transform(self._blocks(F.coalesce(as_column(text), F.lit(""))), self._block_picks))
-        return let(picks, _without_repeats)
+        symbols = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(self.symbol), 0)
+        return let(let(F.transform(symbols, lambda symbol: F.xxhash64(symbol)), self._picks), _without_repeats)
 
-    def _blocks(self, text: Column) -> Column:
-        """Each block holds the windows that start in it. A pattern cuts in one pass, where `substring` would rescan."""
+    def _picks(self, codes: Column) -> Column:
+        """Each block holds the windows that start in it."""
+        last_start, reach = F.greatest(F.size(codes) - self.guarantee, F.lit(0)), self.block + self.guarantee - 1
+        starts = F.filter(F.sequence(F.lit(0), last_start, F.lit(self.block)), lambda start: start < F.size(codes))
+        return F.flatten(F.transform(starts, lambda start: self._block_picks(F.slice(codes, start + 1, reach), start)))
 
-        def symbols(least: int, most: int) -> str:
-            return f"(?>(?s:.*?)(?:{self.symbol})){{{least},{most}}}+"
-
-        reach = self.block + self.guarantee - 1
-        pattern = rf"\G(?=(\A{symbols(1, reach)}|{symbols(self.guarantee, reach)})){symbols(1, self.block)}"
-        return F.regexp_extract_all(text, F.lit(pattern), 1)
-
-    def _block_picks(self, block: Column, number: Column) -> Column:
+    def _block_picks(self, codes: Column, start: Column) -> Column:
         def as_key(hashed: Column, offset: Column) -> Column:
             return F.shiftrightunsigned(hashed, 1).bitwiseOR(OFFSET_MASK) - offset
 
         def as_pick(key: Column) -> Column:
-            position = number * self.block + OFFSET_MASK - key.bitwiseAND(OFFSET_MASK).cast("int")
+            position = start + (OFFSET_MASK - key.bitwiseAND(OFFSET_MASK)).cast("int")
             return F.struct(position.alias("position"), F.shiftright(key, OFFSET_BITS).alias("hash"))
 
-        codes = F.transform(F.regexp_extract_all(block, F.lit(self.symbol), 0), lambda symbol: F.xxhash64(symbol))
         keys = F.transform(let(codes, self._rolling_hashes), as_key)
         return F.transform(let(keys, self._window_minima), as_pick)
 
@@ -107,8 +102,12 @@ class Winnowing:
         return F.flatten(F.transform(F.sequence(F.lit(1), n_grams, F.lit(STRIP)), strip))
 
     def _window_minima(self, keys: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(keys) - self.window + 1, F.lit(1)))
-        return F.array_distinct(F.transform(firsts, lambda first: F.array_min(F.slice(keys, first, self.window))))
+        """The minima of two spans that touch or overlap give that of both, so spans double up to the window."""
+        minima, span = keys, 1
+        while span < self.window:
+            step = min(span, self.window - span)
+            minima, span = _least_with_later(minima, step), span + step
+        return F.array_distinct(F.slice(minima, 1, F.greatest(F.size(keys) - self.window + 1, F.lit(1))))
 
 
 def add_fingerprints(
@@ -154,6 +153,10 @@ def _rotated(bits: Column, steps: int) -> Column:
     return F.shiftleft(bits, steps).bitwiseOR(F.shiftrightunsigned(bits, 64 - steps))
 
 
+def _least_with_later(values: Column, step: int) -> Column:
+    return let(values, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: F.least(a, b)))
+
+
 def _without_repeats(picks: Column) -> Column:
     """The last window of a block and the first of the next may pick the same k-gram."""
     return F.filter(picks, lambda pick, index: ~pick.position.eqNullSafe(F.get(picks, index - 1).position))
