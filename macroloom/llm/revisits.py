@@ -50,8 +50,8 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
 
     # Payloads stay out of the steps above. Only those that are needed are shuffled a second time, to fan out.
     payloads = records.select(_digest().alias("source"), "payload").join(checked, "source", "left_semi")
-    payloads = payloads.groupBy("source").agg(F.max("payload").alias("payload"))
-    # Spark takes records read from files to be as small as the list of their paths, and would broadcast them.
+    payloads = keep("payloads", payloads.groupBy("source").agg(F.max("payload").alias("payload")))
+    # Stored payloads can be far smaller than they are in memory, so they are never broadcast.
     return join_summary(checked, payloads.hint("merge"), "source", "left").drop("source")
 
 
