@@ -28,7 +28,7 @@ from macroloom.storage import Folder, Versions
 from macroloom.streaming.observations import start_latest_premiums, start_month_close, start_refresh
 from macroloom.streaming.payloads import start_feed_health, start_ingest, start_refresh_from_responses
 from macroloom.streaming.runtime import BYTES_PER_BATCH, StreamOptions, read_landed
-from macroloom.streaming.workbooks import start_cpi_workbooks
+from macroloom.streaming.workbooks import start_cpi_workbooks, start_refresh_from_workbooks
 
 PLANS = (publishing, feeds, sheets, documents, records, observations, history, quality, economics, streams, steps)
 
@@ -41,6 +41,11 @@ STREAMS = {
     "refresh": ("observations", start_refresh, [Tables.catalog, Tables.initial_history]),
     "refresh_from_responses": ("payloads", start_refresh_from_responses, [Tables.catalog, Tables.initial_history]),
     "cpi_workbooks": ("workbooks", start_cpi_workbooks, [Tables.initial_history]),
+    "refresh_from_workbooks": (
+        "workbooks",
+        start_refresh_from_workbooks,
+        [Tables.catalog, Tables.header_rules, Tables.initial_history],
+    ),
 }
 
 

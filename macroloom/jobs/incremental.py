@@ -1,16 +1,32 @@
 """The routine refreshes: merge news into stored history, and publish again the entities that they concern."""
 
+from collections.abc import Mapping
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.ingest import ObservationStore
 from macroloom.jobs.publish import HISTORY, Publication
 from macroloom.operators.clean import conform_schema, drop_null_keys, union_by_name
 from macroloom.operators.history import in_catalog, upsert_history
-from macroloom.operators.resample import SERIES_KEY
+from macroloom.operators.resample import DATE_ORDER, SERIES_KEY
 from macroloom.sources.tables import SCHEMAS, empty_table
-from macroloom.storage import Folder, Versions, save_bucketed, slots_of
+from macroloom.storage import Folder, Slots, Versions, save_bucketed, slots_of
+
+RECORD = (*SERIES_KEY, *DATE_ORDER, "value")
+
+
+class RecordStore(Protocol):
+    """Dated records that grow load by load, such as those of responses or of workbooks. A load is a version."""
+
+    versions: Versions
+
+    def series_loaded_after(self, load_no: int) -> DataFrame:
+        """The `entity` and `series` of what later loads brought."""
+
+    def counted_records(self, series: DataFrame | None = None, slots: Slots = None) -> DataFrame:
+        """The records that count by now, with the columns of `RECORD`: all, or those of some `series` in `slots`."""
 
 
 def refresh(
@@ -39,31 +55,39 @@ def refresh(
     return output.publish(upsert_history(history, observations, catalog), catalog, reports=reports)
 
 
-def refresh_from_store(
-    output: Publication, store: ObservationStore, catalog: Catalog, initial_history: DataFrame
+def refresh_from_stores(
+    output: Publication, stores: Mapping[str, RecordStore], catalog: Catalog, initial_history: DataFrame
 ) -> Folder:
-    """Catch up with the store's loads, and commit and return a new version.
+    """Catch up with the loads of the named stores, and commit and return a new version.
 
     The state is `initial_history` under all records that count by now, so `output` must have no other
-    feeder. A late primary withdraws its fallback's records, which merging cannot express. Each series
+    feeder. A store can join at any run; leaving one out is an error, since its series would be lost.
+    A late primary withdraws its fallback's records, which merging cannot express. Each series
     with news is therefore put together anew, and its entity's other series stay as they are stored.
-    A version notes the last load that it covers, so a stop between loading and refreshing loses nothing.
+    A version notes the last loads that it covers, so a stop between loading and refreshing loses nothing.
 
     The first run, and one under a new catalog, keeps a copy of `initial_history` in buckets. Other runs
-    read that copy, the store and the state only in the buckets that have news.
+    read that copy, the stores and the state only in the buckets that have news.
     """
-    done, loaded = output.progress().get("loaded_through"), store.versions.last()
+    done = output.progress().get("loads_covered", {})
+    loaded = {name: store.versions.last() for name, store in stores.items()}
+    if left_out := sorted(done.keys() - loaded.keys()):
+        raise ValueError(f"{output.versions.root.path} is also fed by {', '.join(left_out)}")
+
+    def counted(series: DataFrame | None = None, slots: Slots = None) -> DataFrame:
+        return union_by_name([store.counted_records(series, slots).select(*RECORD) for store in stores.values()])
+
     baseline, schema = Versions(output.versions.root / "baseline"), SCHEMAS["series_history"]
-    if done is None or not output.is_current(catalog) or not baseline.last():
+    if not done or not output.is_current(catalog) or not baseline.last():
         with baseline.new() as version:
             initial_history = save_bucketed(version, HISTORY, conform_schema(initial_history, schema))
-        history = upsert_history(initial_history, store.counted_records(), catalog)
-        return output.publish(history, catalog, loaded_through=loaded)
+        return output.publish(upsert_history(initial_history, counted(), catalog), catalog, loads_covered=loaded)
 
     with output.versions.staging() as stage:
-        series = stage.save("series", in_catalog(store.series_loaded_after(done), catalog))
+        news = union_by_name([store.series_loaded_after(done.get(name, 0)) for name, store in stores.items()])
+        series = stage.save("series", in_catalog(news, catalog))
         entities, slots = series.select("entity").distinct(), slots_of(series)
         untouched = output.history_of(entities, slots).join(series, list(SERIES_KEY), "left_anti")
         restarted = baseline.load_all(HISTORY, schema, slots=slots).join(series, list(SERIES_KEY), "left_semi")
-        history = upsert_history(union_by_name([untouched, restarted]), store.counted_records(series, slots), catalog)
-        return output.publish(history, catalog, entities, loaded_through=loaded)
+        history = upsert_history(union_by_name([untouched, restarted]), counted(series, slots), catalog)
+        return output.publish(history, catalog, entities, loads_covered=loaded)

@@ -3,19 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroloom.catalog import HeaderRule
+from macroloom.catalog import LOWER_BAND, UPPER_BAND, HeaderRule
 from macroloom.functions import ISO
 from macroloom.jobs.parallel import side_by_side
 from macroloom.operators.clean import conform_schema
+from macroloom.operators.resample import SERIES_KEY
 from macroloom.operators.sheets import sheet_records
-from macroloom.sources.workbooks import decode_workbooks, has_layout, rejected_files
-from macroloom.storage import Versions
+from macroloom.sources.workbooks import FILE_KEY, decode_workbooks, has_layout, rejected_files
+from macroloom.storage import Slots, Versions, save_bucketed, slots_of
+
+# How sheets that were filled in by hand write their dates.
+SHEET_DATE_PATTERNS = ("D/M/YYYY",)
 
 SCHEMAS = {
-    "observations": "entity string, series string, obs_date date, value double, file_id bigint, row_no int",
+    "observations": (
+        "entity string, series string, obs_date date, value double, file_id bigint, row_no int, "
+        "modified_at timestamp_ntz, load_no int"
+    ),
     "quarantine": (
         "entity string, file_id bigint, row_no int, date_text string, "
         "cells array<struct<target: string, value: double>>"
@@ -32,7 +39,8 @@ class WorkbookStore:
     """Three tables to which every load adds rows: observations, a quarantine, and a ledger of the files.
 
     A date cell or ISO text is always a date; other text is one if it fits one of the `date_patterns`. A file is known
-    by its `file_id`, and loading it again adds nothing.
+    by its `file_id`, and loading it again adds nothing. Observations and ledger lie in hash buckets of entities, and
+    a load reads the ledger only in the buckets of its files.
     """
 
     versions: Versions
@@ -43,29 +51,31 @@ class WorkbookStore:
 
         The version also lists its `rejected_files`, which are unreadable or lack a required column.
         """
-        unseen = files.where(has_layout()).join(self.files(), "file_id", "left_anti")
-        absorbed = self.versions.due_for_merging()
+        files = files.where(has_layout())
+        unseen = files.join(self._table("files", slots=slots_of(files)), "file_id", "left_anti")
+        absorbed, number = self.versions.due_for_merging(), self.versions.last() + 1
 
         def merged(name: str, rows: DataFrame) -> DataFrame:
             return conform_schema(rows, SCHEMAS[name]).union(self.versions.load_all(name, SCHEMAS[name], absorbed))
 
         with self.versions.staging() as stage, self.versions.new(absorbed) as version:
             cells = stage.save("cells", decode_workbooks(unseen))
-            records = sheet_records(cells, rules, [ISO, *self.date_patterns]).withColumnRenamed("sheet_id", "file_id")
-            records, rejected = stage.save("records", records), rejected_files(cells, rules)
-            observations = records.select("entity", "file_id", "row_no", F.inline("observations"))
+            records = sheet_records(cells, rules, [ISO, *self.date_patterns], FILE_KEY)
+            records = stage.save("records", records.withColumnRenamed("sheet_id", "file_id"))
+            observations = records.select("*", F.inline("observations")).withColumn("load_no", F.lit(number))
+            rejected = rejected_files(cells, rules)
             written, *_ = side_by_side(
                 version.spark,
-                lambda: version.save("observations", merged("observations", observations)),
+                lambda: save_bucketed(version, "observations", merged("observations", observations)),
                 lambda: version.report("quarantine", merged("quarantine", records.where(~F.col("is_dated")))),
                 lambda: version.report("rejected_files", rejected),
             )
             ledger = _ledger(unseen, records, written, version.load("rejected_files", rejected.schema))
-            version.save("files", merged("files", ledger))
+            save_bucketed(version, "files", merged("files", ledger))
 
     def observations(self) -> DataFrame:
         """Every value of a dated row, with its file and sheet row. Repeated and future dates stay."""
-        return self._table("observations")
+        return self._table("observations").drop("modified_at", "load_no")
 
     def quarantine(self) -> DataFrame:
         """The rows without a date, footers included, each with its original date cell and the values that it held."""
@@ -75,8 +85,32 @@ class WorkbookStore:
         """Each file's counts and `outcome`: `rejected`, `partial` (values were lost), `empty` or `loaded`."""
         return self._table("files")
 
-    def _table(self, name: str) -> DataFrame:
-        return self.versions.load_all(name, SCHEMAS[name])
+    def series_loaded_after(self, load_no: int) -> DataFrame:
+        """The `entity` and `series` of the values that later loads brought."""
+        later = self._table("observations", [number for number in self.versions.live() if number > load_no])
+        return later.where(F.col("load_no") > load_no).select(*SERIES_KEY).distinct()
+
+    def counted_records(self, series: DataFrame | None = None, slots: Slots = None) -> DataFrame:
+        """One value per series and date, ready for a refresh. Its `run_id` is its file, and its `seq` the sheet row.
+
+        The newest file that has a value gives it, in whatever order the files were loaded; of files modified at the
+        same time, the greater id. Where a sheet repeats a date, its bottommost value counts, but of bands the topmost
+        row with any value, whole, so that a sheet's two limits belong together.
+
+        They can be limited to some `series`, a table of entities and series, whose `slots` save reading the rest.
+        """
+        records, is_band = self._table("observations", slots=slots), F.col("series").isin(LOWER_BAND, UPPER_BAND)
+        topmost = F.min("row_no").over(Window.partitionBy("file_id", "obs_date"))
+        bands = records.where(is_band).withColumn("topmost", topmost).where("row_no = topmost").drop("topmost")
+        candidates = records.where(~is_band).union(bands)
+        if series is not None:
+            candidates = candidates.join(series, list(SERIES_KEY), "left_semi")
+        origin = F.struct("modified_at", F.col("file_id").alias("run_id"), F.col("row_no").alias("seq"), "value")
+        newest = candidates.groupBy(*SERIES_KEY, "obs_date").agg(F.max(origin).alias("newest"))
+        return newest.select(*SERIES_KEY, "obs_date", "newest.*")
+
+    def _table(self, name: str, numbers: Sequence[int] | None = None, slots: Slots = None) -> DataFrame:
+        return self.versions.load_all(name, SCHEMAS[name], numbers, slots)
 
 
 def _ledger(files: DataFrame, records: DataFrame, observations: DataFrame, rejected: DataFrame) -> DataFrame:

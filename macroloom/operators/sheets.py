@@ -129,7 +129,9 @@ def sheet_rows(
     return align_outer(numbers, measures_of(layout, rules), [*keys, "row_no"], obs_date=obs_date)
 
 
-def sheet_records(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = (ISO,)) -> DataFrame:
+def sheet_records(
+    cells: DataFrame, rules: Sequence[HeaderRule], date_patterns: Sequence[str] = (ISO,), keys: Sequence[str] = SHEET
+) -> DataFrame:
     """Every row below the header that has any cell, in the accepted sheets of all layouts.
 
     `date_text` is its date or year cell, and `cells` are its numbers (target, value) in columns that have a name. If it
@@ -140,7 +142,7 @@ def sheet_records(cells: DataFrame, rules: Sequence[HeaderRule], date_patterns:
     body = cells_of(cells.where(F.col("row_no") > header_row()), accepted).join(columns, ["sheet_id", "col_no"], "left")
     is_key = F.col("target").isin(DATE_FIELD, YEAR_FIELD)
     numbers = body.withColumn("value", F.when(~is_key, coerce_number("cell_text")))
-    rows = numbers.groupBy(*SHEET, "layout", "row_no").agg(
+    rows = numbers.groupBy(*keys, "layout", "row_no").agg(
         F.max(F.when(is_key, F.col("cell_text"))).alias("date_text"),
         F.sort_array(F.collect_set(F.when(F.isnotnull("value"), F.struct("target", "value")))).alias("cells"),
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.incremental import refresh
+from macroloom.jobs.incremental import refresh, refresh_from_stores
+from macroloom.jobs.parallel import side_by_side
 from macroloom.jobs.publish import DOCUMENTS, Publication, published_sections
 from macroloom.jobs.rebuild import rebuild
 from macroloom.operators import panels
@@ -16,7 +17,8 @@ from macroloom.sources.responses import FIVE_PAGES
 from macroloom.sources.tables import Tables
 from macroloom.storage import Folder, job_output
 from macroloom.streaming.backfill import backfill, landed_files
-from macroloom.streaming.payloads import start_refresh_from_responses
+from macroloom.streaming.payloads import RESPONSES, response_store, start_refresh_from_responses
+from macroloom.streaming.workbooks import WORKBOOKS, workbook_store
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,34 @@ def refresh_from_responses(spark: SparkSession, data_dir: str, out_dir: str | No
     return Publication(output).history().select(*CELL_KEY, "value", "run_id")
 
 
+def refresh_from_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the workbooks not seen before into the panels; return the state, with each value's file and sheet row."""
+    tables, output = Tables(spark, data_dir), Publication(job_output(spark, out_dir, "refresh_from_workbooks"))
+    store = workbook_store(output.versions)
+    store.load(tables.read("workbooks"), tables.header_rules())
+    refresh_from_stores(output, {WORKBOOKS: store}, tables.catalog(), tables.initial_history())
+    origin = F.col("run_id").alias("file_id"), F.col("seq").cast("int").alias("row_no")
+    return output.history().select(*CELL_KEY, "value", *origin)
+
+
+def refresh_from_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take new responses and new workbooks into one publication of all series; return the state.
+
+    Only what has not been seen is decoded, and only the entities that it concerns are published again. A table that
+    is absent delivers nothing.
+    """
+    tables, output = Tables(spark, data_dir), Publication(job_output(spark, out_dir, "refresh_from_sources"))
+    catalog, rules = tables.catalog(), tables.header_rules()
+    responses, workbooks = response_store(output.versions, FIVE_PAGES), workbook_store(output.versions)
+    side_by_side(
+        spark,
+        lambda: responses.load(tables.read_or_empty("payloads"), catalog),
+        lambda: workbooks.load(tables.read_or_empty("workbooks"), rules),
+    )
+    refresh_from_stores(output, {RESPONSES: responses, WORKBOOKS: workbooks}, catalog, tables.initial_history())
+    return output.history().select(*CELL_KEY, "value", "obs_date")
+
+
 def refresh_from_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish history, then merge in the observations with those documents as the only memory; return the figures."""
     tables, output = Tables(spark, data_dir), job_output(spark, out_dir, "refresh_from_published")

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroloom.catalog import CPI_RULES, HeaderRule
-from macroloom.jobs.workbook_store import WorkbookStore
+from macroloom.jobs.workbook_store import SHEET_DATE_PATTERNS, WorkbookStore
 from macroloom.operators import sheets
 from macroloom.sources import workbooks
 from macroloom.sources.tables import Tables
 from macroloom.storage import Versions, job_output
 
-# How sheets that were filled in by hand write their dates.
-SHEET_DATE_PATTERNS = ("D/M/YYYY",)
-
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every workbook's first sheet into typed cells, and report the unreadable files."""

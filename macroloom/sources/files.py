@@ -9,9 +9,9 @@ PARTITION_PREFIX, EMPTY_PARTITION = "entity=", "__HIVE_DEFAULT_PARTITION__"
 
 
 def workbook_files(root: Folder) -> DataFrame:
-    """The files `<root>/<entity>/<folder>/<name>` as a `workbooks` table."""
+    """The files `<root>/<entity>/<folder>/<name>` as a `workbooks` table. A file saved anew gets a new id."""
     return _files(root).select(
-        F.xxhash64(_path_part(-3), _path_part(-2), _path_part(-1)).alias("file_id"),
+        F.xxhash64(_path_part(-3), _path_part(-2), _path_part(-1), "modificationTime").alias("file_id"),
         _path_part(-3).alias("entity"),
         _path_part(-2).alias("folder"),
         _path_part(-1).alias("file_name"),

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macroloom.catalog import Catalog
-from macroloom.jobs.incremental import refresh_from_store
+from macroloom.jobs.incremental import refresh_from_stores
 from macroloom.jobs.ingest import ObservationStore
 from macroloom.jobs.publish import Publication
 from macroloom.sources.responses import ALL_PAGES, RESPONSE_KEY, Paging
 from macroloom.storage import UpsertTable, Versions
 from macroloom.streaming.runtime import StreamOptions, start
 
+RESPONSES = "responses"
+
 
 def start_ingest(
     payloads: DataFrame,
@@ -27,7 +29,7 @@ def start_ingest(
 
 def response_store(output: Versions, paging: Paging = ALL_PAGES) -> ObservationStore:
     """Where `start_refresh_from_responses` keeps the records, the quarantine and the pages left out."""
-    return ObservationStore(Versions(output.root / "responses"), paging=paging)
+    return ObservationStore(Versions(output.root / RESPONSES), paging=paging)
 
 
 def start_refresh_from_responses(
@@ -43,7 +45,7 @@ def start_refresh_from_responses(
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         store.load(batch, catalog)
-        refresh_from_store(Publication(output), store, catalog, initial_history)
+        refresh_from_stores(Publication(output), {RESPONSES: store}, catalog, initial_history)
 
     return start(payloads, output, apply_batch, options)
 

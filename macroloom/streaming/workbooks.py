@@ -1,15 +1,21 @@
-"""The dollar price level, kept up to date from a stream of workbooks."""
+"""The dollar price level, or the whole panels, kept up to date from a stream of workbooks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from macroloom.catalog import CPI_RULES, US_PRICE_LEVEL
+from macroloom.catalog import CPI_RULES, US_PRICE_LEVEL, Catalog, HeaderRule
+from macroloom.jobs.incremental import refresh_from_stores
+from macroloom.jobs.publish import Publication
+from macroloom.jobs.workbook_store import SHEET_DATE_PATTERNS, WorkbookStore
 from macroloom.operators.clean import conform_schema
 from macroloom.operators.history import series_from_history
 from macroloom.sources.workbooks import cpi_months, decode_workbooks, is_cpi_file, rejected_files
 from macroloom.storage import UpsertTable, Versions
 from macroloom.streaming.runtime import StreamOptions, start
 
+WORKBOOKS = "workbooks"
 PRICE_LEVEL_SCHEMA = f"entity string, period date, {US_PRICE_LEVEL} double, file_id bigint, modified_at timestamp_ntz"
 
 
@@ -37,6 +43,30 @@ def start_cpi_workbooks(
     return start(files.where(is_cpi_file()), output, apply_batch, options)
 
 
+def workbook_store(output: Versions, date_patterns: Sequence[str] = SHEET_DATE_PATTERNS) -> WorkbookStore:
+    """Where a refresh from workbooks keeps their values, the quarantine and each file's outcome."""
+    return WorkbookStore(Versions(output.root / WORKBOOKS), date_patterns)
+
+
+def start_refresh_from_workbooks(
+    files: DataFrame,
+    output: Versions,
+    catalog: Catalog,
+    rules: Sequence[HeaderRule],
+    initial_history: DataFrame,
+    date_patterns: Sequence[str] = SHEET_DATE_PATTERNS,
+    options: StreamOptions = StreamOptions(),
+) -> StreamingQuery:
+    """Load every batch of index, band and price level workbooks, and publish again the entities that it concerns."""
+    store = workbook_store(output, date_patterns)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        store.load(batch, rules)
+        refresh_from_stores(Publication(output), {WORKBOOKS: store}, catalog, initial_history)
+
+    return start(files, output, apply_batch, options)
+
+
 def _as_levels(months: DataFrame) -> DataFrame:
     renamed = months.withColumnsRenamed({"value": US_PRICE_LEVEL, "sheet_id": "file_id"})
     return conform_schema(renamed, PRICE_LEVEL_SCHEMA)

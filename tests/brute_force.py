@@ -119,13 +119,8 @@ def price_levels(files: list[dict], history: list[dict]) -> list[dict]:
 
 def ingested_files(files: list[dict], rules: list[dict]) -> list[dict]:
     """The counts and outcome of each file that has a layout, with dates also read as day/month/year."""
-    required = {"real_fx": {"fecha"}, "bands": {"fecha", "banda_inferior", "banda_superior"}}
     found = []
-    for file in [file for file in files if file["folder"] in required] + cpi_files(files):
-        if file["folder"] in required:
-            named = _named_rows(file, partial(_target, rules, file["folder"]), required[file["folder"]])
-        else:
-            named = _named_rows(file, lambda header: header in ("Year", *MONTHS) and header, {"Year", "Jan"})
+    for file, named in _rows_by_layout(files, rules):
         dates, lost = [], []
         for _, fields in named or []:
             date = _as_year(fields.pop("Year")) if "Year" in fields else _as_written_date(fields.pop("fecha"))
@@ -141,6 +136,40 @@ def ingested_files(files: list[dict], rules: list[dict]) -> list[dict]:
     return found
 
 
+def history_under_workbooks(files: list[dict], rules: list[dict], history: list[dict]) -> list[dict]:
+    """The stored cells, overwritten by the values of all sheets in order of date, then of file, then of row."""
+    values = []
+    for file, named in _rows_by_layout(files, rules):
+        seen = set()
+        for row_no, fields in named or []:
+            date = _as_year(fields.pop("Year")) if "Year" in fields else _as_written_date(fields.pop("fecha"))
+            numbers = {name: _as_number(value) for name, value in fields.items() if _as_number(value) is not None}
+            if not date or not numbers or (file["folder"] == "bands" and date in seen):
+                continue
+            seen.add(date)
+            for name, value in numbers.items():
+                series, on = ("us_cpi", date.replace(month=MONTHS.index(name) + 1)) if name in MONTHS else (name, date)
+                values.append((on, file["modified_at"], file["file_id"], row_no, file["entity"], series, value))
+
+    key = ("entity", "grain", "series", "period")
+    cells = {tuple(map(row.get, key)): {"value": _as_number(str(row["value"]))} for row in history}
+    for date, _, file_id, row_no, entity, series, value in sorted(values):
+        cell = {"value": value, "file_id": file_id, "row_no": row_no, "obs_date": date}
+        cells[entity, "month", series, date.replace(day=1)] = cell
+        if series.startswith("banda_"):
+            cells[entity, "day", series, date] = cell
+    return [dict(zip(key, place), **cell) for place, cell in cells.items()]
+
+
+def _rows_by_layout(files, rules):
+    required = {"real_fx": {"fecha"}, "bands": {"fecha", "banda_inferior", "banda_superior"}}
+    for file in files:
+        if file["folder"] in required:
+            yield file, _named_rows(file, partial(_target, rules, file["folder"]), required[file["folder"]])
+    for file in cpi_files(files):
+        yield file, _named_rows(file, lambda header: header in ("Year", *MONTHS) and header, {"Year", "Jan"})
+
+
 def _target(rules, layout, header):
     label = str(header).strip(PADDING).lower()
     for rule in sorted(rules, key=lambda rule: rule["priority"]):

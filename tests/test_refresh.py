@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from macroloom.catalog import STANDARD_CATALOG, Catalog, Series
 from macroloom.jobs import publish
-from macroloom.jobs.incremental import refresh, refresh_from_store
+from macroloom.jobs.incremental import refresh, refresh_from_stores
 from macroloom.jobs.publish import Publication
 from macroloom.plans import publishing, streams
 from macroloom.sources.tables import Tables
@@ -186,7 +186,7 @@ def test_a_late_primary_withdraws_the_fallback_also_after_a_stop(spark, tmp_path
         store.load(Tables(spark, land(tmp_path / name, payloads=responses)).read("payloads"), STANDARD_CATALOG)
 
     def refreshed():
-        refresh_from_store(published, store, STANDARD_CATALOG, initial)
+        refresh_from_stores(published, {"responses": store}, STANDARD_CATALOG, initial)
         return rows(published.history(), "series", "period", "value", "run_id")
 
     fallback = payload("fallback", "dolar_blue", [["Fecha", "Venta"], ["9-2-2024", "20"], ["9-3-2024", "30"]])
