@@ -6,6 +6,7 @@ and last to the continuation counts of both classes together. Those also say whi
 for unseen words and stems in proportion to how many different ones they hold. Every n-gram keeps both classes' counts.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import GOLDEN, binary_rows, flat_bytes, scramble
+from macroloom.llm.arrays import GOLDEN, flat_bytes, run_offsets, scramble
 from macroloom.llm.scratch import keep, store
-from macroloom.llm.tasks import Columns, map_batches, unused_name, utf8, with_computed
-from macroloom.llm.words import Words, hash_words
+from macroloom.llm.shards import PARCELS, Items, meet_in_shards, parcels
+from macroloom.llm.tasks import Columns, map_batches, text_key, unused_name, utf8, with_computed
+from macroloom.llm.words import Words, hash_slices, word_spans
 from macroloom.operators.clean import union_by_name
 from macroloom.operators.skew import join_summary
 from macroloom.storage import staging
@@ -29,11 +31,15 @@ from macroloom.storage import staging
 FOLDED_BYTES = np.frombuffer(re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 
 CLASSES = ("ordinary", "toxic")
-ORDERS = ("pair", "context", "word", "stem")
+ROLES = ("context", "word", "stem")
 LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
 
-# An entry takes 16 bytes, so tasks are sent at most 128 MB. A larger model is joined to the texts instead.
+# An entry takes 16 bytes, so tasks are sent at most 128 MB. A larger model meets the texts in a shuffle instead.
 MAX_BROADCAST_ENTRIES = 1 << 23
+SHARD_ENTRIES = 1 << 21
+
+# Word pairs outweigh their texts. They are shuffled in this many slices, each of which is freed before the next.
+SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -52,33 +58,40 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Both models in backoff form: stored `entries` (key, ordinary, toxic), and the probabilities of an unseen stem.
+    """Both models in backoff form: two tables of (key, ordinary, toxic), and the probabilities of an unseen stem.
 
-    Under a pair's key is its discounted share of its context, and under a context's the share that is freed. Under a
-    word's is its probability without a context, and under a stem's that of an unseen word with this stem.
+    `pairs` has each pair's discounted count. The `vocabulary` has under a context's key the share that is freed, and
+    under that key's complement the context's total count, if over 1. Under a word's key is its probability without a
+    context, and under a stem's that of an unseen word with this stem.
     """
 
-    entries: DataFrame
+    pairs: DataFrame
+    vocabulary: DataFrame
     unseen: tuple[float, float]
     smoothing: Smoothing
 
 
-def word_pairs(texts: DataFrame, key: str, stem_bytes: int) -> DataFrame:
-    """Each `text`'s distinct word pairs: its integer column `key`, the hashes of `ORDERS`, and their count `n`."""
+def word_pairs(texts: DataFrame, key: str, stem_bytes: int, slice_no: int | None = None) -> DataFrame:
+    """Each `text`'s distinct word pairs: its integer column `key`, the hashes of `ROLES`, and their count `n`.
+
+    With a `slice_no`, these are the pairs in that one of the `SLICES`.
+    """
 
     def distinct(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words, keys = _ngrams(batch["text"], stem_bytes)
-        owners = words.owners()
+        owners, keys = _ngrams(batch["text"], stem_bytes, slice_no)
         _, firsts, counts = np.unique(scramble(keys["pair"]) + owners.astype(np.uint64), True, return_counts=True)
-        found = {order: hashes[firsts].view(np.int64) for order, hashes in keys.items()}
+        found = {role: keys[role][firsts].view(np.int64) for role in ROLES}
         yield {key: batch[key].take(owners[firsts]), **found, "n": counts}
 
-    schema = ", ".join(f"{name} long" for name in (key, *ORDERS, "n"))
+    schema = ", ".join(f"{name} long" for name in (key, *ROLES, "n"))
     return map_batches(texts.select(F.col(key).cast("long"), utf8().alias("text")), distinct, schema)
 
 
 def estimate(pairs: DataFrame, smoothing: Smoothing) -> LanguageModels:
-    """The models of a table with one row per pair: the hashes of `ORDERS`, and its count in each of the `CLASSES`."""
+    """The models of a table with one row per pair: the hashes of `ROLES`, and its count in each of the `CLASSES`.
+
+    The models go on reading that table, so it should be a stored one.
+    """
 
     def for_each(value: Callable[[str], Column], prefix: str = "") -> list[Column]:
         return [value(name).alias(prefix + name) for name in CLASSES]
@@ -86,8 +99,8 @@ def estimate(pairs: DataFrame, smoothing: Smoothing) -> LanguageModels:
     def discounted(name: str) -> Column:
         return F.greatest(F.col(name) - smoothing.discounts[CLASSES.index(name)], F.lit(0.0))
 
-    def entries_of(rows: DataFrame, order: str, value: Callable[[str], Column]) -> DataFrame:
-        return rows.select(F.col(order).alias("key"), *for_each(lambda c: value(c).cast("float")))
+    def entries_of(rows: DataFrame, key: Column, value: Callable[[str], Column]) -> DataFrame:
+        return rows.select(key.alias("key"), *for_each(lambda c: value(c).cast("float")))
 
     sums = [*for_each(F.sum, "all_"), *for_each(lambda c: F.sum(discounted(c)), "own_")]
     shared = F.col("ordinary") + F.col("toxic")
@@ -109,16 +122,17 @@ def estimate(pairs: DataFrame, smoothing: Smoothing) -> LanguageModels:
 
         stems = stems.select("stem", "n_words", *for_each(unit, "unit_"))
         words = words.join(stems, "stem")
-        above_discount = pairs.where(sum(map(discounted, CLASSES)) > 0).join(contexts, "context")
+        repeated = contexts.where(F.greatest("all_ordinary", "all_toxic") > 1)
         parts = [
-            entries_of(above_discount, "pair", lambda c: discounted(c) / F.greatest(f"all_{c}", F.lit(1))),
-            entries_of(contexts, "context", lambda c: 1 - F.col(f"own_{c}") / F.greatest(f"all_{c}", F.lit(1))),
-            entries_of(words, "word", lambda c: discounted(c) / size[c] + shared * F.col(f"unit_{c}")),
-            entries_of(stems, "stem", lambda c: F.col("n_words") * F.col(f"unit_{c}")),
+            entries_of(contexts, F.col("context"), lambda c: 1 - F.col(f"own_{c}") / F.greatest(f"all_{c}", F.lit(1))),
+            entries_of(repeated, F.bitwise_not("context"), lambda c: F.greatest(f"all_{c}", F.lit(1))),
+            entries_of(words, F.col("word"), lambda c: discounted(c) / size[c] + shared * F.col(f"unit_{c}")),
+            entries_of(stems, F.col("stem"), lambda c: F.col("n_words") * F.col(f"unit_{c}")),
         ]
-        entries = keep("kneser-ney", union_by_name(parts))
+        vocabulary = keep("kneser-ney", union_by_name(parts))
+    above_discount = entries_of(pairs.where(sum(map(discounted, CLASSES)) > 0), _pair_column(), discounted)
     unseen = tuple(word_backoff[name] * stem_backoff[name] * room / shared_size for name in CLASSES)
-    return LanguageModels(entries, unseen, smoothing)
+    return LanguageModels(above_discount, vocabulary, unseen, smoothing)
 
 
 def with_log_likelihoods(
@@ -126,50 +140,129 @@ def with_log_likelihoods(
 ) -> DataFrame:
     """Append the `LIKELIHOODS` of each whole `text`, as natural logarithms per word; without words they are 0.
 
-    Whether the models are small enough to broadcast or are joined changes no result.
+    Models whose pairs fit one shard are broadcast. Of larger ones the vocabulary is, and the pairs are looked up in
+    shards. If even the vocabulary is too large, everything is joined. Which way is taken changes no result.
     """
-    if models.entries.count() > max_broadcast_entries:
+    n_pairs, n_others = models.pairs.count(), models.vocabulary.count()
+    if n_others > max_broadcast_entries:
         return _by_join(docs, models)
-    entries = models.entries.toArrow()
-    keys = entries["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    values = np.stack([entries[name].to_numpy()[order] for name in CLASSES], axis=1)
-    shared = docs.sparkSession.sparkContext.broadcast({"keys": np.append(keys[order], ~np.uint64(0)), "values": values})
-    score = partial(_by_lookup, shared, models.unseen, models.smoothing)
+    if n_pairs > min(SHARD_ENTRIES, max_broadcast_entries - n_others):
+        return _by_shards(docs, models, n_pairs)
+    score = partial(_by_lookup, _broadcast(models.vocabulary.union(models.pairs)), models.unseen, models.smoothing)
     return with_computed(docs, score, ", ".join(f"{name} double" for name in LIKELIHOODS), utf8())
 
 
 def _by_join(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    row, share = unused_name(), models.smoothing.toxic_share
-    numbered = keep("texts", docs.drop(*LIKELIHOODS).withColumn(row, F.monotonically_increasing_id()))
-    pairs = word_pairs(numbered, row, models.smoothing.stem_bytes)
-    for order in ORDERS:
-        entries = models.entries.select(F.col("key").alias(order), F.array(*CLASSES).alias(f"{order}_entry"))
-        pairs = join_summary(pairs, entries, order, "left").drop(order)
+    share = models.smoothing.toxic_share
+    tables = {"pair": models.pairs} | dict.fromkeys(("total", *ROLES), models.vocabulary)
 
     def probability(index: int) -> Column:
-        pair, context, word, stem = (F.col(f"{order}_entry")[index].cast("double") for order in ORDERS)
+        pair, total, context, word, stem = (F.col(f"{name}_entry")[index].cast("double") for name in tables)
         alone = F.coalesce(word, stem, F.lit(models.unseen[index]))
-        return F.zeroifnull(pair) + F.coalesce(context, F.lit(1.0)) * alone
-
-    ordinary, toxic = probability(0), share * probability(1) + (1 - share) * probability(0)
-    means = ((F.sum(F.col("n") * F.log(p)) / F.sum("n")).alias(name) for name, p in zip(LIKELIHOODS, (ordinary, toxic)))
-    scored = numbered.join(pairs.groupBy(row).agg(*means), row, "left").drop(row)
+        return F.zeroifnull(pair) / F.coalesce(total, F.lit(1.0)) + F.coalesce(context, F.lit(1.0)) * alone
+
+    def terms(texts: DataFrame, slice_no: int) -> DataFrame:
+        pairs = word_pairs(texts, "owner", models.smoothing.stem_bytes, slice_no)
+        pairs = pairs.withColumns({"pair": _pair_column(), "total": F.bitwise_not("context")})
+        for name, table in tables.items():
+            entries = table.select(F.col("key").alias(name), F.array(*CLASSES).alias(f"{name}_entry"))
+            pairs = join_summary(pairs, entries, name, "left").drop(name)
+        both = probability(0), share * probability(1) + (1 - share) * probability(0)
+        return pairs.withColumns({name: F.col("n") * F.log(p) for name, p in zip(LIKELIHOODS, both)})
+
+    return _with_means(docs, terms)
+
+
+def _by_shards(docs: DataFrame, models: LanguageModels, n_pairs: int) -> DataFrame:
+    """A word goes to its pair's shard as two places in the vocabulary: its context's, and its own or its stem's."""
+    shared, unseen, smoothing = _broadcast(models.vocabulary), models.unseen, models.smoothing
+    n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / SLICES / SHARD_ENTRIES))
+
+    def pack_entries(batch: pa.RecordBatch) -> Iterator[Columns]:
+        keys, values = _entry_arrays(batch)
+        yield parcels(scramble(keys) % n_shards, keys, values)
+
+    def pack_words(slice_no: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        owners, keys = _ngrams(batch["text"], smoothing.stem_bytes, slice_no)
+        contexts, words = (_places(shared.value, keys[role]) for role in ("context", "word"))
+        unknown = np.flatnonzero(words < 0)
+        words[unknown] = _places(shared.value, keys["stem"][unknown])
+        places = np.stack([contexts, words], axis=1)
+        yield parcels(scramble(keys["pair"]) % n_shards, batch["owner"].to_numpy()[owners], places + 1)
+
+    def add_up(entries: Items, lookups: Iterator[Items]) -> Iterator[Columns]:
+        pairs, vocabulary = _table(entries[0], entries[1].view(np.float32)), shared.value
+        for owners, places in lookups:
+            contexts, words = vocabulary["keys"][places.view(np.int32).T - 1]
+            alone = _look_up(vocabulary, words, unseen)
+            logs, runs = _log_probabilities(pairs, vocabulary, contexts, words, alone, smoothing), run_offsets(owners)
+            sums = {name: np.add.reduceat(terms, runs[:-1]) for name, terms in logs.items()}
+            yield {"owner": owners[runs[:-1]].view(np.int64), "n": np.diff(runs), **sums}
+
+    def terms(texts: DataFrame, slice_no: int) -> DataFrame:
+        entries = models.pairs.where(F.pmod("key", F.lit(SLICES)) == slice_no)
+        sides = map_batches(entries, pack_entries, PARCELS), map_batches(texts, partial(pack_words, slice_no), PARCELS)
+        schema = ", ".join(["owner long", "n long", *(f"{name} double" for name in LIKELIHOODS)])
+        return meet_in_shards(*sides, n_shards, add_up, schema)
+
+    return _with_means(docs, terms)
+
+
+def _with_means(docs: DataFrame, terms: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Append the `LIKELIHOODS`, given each slice's `terms`: their sums over some `n` words of the text `owner`."""
+    key, owner = unused_name(), F.xxhash64(text_key())
+    texts = docs.select(owner.alias("owner"), utf8().alias("text"))
+    sums = [F.sum(name).alias(name) for name in ("n", *LIKELIHOODS)]
+    slices = [keep("likelihoods", terms(texts, slice_no).groupBy("owner").agg(*sums)) for slice_no in range(SLICES)]
+    by_text = union_by_name(slices).groupBy(F.col("owner").alias(key))
+    means = by_text.agg(*((F.sum(name) / F.sum("n")).alias(name) for name in LIKELIHOODS))
+    scored = docs.drop(*LIKELIHOODS).withColumn(key, owner).join(means, key, "left").drop(key)
     return scored.withColumns({name: F.zeroifnull(name) for name in LIKELIHOODS})
 
 
 def _by_lookup(shared: Broadcast, unseen: tuple[float, float], smoothing: Smoothing, texts: pa.Array) -> Columns:
-    words, keys = _ngrams(texts, smoothing.stem_bytes)
-    found = partial(_look_up, shared.value)
-    alone = found(keys["word"], found(keys["stem"], unseen))
-    ordinary, toxic = (found(keys["pair"], 0.0) + found(keys["context"], 1.0) * alone).T
+    owners, keys = _ngrams(texts, smoothing.stem_bytes)
+    table = shared.value
+    alone = _look_up(table, keys["word"], _look_up(table, keys["stem"], unseen))
+    logs = _log_probabilities(table, table, keys["context"], keys["word"], alone, smoothing)
+    n_words = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    return {name: np.bincount(owners, terms, len(texts)) / n_words for name, terms in logs.items()}
+
+
+def _log_probabilities(
+    pairs: dict, vocabulary: dict, contexts: np.ndarray, words: np.ndarray, alone: np.ndarray, smoothing: Smoothing
+) -> dict[str, np.ndarray]:
+    """Each word's terms of the `LIKELIHOODS`, given its probabilities without a context."""
+    own = _look_up(pairs, _pair_keys(contexts, words), 0.0) / _look_up(vocabulary, ~contexts, 1.0)
+    ordinary, toxic = (own + _look_up(vocabulary, contexts, 1.0) * alone).T
     toxic = smoothing.toxic_share * toxic + (1 - smoothing.toxic_share) * ordinary
-    owners, n_words = words.owners(), np.maximum(words.counts(), 1)
-    return dict(zip(LIKELIHOODS, (np.bincount(owners, np.log(p), len(texts)) / n_words for p in (ordinary, toxic))))
+    return dict(zip(LIKELIHOODS, (np.log(ordinary), np.log(toxic))))
+
+
+def _broadcast(entries: DataFrame) -> Broadcast:
+    return entries.sparkSession.sparkContext.broadcast(_table(*_entry_arrays(entries.toArrow())))
+
+
+def _entry_arrays(entries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return entries["key"].to_numpy().view(np.uint64), np.stack([entries[name].to_numpy() for name in CLASSES], axis=1)
+
+
+def _table(keys: np.ndarray, values: np.ndarray) -> dict:
+    order = np.argsort(keys)
+    return {"keys": np.append(keys[order], ~np.uint64(0)), "values": values.take(order, axis=0)}
 
 
 def _look_up(table: dict, keys: np.ndarray, otherwise: np.ndarray | tuple | float) -> np.ndarray:
-    """The values under each key. Hashes are even, so a key's first bits lead to within a few places of it."""
+    """The values under each key."""
+    places = _places(table, keys)
+    hits = np.flatnonzero(places >= 0)
+    values = np.full((len(keys), len(CLASSES)), otherwise, np.float64)
+    values[hits] = table["values"].take(places[hits], axis=0)
+    return values
+
+
+def _places(table: dict, keys: np.ndarray) -> np.ndarray:
+    """Where each key is, or -1. Hashes are even, so a key's first bits lead to within a few places of it."""
     known = table["keys"]
     shift = np.uint64(64 - len(known).bit_length())
     # A worker keeps a broadcast value between tasks, and with it this directory.
@@ -180,17 +273,31 @@ def _look_up(table: dict, keys: np.ndarray, otherwise: np.ndarray | tuple | floa
     while len(short):
         slots[short] += 1
         short = short[known[slots[short]] < keys[short]]
-    hits = np.flatnonzero((known[slots] == keys) & (slots < len(table["values"])))
-    values = np.full((len(keys), len(CLASSES)), otherwise, np.float64)
-    values[hits] = table["values"].take(slots[hits], axis=0)
-    return values
+    return np.where((known[slots] == keys) & (slots < len(table["values"])), slots, -1)
 
 
-def _ngrams(texts: pa.Array, stem_bytes: int) -> tuple[Words, dict[str, np.ndarray]]:
-    """The words, and for each the hashes of `ORDERS`. Those of one word in different roles differ."""
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts << 1) ^ words
+
+
+def _pair_column() -> Column:
+    """The same keys as `_pair_keys`."""
+    return F.shiftleft("context", 1).bitwiseXOR(F.col("word"))
+
+
+def _ngrams(texts: pa.Array, stem_bytes: int, slice_no: int | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """For all words, or those whose pair is in one slice: the text's index, and the hashes of the `pair` and `ROLES`.
+
+    The hashes of one word in different roles differ.
+    """
     data, offsets = flat_bytes(texts)
-    folded = binary_rows(FOLDED_BYTES[data], offsets)
-    words, stems = hash_words(folded), hash_words(folded, stem_bytes=stem_bytes)
+    folded = FOLDED_BYTES.take(data)
+    starts, lengths = word_spans(folded, offsets)
+    words = Words(hash_slices(folded, starts, lengths), np.searchsorted(starts, offsets))
     contexts = np.roll(words.hashes, 1) + 1
-    contexts[words.offsets[:-1][words.counts() > 0]] = 1
-    return words, dict(zip(ORDERS, (contexts * GOLDEN + words.hashes, contexts, words.hashes, stems.hashes + 2)))
+    contexts[words.offsets[:-1][words.counts() > 0]] = GOLDEN
+    pairs = _pair_keys(contexts, words.hashes)
+    chosen = slice(None) if slice_no is None else np.flatnonzero(pairs.view(np.int64) % SLICES == slice_no)
+    stems = hash_slices(folded, starts[chosen], np.minimum(lengths[chosen], stem_bytes)) + 2
+    roles = dict(zip(ROLES, (contexts[chosen], words.hashes[chosen], stems)))
+    return words.owners()[chosen], {"pair": pairs[chosen], **roles}

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from macroloom.llm.kneser_ney import (
     CLASSES,
     MAX_BROADCAST_ENTRIES,
-    ORDERS,
+    ROLES,
+    SLICES,
     LanguageModels,
     Smoothing,
     estimate,
     with_log_likelihoods,
     word_pairs,
 )
-from macroloom.llm.scratch import short_lived, store
+from macroloom.llm.scratch import keep, short_lived, store
 from macroloom.llm.tasks import utf8
-from macroloom.storage import staging
+from macroloom.operators.clean import union_by_name
+from macroloom.storage import Folder, staging
 
 # The slope and intercept that the curve has without any held-back text, and how strongly it is pulled towards them.
 PRIOR_CURVE, PRIOR_WEIGHT = (4.0, -3.0), 0.05
@@ -30,12 +32,11 @@ PRIOR_CURVE, PRIOR_WEIGHT = (4.0, -3.0), 0.05
 
 @dataclass(frozen=True)
 class Training:
-    """The models learn from at most `max_documents` labelled ids of each class, drawn by hash.
+    """The models learn from every labelled text.
 
     One text in `hold_back_one_in` is left out of a first estimate, to fit the curve. The final models count them all.
     """
 
-    max_documents: int = 5000
     hold_back_one_in: int = 4
     smoothing: Smoothing = Smoothing()
 
@@ -58,26 +59,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     spark, smoothing = docs.sparkSession, training.smoothing
     is_held_back = F.xxhash64("text") % training.hold_back_one_in == 0
+    kinds = [f"{part}_{name}" for part in ("rest", "held_back") for name in CLASSES]
 
     def counts(pairs: DataFrame, *parts: int) -> DataFrame:
-        """Both classes' counts in some parts of the sample: 1 is held back, and 0 is the rest."""
-        by_class = {name: sum(F.col("n")[2 * part + label] for part in parts) for label, name in enumerate(CLASSES)}
-        return pairs.withColumns(by_class).drop("n")
+        """Both classes' counts in some parts of the texts: 1 is held back, and 0 is the rest."""
+        by_class = {name: sum(F.col(kinds[2 * part + label]) for part in parts) for label, name in enumerate(CLASSES)}
+        return pairs.withColumns(by_class).drop(*kinds)
+
+    def count_slice(texts: DataFrame, slice_no: int) -> DataFrame:
+        sorted_out = texts.withColumn("kind", 2 * is_held_back.cast("int") + F.col("label"))
+        by_kind = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(kinds))
+        counted = word_pairs(sorted_out, "kind", smoothing.stem_bytes, slice_no).groupBy(*ROLES).agg(*by_kind)
+        return keep("word-pairs", counted.sortWithinPartitions("word"))
 
     with staging(spark) as folder:
-        sample = store(folder, "sample", _sample(docs, labels, training.max_documents))
-        sorted_out = sample.withColumn("kind", 2 * is_held_back.cast("int") + F.col("label"))
-        by_kind = F.array(*(F.count_if(F.col("kind") == kind) for kind in range(4))).alias("n")
-        occurrences = word_pairs(sorted_out, "kind", smoothing.stem_bytes)
-        pairs = store(folder, "pairs", occurrences.groupBy(*ORDERS).agg(by_kind))
+        texts = _labelled_texts(docs, labels, folder)
+        pairs = union_by_name([count_slice(texts, slice_no) for slice_no in range(SLICES)])
         languages = estimate(counts(pairs, 0, 1), smoothing)
-        if sample.select("label").distinct().count() < len(CLASSES):
+        if texts.select("label").distinct().count() < len(CLASSES):
             return ToxicityModel(languages)
         with short_lived(spark):
-            trial = with_log_likelihoods(sample.where(is_held_back), estimate(counts(pairs, 0), smoothing))
-            points = trial.groupBy("doc_id", "label").agg(F.max(_evidence(smoothing)).alias("evidence")).toArrow()
-    points = points.sort_by("doc_id")
-    return ToxicityModel(languages, *_fit_curve(points["evidence"].to_numpy(), points["label"].to_numpy()))
+            trial = with_log_likelihoods(texts.where(is_held_back), estimate(counts(pairs, 0), smoothing))
+            points = trial.groupBy("doc_id", "label").agg(F.max(_evidence(smoothing)).alias("evidence"))
+            return ToxicityModel(languages, *_fit_curve(store(folder, "points", points)))
 
 
 def score_toxicity(
@@ -94,12 +98,13 @@ def score_toxicity(
     return scored.withColumns({"log_ratio": _log_ratio(), "score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+def _labelled_texts(docs: DataFrame, labels: DataFrame, folder: Folder) -> DataFrame:
+    """Every distinct `label` and `text`, stored. The join is stored first, which frees the shuffle of all texts."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
     ids = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    drawn = [ids.where(ids.label == label).orderBy(F.xxhash64("doc_id")).limit(max_documents) for label in (0, 1)]
-    texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    return texts.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
+    with staging(docs.sparkSession) as stage:
+        joined = store(stage, "joined", docs.select("doc_id", utf8().alias("text")).join(ids, "doc_id"))
+        return store(folder, "texts", joined.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id")))
 
 
 def _log_ratio() -> Column:
@@ -111,11 +116,18 @@ def _evidence(smoothing: Smoothing) -> Column:
     return F.asinh(_log_ratio() / smoothing.toxic_share)
 
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> list[float]:
-    """The slope and intercept of a ridge logistic regression, by Newton's method."""
-    inputs, fit = np.stack([evidence, np.ones(len(labels))]), np.zeros(2)
+def _fit_curve(points: DataFrame) -> list[float]:
+    """The slope and intercept of a ridge logistic regression of `label` on `evidence`, by Newton's method."""
+    x, fit = F.col("evidence"), np.zeros(2)
     for _ in range(100):
-        p = np.exp(-np.logaddexp(0, -(fit @ inputs)))
-        curvature = (inputs * p * (1 - p)) @ inputs.T + PRIOR_WEIGHT * np.eye(2)
-        fit += np.linalg.solve(curvature, inputs @ (labels - p) + PRIOR_WEIGHT * (PRIOR_CURVE - fit))
+        p = 1 / (1 + F.exp(-(x * float(fit[0]) + float(fit[1]))))
+        miss, weight = F.col("label") - p, p * (1 - p)
+        # Decimals add up exactly, so the curve does not depend on how the points are partitioned.
+        sums = (F.sum(term.cast("decimal(28, 15)")) for term in (miss * x, miss, weight * x * x, weight * x, weight))
+        totals = np.array([float(total or 0) for total in points.agg(*sums).first()])
+        curvature = np.stack([totals[2:4], totals[3:]]) + PRIOR_WEIGHT * np.eye(2)
+        step = np.linalg.solve(curvature, totals[:2] + PRIOR_WEIGHT * (PRIOR_CURVE - fit))
+        fit += step
+        if np.abs(step).max() < 1e-6:
+            break
     return fit.tolist()

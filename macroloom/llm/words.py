@@ -60,15 +60,21 @@ def hash_words(texts: pa.Array, lower: bool = False, stem_bytes: int | None = No
     data, offsets = flat_bytes(texts)
     if lower:
         data = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
+    starts, lengths = word_spans(data, offsets)
+    lengths = lengths if stem_bytes is None else np.minimum(lengths, stem_bytes)
+    return Words(hash_slices(data, starts, lengths), np.searchsorted(starts, offsets))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each word in the bytes of some texts."""
     inside = np.concatenate([[False], ~is_space(data), [False]])
     edges = inside[1:] != inside[:-1]
     edges[offsets] = True
     starts, ends = np.flatnonzero(edges & inside[1:]), np.flatnonzero(edges & inside[:-1])
-    lengths = ends - starts if stem_bytes is None else np.minimum(ends - starts, stem_bytes)
-    return Words(_hash_slices(data, starts, lengths), np.searchsorted(starts, offsets))
+    return starts, ends - starts
 
 
-def _hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash slices eight bytes at a time. Most words need one such lane; the others add theirs by position."""
     lanes = eight_byte_view(data)
     hashes = scramble(lanes[starts] & BYTE_MASKS[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)

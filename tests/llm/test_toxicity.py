@@ -96,6 +96,25 @@ def test_both_log_likelihoods_match_plain_kneser_ney_by_broadcast_and_by_join(sp
         assert [value for row in scored for value in row[1:]] == pytest.approx(expected, rel=1e-6)
 
 
+def test_every_labelled_text_is_counted(spark):
+    ids = spark.range(10_400).withColumnRenamed("id", "doc_id")
+    docs, labels = ids.selectExpr("*", "concat('w', doc_id) AS text"), ids.selectExpr("*", "int(doc_id < 200) AS toxic")
+    scored = score_toxicity(docs.where("doc_id >= 200"), fit_toxicity(docs, labels))
+    # Each text is a word of its own, and one that was not counted would be less likely than the others.
+    lowest, highest = scored.agg(F.min(LIKELIHOODS[0]), F.max(LIKELIHOODS[0])).first()
+    assert math.log(0.25 * 1.75 / 10_200) < lowest <= highest < math.log(1 / 10_200)
+
+
+def test_pairs_that_are_looked_up_in_shards_give_the_same_scores(spark, model):
+    texts = [None, "", "unheard snarfed", *(sprinkled(n, ["get lost", "blorg"]) for n in range(140, 300))]
+    docs = with_clashes(documents(spark, [*enumerate(texts), (5, texts[5])]), "owner", "n", *LIKELIHOODS)
+    whole, sharded = (
+        sorted(score_toxicity(docs, model, limit).select("doc_id", "score", *LIKELIHOODS).collect())
+        for limit in (MAX_BROADCAST_ENTRIES, model.languages.vocabulary.count())
+    )
+    assert list(itertools.chain(*sharded)) == pytest.approx(list(itertools.chain(*whole)), rel=1e-9)
+
+
 def test_ordinary_phrases_lower_the_score(spark, model):
     texts = [sprinkled(2000, ["blorg", *[extra] * 10]) for extra in ("get there", "quux zork")]
     ordinary, unseen = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
