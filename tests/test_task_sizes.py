@@ -9,6 +9,7 @@ from tests.queries import QUERIES
 # Queries that sort or hash all of a table, and that table.
 LARGEST_INPUTS = {
     "repair_snapshot_drift": "snapshot_docs",
+    "repair_archive_drift": "snapshot_archive",
 }
 
 
