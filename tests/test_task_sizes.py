@@ -10,6 +10,7 @@ from tests.queries import QUERIES
 LARGEST_INPUTS = {
     "repair_snapshot_drift": "snapshot_docs",
     "repair_archive_drift": "snapshot_archive",
+    "refresh_from_sources": "payloads",
 }
 
 
