@@ -11,6 +11,7 @@ LARGEST_INPUTS = {
     "repair_snapshot_drift": "snapshot_docs",
     "repair_archive_drift": "snapshot_archive",
     "refresh_from_sources": "payloads",
+    "filter_date_range": "observations",
 }
 
 
