@@ -12,6 +12,7 @@ LARGEST_INPUTS = {
     "repair_archive_drift": "snapshot_archive",
     "refresh_from_sources": "payloads",
     "filter_date_range": "observations",
+    "money_and_credit": "observations",
 }
 
 
