@@ -13,6 +13,7 @@ LARGEST_INPUTS = {
     "refresh_from_sources": "payloads",
     "filter_date_range": "observations",
     "money_and_credit": "observations",
+    "monthly_panel": "observations",
 }
 
 
