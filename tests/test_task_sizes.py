@@ -14,6 +14,7 @@ LARGEST_INPUTS = {
     "filter_date_range": "observations",
     "money_and_credit": "observations",
     "monthly_panel": "observations",
+    "incremental_refresh": "observations",
 }
 
 
