@@ -15,6 +15,7 @@ LARGEST_INPUTS = {
     "money_and_credit": "observations",
     "monthly_panel": "observations",
     "incremental_refresh": "observations",
+    "full_refresh": "payloads",
 }
 
 
