@@ -132,14 +132,13 @@ def _handovers(deliveries: DataFrame) -> DataFrame:
 
 def _changes_by_run(cells: DataFrame, timeline: Timeline) -> DataFrame:
     """Per run: how many cells it inserted and updated, the months of its new cells, and the rates that it set."""
-    deliveries = cells.groupBy(*MONTH_CELL_KEY, "run_id").agg(F.max(stamped()).alias("close"))
-    steps = timeline.with_earlier(deliveries, MONTH_CELL_KEY, before=(F.max, F.col("close")), seen=(F.max, F.lit(True)))
-    old, new = F.col("before.value"), F.greatest("before", "close").value
+    steps = timeline.by_step(cells, MONTH_CELL_KEY, close=(F.max, stamped()), seen=(F.max, F.lit(True)))
+    old, new = F.col("earlier_close.value"), F.greatest("earlier_close", "close").value
     sets_rate = (F.col("series") == MONTHLY_INFLATION) & ~old.eqNullSafe(new)
     return steps.groupBy(*RUN_KEY).agg(
         F.count_if(old.isNull() & new.isNotNull()).alias("n_inserted"),
         F.count_if(old != new).alias("n_updated"),
-        F.collect_set(F.when(F.isnull("seen"), F.col("period"))).alias("opened"),
+        F.collect_set(F.when(F.isnull("earlier_seen"), F.col("period"))).alias("opened"),
         F.collect_list(F.when(sets_rate, F.struct("period", new.alias("rate")))).alias("new_rates"),
     )
 

@@ -4,8 +4,11 @@ import gzip
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from macroloom.catalog import STANDARD_CATALOG
 from macroloom.operators.history import upsert_history
+from macroloom.operators.skew import Timeline
 from macroloom.sources import snapshots
 from macroloom.sources.tables import Tables
 from tests.inputs import land, observation, rows, stored_months
@@ -36,3 +39,10 @@ def test_documents_are_stored_compressed(spark, output):
     (file,) = Path(output.root.path).glob("part-*")
     assert gzip.decompress(file.read_bytes()).decode() == body + "\n" and file.stat().st_size < len(body) / 10
     assert rows(snapshots.read_documents(output.root)) == [("a", body)]
+
+
+def test_steps_are_reduced_and_scanned_in_one_shuffle(spark):
+    records = spark.range(300).selectExpr("'busy' AS entity", "id div 3 AS run_id")
+    steps = Timeline.of(records, ["run_id"], steps_per_block=10).by_step(records, ["entity"], n=(F.sum, F.lit(1)))
+    assert plan_of(steps).partition("Union")[0].count("Exchange ") == 1
+    assert rows(steps, "run_id", "n", "earlier_n") == [(run, 3, 3 * run or None) for run in range(100)]
