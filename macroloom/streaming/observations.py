@@ -66,4 +66,4 @@ def start_refresh(
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         refresh(Publication(output), batch, catalog, initial_history)
 
-    return start(with_finite_values(observations), output, apply_batch, options)
+    return start(with_finite_values(observations), output, apply_batch, options.without_state())

@@ -11,7 +11,9 @@ from macroloom.operators.history import upsert_history
 from macroloom.operators.skew import Timeline
 from macroloom.sources import snapshots
 from macroloom.sources.tables import Tables
-from tests.inputs import land, observation, rows, stored_months
+from macroloom.streaming import payloads
+from macroloom.streaming.runtime import SHUFFLE_PARTITIONS, StreamOptions, read_landed
+from tests.inputs import land, observation, page, rows, stored_months
 
 
 def plan_of(frame) -> str:
@@ -46,3 +48,16 @@ def test_steps_are_reduced_and_scanned_in_one_shuffle(spark):
     steps = Timeline.of(records, ["run_id"], steps_per_block=10).by_step(records, ["entity"], n=(F.sum, F.lit(1)))
     assert plan_of(steps).partition("Union")[0].count("Exchange ") == 1
     assert rows(steps, "run_id", "n", "earlier_n") == [(run, 3, 3 * run or None) for run in range(100)]
+
+
+def test_a_stream_without_state_keeps_the_partitions_of_its_session(spark, tmp_path, output, monkeypatch):
+    def note_partitions(_store, batch, _catalog):
+        seen.append(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+    seen, tables = [], Tables(spark, land(tmp_path, payloads=[page("5", [])]))
+    monkeypatch.setattr(payloads.ObservationStore, "load", note_partitions)
+    monkeypatch.setattr(payloads, "refresh_from_stores", lambda *_: None)
+    stream, options = read_landed(tables.location("payloads"), "payloads"), StreamOptions(state_partitions=1)
+    history = tables.initial_history()
+    payloads.start_refresh_from_responses(stream, output, STANDARD_CATALOG, history, options=options).awaitTermination()
+    assert seen == [spark.conf.get(SHUFFLE_PARTITIONS)]
