@@ -1,6 +1,6 @@
 """Where jobs put their output: plain Parquet and JSON in folders that are never overwritten."""
 
-from macroloom.storage.buckets import Slots, save_bucketed, slots_in_use, slots_of
+from macroloom.storage.buckets import Slots, bucket_share, save_bucketed, slots_in_use, slots_of
 from macroloom.storage.folders import Folder, checkpointed, scratch_folder, session_folder, staging
 from macroloom.storage.upserts import UpsertTable
 from macroloom.storage.versions import CorruptVersionError, Versions, job_output
@@ -11,6 +11,7 @@ __all__ = [
     "Slots",
     "UpsertTable",
     "Versions",
+    "bucket_share",
     "checkpointed",
     "job_output",
     "save_bucketed",

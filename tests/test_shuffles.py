@@ -4,9 +4,12 @@ import gzip
 import json
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from macroloom.catalog import STANDARD_CATALOG
+from macroloom.jobs.incremental import refresh
+from macroloom.jobs.publish import HISTORY, Publication
 from macroloom.operators.history import upsert_history
 from macroloom.operators.skew import Timeline
 from macroloom.sources import snapshots
@@ -61,3 +64,16 @@ def test_a_stream_without_state_keeps_the_partitions_of_its_session(spark, tmp_p
     history = tables.initial_history()
     payloads.start_refresh_from_responses(stream, output, STANDARD_CATALOG, history, options=options).awaitTermination()
     assert seen == [spark.conf.get(SHUFFLE_PARTITIONS)]
+
+
+def test_a_refresh_merges_history_on_its_way_into_the_buckets(spark, tmp_path, output, monkeypatch):
+    def recording(writer, path, **options):
+        plans[Path(path).name] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    plans, write, tables = {}, DataFrameWriter.parquet, overlapping_tables(spark, tmp_path)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    history, observations = tables.history(), tables.observations()
+    refresh(Publication(output), observations, STANDARD_CATALOG, history)
+    assert plans[HISTORY].partition("Union")[0].count("Exchange ") == 1
+    assert rows(Publication(output).history()) == rows(upsert_history(history, observations, STANDARD_CATALOG))
