@@ -16,6 +16,7 @@ LARGEST_INPUTS = {
     "monthly_panel": "observations",
     "incremental_refresh": "observations",
     "full_refresh": "payloads",
+    "snapshot_diff": "snapshot_docs",
 }
 
 
