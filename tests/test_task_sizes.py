@@ -17,6 +17,7 @@ LARGEST_INPUTS = {
     "incremental_refresh": "observations",
     "full_refresh": "payloads",
     "snapshot_diff": "snapshot_docs",
+    "dedup_keep_first": "observations",
 }
 
 
