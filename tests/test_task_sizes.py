@@ -18,6 +18,7 @@ LARGEST_INPUTS = {
     "full_refresh": "payloads",
     "snapshot_diff": "snapshot_docs",
     "dedup_keep_first": "observations",
+    "dedup_keep_last": "observations",
 }
 
 
