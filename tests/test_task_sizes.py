@@ -19,6 +19,7 @@ LARGEST_INPUTS = {
     "snapshot_diff": "snapshot_docs",
     "dedup_keep_first": "observations",
     "dedup_keep_last": "observations",
+    "panel_as_of": "observations",
 }
 
 
