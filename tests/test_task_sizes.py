@@ -20,6 +20,7 @@ LARGEST_INPUTS = {
     "dedup_keep_first": "observations",
     "dedup_keep_last": "observations",
     "panel_as_of": "observations",
+    "align_outer": "observations",
 }
 
 
