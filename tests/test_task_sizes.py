@@ -21,6 +21,7 @@ LARGEST_INPUTS = {
     "dedup_keep_last": "observations",
     "panel_as_of": "observations",
     "align_outer": "observations",
+    "merge_history": "observations",
 }
 
 
