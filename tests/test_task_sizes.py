@@ -22,6 +22,7 @@ LARGEST_INPUTS = {
     "panel_as_of": "observations",
     "align_outer": "observations",
     "merge_history": "observations",
+    "resample_month_last": "observations",
 }
 
 
