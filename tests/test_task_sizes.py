@@ -23,6 +23,7 @@ LARGEST_INPUTS = {
     "align_outer": "observations",
     "merge_history": "observations",
     "resample_month_last": "observations",
+    "ingest_payloads": "payloads",
 }
 
 
