@@ -159,7 +159,8 @@ def _by_join(docs: DataFrame, models: LanguageModels) -> DataFrame:
     def probability(index: int) -> Column:
         pair, total, context, word, stem = (F.col(f"{name}_entry")[index].cast("double") for name in tables)
         alone = F.coalesce(word, stem, F.lit(models.unseen[index]))
-        return F.zeroifnull(pair) / F.coalesce(total, F.lit(1.0)) + F.coalesce(context, F.lit(1.0)) * alone
+        own = (F.zeroifnull(pair) / F.coalesce(total, F.lit(1.0))).cast("float")
+        return own + F.coalesce(context, F.lit(1.0)) * alone
 
     def terms(texts: DataFrame, slice_no: int) -> DataFrame:
         pairs = word_pairs(texts, "owner", models.smoothing.stem_bytes, slice_no)
@@ -234,7 +235,7 @@ def _log_probabilities(
 ) -> dict[str, np.ndarray]:
     """Each word's terms of the `LIKELIHOODS`, given its probabilities without a context."""
     own = _look_up(pairs, _pair_keys(contexts, words), 0.0) / _look_up(vocabulary, ~contexts, 1.0)
-    ordinary, toxic = (own + _look_up(vocabulary, contexts, 1.0) * alone).T
+    ordinary, toxic = (own.astype(np.float32) + _look_up(vocabulary, contexts, 1.0) * alone).T
     toxic = smoothing.toxic_share * toxic + (1 - smoothing.toxic_share) * ordinary
     return dict(zip(LIKELIHOODS, (np.log(ordinary), np.log(toxic))))
 
