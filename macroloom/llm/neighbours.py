@@ -3,6 +3,9 @@
 Blocks of queries meet blocks of vectors in tiles, which hold only codes and scalars. A first scan finds each query's
 best estimates over all tiles, and their exact scores set its *bar*. A second scan keeps the vectors whose error bound
 reaches the bar. Original vectors are fetched by id, and only for the pairs that are compared exactly.
+
+Among crowded vectors very many pairs reach the bar. They are therefore compared in *lots* of bounded size, for which
+each original is fetched once, and only a query's best pairs leave a lot.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,6 +29,15 @@ BLOCK_ROWS, SMALL_BLOCK_ROWS = 1 << 16, 1 << 11
 QUERIES_AT_ONCE = 64
 CODE_COLUMNS = ("row", "vec_id", "dimensions", "code", "scale", "shift", "error")
 
+# A lot is closed once it has this many pairs.
+LOT_PAIRS = 1 << 21
+
+ESTIMATES = "query long, row long, vec_id long, estimate double"
+SCORES = "query long, query_id long, row long, vec_id long, score double"
+
+# A lot has a row for each of its queries and vectors. A query's `candidates` are places among the vectors, by `row`.
+LOTS = "tile long, lot long, is_query boolean, row long, candidates array<int>"
+
 # From a tile's vectors, some queries and their estimates to the places, in those estimates, of the pairs to keep.
 Choice = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -67,27 +79,36 @@ def search(
     separate candidates, and different vectors under one id are ranked apart. With fewer than `k` candidates, all are
     returned.
     """
-    reranked = reranked_pairs(index, queries, k, margin, block_rows)
+    reranked = reranked_pairs(index, queries, k, margin, block_rows, best_per_lot=k)
     return reranked.select("query_id", _rank("score").alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def reranked_pairs(
-    index: VectorIndex, queries: DataFrame, k: int, margin: float = MARGIN, block_rows: int = BLOCK_ROWS
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    margin: float = MARGIN,
+    block_rows: int = BLOCK_ROWS,
+    best_per_lot: int | None = None,
 ) -> DataFrame:
-    """The pairs that `search` compares exactly, each with its `query_id`, `vec_id` and `score`."""
+    """The pairs that `search` compares exactly, each with its `query_id`, `vec_id` and `score`.
+
+    With `best_per_lot`, all are compared, but a lot returns only that many of each query's best.
+    """
     asked = keep("vector-queries", _encoded(_usable(queries).distinct(), index.centres, index.quantiser.encode_queries))
     codes = keep("vector-codes", _without_surplus_copies(index.rows, k))
     grid = keep("vector-grid", _grid(asked, codes, block_rows))
     query_codes = asked.select(*CODE_COLUMNS)
 
-    promising = _scan(query_codes, codes, grid, partial(_best, 2 * k))
+    promising = _scan(query_codes, codes, grid, partial(_scan_tile, partial(_best, 2 * k)), ESTIMATES)
     promising = promising.withColumn("rank", _rank("estimate")).where(F.col("rank") <= 2 * k)
     seeds = keep("vector-seeds", _scored(promising, asked, index.rows))
     bar = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1).alias("bar")
     bars = seeds.groupBy(F.col("query").alias("row")).agg(bar, F.collect_list(seeds.row).alias("seeds"))
 
-    survivors = _scan(query_codes.join(bars.dropna(), "row"), codes, grid, partial(_within_reach, margin))
-    return seeds.union(_scored(survivors, asked, index.rows))
+    in_reach = partial(_lots_of_tile, partial(_within_reach, margin))
+    lots = _scan(query_codes.join(bars.dropna(), "row"), codes, grid, in_reach, LOTS)
+    return seeds.union(_scored_lots(lots, asked, index.rows, best_per_lot))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -129,8 +150,12 @@ def _grid(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame:
     return query_blocks.join(vectors.groupBy("dimensions").agg(blocks.alias("vector_blocks")), "dimensions")
 
 
-def _scan(queries: DataFrame, vectors: DataFrame, grid: DataFrame, choose: Choice) -> DataFrame:
-    """(query, row, vec_id, estimate) for the pairs that `choose` keeps in any tile."""
+def _scan(queries: DataFrame, vectors: DataFrame, grid: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """The rows that `work` yields for each tile."""
+
+    def each_tile(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
+            yield from work(batch.slice(start, end - start))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.join(grid, "dimensions").withColumn(f"{own}_block", F.pmod(F.xxhash64("row"), f"{own}_blocks"))
@@ -139,21 +164,47 @@ def _scan(queries: DataFrame, vectors: DataFrame, grid: DataFrame, choose: Choic
         return placed.select(tile, F.lit(own == "query").alias("is_query"), *rows.drop("dimensions").columns)
 
     tiles = dealt(queries, "query", "vector").unionByName(dealt(vectors, "vector", "query"), allowMissingColumns=True)
-    return map_groups(tiles, "tile", partial(_scan_tiles, choose), "query long, row long, vec_id long, estimate double")
-
-
-def _scan_tiles(choose: Choice, batch: pa.RecordBatch) -> Iterator[Columns]:
-    for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-        tile = batch.slice(start, end - start)
-        is_query = tile["is_query"].to_numpy(False)
-        all_queries, vectors = tile.filter(is_query), tile.filter(~is_query).sort_by("row")
-        for at in range(0, len(all_queries) if len(vectors) else 0, QUERIES_AT_ONCE):
-            queries = all_queries.slice(at, QUERIES_AT_ONCE)
-            estimates = estimate_products(vectors, queries)
-            estimates[queries["vec_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = -np.inf
-            asking, found = choose(vectors, queries, estimates)
-            chosen = {name: vectors[name].take(found) for name in ("row", "vec_id")}
-            yield {"query": queries["row"].take(asking), **chosen, "estimate": estimates[asking, found]}
+    return map_groups(tiles, "tile", each_tile, schema)
+
+
+def _scan_tile(choose: Choice, tile: pa.RecordBatch) -> Iterator[Columns]:
+    """The `ESTIMATES` of the pairs that `choose` keeps, query by query."""
+    is_query = tile["is_query"].to_numpy(False)
+    all_queries, vectors = tile.filter(is_query), tile.filter(~is_query).sort_by("row")
+    for at in range(0, len(all_queries) if len(vectors) else 0, QUERIES_AT_ONCE):
+        queries = all_queries.slice(at, QUERIES_AT_ONCE)
+        estimates = estimate_products(vectors, queries)
+        estimates[queries["vec_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = -np.inf
+        asking, found = choose(vectors, queries, estimates)
+        chosen = {name: vectors[name].take(found) for name in ("row", "vec_id")}
+        yield {"query": queries["row"].take(asking), **chosen, "estimate": estimates[asking, found]}
+
+
+def _lots_of_tile(choose: Choice, tile: pa.RecordBatch) -> Iterator[Columns]:
+    """The pairs that `choose` keeps, as `LOTS`. A lot goes by its first query."""
+
+    def lot_of(parts: list[Columns]) -> Columns:
+        asking, found = (np.concatenate([part[name].to_numpy() for part in parts]) for name in ("query", "row"))
+        runs, vectors = run_offsets(asking), np.unique(found)
+        rows = np.concatenate([asking[runs[:-1]], vectors])
+        offsets, places = np.pad(runs, (0, len(vectors)), "edge"), np.searchsorted(vectors, found)
+        return {
+            "tile": np.full(len(rows), tile["tile"][0].as_py()),
+            "lot": np.full(len(rows), rows[0]),
+            "is_query": np.arange(len(rows)) < len(runs) - 1,
+            "row": rows,
+            "candidates": pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32)),
+        }
+
+    waiting, n_pairs = [], 0
+    for pairs in _scan_tile(choose, tile):
+        waiting.append(pairs)
+        n_pairs += len(pairs["row"])
+        if n_pairs >= LOT_PAIRS:
+            yield lot_of(waiting)
+            waiting, n_pairs = [], 0
+    if n_pairs:
+        yield lot_of(waiting)
 
 
 def _best(count: int, vectors: pa.RecordBatch, queries: pa.RecordBatch, estimates: np.ndarray) -> tuple:
@@ -190,6 +241,35 @@ def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFra
     return scored.select("query", "query_id", "row", "vec_id", "score")
 
 
+def _scored_lots(lots: DataFrame, queries: DataFrame, vectors: DataFrame, best: int | None) -> DataFrame:
+    """The exact `SCORES` of all pairs, or of each query's `best` in each lot."""
+
+    def compare(lot: pa.Table) -> pa.Table:
+        is_query = lot["is_query"].to_numpy()
+        asking, found = lot.filter(is_query), lot.filter(~is_query).sort_by("row")
+        questions, originals = (
+            side["embedding"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (asking, found)
+        )
+        ids, chosen, products = found["vec_id"].to_numpy(), [], []
+        for question, candidates in zip(questions, asking["candidates"]):
+            places = candidates.values.to_numpy()
+            terms = (originals[places] * question.astype(np.float64)).ravel()
+            scores = np.add.reduceat(terms, np.arange(0, len(terms), len(question)))
+            order = np.lexsort((ids[places], -scores))[:best]
+            chosen.append(places[order])
+            products.append(scores[order])
+        left = asking.select(["row", "vec_id"]).take(np.arange(len(asking)).repeat(list(map(len, chosen))))
+        right = found.select(["row", "vec_id"]).take(np.concatenate(chosen))
+        names = ["query", "query_id", "row", "vec_id", "score"]
+        return pa.table([*left.columns, *right.columns, np.concatenate(products)], names)
+
+    def side(rows: DataFrame, is_query: bool) -> DataFrame:
+        return rows.select(F.lit(is_query).alias("is_query"), "row", "vec_id", "embedding")
+
+    fetched = lots.join(side(queries, True).union(side(vectors, False)), ["is_query", "row"])
+    return fetched.groupBy("tile", "lot").applyInArrow(compare, SCORES)
+
+
 def _rank(measure: str) -> Column:
     return F.row_number().over(Window.partitionBy("query").orderBy(F.desc(measure), "vec_id"))
 

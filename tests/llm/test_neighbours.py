@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from macroloom.llm import queries
+from macroloom.llm import neighbours, queries
 from macroloom.llm.neighbours import build_index, reranked_pairs, search
 from macroloom.llm.one_bit_codes import Quantiser, estimate_products
 from tests.llm.inputs import sample_rows, table, with_clashes
@@ -72,6 +72,17 @@ def test_among_many_copies_only_the_smallest_ids_are_compared(spark):
     assert sorted(row.vec_id for row in found) == [0, 2, 3]
 
 
+def test_a_crowd_is_searched_exactly_without_a_row_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LOT_PAIRS", 1000)
+    rng = np.random.default_rng(0)
+    crowds = rng.standard_normal((2, 20)).repeat(800, axis=0) + 0.001 * rng.standard_normal((1600, 20))
+    rows = list(enumerate(crowds.astype(np.float32).tolist()))
+    index, asked = build_index(table(spark, rows, SCHEMA)), table(spark, rows[::20], SCHEMA)
+    assert reranked_pairs(index, asked, k=5).count() > 80 * 700
+    assert reranked_pairs(index, asked, k=5, best_per_lot=5).count() <= 80 * 15
+    assert recall(search(index, asked, k=5).collect(), rows, 5) == 1
+
+
 def test_an_empty_table(spark):
     vectors = table(spark, [], SCHEMA)
     assert search(build_index(vectors), vectors, k=3).collect() == []
