@@ -18,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macroloom.llm.arrays import GOLDEN, flat_bytes, run_offsets, scramble
-from macroloom.llm.scratch import keep, store
+from macroloom.llm.arrays import GOLDEN, flat_bytes, offsets_of, run_offsets, scramble
+from macroloom.llm.scratch import broadcast, keep, store
 from macroloom.llm.shards import PARCELS, Items, meet_in_shards, parcels
 from macroloom.llm.tasks import Columns, map_batches, text_key, unused_name, utf8, with_computed
 from macroloom.llm.words import Words, hash_slices, word_spans
@@ -38,6 +38,10 @@ LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
 MAX_BROADCAST_ENTRIES = 1 << 23
 SHARD_ENTRIES = 1 << 21
 
+# Tasks sort what is broadcast into pieces of about 4 MB, which are fetched and sent on one at a time.
+PIECE_ENTRIES = 1 << 18
+ENTRY_BYTES = 16
+
 # Word pairs outweigh their texts. They are shuffled in this many slices, each of which is freed before the next.
 SLICES = 3
 
@@ -147,8 +151,9 @@ def with_log_likelihoods(
     if n_others > max_broadcast_entries:
         return _by_join(docs, models)
     if n_pairs > min(SHARD_ENTRIES, max_broadcast_entries - n_others):
-        return _by_shards(docs, models, n_pairs)
-    score = partial(_by_lookup, _broadcast(models.vocabulary.union(models.pairs)), models.unseen, models.smoothing)
+        return _by_shards(docs, models, n_pairs, _broadcast(models.vocabulary, n_others))
+    pieces = _broadcast(models.vocabulary.union(models.pairs), n_others + n_pairs)
+    score = partial(_by_lookup, pieces, models.unseen, models.smoothing)
     return with_computed(docs, score, ", ".join(f"{name} double" for name in LIKELIHOODS), utf8())
 
 
@@ -174,9 +179,9 @@ def _by_join(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return _with_means(docs, terms)
 
 
-def _by_shards(docs: DataFrame, models: LanguageModels, n_pairs: int) -> DataFrame:
+def _by_shards(docs: DataFrame, models: LanguageModels, n_pairs: int, pieces: list[Broadcast]) -> DataFrame:
     """A word goes to its pair's shard as two places in the vocabulary: its context's, and its own or its stem's."""
-    shared, unseen, smoothing = _broadcast(models.vocabulary), models.unseen, models.smoothing
+    unseen, smoothing = models.unseen, models.smoothing
     n_shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / SLICES / SHARD_ENTRIES))
 
     def pack_entries(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -185,18 +190,14 @@ def _by_shards(docs: DataFrame, models: LanguageModels, n_pairs: int) -> DataFra
 
     def pack_words(slice_no: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         owners, keys = _ngrams(batch["text"], smoothing.stem_bytes, slice_no)
-        contexts, words = (_places(shared.value, keys[role]) for role in ("context", "word"))
-        unknown = np.flatnonzero(words < 0)
-        words[unknown] = _places(shared.value, keys["stem"][unknown])
-        places = np.stack([contexts, words], axis=1)
+        places = np.stack(_word_places(_assembled(pieces), keys), axis=1)
         yield parcels(scramble(keys["pair"]) % n_shards, batch["owner"].to_numpy()[owners], places + 1)
 
     def add_up(entries: Items, lookups: Iterator[Items]) -> Iterator[Columns]:
-        pairs, vocabulary = _table(entries[0], entries[1].view(np.float32)), shared.value
+        pairs, vocabulary = _table(entries[0], entries[1].view(np.float32)), _assembled(pieces)
         for owners, places in lookups:
-            contexts, words = vocabulary["keys"][places.view(np.int32).T - 1]
-            alone = _look_up(vocabulary, words, unseen)
-            logs, runs = _log_probabilities(pairs, vocabulary, contexts, words, alone, smoothing), run_offsets(owners)
+            contexts, words = (column - 1 for column in places.view(np.int32).T)
+            logs, runs = _log_probabilities(pairs, vocabulary, contexts, words, unseen, smoothing), run_offsets(owners)
             sums = {name: np.add.reduceat(terms, runs[:-1]) for name, terms in logs.items()}
             yield {"owner": owners[runs[:-1]].view(np.int64), "n": np.diff(runs), **sums}
 
@@ -221,30 +222,70 @@ def _with_means(docs: DataFrame, terms: Callable[[DataFrame, int], DataFrame]) -
     return scored.withColumns({name: F.zeroifnull(name) for name in LIKELIHOODS})
 
 
-def _by_lookup(shared: Broadcast, unseen: tuple[float, float], smoothing: Smoothing, texts: pa.Array) -> Columns:
+def _by_lookup(pieces: list[Broadcast], unseen: tuple[float, float], smoothing: Smoothing, texts: pa.Array) -> Columns:
     owners, keys = _ngrams(texts, smoothing.stem_bytes)
-    table = shared.value
-    alone = _look_up(table, keys["word"], _look_up(table, keys["stem"], unseen))
-    logs = _log_probabilities(table, table, keys["context"], keys["word"], alone, smoothing)
+    table = _assembled(pieces)
+    logs = _log_probabilities(table, table, *_word_places(table, keys), unseen, smoothing)
     n_words = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
     return {name: np.bincount(owners, terms, len(texts)) / n_words for name, terms in logs.items()}
 
 
+def _word_places(vocabulary: dict, keys: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `_places` of each word's context, and of the word itself or else its stem."""
+    contexts, words = (_places(vocabulary, keys[role]) for role in ("context", "word"))
+    unknown = np.flatnonzero(words < 0)
+    words[unknown] = _places(vocabulary, keys["stem"][unknown])
+    return contexts, words
+
+
 def _log_probabilities(
-    pairs: dict, vocabulary: dict, contexts: np.ndarray, words: np.ndarray, alone: np.ndarray, smoothing: Smoothing
+    pairs: dict, vocabulary: dict, contexts: np.ndarray, words: np.ndarray, unseen: tuple, smoothing: Smoothing
 ) -> dict[str, np.ndarray]:
-    """Each word's terms of the `LIKELIHOODS`, given its probabilities without a context."""
-    own = _look_up(pairs, _pair_keys(contexts, words), 0.0) / _look_up(vocabulary, ~contexts, 1.0)
-    ordinary, toxic = (own.astype(np.float32) + _look_up(vocabulary, contexts, 1.0) * alone).T
+    """Each word's terms of the `LIKELIHOODS`, given its `_word_places`."""
+    context_keys, word_keys = (vocabulary["keys"].take(places) for places in (contexts, words))
+    counts = _values_at(pairs, _places(pairs, _pair_keys(context_keys, word_keys)), 0.0)
+    own = counts / _values_at(vocabulary, _places(vocabulary, ~context_keys), 1.0)
+    backed_off = _values_at(vocabulary, contexts, 1.0) * _values_at(vocabulary, words, unseen)
+    ordinary, toxic = (own.astype(np.float32) + backed_off).T
     toxic = smoothing.toxic_share * toxic + (1 - smoothing.toxic_share) * ordinary
     return dict(zip(LIKELIHOODS, (np.log(ordinary), np.log(toxic))))
 
 
-def _broadcast(entries: DataFrame) -> Broadcast:
-    return entries.sparkSession.sparkContext.broadcast(_table(*_entry_arrays(entries.toArrow())))
+def _broadcast(entries: DataFrame, n_entries: int) -> list[Broadcast]:
+    """The entries as sorted pieces, in the order of their keys. Hashes are even, so equal ranges make equal pieces."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.empty(0, np.uint64), np.empty((0, len(CLASSES)), np.float32)
+        piece = _table(*map(np.concatenate, zip(nothing, *map(_entry_arrays, batches))))
+        # Sorted keys are laid out byte by byte, so that their high bytes compress.
+        data = piece["keys"][:-1].view(np.uint8).reshape(-1, 8).T.tobytes() + piece["values"].tobytes()
+        yield pa.record_batch({"data": [pa.compress(data, "zstd", asbytes=True)], "size": [len(data)]})
+
+    n_pieces = max(math.ceil(n_entries / PIECE_ENTRIES), 1)
+    piece_no = F.shiftright(F.shiftrightunsigned("key", 32) * n_pieces, 32).cast("int")
+    packed = entries.repartitionById(n_pieces, piece_no).mapInArrow(pack, "data binary, size long")
+    return [broadcast(entries.sparkSession, piece.asDict()) for piece in packed.toLocalIterator()]
+
+
+def _assembled(pieces: list[Broadcast]) -> dict:
+    """The `_table` of broadcast pieces. A worker keeps them between tasks, so the table takes their place."""
+
+    def unpacked(piece: dict) -> tuple[np.ndarray, np.ndarray]:
+        data = pa.decompress(piece.pop("data"), piece["size"], "zstd", asbytes=True)
+        keys, values = np.split(np.frombuffer(data, np.uint8), 2)
+        return keys.reshape(8, -1).T.ravel().view(np.uint64), values.view(np.float32).reshape(-1, len(CLASSES))
+
+    first = pieces[0].value if pieces else {}
+    if "table" not in first:
+        offsets = offsets_of([piece.value["size"] // ENTRY_BYTES for piece in pieces])
+        keys, values = np.full(offsets[-1] + 1, ~np.uint64(0)), np.empty((offsets[-1], len(CLASSES)), np.float32)
+        for piece, start, end in zip(pieces, offsets, offsets[1:]):
+            keys[start:end], values[start:end] = unpacked(piece.value)
+        first["table"] = {"keys": keys, "values": values}
+    return first["table"]
 
 
-def _entry_arrays(entries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _entry_arrays(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return entries["key"].to_numpy().view(np.uint64), np.stack([entries[name].to_numpy() for name in CLASSES], axis=1)
 
 
@@ -253,12 +294,12 @@ def _table(keys: np.ndarray, values: np.ndarray) -> dict:
     return {"keys": np.append(keys[order], ~np.uint64(0)), "values": values.take(order, axis=0)}
 
 
-def _look_up(table: dict, keys: np.ndarray, otherwise: np.ndarray | tuple | float) -> np.ndarray:
-    """The values under each key."""
-    places = _places(table, keys)
-    hits = np.flatnonzero(places >= 0)
-    values = np.full((len(keys), len(CLASSES)), otherwise, np.float64)
-    values[hits] = table["values"].take(places[hits], axis=0)
+def _values_at(table: dict, places: np.ndarray, otherwise: tuple | float) -> np.ndarray:
+    """The values at some `_places`."""
+    if not len(table["values"]):
+        return np.full((len(places), len(CLASSES)), otherwise, np.float64)
+    values = table["values"].take(places, axis=0).astype(np.float64)
+    values[np.flatnonzero(places < 0)] = otherwise
     return values
 
 
@@ -268,13 +309,13 @@ def _places(table: dict, keys: np.ndarray) -> np.ndarray:
     shift = np.uint64(64 - len(known).bit_length())
     # A worker keeps a broadcast value between tasks, and with it this directory.
     if "firsts" not in table:
-        table["firsts"] = np.searchsorted(known, np.arange(1 << 64 - shift, dtype=np.uint64) << shift).astype(np.int32)
-    slots = table["firsts"][keys >> shift]
-    short = np.flatnonzero(known[slots] < keys)
+        table["firsts"] = np.cumsum(np.bincount((known >> shift).view(np.int64) + 1), dtype=np.int32)
+    slots = table["firsts"].take((keys >> shift).view(np.int64))
+    short = np.flatnonzero(known.take(slots) < keys)
     while len(short):
-        slots[short] += 1
-        short = short[known[slots[short]] < keys[short]]
-    return np.where((known[slots] == keys) & (slots < len(table["values"])), slots, -1)
+        slots[short] = further = slots.take(short) + 1
+        short = short.compress(known.take(further) < keys.take(short))
+    return np.where((known.take(slots) == keys) & (slots < len(table["values"])), slots, -1)
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:

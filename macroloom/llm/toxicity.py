@@ -4,7 +4,7 @@ A text's toxic log-likelihood per word is compared with its ordinary one, and a
 a score. A model overrates the texts that it has counted, so the curve is fitted to labelled texts that were held back.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -70,18 +70,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         sorted_out = texts.withColumn("kind", 2 * is_held_back.cast("int") + F.col("label"))
         by_kind = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(kinds))
         counted = word_pairs(sorted_out, "kind", smoothing.stem_bytes, slice_no).groupBy(*ROLES).agg(*by_kind)
-        return keep("word-pairs", counted.sortWithinPartitions("word"))
+        return counted.sortWithinPartitions("word")
 
-    with staging(spark) as folder:
-        texts = _labelled_texts(docs, labels, folder)
-        pairs = union_by_name([count_slice(texts, slice_no) for slice_no in range(SLICES)])
-        languages = estimate(counts(pairs, 0, 1), smoothing)
+    def curve_of(texts: DataFrame, pairs: DataFrame, folder: Folder) -> list[float]:
         if texts.select("label").distinct().count() < len(CLASSES):
-            return ToxicityModel(languages)
+            return []
         with short_lived(spark):
             trial = with_log_likelihoods(texts.where(is_held_back), estimate(counts(pairs, 0), smoothing))
             points = trial.groupBy("doc_id", "label").agg(F.max(_evidence(smoothing)).alias("evidence"))
-            return ToxicityModel(languages, *_fit_curve(store(folder, "points", points)))
+            return _fit_curve(store(folder, "points", points))
+
+    # Texts and counts take more room than the models, so each goes as soon as nothing needs it.
+    with staging(spark) as tallies:
+        with staging(spark) as folder:
+            texts = _labelled_texts(docs, labels, folder)
+            pairs = union_by_name([store(tallies, f"pairs-{n}", count_slice(texts, n)) for n in range(SLICES)])
+            curve = curve_of(texts, pairs, folder)
+        languages = estimate(counts(pairs, 0, 1), smoothing)
+        return ToxicityModel(replace(languages, pairs=keep("word-pairs", languages.pairs)), *curve)
 
 
 def score_toxicity(

@@ -2,13 +2,15 @@
 
 import itertools
 import math
+import pickle
 import random
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from macroloom.llm import queries
+from macroloom.llm import kneser_ney, queries
 from macroloom.llm.kneser_ney import LIKELIHOODS, MAX_BROADCAST_ENTRIES, Smoothing
 from macroloom.llm.toxicity import Training, fit_toxicity, score_toxicity
 from tests.llm.inputs import documents, prose, table, tally, with_clashes, words
@@ -115,6 +117,39 @@ def test_pairs_that_are_looked_up_in_shards_give_the_same_scores(spark, model):
     assert list(itertools.chain(*sharded)) == pytest.approx(list(itertools.chain(*whole)), rel=1e-9)
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The size in bytes of everything that is broadcast."""
+    sizes, send = {}, SparkContext.broadcast
+
+    def recorded(context, value):
+        shared = send(context, value)
+        sizes[shared] = len(pickle.dumps(value))
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", recorded)
+    return sizes
+
+
+def test_a_model_is_broadcast_in_bounded_pieces_with_the_same_scores(spark, model, broadcasts, monkeypatch):
+    docs = documents(spark, enumerate([None, "unheard snarfed", *(sprinkled(n, ["blorg"]) for n in range(140, 160))]))
+    whole = sorted(score_toxicity(docs, model).collect())
+    broadcasts.clear()
+    piece_entries = (model.languages.vocabulary.count() + model.languages.pairs.count()) // 6
+    monkeypatch.setattr(kneser_ney, "PIECE_ENTRIES", piece_entries, raising=False)
+    assert sorted(score_toxicity(docs, model).collect()) == whole
+    assert len(broadcasts) >= 6 and max(broadcasts.values()) < 20 * piece_entries
+
+
+def test_fitting_keeps_only_the_final_model(spark, broadcasts, monkeypatch):
+    destroyed, destroy = set(), Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: (destroyed.add(shared), destroy(shared)))
+    labels = table(spark, [(n, n % 2) for n in range(12)], LABELS)
+    fitted = fit_toxicity(documents(spark, [(n, prose(n, 20)) for n in range(12)]), labels)
+    assert broadcasts and destroyed == set(broadcasts)
+    assert spark.read.parquet(*fitted.languages.pairs.inputFiles()).columns == ["key", "ordinary", "toxic"]
+
+
 def test_ordinary_phrases_lower_the_score(spark, model):
     texts = [sprinkled(2000, ["blorg", *[extra] * 10]) for extra in ("get there", "quux zork")]
     ordinary, unseen = sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
