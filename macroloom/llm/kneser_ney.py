@@ -243,8 +243,9 @@ def _log_probabilities(
 ) -> dict[str, np.ndarray]:
     """Each word's terms of the `LIKELIHOODS`, given its `_word_places`."""
     context_keys, word_keys = (vocabulary["keys"].take(places) for places in (contexts, words))
-    counts = _values_at(pairs, _places(pairs, _pair_keys(context_keys, word_keys)), 0.0)
-    own = counts / _values_at(vocabulary, _places(vocabulary, ~context_keys), 1.0)
+    # An unseen context or word is in no pair. The key that it gets from place -1 could lead to another kind of entry.
+    found = np.where((contexts < 0) | (words < 0), -1, _places(pairs, _pair_keys(context_keys, word_keys)))
+    own = _values_at(pairs, found, 0.0) / _values_at(vocabulary, _places(vocabulary, ~context_keys), 1.0)
     backed_off = _values_at(vocabulary, contexts, 1.0) * _values_at(vocabulary, words, unseen)
     ordinary, toxic = (own.astype(np.float32) + backed_off).T
     toxic = smoothing.toxic_share * toxic + (1 - smoothing.toxic_share) * ordinary

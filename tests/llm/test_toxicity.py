@@ -117,6 +117,15 @@ def test_pairs_that_are_looked_up_in_shards_give_the_same_scores(spark, model):
     assert list(itertools.chain(*sharded)) == pytest.approx(list(itertools.chain(*whole)), rel=1e-9)
 
 
+def test_a_known_word_after_an_unseen_one_scores_the_same_by_broadcast_and_in_shards(spark, model):
+    docs = documents(spark, [(1, " unheard ".join(words(1, 80)))])
+    whole, sharded = (
+        tuple(score_toxicity(docs, model, limit).select(*LIKELIHOODS).first())
+        for limit in (MAX_BROADCAST_ENTRIES, model.languages.vocabulary.count())
+    )
+    assert whole == pytest.approx(sharded, rel=1e-9)
+
+
 @pytest.fixture
 def broadcasts(monkeypatch):
     """The size in bytes of everything that is broadcast."""
